@@ -1,0 +1,59 @@
+"""The joins behind the reports.
+
+Each takes the users or courses that a search has already narrowed down, so that a history loses
+the rows it does not need before anything else is done with it. Further columns on those users and
+courses, such as the request that found them, come through.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.functions.text import full_name
+from rollbook.operators.latest import latest_per_key
+from rollbook.operators.skew import skew_join
+from rollbook.schemas import PAIR, STUDENT
+
+
+def user_names(users: DataFrame, name: str = "name", key: str = "id") -> DataFrame:
+    """Each user's id and full name."""
+    return users.select(F.col("id").alias(key), full_name().alias(name))
+
+
+def course_names(courses: DataFrame, name: str = "name", key: str = "id") -> DataFrame:
+    """Each course's id and full name."""
+    return courses.select(F.col("id").alias(key), F.col("fullname").alias(name))
+
+
+def with_student_name(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of the given users, with ``student_name``."""
+    return skew_join(rows, user_names(users, "student_name", "user_id"), "user_id")
+
+
+def with_course_name(rows: DataFrame, courses: DataFrame) -> DataFrame:
+    """The rows of the given courses, with ``course_name``."""
+    return skew_join(rows, course_names(courses, "course_name", "course_id"), "course_id")
+
+
+def filter_students(enrolments: DataFrame) -> DataFrame:
+    """The student rows."""
+    return enrolments.where(F.col("role_id") == STUDENT)
+
+
+def roster(enrolment_history: DataFrame, users: DataFrame, courses: DataFrame) -> DataFrame:
+    """The latest history rows in the given courses that are student rows, with the user's two names.
+
+    "Latest" is decided over all roles before the student rows are picked: someone who has become a
+    teacher is no longer listed. Tied rows are each listed.
+    """
+    course_ids = courses.select(F.col("id").alias("course_id"))
+    in_courses = skew_join(enrolment_history, course_ids, "course_id", "left_semi")
+    students = filter_students(latest_per_key(in_courses, PAIR, "updated_at"))
+    names = users.select(F.col("id").alias("user_id"), "firstname", "lastname")
+    return skew_join(students, names, "user_id").select(*PAIR, "role_id", "firstname", "lastname")
+
+
+def with_role_name(enrolments: DataFrame, roles: DataFrame) -> DataFrame:
+    """Add the role's ``shortname``. There are three roles, so they are broadcast."""
+    return enrolments.join(F.broadcast(roles.select(F.col("id").alias("role_id"), "shortname")), "role_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -68,12 +69,10 @@ def contains_pattern(term: Column | str) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>.*?"), pattern, F.lit(r"\z)"))
 
 
-def fits(name: Column | str, term: Column | str) -> Column:
-    """Whether a folded name fits ``%term%`` for a folded term."""
-    has_wildcards = as_column(term).rlike(SPECIAL_CHARACTERS)
-    return F.when(has_wildcards, F.rlike(name, contains_pattern(term))).otherwise(F.contains(name, term))
-
-
 def matches(name: Column | str, term: str | None) -> Column:
     """Whether a stored name matches a typed term. An empty or missing term matches every name."""
-    return fits(fold(name), fold(F.lit(term))) if term else F.isnotnull(name)
+    if not term:
+        return F.isnotnull(name)
+    if re.search(SPECIAL_CHARACTERS, term):
+        return F.rlike(fold(name), contains_pattern(fold(F.lit(term))))
+    return F.contains(fold(name), fold(F.lit(term)))

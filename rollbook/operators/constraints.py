@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import STORABLE_EPOCHS
 from rollbook.operators.skew import skew_join
-from rollbook.schemas import PAIR, ROLE_NAMES, Table
+from rollbook.schemas import ROLE_NAMES, Table
 
 VERDICT = {"reason": "string", "column_name": "string"}
 
@@ -57,24 +57,18 @@ def check_types(rows: DataFrame, table: Table, conversions: Mapping[str, Column]
     return _mark(_mark(rows, TOO_LONG, too_long), OUT_OF_RANGE, lost)
 
 
-def known_keys(stored: DataFrame, arriving: DataFrame | None = None) -> DataFrame:
-    """Each key once, with ``known_since``: the first snapshot whose rows may point to it.
+def known_keys(stored: DataFrame, column: str, arriving: DataFrame | None = None) -> DataFrame:
+    """Each value of ``column`` as ``id``, with ``known_since``: the first snapshot that may point to it.
 
-    ``stored`` holds key columns, and ``known_since`` unless they have always been known.
-    ``arriving`` holds the same key columns and ``snapshot_at``. A load removes no key, so this one
-    time answers for every snapshot of a backlog whether the key existed by then.
+    Values in ``stored`` have always been known, and those in ``arriving`` since their
+    ``snapshot_at``. A load removes no key, so this one time tells for every snapshot of a backlog
+    whether the key existed by then.
     """
-    keys = [name for name in stored.columns if name != "known_since"]
-    if "known_since" not in stored.columns:
-        stored = stored.withColumn("known_since", F.timestamp_seconds(F.lit(STORABLE_EPOCHS[0])))
+    always = F.timestamp_seconds(F.lit(STORABLE_EPOCHS[0]))
+    seen = stored.select(column, always.alias("snapshot_at"))
     if arriving is not None:
-        stored = stored.unionByName(arriving.select(*keys, F.col("snapshot_at").alias("known_since")))
-    return stored.groupBy(*keys).agg(F.min("known_since").alias("known_since"))
-
-
-def user_and_course_keys(enrolments: DataFrame, *carried: str) -> DataFrame:
-    """Two rows per enrolment, with the ``column_name`` and ``id`` of its user and of its course."""
-    return enrolments.unpivot(list(carried), list(PAIR), "column_name", "id")
+        seen = seen.union(arriving.select(column, "snapshot_at"))
+    return seen.groupBy(F.col(column).alias("id")).agg(F.min("snapshot_at").alias("known_since"))
 
 
 def check_foreign_key(rows: DataFrame, column: str, parents: DataFrame, reason: str) -> DataFrame:
@@ -91,10 +85,10 @@ def check_enrolment_keys(enrolments: DataFrame, users: DataFrame, courses: DataF
     return _mark(checked, UNKNOWN_ROLE, {"role_id": ~F.col("role_id").isin(*ROLE_NAMES)})
 
 
-def check_grade_keys(grades: DataFrame, enrolled_keys: DataFrame) -> DataFrame:
-    """Mark grades whose user or course has no enrolment. The two need not have one together."""
+def check_grade_keys(grades: DataFrame, enrolments: DataFrame, arriving: DataFrame | None = None) -> DataFrame:
+    """Mark grades whose user or course has no stored or arriving enrolment. They need not share one."""
     for column, reason in (("user_id", UNKNOWN_USER), ("course_id", UNKNOWN_COURSE)):
-        grades = check_foreign_key(grades, column, enrolled_keys.where(F.col("column_name") == column), reason)
+        grades = check_foreign_key(grades, column, known_keys(enrolments, column, arriving), reason)
     return grades
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import skew_join
@@ -81,7 +81,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` the ``label`` of its component, which is one of the component's nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins
-    whichever of itself and its neighbours has the lowest hash, and links inside such a group
+    the first of itself and its neighbours in a shuffled order, and links inside such a group
     disappear. Every step removes a share of the nodes whatever the shape of the graph, so even one
     long chain takes a logarithmic number of steps, and finished components cost nothing more.
     """
@@ -89,7 +89,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
     with workspace(links.sparkSession) as work:
         links = work.keep(_distinct_links(links.toDF("a", "b")))
         while True:
-            leaders = work.keep(_choose_leaders(links, seed=len(steps)))
+            leaders = work.keep(_choose_leaders(links, step=len(steps)))
             steps.append(leaders)
             for end in ("a", "b"):
                 links = skew_join(links, leaders.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
@@ -109,10 +109,16 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    a_leads = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("label"),
-    )
-    return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label"))
+def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
+    """Label each node with whichever of itself and its neighbours comes first in this step's order.
+
+    The first order is that of the keys, which settles a star around its lowest key at once. Each
+    order serves two steps, which settles any other star.
+    """
+
+    def rank(node: str) -> Column:
+        return F.col(node) if step < 2 else F.xxhash64(F.lit(step // 2), node)
+
+    leader = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("label"))
+    return offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import SPECIAL_CHARACTERS, fits, fold, full_name, matches
+from rollbook.functions.text import SPECIAL_CHARACTERS, contains_pattern, fold, full_name, matches
 from rollbook.operators.skew import skew_join
+from rollbook.sources.scratch import materialize
 
 SUGGESTIONS = 10
 
+# Up to this many matches are turned into a filter on the history's files.
+FEW_MATCHES = 1000
+
 # The lengths of the pieces of text on which terms and names are joined, longest first.
-ANCHOR_LENGTHS = (16, 8, 4, 2, 1, 0)
+ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
 
 
 def match_user_name(users: DataFrame, term: str | None) -> DataFrame:
@@ -26,6 +30,20 @@ def match_course_name(courses: DataFrame, term: str | None) -> DataFrame:
     return courses.where(matches("fullname", term))
 
 
+def join_matches(history: DataFrame, found: DataFrame, key: str, few: int = FEW_MATCHES) -> DataFrame:
+    """Join a history to the users or courses that a search has found.
+
+    The optimizer cannot tell how selective a search is, and would shuffle the whole history even for
+    one student. So the search runs first. A ``few`` matches become a filter that reaches the scan,
+    and are broadcast. More are written, and the join is then chosen by their true size.
+    """
+    first = found.limit(few + 1).toArrow()
+    if first.num_rows > few:
+        return skew_join(history, materialize(found), key)
+    wanted = history.where(F.col(key).isin(first[key].to_pylist()))
+    return wanted.join(F.broadcast(history.sparkSession.createDataFrame(first, found.schema)), key)
+
+
 def limit_rows(rows: DataFrame, count: int = SUGGESTIONS, per: Sequence[str] = ()) -> DataFrame:
     """The ``count`` rows with the lowest ids, in all or ``per`` group.
 
@@ -53,14 +71,21 @@ def match_terms(terms: DataFrame, names: DataFrame, within: Sequence[str] = ())
     term is joined to the names that contain its anchor, and the whole term is tested on those, so
     the result is exact. A term of wildcards alone has the empty anchor, which every name contains.
     """
+    pattern = F.when(F.col("term").rlike(SPECIAL_CHARACTERS), contains_pattern("term"))
+    prepared = terms.withColumns({"_anchor": _anchor("term"), "_pattern": pattern})
+
+    # Each name turns into about a hundred pieces, so even a small file is worth spreading out.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last_start = F.when(F.col("_size") == 0, 1).otherwise(F.length("_folded") - F.col("_size") + 1)
     pieces = (
-        names.withColumn("_folded", fold("name"))
+        names.repartition(tasks, "id")
+        .withColumn("_folded", F.coalesce(fold("name"), F.lit("")))
         .withColumn("_size", F.explode(F.lit(list(ANCHOR_LENGTHS))))
         .withColumn("_start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
         .withColumn("_anchor", F.substring("_folded", F.col("_start"), F.col("_size")))
     )
-    candidates = skew_join(pieces, terms.withColumn("_anchor", _anchor("term")), [*within, "_anchor"])
     # A name may contain an anchor several times; only the first counts.
     is_first = F.position("_anchor", "_folded") == F.col("_start")
-    return candidates.where(is_first & fits("_folded", "term")).select(*terms.columns, "id", "name")
+    fits = F.when(F.isnull("_pattern"), F.contains("_folded", "term")).otherwise(F.rlike("_folded", "_pattern"))
+    matched = skew_join(pieces, prepared, [*within, "_anchor"]).where(is_first & fits)
+    return matched.select(*terms.columns, "id", "name")

@@ -21,8 +21,8 @@ def category_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, warehouse_dir)
     courses = warehouse.courses.select(F.col("id").alias("course_id"), "category", "visible")
-    grades = current_grades(warehouse.grade_history)
-    seats = current_students(warehouse.enrolment_history).join(grades, list(PAIR), "left")
+    grades = current_grades(warehouse.recent_grades)
+    seats = current_students(warehouse.recent_enrolments).join(grades, list(PAIR), "left")
     # Each course adds one row without a user, so that courses without students are counted too.
     rows = skew_join(seats, courses, "course_id").unionByName(courses, allowMissingColumns=True)
 
@@ -53,7 +53,7 @@ def course_communities(
 
 
 def _seats(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return materialize(current_students(Warehouse(spark, warehouse_dir).enrolment_history))
+    return materialize(current_students(Warehouse(spark, warehouse_dir).recent_enrolments))
 
 
 def _sizes(seats: DataFrame) -> DataFrame:

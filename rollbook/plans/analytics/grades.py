@@ -20,8 +20,8 @@ PERCENTILE_ACCURACY = 1000
 def course_gradebook(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every course's gradebook: each current student with current grade and last access."""
     warehouse = Warehouse(spark, warehouse_dir)
-    students = current_students(warehouse.enrolment_history, "last_access")
-    graded = students.join(current_grades(warehouse.grade_history), list(PAIR), "left")
+    students = current_students(warehouse.recent_enrolments, "last_access")
+    graded = students.join(current_grades(warehouse.recent_grades), list(PAIR), "left")
     gradebook = with_course_name(with_student_name(graded, warehouse.users), warehouse.courses).select(
         "course_id", "user_id", "course_name", "student_name", "grade", "graded_at", "last_access"
     )
@@ -36,7 +36,7 @@ def course_grade_statistics(spark: SparkSession, warehouse_dir: str) -> DataFram
     """
     warehouse = Warehouse(spark, warehouse_dir)
     statistics = (
-        current_grades(warehouse.grade_history)
+        current_grades(warehouse.recent_grades)
         .groupBy("course_id")
         .agg(
             F.count("*").alias("graded"),
@@ -59,7 +59,7 @@ def grade_histogram(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     grade = F.col("grade")
     band = F.when(grade < 0, -1).when(grade > 100, 10).otherwise(F.least(F.floor(grade / 10).cast("int"), F.lit(9)))
     bands = (
-        current_grades(Warehouse(spark, warehouse_dir).grade_history)
+        current_grades(Warehouse(spark, warehouse_dir).recent_grades)
         .groupBy("course_id", band.alias("band"))
         .agg(F.count("*").alias("students"))
     )
@@ -72,7 +72,7 @@ def top_students_per_course(spark: SparkSession, warehouse_dir: str, places: int
     Places are worked out on each course's distinct grades, so no task sorts a course's students.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    graded = current_students(warehouse.enrolment_history).join(current_grades(warehouse.grade_history), list(PAIR))
+    graded = current_students(warehouse.recent_enrolments).join(current_grades(warehouse.recent_grades), list(PAIR))
     students = with_student_name(graded, warehouse.users)
 
     best_first = Window.partitionBy("course_id").orderBy(F.desc("grade"))

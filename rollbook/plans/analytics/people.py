@@ -86,8 +86,8 @@ def teacher_workload(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     Seats are totalled per course before they meet its teachers, for each of whom they count fully.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    state = enrolment_state(warehouse.enrolment_history)
-    graded = warehouse.grade_history.select(*PAIR).distinct().withColumn("graded", F.lit(True))
+    state = enrolment_state(warehouse.recent_enrolments)
+    graded = warehouse.recent_grades.select(*PAIR).distinct().withColumn("graded", F.lit(True))
     per_course = (
         state.where("is_student")
         .join(graded, list(PAIR), "left")

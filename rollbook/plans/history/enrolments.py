@@ -11,16 +11,21 @@ from rollbook.functions.times import load_timestamp, utc_date
 from rollbook.operators.calendar import LoadDays
 from rollbook.operators.latest import current_students, latest_per_key
 from rollbook.operators.sequences import consecutive_runs
+from rollbook.plans.load.histories import condense
 from rollbook.plans.reports.rows import with_course_name, with_student_name
 from rollbook.schemas import ENROLMENT_HISTORY, PAIR
-from rollbook.sources.parquet import write_result
 from rollbook.sources.warehouse import Warehouse
 
 
-def latest_enrolments(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the latest history rows of every user and course, ties included: the state behind rosters."""
-    history = Warehouse(spark, warehouse_dir).enrolment_history
-    return write_result(latest_per_key(history, PAIR, "updated_at"), out_dir, "latest_enrolments")
+def latest_enrolments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store and return the latest history rows of every user and course, ties included.
+
+    Rosters are built on these rows, and from now on read them instead of the loads before.
+    """
+    warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
+    condense(warehouse, ENROLMENT_HISTORY)
+    warehouse.publish()
+    return warehouse.recent_enrolments
 
 
 def roster_as_of(

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import utc_date
 from rollbook.operators.sequences import join_as_of, value_periods
+from rollbook.plans.load.histories import condense
 from rollbook.schemas import GRADE_HISTORY, PAIR
 from rollbook.sources.parquet import write_result
 from rollbook.sources.warehouse import Warehouse
 
 
+def latest_grades(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store and return the latest history rows of every user and course, ties included.
+
+    Jobs that work with current grades from now on read these rows instead of the loads before.
+    """
+    warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
+    condense(warehouse, GRADE_HISTORY)
+    warehouse.publish()
+    return warehouse.recent_grades
+
+
 def dedupe_grade_history(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history by day, with each grade once per day and the number of its ``copies``."""
     history = Warehouse(spark, warehouse_dir).grade_history

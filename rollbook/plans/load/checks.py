@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import epoch_to_datetime
 from rollbook.functions.values import narrow_grade
-from rollbook.operators.constraints import (
-    check_grade_keys,
-    check_not_null,
-    check_types,
-    known_keys,
-    user_and_course_keys,
-)
+from rollbook.operators.constraints import check_grade_keys, check_not_null, check_types
 from rollbook.operators.extract import filter_active_users, join_enrolments, join_grade_items
 from rollbook.schemas import (
     COURSES,
-    ENROLLED_KEYS,
     GRADE_HISTORY,
     SRC_CONTEXTS,
     SRC_COURSES,
@@ -28,7 +21,6 @@ from rollbook.schemas import (
     USERS,
 )
 from rollbook.sources.snapshots import Source
-from rollbook.sources.warehouse import Warehouse
 
 
 def course_conversions(zone: str = "UTC") -> dict[str, Column]:
@@ -57,13 +49,6 @@ def source_grades(source: Source) -> DataFrame:
     return join_grade_items(source.read(SRC_GRADES), source.read(SRC_GRADE_ITEMS))
 
 
-def enrolled_keys(warehouse: Warehouse) -> DataFrame:
-    """The users and courses that grades may point to: as the last load stored them, or else from the history."""
-    if warehouse.has(ENROLLED_KEYS):
-        return warehouse.read(ENROLLED_KEYS)
-    return known_keys(user_and_course_keys(warehouse.enrolment_history))
-
-
 def checked_users(source: Source) -> DataFrame:
     """The undeleted users, checked."""
     users = filter_active_users(source.read(SRC_USERS)).distinct()
@@ -76,8 +61,8 @@ def checked_courses(source: Source, zone: str = "UTC") -> DataFrame:
     return check_types(check_not_null(courses, COURSES), COURSES, course_conversions(zone))
 
 
-def checked_grades(source: Source, warehouse: Warehouse) -> DataFrame:
-    """The course totals, checked against the warehouse's enrolments."""
+def checked_grades(source: Source, enrolments: DataFrame, arriving: DataFrame | None = None) -> DataFrame:
+    """The course totals, checked against stored enrolments and those that arrive in the same load."""
     grades = check_not_null(source_grades(source), GRADE_HISTORY)
     grades = check_types(grades, GRADE_HISTORY, grade_conversions())
-    return check_grade_keys(grades, enrolled_keys(warehouse))
+    return check_grade_keys(grades, enrolments, arriving)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.deletes import count_rows_of, delete_cascade, restrict_deletes, without
 from rollbook.operators.skew import skew_join
-from rollbook.schemas import COURSES, ENROLMENT_HISTORY, GRADE_HISTORY, SRC_COURSES, SRC_USERS, USERS, Table
+from rollbook.plans.load.stages import USER_COLUMN
+from rollbook.schemas import COURSES, ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, SRC_COURSES, SRC_USERS, USERS, Table
 from rollbook.sources.parquet import write_result
+from rollbook.sources.scratch import workspace
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 
@@ -55,12 +57,14 @@ def delete_enrolments_cascade(spark: SparkSession, data_dir: str, warehouse_dir:
     warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
     newest = Source(spark, data_dir).newest(SRC_USERS).read(SRC_USERS)
     deleted = newest.where(F.col("deleted") == 1).select(F.col("id").alias("user_id")).distinct()
-    their_enrolments = skew_join(warehouse.enrolment_history, deleted, "user_id", "left_semi")
-    remaining = {
-        ENROLMENT_HISTORY: without(warehouse.enrolment_history, deleted, "user_id"),
-        GRADE_HISTORY: delete_cascade(warehouse.grade_history, their_enrolments),
-    }
-    warehouse.replace_together(remaining)
+    with workspace(spark) as work:
+        # Once written their size is known, and if they are few the histories need no shuffle.
+        theirs = work.keep(skew_join(warehouse.recent_enrolments.select(*PAIR).distinct(), deleted, "user_id"))
+        remaining = {
+            ENROLMENT_HISTORY: without(warehouse.enrolment_history, theirs, "user_id"),
+            GRADE_HISTORY: delete_cascade(warehouse.grade_history, theirs),
+        }
+        warehouse.replace_together(remaining)
     warehouse.publish()
 
     enrolments, grades = (
@@ -75,8 +79,8 @@ def erase_deleted_users(
 ) -> DataFrame:
     """Remove the users whose newest source row is flagged deleted, with their own history only.
 
-    Returns, and writes, a receipt of what was removed for each. Their rows remain in the folders of
-    older versions until those are cleared; see ``Warehouse.unused_folders``.
+    Their refused rows go too. Returns, and writes, a receipt of what was removed for each. The rows
+    remain in the folders of older versions until those are cleared; see ``Warehouse.unused_folders``.
     """
     warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
     flags = Source(spark, data_dir).read(SRC_USERS).groupBy(F.col("id").alias("user_id"))
@@ -90,9 +94,9 @@ def erase_deleted_users(
 
     warehouse.replace_together(
         {
-            USERS: without(warehouse.users, receipt.withColumnRenamed("user_id", "id"), "id"),
-            ENROLMENT_HISTORY: without(warehouse.enrolment_history, receipt, "user_id"),
-            GRADE_HISTORY: without(warehouse.grade_history, receipt, "user_id"),
+            table: without(warehouse.read(table), receipt.withColumnRenamed("user_id", column), column)
+            for table, column in USER_COLUMN.items()
+            if warehouse.has(table)
         }
     )
     warehouse.publish()

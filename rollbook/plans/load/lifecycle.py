@@ -1,4 +1,4 @@
-"""Creating a warehouse, and rehearsing the restart of its load."""
+"""Creating a warehouse, looking after it, and rehearsing the restart of its load."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans.load.run import begin_load, load_snapshots
-from rollbook.plans.load.stages import DAILY_LOAD, LOAD_GRADES
+from rollbook.plans.load.run import LOAD_SUMMARY, begin_load, load_snapshots
+from rollbook.plans.load.stages import ALL_STAGES, DAILY_LOAD, LOAD_GRADES
 from rollbook.schemas import LOADED_TABLES, WAREHOUSE_TABLES
+from rollbook.sources.parquet import local_table
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 
@@ -40,6 +41,25 @@ def create_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return reduce(DataFrame.union, descriptions)
 
 
+def sync_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Show what every stage of every published load did with each snapshot."""
+    return Warehouse(spark, warehouse_dir).read(LOAD_SUMMARY)
+
+
+def refused_rows(spark: SparkSession, warehouse_dir: str, stage: str) -> DataFrame:
+    """Show the rows that a stage has skipped or rejected, with their reasons."""
+    tables = {known.name: known.refused for known in ALL_STAGES}
+    if stage not in tables:
+        raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(tables)}.")
+    return Warehouse(spark, warehouse_dir).read(tables[stage])
+
+
+def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the folders that the newest version does not use, which can go once no job is running."""
+    folders = Warehouse(spark, warehouse_dir).unused_folders()
+    return local_table(spark, [(folder,) for folder in folders], "folder string")
+
+
 def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a failed load on a trial warehouse, and describe what readers see at each moment.
 

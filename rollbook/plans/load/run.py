@@ -86,7 +86,7 @@ class Stage:
         columns: The columns and types of the rows that it extracts.
         check: Extracts the rows of the given snapshots and marks those that the warehouse refuses.
         store: Writes the accepted rows to the warehouse.
-        follows: The stages that must end first, if the load has them.
+        follows: The stages whose accepted rows its checks take into account, if the load has them.
         needs_rows_of: A stage without whose rows this one leaves a snapshot out.
         skip_reason: The reason that is counted as skipping a row rather than rejecting it.
     """
@@ -116,7 +116,7 @@ class Load:
     Attributes:
         snapshots: The snapshots that at least one of the stages has yet to apply, oldest first.
         before: The warehouse as it was when the run began.
-        checked: The rows that each finished stage extracted, with their verdicts.
+        checked: The rows that each stage extracted, with their verdicts.
     """
 
     def __init__(
@@ -134,14 +134,20 @@ class Load:
         self.snapshots = pending.snapshots(dict.fromkeys(table for stage in stages for table in stage.reads))
 
     def run(self, stages: Sequence[Stage]) -> None:
-        """Run stages in order. Neighbours that do not depend on each other run at the same time."""
-        waves: list[list[Stage]] = [[]]
-        for stage in stages:
-            if any(earlier in waves[-1] for earlier in stage.follows):
-                waves.append([])
-            waves[-1].append(stage)
-        for wave in waves:
-            together(self.source.spark, *(partial(self._run_stage, stage) for stage in wave))
+        """Run stages, which are given in order.
+
+        A stage needs only the verdicts of those that it follows. So independent stages are checked
+        at the same time, and their rows are stored while the next ones are checked.
+        """
+        waiting, to_store = [stage for stage in stages if self._pending(stage)], []
+        while waiting or to_store:
+            to_check = [stage for stage in waiting if not set(stage.follows) & set(waiting)]
+            together(
+                self.source.spark,
+                *(partial(self._check, stage) for stage in to_check),
+                *(partial(self._store, stage) for stage in to_store),
+            )
+            waiting, to_store = [stage for stage in waiting if stage not in to_check], to_check
 
     def accepted(self, stage: Stage) -> DataFrame | None:
         """The rows that a stage accepted in this run, if it has run."""
@@ -161,28 +167,31 @@ class Load:
             self.warehouse.publish()
         return summary
 
-    def _run_stage(self, stage: Stage) -> None:
-        applied = applied_until(self.warehouse, stage)
-        pending = [snapshot for snapshot in self.snapshots if applied is None or snapshot > applied]
-        if not pending:
-            return
+    def _pending(self, stage: Stage) -> list[datetime]:
+        applied = applied_until(self.before, stage)
+        return [snapshot for snapshot in self.snapshots if applied is None or snapshot > applied]
+
+    def _check(self, stage: Stage) -> None:
         earlier = self._outcomes.get(stage.needs_rows_of, {})
         left_out = [snapshot for snapshot, outcome in earlier.items() if outcome.status == "empty"]
-
-        source = self.source.only(snapshot for snapshot in pending if snapshot not in left_out)
-        self.checked[stage] = checked = self.work.keep(stage.check(self, source))
-        accepted, refused = quarantine_rows(checked)
-        counted, *_ = together(
-            self.source.spark,
-            partial(_count_outcomes, checked, stage.skip_reason),
-            partial(stage.store, self, accepted),
-            partial(self.warehouse.append, stage.refused, refused.hint("rebalance")),
-        )
-
-        counted |= dict.fromkeys(left_out, Outcome("not_run"))
-        self._outcomes[stage] = {snapshot: counted.get(snapshot, Outcome("empty")) for snapshot in pending}
-        record_applied(self.warehouse, stage, pending[-1])
-        for snapshot, outcome in self._outcomes[stage].items():
+        source = self.source.only(snapshot for snapshot in self._pending(stage) if snapshot not in left_out)
+        self.checked[stage] = self.work.keep(stage.check(self, source))
+
+        found = _count_outcomes(self.checked[stage], stage.skip_reason) | dict.fromkeys(left_out, Outcome("not_run"))
+        self._outcomes[stage] = {snapshot: found.get(snapshot, Outcome("empty")) for snapshot in self._pending(stage)}
+
+    def _store(self, stage: Stage) -> None:
+        outcomes = self._outcomes[stage]
+        accepted, refused = quarantine_rows(self.checked[stage])
+        writes = []
+        if any(outcome.loaded for outcome in outcomes.values()):
+            writes.append(partial(stage.store, self, accepted))
+        if any(outcome.skipped or outcome.rejected for outcome in outcomes.values()):
+            writes.append(partial(self.warehouse.append, stage.refused, refused.hint("rebalance")))
+        together(self.source.spark, *writes)
+
+        record_applied(self.warehouse, stage, max(outcomes))
+        for snapshot, outcome in outcomes.items():
             logger.info("%s of %s: %s", stage.name, snapshot, outcome)
 
 

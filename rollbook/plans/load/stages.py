@@ -3,32 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from rollbook.operators.constraints import (
-    UNKNOWN_USER,
-    check_enrolment_keys,
-    known_keys,
-    load_until_error,
-    user_and_course_keys,
-)
+
+from rollbook.operators.constraints import UNKNOWN_USER, check_enrolment_keys, known_keys, load_until_error
 from rollbook.operators.extract import dedupe_enrolments, join_last_access
 from rollbook.operators.latest import STORED_ORDER, last_per_key
-from rollbook.operators.merge import (
-    history_rows,
-    merge_greatest,
-    upsert,
-    upsert_current_grade,
-    upsert_stamped,
-)
+from rollbook.operators.merge import merge_greatest, upsert, upsert_current_grade, upsert_stamped
 from rollbook.plans.load import checks
+from rollbook.plans.load.histories import append_history
 from rollbook.plans.load.run import Load, Stage
 from rollbook.schemas import (
     COURSES,
-    ENROLLED_KEYS,
     ENROLMENT_HISTORY,
     GRADE_HISTORY,
     PAIR,
@@ -42,7 +28,6 @@ from rollbook.schemas import (
     USERS,
     Table,
 )
-from rollbook.session import together
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 
@@ -62,33 +47,11 @@ CURRENT_GRADES = Table(
 )
 
 
-def last_id(warehouse: Warehouse, history: Table) -> int:
-    """The highest id given out in a history, or 0. Only the first load has to read it from the rows."""
-    recorded = warehouse.progress.get(f"{history.name}.last_id")
-    if recorded is not None:
-        return recorded
-    return warehouse.read(history).agg(F.max("id")).first()[0] or 0
-
-
-def record_last_id(warehouse: Warehouse, history: Table, highest: int) -> None:
-    """Note the highest id given out, so that it is not used again even if its row is deleted."""
-    warehouse.progress[f"{history.name}.last_id"] = highest
-
-
 def _stamped(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumnRenamed("snapshot_at", table.stamp)
 
 
-def _append_history(load: Load, history: Table, rows: DataFrame, tiebreak: str, copies: int = 1) -> None:
-    """Append rows, numbered by snapshot, course and user so that each file covers few of them."""
-    previous = last_id(load.warehouse, history)
-    order_by = [history.stamp, "course_id", "user_id", tiebreak]
-    new_rows = _stamped(rows, history).select(*(name for name in history.columns if name != "id"))
-    appended = load.warehouse.append(history, history_rows(new_rows, order_by, previous, copies, load.work.keep))
-    record_last_id(load.warehouse, history, previous + appended.count())
-
-
-def _present_state(warehouse: Warehouse, table: Table, history: Table) -> DataFrame:
+def present_state(warehouse: Warehouse, table: Table, history: Table) -> DataFrame:
     """A table of the present state; at first, the history's last row for each of its keys."""
     if warehouse.has(table):
         return warehouse.read(table)
@@ -100,8 +63,7 @@ def _check_users(load: Load, source: Source) -> DataFrame:
 
 
 def _store_users(load: Load, accepted: DataFrame) -> None:
-    if not accepted.isEmpty():
-        load.warehouse.replace(USERS, upsert(load.before.users, accepted, USERS.key, ["snapshot_at"]))
+    load.warehouse.replace(USERS, upsert(load.before.users, accepted, USERS.key, ["snapshot_at"]))
 
 
 def _check_courses(load: Load, source: Source) -> DataFrame:
@@ -109,50 +71,44 @@ def _check_courses(load: Load, source: Source) -> DataFrame:
 
 
 def _store_courses(load: Load, accepted: DataFrame) -> None:
-    if not accepted.isEmpty():
-        incoming = _stamped(accepted.withColumns(checks.course_conversions(load.options.zone)), COURSES)
-        load.warehouse.replace(COURSES, upsert_stamped(load.before.courses, incoming, COURSES.key, COURSES.stamp))
+    incoming = _stamped(accepted.withColumns(checks.course_conversions(load.options.zone)), COURSES)
+    load.warehouse.replace(COURSES, upsert_stamped(load.before.courses, incoming, COURSES.key, COURSES.stamp))
 
 
 def _check_enrolments(load: Load, source: Source) -> DataFrame:
     enrolments = dedupe_enrolments(checks.source_assignments(source, load.options.context_level))
     return check_enrolment_keys(
         join_last_access(enrolments, source.read(SRC_LAST_ACCESS), load.options.zone),
-        users=known_keys(load.before.users.select("id"), load.accepted(LOAD_USERS)),
-        courses=known_keys(load.before.courses.select("id"), load.accepted(LOAD_COURSES)),
+        users=known_keys(load.before.users, "id", load.accepted(LOAD_USERS)),
+        courses=known_keys(load.before.courses, "id", load.accepted(LOAD_COURSES)),
     )
 
 
 def _store_enrolments(load: Load, accepted: DataFrame) -> None:
-    keys = known_keys(checks.enrolled_keys(load.before), user_and_course_keys(accepted, "snapshot_at"))
-    together(
-        accepted.sparkSession,
-        partial(_append_history, load, ENROLMENT_HISTORY, accepted, tiebreak="role_id"),
-        partial(load.warehouse.replace, ENROLLED_KEYS, keys),
-    )
+    append_history(load.warehouse, ENROLMENT_HISTORY, _stamped(accepted, ENROLMENT_HISTORY))
 
 
 def _merge_enrolments(load: Load, accepted: DataFrame) -> None:
-    target = _present_state(load.before, MERGED_ENROLMENTS, ENROLMENT_HISTORY)
+    target = present_state(load.before, MERGED_ENROLMENTS, ENROLMENT_HISTORY)
     incoming = _stamped(accepted, ENROLMENT_HISTORY)
     merged = merge_greatest(target, incoming, MERGED_ENROLMENTS.key, "last_access", "updated_at")
     load.warehouse.replace(MERGED_ENROLMENTS, merged)
 
 
 def _check_grades(load: Load, source: Source) -> DataFrame:
-    checked = checks.checked_grades(source, load.warehouse)
+    checked = checks.checked_grades(source, load.before.recent_enrolments, load.accepted(LOAD_ENROLMENTS))
     if load.options.on_error == "stop":
         return load_until_error(load.work.keep(checked), GRADE_ORDER)
     return checked
 
 
 def _store_grades(load: Load, accepted: DataFrame) -> None:
-    grades = accepted.withColumns(checks.grade_conversions())
-    _append_history(load, GRADE_HISTORY, grades, tiebreak="grade", copies=load.options.grade_copies)
+    incoming = _stamped(accepted.withColumns(checks.grade_conversions()), GRADE_HISTORY)
+    append_history(load.warehouse, GRADE_HISTORY, incoming, load.options.grade_copies)
 
 
 def _upsert_grades(load: Load, accepted: DataFrame) -> None:
-    target = _present_state(load.before, CURRENT_GRADES, GRADE_HISTORY)
+    target = present_state(load.before, CURRENT_GRADES, GRADE_HISTORY)
     incoming = _stamped(accepted.withColumns(checks.grade_conversions()), GRADE_HISTORY)
     load.warehouse.replace(CURRENT_GRADES, upsert_current_grade(target, incoming))
 
@@ -195,3 +151,12 @@ DAILY_LOAD = (LOAD_USERS, LOAD_COURSES, LOAD_ENROLMENTS, LOAD_GRADES)
 
 MERGE_ENROLMENTS = replace(LOAD_ENROLMENTS, name=MERGED_ENROLMENTS.name, store=_merge_enrolments)
 UPSERT_GRADES = replace(LOAD_GRADES, name=CURRENT_GRADES.name, store=_upsert_grades)
+ALL_STAGES = (*DAILY_LOAD, MERGE_ENROLMENTS, UPSERT_GRADES)
+
+# Every table to which a stage writes rows about a user, and the column that says which user.
+USER_COLUMN = {
+    USERS: "id",
+    LOAD_USERS.refused: "id",
+    **dict.fromkeys((ENROLMENT_HISTORY, GRADE_HISTORY, MERGED_ENROLMENTS, CURRENT_GRADES), "user_id"),
+    **{stage.refused: "user_id" for stage in (LOAD_ENROLMENTS, LOAD_GRADES, MERGE_ENROLMENTS, UPSERT_GRADES)},
+}

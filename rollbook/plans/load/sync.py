@@ -16,8 +16,9 @@ from rollbook.operators.constraints import AFTER_ERROR
 from rollbook.operators.numbering import assign_ids
 from rollbook.plans.load import stages
 from rollbook.plans.load.checks import source_grades
+from rollbook.plans.load.histories import last_id
 from rollbook.plans.load.run import DEFAULT_OPTIONS, LoadOptions, Stage, begin_load, load_snapshots
-from rollbook.schemas import GRADE_HISTORY, PAIR
+from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR
 from rollbook.sources.parquet import write_result
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
@@ -74,7 +75,7 @@ def merge_enrolments(
 ) -> DataFrame:
     """Keep one row per user, course and role, with the later access time, instead of appending."""
     warehouse = _run_alone(stages.MERGE_ENROLMENTS, spark, data_dir, warehouse_dir, options)
-    return warehouse.read(stages.MERGED_ENROLMENTS)
+    return stages.present_state(warehouse, stages.MERGED_ENROLMENTS, ENROLMENT_HISTORY)
 
 
 def upsert_current_grades(
@@ -82,7 +83,7 @@ def upsert_current_grades(
 ) -> DataFrame:
     """Keep one grade per user and course, overwritten by each snapshot, instead of appending."""
     warehouse = _run_alone(stages.UPSERT_GRADES, spark, data_dir, warehouse_dir, options)
-    return warehouse.read(stages.CURRENT_GRADES)
+    return stages.present_state(warehouse, stages.CURRENT_GRADES, GRADE_HISTORY)
 
 
 def sync_grades_until_error(
@@ -113,7 +114,7 @@ def sync_grades_until_error(
 
 def assign_history_ids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number the source's complete course totals without gaps, continuing after the grade history's ids."""
-    first_id = stages.last_id(Warehouse(spark, warehouse_dir or data_dir), GRADE_HISTORY) + 1
+    first_id = last_id(Warehouse(spark, warehouse_dir or data_dir), GRADE_HISTORY) + 1
     complete = source_grades(Source(spark, data_dir)).dropna(subset=[*PAIR, "grade"])
     numbered = assign_ids(complete, ["snapshot_at", *stages.GRADE_ORDER], first_id)
     return numbered.withColumnRenamed("grade", "finalgrade")

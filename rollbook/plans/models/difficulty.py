@@ -27,7 +27,7 @@ def course_difficulty(
     system in the course effects alone. Its matrix would link every two courses that share a user,
     so it is never built: it is applied by going from courses to users and back.
     """
-    grades = current_grades(Warehouse(spark, warehouse_dir).grade_history).where(is_percentage("grade"))
+    grades = current_grades(Warehouse(spark, warehouse_dir).recent_grades).where(is_percentage("grade"))
     with workspace(spark) as work:
         grades, measured = work.keep_and_measure(grades.select(*PAIR, "grade"), mean=F.avg(grade_to_double("grade")))
         mean = F.lit(measured["mean"]).cast("double")

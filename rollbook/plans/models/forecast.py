@@ -36,7 +36,7 @@ def predict_course_grade(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with workspace(spark) as work:
-        grades = work.keep(current_grades(warehouse.grade_history).where(is_percentage("grade")).drop("graded_at"))
+        grades = work.keep(current_grades(warehouse.recent_grades).where(is_percentage("grade")).drop("graded_at"))
         other_folds = F.array_remove(F.lit(list(range(folds))), fold_of(PAIR, folds))
         training = grades.withColumn("fold", F.explode(other_folds))
         means = dict(training.groupBy("fold").agg(F.avg(grade_to_double("grade"))).collect())
@@ -49,7 +49,7 @@ def predict_course_grade(
             effect = F.sum(F.col("deviation") - F.col("effects")) / (F.count("*") + SHRINKAGE)
             effects[key] = work.keep(known.groupBy("fold", key).agg(effect.alias("effect")))
 
-        students = current_students(warehouse.enrolment_history).join(grades, list(PAIR), "left")
+        students = current_students(warehouse.recent_enrolments).join(grades, list(PAIR), "left")
         scored = _with_effects(students.withColumn("fold", fold_of(PAIR, folds)), effects)
         prediction = F.least(F.greatest(mean + F.col("effects"), F.lit(0.0)), F.lit(100.0))
         predictions = materialize(scored.select(*PAIR, "grade", prediction.alias("predicted_grade")))

@@ -25,7 +25,7 @@ def recommend_courses(spark: SparkSession, warehouse_dir: str, count: int = 5, s
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with workspace(spark) as work:
-        had = work.keep(enrolment_state(warehouse.enrolment_history).select(*PAIR, "is_student"))
+        had = work.keep(enrolment_state(warehouse.recent_enrolments).select(*PAIR, "is_student"))
         seats = had.where("is_student").select(*PAIR)
         students = seats.select("user_id").distinct().count()
         cohorts = work.keep(_find_cohorts(work, seats, students, sweeps))

@@ -14,7 +14,7 @@ from rollbook.sources.warehouse import Warehouse
 
 def namesake_users(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Find the users whom a search by full name cannot tell apart, and who so share a grade report."""
-    names = user_names(Warehouse(spark, warehouse_dir).users).withColumn("folded", fold("name"))
+    names = user_names(Warehouse(spark, warehouse_dir).users).withColumn("folded", F.coalesce(fold("name"), F.lit("")))
     groups = names.groupBy("folded").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return skew_join(names, groups.where(F.col("group_size") > 1), "folded").drop("folded")
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.times import utc_date
+from rollbook.operators.calendar import LoadDays
 from rollbook.operators.latest import STORED_ORDER
+from rollbook.operators.sequences import consecutive_runs
 from rollbook.operators.skew import skew_join
-from rollbook.schemas import PAIR
+from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, Table
 from rollbook.sources.warehouse import Warehouse
 
 
@@ -24,8 +27,8 @@ def audit_warehouse_keys(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         ("enrolment_user", enrolments, "user_id", warehouse.users.select("id")),
         ("enrolment_course", enrolments, "course_id", warehouse.courses.select("id")),
         ("enrolment_role", enrolments, "role_id", warehouse.roles.select("id")),
-        ("grade_user", grades, "user_id", enrolments.select("user_id").distinct()),
-        ("grade_course", grades, "course_id", enrolments.select("course_id").distinct()),
+        ("grade_user", grades, "user_id", warehouse.recent_enrolments.select("user_id").distinct()),
+        ("grade_course", grades, "course_id", warehouse.recent_enrolments.select("course_id").distinct()),
     )
     return reduce(DataFrame.union, (_dangling(*rule) for rule in rules))
 
@@ -36,18 +39,8 @@ def _dangling(rule_name: str, history: DataFrame, column: str, parent_ids: DataF
         F.min("updated_at").alias("first_seen"),
         F.max("updated_at").alias("last_seen"),
     )
-    # Spark would move an anti join in front of the grouping, and shuffle the whole history for it.
-    parents = parent_ids.toDF("missing_id").withColumn("found", F.lit(True))
-    return (
-        used.join(parents, "missing_id", "left")
-        .where(F.isnull("found"))
-        .select(
-            F.lit(rule_name).alias("rule_name"),
-            F.col("missing_id").cast("bigint"),
-            "row_count",
-            "first_seen",
-            "last_seen",
-        )
+    return used.join(parent_ids.toDF("missing_id"), "missing_id", "left_anti").select(
+        F.lit(rule_name).alias("rule_name"), F.col("missing_id").cast("bigint"), "row_count", "first_seen", "last_seen"
     )
 
 
@@ -58,13 +51,43 @@ def grades_without_enrolment(spark: SparkSession, warehouse_dir: str) -> DataFra
     ``user_known`` and ``course_known`` say whether each has any enrolment at all.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    enrolments = warehouse.enrolment_history
+    enrolments = warehouse.recent_enrolments
     graded = warehouse.grade_history.groupBy(*PAIR).agg(
         F.count("*").alias("grade_rows"), F.max_by("grade", F.struct(*STORED_ORDER)).alias("grade")
     )
-    enrolled = enrolments.select(*PAIR).distinct().withColumn("enrolled", F.lit(True))
-    strays = graded.join(enrolled, list(PAIR), "left").where(F.isnull("enrolled"))
+    strays = graded.join(enrolments.select(*PAIR).distinct(), list(PAIR), "left_anti")
     for column, flag in (("user_id", "user_known"), ("course_id", "course_known")):
         known = enrolments.select(column).distinct().withColumn(flag, F.lit(True))
         strays = skew_join(strays, known, column, "left").fillna(False, subset=flag)
     return strays.select(*graded.columns, "user_known", "course_known")
+
+
+def incomplete_loads(spark: SparkSession, warehouse_dir: str, tolerated_share: float = 0.05) -> DataFrame:
+    """Count, per history and load day, the users and courses that were ``stored`` and those ``missed``.
+
+    A pair was missed if it has rows before and after that day but none on it. A few are students
+    who left and came back; more than ``tolerated_share`` marks a load that stopped early.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def gaps(table: Table) -> DataFrame:
+        history = warehouse.read(table)
+        days = LoadDays.of(history)
+        spells = consecutive_runs(days.number(history, utc_date("updated_at")), PAIR, "day_no")
+        back_on = F.lead("first_no").over(Window.partitionBy(*PAIR).orderBy("first_no"))
+        # Pairs with the same spell and the same gap after it are counted together, and only then spread over days.
+        patterns = spells.select("first_no", "last_no", back_on.alias("back_on")).groupBy("first_no", "last_no", "back_on")
+        spanned = F.sequence("first_no", F.coalesce(F.col("back_on") - 1, "last_no"))
+        is_stored = F.col("day_no") <= F.col("last_no")
+        return (
+            patterns.count()
+            .withColumn("day_no", F.explode(spanned))
+            .groupBy(F.lit(table.name).alias("table_name"), days.date("day_no").alias("load_day"))
+            .agg(
+                F.sum(F.when(is_stored, F.col("count")).otherwise(0)).alias("stored"),
+                F.sum(F.when(is_stored, 0).otherwise(F.col("count"))).alias("missed"),
+            )
+        )
+
+    too_many = F.col("missed") > tolerated_share * (F.col("stored") + F.col("missed"))
+    return gaps(ENROLMENT_HISTORY).union(gaps(GRADE_HISTORY)).withColumn("is_incomplete", too_many)

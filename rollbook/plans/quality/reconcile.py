@@ -57,7 +57,7 @@ def reconcile_grades(spark: SparkSession, data_dir: str, warehouse_dir: str | No
         .groupBy(*PAIR)
         .agg(F.max("grade").cast("decimal(8,2)").alias("source_grade"))
     )
-    current = current_grades(Warehouse(spark, warehouse_dir or data_dir).grade_history)
+    current = current_grades(Warehouse(spark, warehouse_dir or data_dir).recent_grades)
     stored = current.select(*PAIR, F.col("grade").alias("stored_grade"))
     status = (
         F.when(F.isnull("stored_grade"), "source_only")
@@ -87,7 +87,7 @@ def stale_roster_entries(spark: SparkSession, data_dir: str, warehouse_dir: str
         .select(F.col("id").alias("user_id"), F.col("deleted").eqNullSafe(1).alias("is_deleted"))
         .distinct()
     )
-    students = current_students(Warehouse(spark, warehouse_dir or data_dir).enrolment_history, "updated_at")
+    students = current_students(Warehouse(spark, warehouse_dir or data_dir).recent_enrolments, "updated_at")
     compared = skew_join(students.join(assigned, list(PAIR), "left"), accounts, "user_id", "left")
     reason = (
         F.when(F.isnull("is_deleted"), "user_gone")

@@ -8,9 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import check_enrolment_keys, known_keys, quarantine_rows
-from rollbook.operators.extract import ENROLMENT_KEY, dedupe_enrolments
+from rollbook.operators.extract import ENROLMENT_KEY, dedupe_enrolments, project_rename
 from rollbook.plans.load import checks
-from rollbook.schemas import COURSE_CONTEXT, PAIR, SOURCE_TABLES, Table
+from rollbook.schemas import (
+    COURSE_CONTEXT,
+    PAIR,
+    SOURCE_TABLES,
+    SRC_CONTEXTS,
+    SRC_COURSES,
+    SRC_GRADE_ITEMS,
+    SRC_GRADES,
+    SRC_LAST_ACCESS,
+    SRC_ROLE_ASSIGNMENTS,
+    SRC_USERS,
+    Table,
+)
 from rollbook.session import together
 from rollbook.sources.parquet import write_result
 from rollbook.sources.snapshots import Source
@@ -19,6 +31,20 @@ from rollbook.sources.warehouse import Warehouse
 # The source columns that identify a row or point to another.
 KEY_COLUMNS = ("id", "userid", "courseid", "contextid", "instanceid", "roleid", "itemid")
 
+# The columns that should hold an id of another table in the same snapshot.
+FOREIGN_KEYS = (
+    (SRC_ROLE_ASSIGNMENTS, "userid", SRC_USERS),
+    (SRC_ROLE_ASSIGNMENTS, "contextid", SRC_CONTEXTS),
+    (SRC_LAST_ACCESS, "userid", SRC_USERS),
+    (SRC_LAST_ACCESS, "courseid", SRC_COURSES),
+    (SRC_GRADE_ITEMS, "courseid", SRC_COURSES),
+    (SRC_GRADES, "userid", SRC_USERS),
+    (SRC_GRADES, "itemid", SRC_GRADE_ITEMS),
+)
+
+# The tables that should have one value per user, subject and snapshot: table, subject and value.
+SINGLE_VALUES = ((SRC_LAST_ACCESS, "courseid", "timeaccess"), (SRC_GRADES, "itemid", "finalgrade"))
+
 
 def profile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, repeated rows and keyless rows of every source table in every snapshot.
@@ -79,8 +105,8 @@ def skipped_enrolments(
     warehouse = Warehouse(spark, warehouse_dir or data_dir)
     checked = check_enrolment_keys(
         dedupe_enrolments(checks.source_assignments(Source(spark, data_dir))),
-        users=known_keys(warehouse.users.select("id")),
-        courses=known_keys(warehouse.courses.select("id")),
+        users=known_keys(warehouse.users, "id"),
+        courses=known_keys(warehouse.courses, "id"),
     )
     _, refused = quarantine_rows(checked)
     return write_result(refused.select(*ENROLMENT_KEY, "reason"), out_dir, "skipped_enrolments")
@@ -91,7 +117,7 @@ def quarantine_grades(
 ) -> DataFrame:
     """List and write the course totals that the warehouse would refuse, with the reason."""
     warehouse = Warehouse(spark, warehouse_dir or data_dir)
-    _, refused = quarantine_rows(checks.checked_grades(Source(spark, data_dir), warehouse))
+    _, refused = quarantine_rows(checks.checked_grades(Source(spark, data_dir), warehouse.recent_enrolments))
     listed = refused.select("snapshot_at", "item_id", *PAIR, F.col("grade").alias("finalgrade"), "reason")
     return write_result(listed, out_dir, "quarantined_grades")
 
@@ -108,3 +134,45 @@ def misattributed_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("context_level") == COURSE_CONTEXT).alias("in_course"),
     )
     return contexts.where(F.col("in_course") == 0).drop("in_course")
+
+
+def conflicting_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users to whom one snapshot gives several access times for a course, or grades for an item.
+
+    The load does not refuse these: it takes the latest time, and stores every grade.
+    """
+
+    def conflicts(table: Table, subject: str, value: str) -> DataFrame:
+        complete = Source(spark, data_dir).read(table).dropna()
+        spans = complete.groupBy("snapshot_at", "userid", subject).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+        return spans.where(F.col("low") != F.col("high")).select(
+            F.lit(table.name).alias("table_name"),
+            "snapshot_at",
+            F.col("userid").alias("user_id"),
+            F.col(subject).alias("subject_id"),
+            F.col("low").cast("string").alias("lowest"),
+            F.col("high").cast("string").alias("highest"),
+        )
+
+    return reduce(DataFrame.union, (conflicts(*rule) for rule in SINGLE_VALUES))
+
+
+def dangling_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that source rows point to but that their snapshot lacks.
+
+    The load's joins pass over most such rows without refusing them, so they appear in no count.
+    """
+    source = Source(spark, data_dir)
+
+    def dangling(table: Table, column: str, parent: Table) -> DataFrame:
+        keys = ["snapshot_at", "missing_id"]
+        used = project_rename(source.read(table), missing_id=column).dropna().groupBy(*keys).count()
+        present = project_rename(source.read(parent), missing_id="id").distinct()
+        return used.join(present, keys, "left_anti").select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            *keys,
+            F.col("count").alias("row_count"),
+        )
+
+    return reduce(DataFrame.union, (dangling(*rule) for rule in FOREIGN_KEYS))

@@ -77,8 +77,8 @@ def _answer_rows(routed: DataFrame, found: DataFrame, warehouse: Warehouse) -> D
     of_courses = of_courses.select("request_id", F.col("name").alias("course_name"), "grade")
 
     listed = asked_for("course_id", "users_by_course", "all_students_by_course")
-    courses = listed.select(F.col("course_id").alias("id")).distinct()
-    students = with_role_name(roster(warehouse.enrolment_history, warehouse.users, courses), warehouse.roles)
+    enrolments = skew_join(warehouse.recent_enrolments, listed.select("course_id").distinct(), "course_id")
+    students = with_role_name(roster(enrolments, warehouse.users), warehouse.roles)
     students = skew_join(students, listed, "course_id").select(
         "request_id",
         "firstname",
@@ -123,3 +123,14 @@ def answer_report_requests(
         "request_id", "status", row_count.alias("row_count"), "grade_sum"
     )
     return write_result(statuses, out_dir, "statuses")
+
+
+def fruitless_searches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the terms that match no user or no course, with how often they were asked for.
+
+    They point to names that are missing from the warehouse or that people spell differently.
+    """
+    routed = route_requests(read_table(spark, data_dir, REPORT_REQUESTS)).where(F.col("status") == "ok")
+    found = find_requested(routed, Warehouse(spark, warehouse_dir or data_dir))
+    asked = routed.groupBy("entity", "term").agg(F.count("*").alias("requests"))
+    return asked.join(found.select("entity", "term").distinct(), ["entity", "term"], "left_anti")

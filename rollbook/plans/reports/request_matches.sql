@@ -1,15 +1,9 @@
 -- The users or courses that each valid request's term matches.
--- uses: latin_accents, folded_users, folded_courses
-WITH searches AS (
-  SELECT request_id, action_name,
-         CASE WHEN action_name = 'autocomplete' THEN search_type
-              WHEN action_name = 'grades_by_user' THEN 'user'
-              WHEN action_name IN ('users_by_course', 'all_students_by_course', 'all_grades_by_course') THEN 'course'
-         END AS entity,
-         (SELECT '%' || translate(lower(coalesce(term, '')), accented, plain) || '%' FROM latin_accents) AS pattern
-  FROM report_requests
-), names AS (
+-- uses: request_terms, folded_users, folded_courses
+WITH names AS (
   SELECT 'user' AS entity, id, name, folded FROM folded_users
   UNION ALL SELECT 'course', id, name, folded FROM folded_courses
 )
-SELECT request_id, action_name, id, name FROM searches JOIN names USING (entity) WHERE folded LIKE pattern ESCAPE '\'
+SELECT request_id, action_name, id, name
+FROM request_terms JOIN names USING (entity)
+WHERE folded LIKE '%' || term || '%' ESCAPE '\'

@@ -1,9 +1,4 @@
-"""The joins behind the reports.
-
-Each takes the users or courses that a search has already narrowed down, so that a history loses
-the rows it does not need before anything else is done with it. Further columns on those users and
-courses, such as the request that found them, come through.
-"""
+"""Putting names to history rows."""
 
 from __future__ import annotations
 
@@ -41,15 +36,13 @@ def filter_students(enrolments: DataFrame) -> DataFrame:
     return enrolments.where(F.col("role_id") == STUDENT)
 
 
-def roster(enrolment_history: DataFrame, users: DataFrame, courses: DataFrame) -> DataFrame:
-    """The latest history rows in the given courses that are student rows, with the user's two names.
+def roster(enrolments: DataFrame, users: DataFrame) -> DataFrame:
+    """The latest enrolment rows that are student rows, with the user's two names.
 
     "Latest" is decided over all roles before the student rows are picked: someone who has become a
     teacher is no longer listed. Tied rows are each listed.
     """
-    course_ids = courses.select(F.col("id").alias("course_id"))
-    in_courses = skew_join(enrolment_history, course_ids, "course_id", "left_semi")
-    students = filter_students(latest_per_key(in_courses, PAIR, "updated_at"))
+    students = filter_students(latest_per_key(enrolments, PAIR, "updated_at"))
     names = users.select(F.col("id").alias("user_id"), "firstname", "lastname")
     return skew_join(students, names, "user_id").select(*PAIR, "role_id", "firstname", "lastname")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import grade_to_double
-from rollbook.operators.search import limit_rows, match_course_name, match_user_name
+from rollbook.operators.search import join_matches, limit_rows, match_course_name, match_user_name
 from rollbook.plans.reports.rows import (
     course_names,
     roster,
@@ -27,20 +27,27 @@ from rollbook.sources.parquet import result_folder
 from rollbook.sources.warehouse import Warehouse
 
 
-def roster_of_courses(warehouse: Warehouse, term: str) -> DataFrame:
-    """The roster rows of the courses that match."""
-    return roster(warehouse.enrolment_history, warehouse.users, match_course_name(warehouse.courses, term))
+def _in_matching_courses(history: DataFrame, courses: DataFrame, term: str) -> DataFrame:
+    if not term:
+        return with_course_name(history, courses)
+    found = course_names(match_course_name(courses, term), "course_name", "course_id")
+    return join_matches(history, found, "course_id")
 
 
-def grades_of_users(warehouse: Warehouse, term: str) -> DataFrame:
-    """The grade rows of the users who match, with both names."""
-    theirs = with_student_name(warehouse.grade_history, match_user_name(warehouse.users, term))
-    return with_course_name(theirs, warehouse.courses)
+def roster_of_courses(warehouse: Warehouse, term: str) -> DataFrame:
+    """The roster rows of the courses that match."""
+    return roster(_in_matching_courses(warehouse.recent_enrolments, warehouse.courses, term), warehouse.users)
 
 
 def grades_of_courses(warehouse: Warehouse, term: str) -> DataFrame:
     """The grade rows of the courses that match, with the course's name."""
-    return with_course_name(warehouse.grade_history, match_course_name(warehouse.courses, term))
+    return _in_matching_courses(warehouse.grade_history, warehouse.courses, term)
+
+
+def grades_of_users(warehouse: Warehouse, term: str) -> DataFrame:
+    """The grade rows of the users who match, with the course's name."""
+    found = match_user_name(warehouse.users, term).select(F.col("id").alias("user_id"))
+    return with_course_name(join_matches(warehouse.grade_history, found, "user_id"), warehouse.courses)
 
 
 def autocomplete_users(spark: SparkSession, warehouse_dir: str, term: str = "A VAL") -> DataFrame:

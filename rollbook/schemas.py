@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 MANAGER = 1
 TEACHER = 3
@@ -180,13 +180,12 @@ GRADE_HISTORY = Table(
 LOADED_TABLES = (USERS, COURSES, ENROLMENT_HISTORY, GRADE_HISTORY)
 WAREHOUSE_TABLES = (USERS, COURSES, ROLES, ENROLMENT_HISTORY, GRADE_HISTORY)
 
-# Each user id and course id of the enrolment history, once. The daily load checks grades
-# against this table, so that it does not have to read the history.
-ENROLLED_KEYS = Table(
-    "enrolled_keys",
-    {"column_name": "string", "id": "bigint", "known_since": "timestamp"},
-    key=("column_name", "id"),
-)
+# Beside each history the warehouse can keep its latest rows per user and course, so that questions
+# about the present need not read every load.
+LATEST_ROWS = {
+    ENROLMENT_HISTORY: replace(ENROLMENT_HISTORY, name="latest_enrolments"),
+    GRADE_HISTORY: replace(GRADE_HISTORY, name="latest_grades"),
+}
 
 REPORT_REQUESTS = Table(
     "report_requests",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import from_micros, load_timestamp, utc_wall_time
 from rollbook.schemas import SOURCE_TABLES, Table
-from rollbook.sources.parquet import read_table, write_result
+from rollbook.sources.parquet import file_name, read_table, write_result
 
 # The partition column of tables that are stored in one folder per snapshot.
 SNAPSHOT_FOLDER = "snapshot"
@@ -29,6 +29,13 @@ def write_by_snapshot(rows: DataFrame, out_dir: str | None, name: str) -> DataFr
     return write_result(named, out_dir, name, partition_by=SNAPSHOT_FOLDER).drop(SNAPSHOT_FOLDER)
 
 
+def add_snapshot(rows: DataFrame, data_dir: str, table: Table, snapshot: datetime) -> None:
+    """Stamp rows as one snapshot, and add its folder to a source table."""
+    stamp = load_timestamp(snapshot)
+    stamped = rows.withColumns({"snapshot_at": stamp, SNAPSHOT_FOLDER: snapshot_folder(stamp)})
+    stamped.write.mode("append").partitionBy(SNAPSHOT_FOLDER).parquet(f"{data_dir}/{file_name(table)}")
+
+
 @dataclass(frozen=True)
 class Source:
     """The source tables in a folder, or some of their snapshots.

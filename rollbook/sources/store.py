@@ -60,10 +60,7 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they are now; later changes do not affect the result."""
-        folders = self.folders.get(table.name)
-        if not folders:
-            return local_table(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(*folders)
+        return self._read(table, self.folders.get(table.name, []))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may be computed from its present content."""
@@ -77,7 +74,7 @@ class TableStore:
         """Add rows without touching the stored ones, and return the added rows as written."""
         folder = self._write(table, rows)
         self.folders[table.name] = [*self.folders.get(table.name, []), folder]
-        return self.spark.read.schema(table.ddl).parquet(folder)
+        return self._read(table, [folder])
 
     def publish(self) -> None:
         """Show all changes to readers at once."""
@@ -103,6 +100,11 @@ class TableStore:
         )
         return [folder for folder in written if folder not in used]
 
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], table.ddl)
+        return self.spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(*folders)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.location}/tables/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
         typed = [F.col(name).cast(sql_type) for name, sql_type in table.columns.items()]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.schemas import (
     COURSES,
-    ENROLLED_KEYS,
     ENROLMENT_HISTORY,
     GRADE_HISTORY,
+    LATEST_ROWS,
     LOADED_TABLES,
     ROLE_NAMES,
     ROLES,
@@ -64,8 +64,23 @@ class Warehouse(TableStore):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table, and forget what was derived from its old rows."""
         super().replace(table, rows)
-        if table is ENROLMENT_HISTORY:
-            self.folders.pop(ENROLLED_KEYS.name, None)
+        if table in LATEST_ROWS:
+            self.folders.pop(LATEST_ROWS[table].name, None)
+
+    def keep_latest_rows(self, history: Table, rows: DataFrame) -> None:
+        """Store the latest rows of a history as it is now."""
+        self.replace(LATEST_ROWS[history], rows)
+        self.progress[f"{history.name}.condensed_folders"] = len(self.folders[history.name])
+
+    def uncondensed_folders(self, history: Table) -> list[str]:
+        """The folders that a history has gained since its latest rows were stored."""
+        condensed = self.progress[f"{history.name}.condensed_folders"] if self.has(LATEST_ROWS[history]) else 0
+        return self.folders[history.name][condensed:]
+
+    def recent(self, history: Table) -> DataFrame:
+        """As little of a history as is known to include the latest rows of every user and course."""
+        latest = self.folders.get(LATEST_ROWS[history].name, [])
+        return self._read(history, [*latest, *self.uncondensed_folders(history)])
 
     @property
     def users(self) -> DataFrame:
@@ -91,3 +106,13 @@ class Warehouse(TableStore):
     def grade_history(self) -> DataFrame:
         """Each user's total in each course, stored again by every load."""
         return self.read(GRADE_HISTORY)
+
+    @property
+    def recent_enrolments(self) -> DataFrame:
+        """Enough of the enrolment history to tell the present state."""
+        return self.recent(ENROLMENT_HISTORY)
+
+    @property
+    def recent_grades(self) -> DataFrame:
+        """Enough of the grade history to tell the present state."""
+        return self.recent(GRADE_HISTORY)

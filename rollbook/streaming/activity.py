@@ -53,7 +53,7 @@ COURSE_TOTALS = LiveTable(
     ),
 )
 DAILY_COURSE_ACTIVITY = LiveTable(
-    result=Table(
+    facts=Table(
         "daily_course_activity",
         {"course_id": "bigint", "visit_day": "date", "visits": "bigint", "active_users": "bigint"},
         key=("course_id", "visit_day"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.latest import closing_grades, enrolment_state
 from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, Table
 from rollbook.sources.parquet import stream_table
-from rollbook.streaming.live_table import LiveTable
+from rollbook.streaming.live_table import PRESENT, LiveTable
 
 # A fall of this many points raises an alert.
 ALERT_DROP = 10
@@ -32,12 +32,11 @@ def _grade_drops(closing: DataFrame) -> DataFrame:
 
 
 CURRENT_ROSTER = LiveTable(
-    result=Table(
+    facts=Table(
         "current_roster",
         {"course_id": "bigint", "user_id": "bigint", "last_access": "timestamp_ntz", "updated_at": "timestamp"},
         key=PAIR,
-    ),
-    derive=lambda state: state.where("is_student"),
+    )
 )
 GRADE_DROPS = LiveTable(
     result=Table(
@@ -66,7 +65,7 @@ def stream_current_roster(
 ) -> DataFrame:
     """Keep every course's roster. A newer teacher row takes a student off it; a late older row does not."""
     history = stream_table(spark, data_dir, ENROLMENT_HISTORY, files_per_batch)
-    return CURRENT_ROSTER.catch_up(enrolment_state(history), out_dir)
+    return CURRENT_ROSTER.catch_up(enrolment_state(history).withColumnRenamed("is_student", PRESENT), out_dir)
 
 
 def stream_grade_drops(

@@ -17,12 +17,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rollbook.operators.latest import latest_per_key
 from rollbook.operators.skew import skew_join
 from rollbook.schemas import Table
-from rollbook.sources.scratch import new_folder, workspace
+from rollbook.sources.scratch import new_folder
 from rollbook.sources.store import TableStore
 
 # After this many writes a table is rewritten as one, so that reading it does not get ever slower.
 MAX_WRITES = 16
 
+# A row in which this optional column is false replaces its group without being part of it.
+PRESENT = "_present"
+
 
 def start_stream(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint under ``location``.
@@ -42,25 +45,24 @@ class GroupedTable:
 
     @property
     def _writes(self) -> Table:
-        return replace(self.table, columns={**self.table.columns, "_write": "bigint", "_is_row": "boolean"})
+        return replace(self.table, columns={**self.table.columns, "_write": "bigint", PRESENT: "boolean"})
 
     def read(self, store: TableStore) -> DataFrame:
         """The table's rows."""
         written = store.read(self._writes)
         if len(store.folders.get(self.table.name, [])) > 1:
             written = latest_per_key(written, self.table.key, "_write")
-        return written.where("_is_row").select(*self.table.columns)
-
-    def replace_groups(self, store: TableStore, rows: DataFrame, also_clear: DataFrame | None = None) -> None:
-        """Replace the groups that ``rows`` belong to, and empty any others among ``also_clear``."""
-        earlier_writes = len(store.folders.get(self.table.name, []))
-        written = rows.select(*self.table.columns, F.lit(True).alias("_is_row"))
-        if earlier_writes and also_clear is not None:
-            written = written.unionByName(also_clear.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        return written.where(PRESENT).select(*self.table.columns)
+
+    def replace_groups(self, store: TableStore, rows: DataFrame) -> DataFrame:
+        """Replace the groups that ``rows`` belong to, and return the rows as written."""
+        if PRESENT not in rows.columns:
+            rows = rows.withColumn(PRESENT, F.lit(True))
         this_write = F.lit(store.version + 1)
-        store.append(self._writes, written.withColumn("_write", this_write))
-        if earlier_writes >= MAX_WRITES:
-            store.replace(self._writes, self.read(store).withColumns({"_write": this_write, "_is_row": F.lit(True)}))
+        written = store.append(self._writes, rows.withColumn("_write", this_write))
+        if len(store.folders[self.table.name]) > MAX_WRITES:
+            store.replace(self._writes, self.read(store).withColumns({"_write": this_write, PRESENT: F.lit(True)}))
+        return written
 
 
 @dataclass(frozen=True)
@@ -71,14 +73,15 @@ class LiveTable:
     new or have changed. Applying a micro-batch twice, as happens after a crash, does no harm.
 
     Attributes:
-        result: The result. Its key names the groups of rows that are recomputed together.
+        facts: The stream's rows, of which there is one per key.
+        result: The result, unless that is the facts themselves. Its key names the groups of rows
+            that are recomputed together.
         derive: Computes the result rows of some groups from all facts of those groups.
-        facts: Where earlier facts are kept, if a group has more than one.
     """
 
-    result: Table
-    derive: Callable[[DataFrame], DataFrame] = lambda facts: facts
-    facts: Table | None = None
+    facts: Table
+    result: Table | None = None
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, facts: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
         """Start keeping the result at ``location``, or resume doing so."""
@@ -87,24 +90,28 @@ class LiveTable:
 
     def catch_up(self, facts: DataFrame, location: str | None) -> DataFrame:
         """Take in all input that has arrived, and return the result."""
-        location = location or new_folder(facts.sparkSession, self.result.name)
+        location = location or new_folder(facts.sparkSession, "stream")
         self.start(facts, location).awaitTermination()
         return self.read(facts.sparkSession, location)
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """The result as of the last finished micro-batch."""
-        return GroupedTable(self.result).read(TableStore(spark, location))
+        return GroupedTable(self.result or self.facts).read(TableStore(spark, location))
 
     def apply(self, changed: DataFrame, location: str) -> None:
         """Bring the result up to date with one micro-batch of facts."""
         store = TableStore(changed.sparkSession, location)
-        with workspace(changed.sparkSession) as work:
-            facts = changed = work.keep(changed)
-            groups = changed.select(*self.result.key).distinct()
-            if self.facts:
-                kept = GroupedTable(self.facts)
-                kept.replace_groups(store, changed)
-                if store.version:
-                    facts = skew_join(kept.read(store), groups, self.result.key, "left_semi")
-            GroupedTable(self.result).replace_groups(store, self.derive(facts), also_clear=groups)
+        facts = GroupedTable(self.facts)
+        changed = facts.replace_groups(store, changed)
+        if self.result:
+            GroupedTable(self.result).replace_groups(store, self._recompute(store, facts.read(store), changed))
         store.publish()
+
+    def _recompute(self, store: TableStore, facts: DataFrame, changed: DataFrame) -> DataFrame:
+        if not store.has(self.result):
+            return self.derive(facts)
+        groups = changed.select(*self.result.key).distinct()
+        rows = self.derive(skew_join(facts, groups, self.result.key, "left_semi"))
+        # A group may have lost its last row, so each is also written as absent.
+        absent = groups.withColumn(PRESENT, F.lit(False))
+        return rows.withColumn(PRESENT, F.lit(True)).unionByName(absent, allowMissingColumns=True)

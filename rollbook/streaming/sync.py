@@ -1,17 +1,13 @@
 """The recurring load: applying each snapshot once, as soon as it is complete.
 
-Rows cannot show that their snapshot is complete: a table may be missing from it, and some rows come
-behind those of newer snapshots. So the exporter follows each snapshot with a notice, and the load
-streams the notices. Each notice names the snapshot before it, so that one that has overtaken
-another can be held back.
+The load streams the exporter's notices. A snapshot whose notice has overtaken an earlier one's is
+held back until that has been applied.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.functions.times import from_micros
 from rollbook.plans.load.run import DEFAULT_OPTIONS, LoadOptions, applied_by_all, load_snapshots
 from rollbook.plans.load.stages import DAILY_LOAD
-from rollbook.sources.filesystem import create_text
+from rollbook.sources.notices import stream_notices
 from rollbook.sources.scratch import new_folder
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.live_table import start_stream
 
-NOTICES = "snapshot_notices"
-NOTICE_SCHEMA = "snapshot_at timestamp, follows timestamp"
-
-
-def announce_snapshot(spark: SparkSession, data_dir: str, snapshot: datetime, follows: datetime | None) -> None:
-    """Declare that all rows of a snapshot have arrived. ``follows`` is the snapshot before it, if any.
-
-    A notice is a one-line JSON file, so an exporter needs no Spark to write one.
-    """
-    notice = {"snapshot_at": snapshot.isoformat(), "follows": follows.isoformat() if follows else None}
-    create_text(spark, f"{data_dir}/{NOTICES}/{uuid4().hex}.json", json.dumps(notice))
-
-
-def stream_notices(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The notices of a data folder, as a stream. There need not be any yet."""
-    reader = spark.readStream.schema(NOTICE_SCHEMA).option("mode", "FAILFAST")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(f"{data_dir}/{NOTICES}/*.json")
-
 
 def ready_snapshots(follows: Mapping[datetime, datetime | None], applied: datetime | None) -> list[datetime]:
     """The announced snapshots that continue from the ``applied`` one without a gap."""
@@ -92,15 +68,17 @@ def sync_announced(
     warehouse_dir: str | None = None,
     notices: DataFrame | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
+    every: str | None = None,
 ) -> DataFrame:
     """Load the snapshots that have been announced by now, and return what each course then holds.
 
-    ``notices`` defaults to the stream of those in ``data_dir``.
+    ``notices`` defaults to the stream of those in ``data_dir``. With an interval ``every``, such as
+    ``"24 hours"``, the job keeps running and loads new snapshots at that interval.
     """
     if notices is None:
         notices = stream_notices(spark, data_dir)
     warehouse_dir = warehouse_dir or new_folder(spark, "warehouse")
-    start_sync(notices, data_dir, warehouse_dir, options).awaitTermination()
+    start_sync(notices, data_dir, warehouse_dir, options, every).awaitTermination()
     return course_contents(Warehouse.for_update(spark, data_dir, warehouse_dir))
 
 

@@ -52,7 +52,9 @@ JOBS: tuple[Job, ...] = (
     deletes.delete_enrolments_cascade,
     deletes.erase_deleted_users,
     databases.export_snapshot,
+    databases.import_warehouse,
     databases.publish_to_database,
+    databases.sync_into_database,
     databases.sync_databases,
     search.autocomplete_users,
     search.autocomplete_courses,

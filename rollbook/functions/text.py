@@ -8,8 +8,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions import as_column
-
 # The characters that have a meaning of their own in a search term.
 SPECIAL_CHARACTERS = r"[%_\\]"
 

@@ -48,7 +48,8 @@ class LoadDays:
         totals, and nothing for days after the last.
         """
         measures = [name for name in rows.columns if name not in (key, "day_no")]
-        totals = rows.groupBy(key, "day_no").agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("_day"))
+        sums = F.struct(*(F.sum(name).alias(name) for name in measures))
+        totals = rows.groupBy(key, "day_no").agg(sums.alias("_day"))
         series = totals.groupBy(key).agg(
             first_no.alias("_first_no"),
             F.map_from_entries(F.collect_list(F.struct("day_no", "_day"))).alias("_days"),

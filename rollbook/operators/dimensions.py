@@ -1,4 +1,4 @@
-"""Putting names to history rows."""
+"""Joining history rows to users, courses and roles."""
 
 from __future__ import annotations
 

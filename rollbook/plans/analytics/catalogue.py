@@ -26,7 +26,7 @@ def category_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     # Each course adds one row without a user, so that courses without students are counted too.
     rows = skew_join(seats, courses, "course_id").unionByName(courses, allowMissingColumns=True)
 
-    level = F.when(F.grouping("category") == 1, "total").when(F.grouping("visible") == 1, "category").otherwise("detail")
+    level = F.when(F.grouping_id() == 0, "detail").when(F.grouping_id() == 1, "category").otherwise("total")
     totals = rows.rollup("category", "visible").agg(
         level.alias("level"),
         F.count_if(F.isnull("user_id")).alias("courses"),

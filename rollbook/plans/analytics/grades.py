@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import mean_of
+from rollbook.operators.dimensions import course_names, with_course_name, with_student_name
 from rollbook.operators.latest import current_grades, current_students
 from rollbook.operators.skew import skew_join
-from rollbook.plans.reports.rows import course_names, with_course_name, with_student_name
 from rollbook.schemas import PAIR
 from rollbook.sources.parquet import write_result
 from rollbook.sources.warehouse import Warehouse

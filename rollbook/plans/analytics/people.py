@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import epoch_to_datetime, utc_instant, utc_wall_time, whole_days_between
 from rollbook.functions.values import mean_of
+from rollbook.operators.dimensions import user_names, with_course_name, with_student_name
 from rollbook.operators.latest import STORED_ORDER, current_students, enrolment_state
 from rollbook.operators.skew import skew_join
-from rollbook.plans.reports.rows import user_names, with_course_name, with_student_name
 from rollbook.schemas import PAIR
 from rollbook.sources.json import decimals_as_text, write_json
 from rollbook.sources.parquet import result_folder

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import utc_date
 from rollbook.functions.values import mean_of
 from rollbook.operators.calendar import LoadDays
+from rollbook.operators.dimensions import filter_students
 from rollbook.operators.latest import closing_grades
 from rollbook.operators.sequences import consecutive_runs
 from rollbook.operators.skew import skew_join
-from rollbook.plans.reports.rows import filter_students
 from rollbook.schemas import PAIR
 from rollbook.sources.warehouse import Warehouse
 

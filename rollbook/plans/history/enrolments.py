@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import load_timestamp, utc_date
 from rollbook.operators.calendar import LoadDays
+from rollbook.operators.dimensions import with_course_name, with_student_name
 from rollbook.operators.latest import current_students, latest_per_key
 from rollbook.operators.sequences import consecutive_runs
 from rollbook.plans.load.histories import condense
-from rollbook.plans.reports.rows import with_course_name, with_student_name
 from rollbook.schemas import ENROLMENT_HISTORY, PAIR
 from rollbook.sources.warehouse import Warehouse
 

@@ -38,7 +38,8 @@ def append_history(warehouse: Warehouse, history: Table, rows: DataFrame, copies
     order_by = [*leading, *(name for name in history.columns if name not in ("id", *leading))]
     previous = last_id(warehouse, history)
     with workspace(warehouse.spark) as work:
-        appended = warehouse.append(history, history_rows(rows.select(*order_by), order_by, previous, copies, work.keep))
+        numbered = history_rows(rows.select(*order_by), order_by, previous, copies, work.keep)
+        appended = warehouse.append(history, numbered)
     record_last_id(warehouse, history, previous + appended.count())
     if len(warehouse.uncondensed_folders(history)) > APPENDS_BEFORE_CONDENSING:
         condense(warehouse, history)

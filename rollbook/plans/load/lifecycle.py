@@ -15,17 +15,23 @@ from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 
 
-def create_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Create the five tables afresh, with a copy of the warehouse rows in ``data_dir``, and describe them.
+def create_warehouse(spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None) -> DataFrame:
+    """Create the five tables afresh, and describe them.
 
-    The new tables replace whatever was published at ``warehouse_dir``.
+    They take over a copy of the warehouse rows in ``data_dir``, or without one hold only the roles.
+    They replace whatever was published at ``warehouse_dir``.
     """
-    existing = Warehouse(spark, data_dir)
     warehouse = Warehouse.afresh(spark, warehouse_dir)
-    warehouse.progress = existing.progress
-    warehouse.replace_together({table: existing.read(table) for table in LOADED_TABLES})
+    if data_dir:
+        existing = Warehouse(spark, data_dir)
+        warehouse.progress = existing.progress
+        warehouse.replace_together({table: existing.read(table) for table in LOADED_TABLES})
     warehouse.publish()
+    return describe_tables(warehouse)
 
+
+def describe_tables(warehouse: Warehouse) -> DataFrame:
+    """Each of the five tables with its columns, its number of rows and the range of its ids."""
     descriptions = []
     for table in WAREHOUSE_TABLES:
         written = warehouse.read(table)
@@ -73,14 +79,14 @@ def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with begin_load(source, trial, DAILY_LOAD) as unfinished:
         unfinished.run([stage for stage in DAILY_LOAD if stage is not LOAD_GRADES])
 
-    seen = [_describe(Warehouse(spark, trial.location), "stopped")]
+    seen = [_as_readers_see_it(Warehouse(spark, trial.location), "stopped")]
     for moment in ("resumed", "replayed"):
         load_snapshots(source, Warehouse(spark, trial.location), DAILY_LOAD)
-        seen.append(_describe(Warehouse(spark, trial.location), moment))
+        seen.append(_as_readers_see_it(Warehouse(spark, trial.location), moment))
     return reduce(DataFrame.union, seen)
 
 
-def _describe(warehouse: Warehouse, moment: str) -> DataFrame:
+def _as_readers_see_it(warehouse: Warehouse, moment: str) -> DataFrame:
     descriptions = (
         warehouse.read(table).select(
             F.lit(moment).alias("moment"),

@@ -16,9 +16,11 @@ WITH course_versions AS (
   UNION ALL SELECT 'users', id, NULL, NULL FROM wh_users
   UNION ALL SELECT 'users', id, NULL, snapshot_at FROM checked_users WHERE fault IS NULL
   UNION ALL SELECT 'enrolment_history', id, updated_at, NULL FROM wh_enrolment_history
-  UNION ALL SELECT 'enrolment_history', NULL, snapshot_at, snapshot_at FROM enrolment_outcomes WHERE outcome = 'loaded'
+  UNION ALL SELECT 'enrolment_history', NULL, snapshot_at, snapshot_at
+            FROM enrolment_outcomes WHERE outcome = 'loaded'
   UNION ALL SELECT 'grade_history', id, updated_at, NULL FROM wh_grade_history
-  UNION ALL SELECT 'grade_history', unnest([NULL, NULL]), snapshot_at, snapshot_at FROM grade_outcomes WHERE outcome = 'loaded'
+  UNION ALL SELECT 'grade_history', unnest([NULL, NULL]), snapshot_at, snapshot_at
+            FROM grade_outcomes WHERE outcome = 'loaded'
 ), seen AS (
   FROM (SELECT *, unnest(['stopped', 'resumed', 'replayed']) AS moment FROM writes)
   WHERE moment <> 'stopped' OR snapshot_at IS NULL OR snapshot_at < (SELECT max(snapshot_at) FROM source_snapshots)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import epoch_to_datetime, utc_date, utc_instant
 from rollbook.functions.values import grade_to_double, is_percentage
+from rollbook.operators.dimensions import filter_students
 from rollbook.operators.latest import current_grades
 from rollbook.operators.skew import skew_join
 from rollbook.plans.models.folds import fold_of
-from rollbook.plans.reports.rows import filter_students
 from rollbook.schemas import PAIR
 from rollbook.session import together
 from rollbook.sources.parquet import local_table, write_result
@@ -49,15 +49,15 @@ def predict_dropout(
 
 
 def _examples(warehouse: Warehouse) -> DataFrame:
-    day = utc_date("updated_at")
-    first_day, last_day = map(F.lit, warehouse.enrolment_history.select(F.min(day), F.max(day)).first())
+    history, day = warehouse.enrolment_history, utc_date("updated_at")
+    first_day, last_day = map(F.lit, history.select(F.min(day), F.max(day)).first())
     students = (
-        filter_students(warehouse.enrolment_history.where(day == first_day))
+        filter_students(history.where(day == first_day))
         .groupBy(*PAIR)
         .agg(F.max("updated_at").alias("updated_at"), F.max("last_access").alias("last_access"))
     )
     grades = current_grades(warehouse.grade_history.where(day == first_day)).where(is_percentage("grade"))
-    stayed = warehouse.enrolment_history.where(day == last_day).select(*PAIR).distinct().withColumn("stayed", F.lit(True))
+    stayed = history.where(day == last_day).select(*PAIR, F.lit(True).alias("stayed")).distinct()
 
     # The platform writes epoch 0 for a visit that never happened.
     visit = F.when(F.col("last_access") > epoch_to_datetime(F.lit(0)), utc_instant("last_access"))
@@ -83,8 +83,9 @@ def _fit(training: DataFrame) -> Column:
     dropped, stayed = training.select(F.count_if("dropped"), F.count_if(~F.col("dropped"))).first()
     if not (dropped and stayed):
         return F.log(F.lit((dropped + 1) / (stayed + 1)))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors.withColumn("label", F.col("dropped").cast("double")))
+    labelled = training.withColumn("label", F.col("dropped").cast("double"))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray(), strict=True))
     return sum(terms, F.lit(model.intercept))
 

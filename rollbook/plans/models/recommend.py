@@ -78,6 +78,7 @@ def _shares(seats: DataFrame, cohorts: DataFrame, visible: DataFrame, students:
 
 def _offers(students: DataFrame, rankings: DataFrame, wanted: int) -> DataFrame:
     """The head of each student's two rankings. ``students`` has their cohort and their ``count`` of courses."""
+    # Inside an array, the null cohort can be joined on like any other.
     spans = rankings.groupBy(F.array("cohort").alias("ranking")).agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id")
     )

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
+from rollbook.operators.dimensions import user_names
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.skew import skew_join
-from rollbook.plans.reports.rows import user_names
 from rollbook.sources.warehouse import Warehouse
 
 

@@ -76,7 +76,7 @@ def incomplete_loads(spark: SparkSession, warehouse_dir: str, tolerated_share: f
         spells = consecutive_runs(days.number(history, utc_date("updated_at")), PAIR, "day_no")
         back_on = F.lead("first_no").over(Window.partitionBy(*PAIR).orderBy("first_no"))
         # Pairs with the same spell and the same gap after it are counted together, and only then spread over days.
-        patterns = spells.select("first_no", "last_no", back_on.alias("back_on")).groupBy("first_no", "last_no", "back_on")
+        patterns = spells.withColumn("back_on", back_on).groupBy("first_no", "last_no", "back_on")
         spanned = F.sequence("first_no", F.coalesce(F.col("back_on") - 1, "last_no"))
         is_stored = F.col("day_no") <= F.col("last_no")
         return (

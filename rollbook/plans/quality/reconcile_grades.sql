@@ -8,6 +8,7 @@ WITH newest AS (
   GROUP BY ALL
 )
 SELECT user_id, course_id, source_grade, grade AS stored_grade,
-       CASE WHEN grade IS NULL THEN 'source_only' WHEN source_grade IS NULL THEN 'warehouse_only' ELSE 'differs' END AS status
+       CASE WHEN grade IS NULL THEN 'source_only'
+            WHEN source_grade IS NULL THEN 'warehouse_only' ELSE 'differs' END AS status
 FROM newest FULL JOIN current_grades USING (user_id, course_id)
 WHERE source_grade IS DISTINCT FROM grade

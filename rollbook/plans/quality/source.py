@@ -143,8 +143,8 @@ def conflicting_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def conflicts(table: Table, subject: str, value: str) -> DataFrame:
-        complete = Source(spark, data_dir).read(table).dropna()
-        spans = complete.groupBy("snapshot_at", "userid", subject).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+        given = Source(spark, data_dir).read(table).dropna().groupBy("snapshot_at", "userid", subject)
+        spans = given.agg(F.min(value).alias("low"), F.max(value).alias("high"))
         return spans.where(F.col("low") != F.col("high")).select(
             F.lit(table.name).alias("table_name"),
             "snapshot_at",

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
+from rollbook.operators.dimensions import course_names, roster, user_names, with_course_name, with_role_name
 from rollbook.operators.search import limit_rows, match_terms
 from rollbook.operators.skew import skew_join
-from rollbook.plans.reports.rows import course_names, roster, user_names, with_course_name, with_role_name
 from rollbook.schemas import REPORT_REQUESTS
 from rollbook.sources.json import write_json
 from rollbook.sources.parquet import read_table, result_folder, write_result

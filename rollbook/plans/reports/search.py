@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import grade_to_double
-from rollbook.operators.search import join_matches, limit_rows, match_course_name, match_user_name
-from rollbook.plans.reports.rows import (
+from rollbook.operators.dimensions import (
     course_names,
     roster,
     user_names,
@@ -22,6 +21,7 @@ from rollbook.plans.reports.rows import (
     with_role_name,
     with_student_name,
 )
+from rollbook.operators.search import join_matches, limit_rows, match_course_name, match_user_name
 from rollbook.sources.json import json_records, write_json
 from rollbook.sources.parquet import result_folder
 from rollbook.sources.warehouse import Warehouse

@@ -15,6 +15,7 @@ from rollbook.schemas import (
     USERS,
     Table,
 )
+from rollbook.sources.filesystem import list_names
 from rollbook.sources.parquet import file_name, local_table
 from rollbook.sources.scratch import new_folder
 from rollbook.sources.store import TableStore
@@ -47,7 +48,7 @@ class Warehouse(TableStore):
         trial run.
         """
         warehouse = cls(spark, location or new_folder(spark, "warehouse"))
-        if not warehouse.version:
+        if not warehouse.version and file_name(USERS) not in list_names(spark, warehouse.location):
             base = cls(spark, data_dir)
             warehouse.folders, warehouse.progress = base.folders, base.progress
         return warehouse

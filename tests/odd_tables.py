@@ -29,12 +29,13 @@ STAMPS = [
     march(14),
 ]
 
-FIRST_NAMES = ["Zoélia", "ZOELIA", " Zoélia", "Ana", "İda", "Οδος", "ΟΔΟΣ", "Łucja", "Zoélia", "", "🌱" * 255]
+FIRST_NAMES = ["Zoélia", "ZOELIA", " Zoélia", "Ana", "İda", "Οδος", "ΟΔΟΣ", "Łucja", "Zoe\u0301lia", "", "🌱" * 255]
 LAST_NAMES = ["Valdorão", "VALDORAO", "Valdorão ", "d'Ávila", "a\nb", ""]
 EMAILS = ["a@mail.test", " A@MAIL.TEST", "b@mail.test", "c@mail.test", "d@mail.test", "", " "]
 CITIES = ["Belém", "BELEM", "Natal", ""]
 COURSE_NAMES = ["Integração à Vida Acadêmica", "INTEGRACAO 100%", 'Ética "A\\B"', "integra\nao_2", "Óptica 📚", ""]
-TERMS = [None, "", "%", "_", "\\", "100\\", "100\\%", "\\_2", "A\\\\B", "z%ão", "a_b", "οδοσ", "ida", "lucja", "(", "🌱_"]
+TERMS = [None, "", "%", "_", "\\", "100\\", "100\\%", "\\_2", "A\\\\B", "z%ão", "a_b", "🌱_"]
+TERMS += ["οδοσ", "ida", "lucja", "("]
 ACTIONS = ["autocomplete", "grades_by_user", "users_by_course", "all_students_by_course", "all_grades_by_course"]
 
 SOURCE_GRADES = ["85.555", "85.554", "-2.505", "100", "0", "70", "999.99499", "999.995", "-999.995", "99999.99999"]

@@ -67,6 +67,6 @@ def current_grades(grade_history: DataFrame) -> DataFrame:
 
 
 def closing_grades(grade_history: DataFrame) -> DataFrame:
-    """The ``grade`` stored last for each user and course on each UTC ``day``. The history may be a stream."""
+    """The row stored last for each user and course on each UTC ``day``."""
     dated = grade_history.withColumn("day", utc_date("updated_at"))
-    return last_per_key(dated, [*PAIR, "day"], STORED_ORDER).select(*PAIR, "day", "grade")
+    return last_per_key(dated, [*PAIR, "day"], STORED_ORDER)

@@ -13,18 +13,48 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import INT32_EPOCHS, utc_date
 from rollbook.operators.extract import filter_course_items, project_rename
 from rollbook.operators.sequences import assign_sessions
+from rollbook.operators.skew import skew_join
 from rollbook.schemas import PAIR, SRC_GRADE_ITEMS, SRC_GRADES, SRC_LAST_ACCESS, Table
 from rollbook.sources.parquet import stream_table
-from rollbook.streaming.live_table import LiveTable
+from rollbook.streaming.live_table import DerivedTable
 
 # A visit more than this many seconds after the user's last one starts a new study session.
 SESSION_GAP = 1800
 
-_TOTALS = {"graded": "bigint", "ungraded": "bigint", "grade_sum": "decimal(20,5)"}
+VISITS = Table("visits", {"user_id": "bigint", "course_id": "bigint", "seconds": "bigint", "visit_day": "date"})
+
+# A row with a user is a grade, and a row with a course is an item.
+GRADES_AND_ITEMS = Table(
+    "grades_and_items",
+    {
+        "snapshot_at": "timestamp",
+        "item_id": "bigint",
+        "user_id": "bigint",
+        "grade": "decimal(10,5)",
+        "course_id": "bigint",
+    },
+)
 
 
-def _course_totals(items: DataFrame) -> DataFrame:
-    return items.groupBy("snapshot_at", "course_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+def _course_totals(facts: DataFrame) -> DataFrame:
+    items = facts.select("snapshot_at", "item_id", "course_id").where(F.isnotnull("course_id")).distinct()
+    grades = facts.drop("course_id").where(F.isnotnull("user_id"))
+    return (
+        skew_join(grades, items, ["snapshot_at", "item_id"])
+        .distinct()
+        .groupBy("snapshot_at", "course_id")
+        .agg(
+            F.count("grade").alias("graded"),
+            F.count_if(F.isnull("grade")).alias("ungraded"),
+            F.sum("grade").alias("grade_sum"),
+        )
+    )
+
+
+def _daily_activity(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("course_id", "visit_day").agg(
+        F.count("*").alias("visits"), F.count_distinct("user_id").alias("active_users")
+    )
 
 
 def _study_sessions(visits: DataFrame) -> DataFrame:
@@ -39,27 +69,31 @@ def _study_sessions(visits: DataFrame) -> DataFrame:
     )
 
 
-COURSE_TOTALS = LiveTable(
+COURSE_TOTALS = DerivedTable(
     result=Table(
         "course_totals",
-        {"snapshot_at": "timestamp", "course_id": "bigint", **_TOTALS},
-        key=("snapshot_at", "course_id"),
+        {
+            "snapshot_at": "timestamp",
+            "course_id": "bigint",
+            "graded": "bigint",
+            "ungraded": "bigint",
+            "grade_sum": "decimal(20,5)",
+        },
+        key=("snapshot_at",),
     ),
+    facts=GRADES_AND_ITEMS,
     derive=_course_totals,
-    facts=Table(
-        "item_totals",
-        {"snapshot_at": "timestamp", "item_id": "bigint", "course_id": "bigint", **_TOTALS},
-        key=("snapshot_at", "item_id"),
-    ),
 )
-DAILY_COURSE_ACTIVITY = LiveTable(
-    facts=Table(
+DAILY_COURSE_ACTIVITY = DerivedTable(
+    result=Table(
         "daily_course_activity",
         {"course_id": "bigint", "visit_day": "date", "visits": "bigint", "active_users": "bigint"},
         key=("course_id", "visit_day"),
-    )
+    ),
+    facts=VISITS,
+    derive=_daily_activity,
 )
-STUDY_SESSIONS = LiveTable(
+STUDY_SESSIONS = DerivedTable(
     result=Table(
         "study_sessions",
         {
@@ -71,54 +105,26 @@ STUDY_SESSIONS = LiveTable(
         },
         key=("user_id",),
     ),
+    facts=VISITS,
     derive=_study_sessions,
-    facts=Table("visits", {"user_id": "bigint", "course_id": "bigint", "seconds": "bigint"}, key=(*PAIR, "seconds")),
 )
 
 
-def item_totals(grades: DataFrame, items: DataFrame) -> DataFrame:
-    """Total the distinct grades of each course-total item, once both the item and a grade have arrived.
+def new_visits(last_access: DataFrame) -> DataFrame:
+    """A stream of the complete and plausible access times, each only in the batch that first brings it.
 
-    The two streams meet in an aggregation rather than a join. Grades that wait for their item are
-    then held as three numbers, and a very large course is added up before it is shuffled.
+    Unlike ``dropDuplicates``, an aggregation merges repeats before they are shuffled. In a stream,
+    ``current_timestamp`` is the time of the batch, and is the same when a batch is repeated.
     """
-    given = project_rename(grades, item_id="itemid", user_id="userid", grade="finalgrade")
-    given = given.dropna(subset=["item_id", "user_id"]).dropDuplicates()
-    totals = project_rename(filter_course_items(items), item_id="id", course_id="courseid")
-    per_item = (
-        given.unionByName(totals, allowMissingColumns=True)
-        .groupBy("snapshot_at", "item_id")
-        .agg(
-            F.max("course_id").alias("course_id"),
-            F.count("grade").alias("graded"),
-            (F.count("user_id") - F.count("grade")).alias("ungraded"),
-            F.sum("grade").alias("grade_sum"),
-        )
-    )
-    return per_item.where(F.isnotnull("course_id") & (F.col("graded") + F.col("ungraded") > 0))
-
-
-def reported_visits(last_access: DataFrame) -> DataFrame:
-    """The complete and plausible access times. Each snapshot repeats those that have not changed."""
-    visits = project_rename(last_access, user_id="userid", course_id="courseid", seconds="timeaccess")
-    return visits.drop("snapshot_at").dropna().where(F.col("seconds").between(1, INT32_EPOCHS[1]))
-
-
-def daily_activity(visits: DataFrame) -> DataFrame:
-    """Count the distinct visits and users of each course and day.
-
-    A stream cannot count distinct values directly. So each visit also appears without its time,
-    which stands for its user's presence that day, and both kinds are de-duplicated together.
-    """
-    events = visits.select(
-        *PAIR,
-        utc_date(F.timestamp_seconds("seconds")).alias("visit_day"),
-        F.explode(F.array("seconds", F.lit(None))).alias("seconds"),
-    )
+    reported = project_rename(last_access, user_id="userid", course_id="courseid", seconds="timeaccess").dropna()
+    is_new = F.min("batch_at") == F.max("batch_at")
     return (
-        events.dropDuplicates()
-        .groupBy("course_id", "visit_day")
-        .agg(F.count("seconds").alias("visits"), F.count_if(F.isnull("seconds")).alias("active_users"))
+        reported.where(F.col("seconds").between(1, INT32_EPOCHS[1]))
+        .withColumn("batch_at", F.current_timestamp())
+        .groupBy(*PAIR, "seconds")
+        .agg(is_new.alias("is_new"))
+        .where("is_new")
+        .select(*PAIR, "seconds", utc_date(F.timestamp_seconds("seconds")).alias("visit_day"))
     )
 
 
@@ -127,20 +133,22 @@ def stream_course_totals(
 ) -> DataFrame:
     """Track each course's graded and ungraded totals per snapshot. A grade may arrive before its item."""
     grades, items = (stream_table(spark, data_dir, table, files_per_batch) for table in (SRC_GRADES, SRC_GRADE_ITEMS))
-    return COURSE_TOTALS.catch_up(item_totals(grades, items), out_dir)
+    grades = project_rename(grades, item_id="itemid", user_id="userid", grade="finalgrade")
+    totals = project_rename(filter_course_items(items), item_id="id", course_id="courseid")
+    return COURSE_TOTALS.catch_up(grades.unionByName(totals, allowMissingColumns=True), out_dir)
 
 
 def stream_daily_course_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count each course's visits and active users per UTC day."""
-    visits = reported_visits(stream_table(spark, data_dir, SRC_LAST_ACCESS, files_per_batch))
-    return DAILY_COURSE_ACTIVITY.catch_up(daily_activity(visits), out_dir)
+    """Count each course's visits and active users per UTC day, however many snapshots repeat a visit."""
+    visits = new_visits(stream_table(spark, data_dir, SRC_LAST_ACCESS, files_per_batch))
+    return DAILY_COURSE_ACTIVITY.catch_up(visits, out_dir)
 
 
 def stream_study_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Group each user's visits, over all courses, into sessions. A late visit can join two sessions."""
-    visits = reported_visits(stream_table(spark, data_dir, SRC_LAST_ACCESS, files_per_batch))
-    return STUDY_SESSIONS.catch_up(visits.dropDuplicates(), out_dir)
+    visits = new_visits(stream_table(spark, data_dir, SRC_LAST_ACCESS, files_per_batch))
+    return STUDY_SESSIONS.catch_up(visits, out_dir)

@@ -7,21 +7,23 @@ rows, on ``files_per_batch`` or on where an earlier run stopped.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.latest import closing_grades, enrolment_state
 from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, Table
 from rollbook.sources.parquet import stream_table
-from rollbook.streaming.live_table import PRESENT, LiveTable
+from rollbook.streaming.live_table import PRESENT, DerivedTable, LiveTable
 
 # A fall of this many points raises an alert.
 ALERT_DROP = 10
 
 
-def _grade_drops(closing: DataFrame) -> DataFrame:
+def _grade_drops(grades: DataFrame) -> DataFrame:
     by_day = Window.partitionBy(*PAIR).orderBy("day")
-    compared = closing.select(
+    compared = closing_grades(grades).select(
         *PAIR,
         F.col("day").alias("alert_day"),
         F.lag("day").over(by_day).alias("previous_day"),
@@ -32,13 +34,13 @@ def _grade_drops(closing: DataFrame) -> DataFrame:
 
 
 CURRENT_ROSTER = LiveTable(
-    facts=Table(
+    result=Table(
         "current_roster",
         {"course_id": "bigint", "user_id": "bigint", "last_access": "timestamp_ntz", "updated_at": "timestamp"},
         key=PAIR,
     )
 )
-GRADE_DROPS = LiveTable(
+GRADE_DROPS = DerivedTable(
     result=Table(
         "grade_drops",
         {
@@ -51,12 +53,9 @@ GRADE_DROPS = LiveTable(
         },
         key=PAIR,
     ),
+    facts=replace(GRADE_HISTORY, name="closing_grades"),
     derive=_grade_drops,
-    facts=Table(
-        "closing_grades",
-        {"user_id": "bigint", "course_id": "bigint", "day": "date", "grade": "decimal(5,2)"},
-        key=(*PAIR, "day"),
-    ),
+    condense=closing_grades,
 )
 
 
@@ -75,5 +74,4 @@ def stream_grade_drops(
 
     A late row that falls between the two days can move the alert or withdraw it.
     """
-    history = stream_table(spark, data_dir, GRADE_HISTORY, files_per_batch)
-    return GRADE_DROPS.catch_up(closing_grades(history), out_dir)
+    return GRADE_DROPS.catch_up(stream_table(spark, data_dir, GRADE_HISTORY, files_per_batch), out_dir)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from rollbook.sources.store import TableStore
 # After this many writes a table is rewritten as one, so that reading it does not get ever slower.
 MAX_WRITES = 16
 
-# A row in which this optional column is false replaces its group without being part of it.
+# A row in which this column is false replaces its group without being part of it.
 PRESENT = "_present"
 
 
@@ -54,63 +55,76 @@ class GroupedTable:
             written = latest_per_key(written, self.table.key, "_write")
         return written.where(PRESENT).select(*self.table.columns)
 
-    def replace_groups(self, store: TableStore, rows: DataFrame) -> DataFrame:
-        """Replace the groups that ``rows`` belong to, and return the rows as written."""
-        if PRESENT not in rows.columns:
-            rows = rows.withColumn(PRESENT, F.lit(True))
+    def replace_groups(self, store: TableStore, rows: DataFrame) -> None:
+        """Replace the groups that ``rows`` belong to. The rows have the further column ``PRESENT``."""
         this_write = F.lit(store.version + 1)
-        written = store.append(self._writes, rows.withColumn("_write", this_write))
+        store.append(self._writes, rows.withColumn("_write", this_write))
         if len(store.folders[self.table.name]) > MAX_WRITES:
             store.replace(self._writes, self.read(store).withColumns({"_write": this_write, PRESENT: F.lit(True)}))
-        return written
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """How a stream of facts becomes a stored result.
+    """A result whose changed rows, with the column ``PRESENT``, come straight from a streaming aggregation."""
 
-    The stream is an aggregation or a de-duplication, so each micro-batch holds the facts that are
-    new or have changed. Applying a micro-batch twice, as happens after a crash, does no harm.
+    result: Table
 
-    Attributes:
-        facts: The stream's rows, of which there is one per key.
-        result: The result, unless that is the facts themselves. Its key names the groups of rows
-            that are recomputed together.
-        derive: Computes the result rows of some groups from all facts of those groups.
-    """
-
-    facts: Table
-    result: Table | None = None
-    derive: Callable[[DataFrame], DataFrame] | None = None
-
-    def start(self, facts: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
         """Start keeping the result at ``location``, or resume doing so."""
-        writer = facts.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.apply(batch, location))
+        # A micro-batch's own session may have adaptive execution switched off, so the tables use this one.
+        spark = stream.sparkSession
+        writer = stream.writeStream.outputMode("update").foreachBatch(partial(self._apply, spark, location))
         return start_stream(writer, location, every)
 
-    def catch_up(self, facts: DataFrame, location: str | None) -> DataFrame:
+    def catch_up(self, stream: DataFrame, location: str | None) -> DataFrame:
         """Take in all input that has arrived, and return the result."""
-        location = location or new_folder(facts.sparkSession, "stream")
-        self.start(facts, location).awaitTermination()
-        return self.read(facts.sparkSession, location)
+        location = location or new_folder(stream.sparkSession, self.result.name)
+        self.start(stream, location).awaitTermination()
+        return self.read(stream.sparkSession, location)
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """The result as of the last finished micro-batch."""
-        return GroupedTable(self.result or self.facts).read(TableStore(spark, location))
-
-    def apply(self, changed: DataFrame, location: str) -> None:
-        """Bring the result up to date with one micro-batch of facts."""
-        store = TableStore(changed.sparkSession, location)
-        facts = GroupedTable(self.facts)
-        changed = facts.replace_groups(store, changed)
-        if self.result:
-            GroupedTable(self.result).replace_groups(store, self._recompute(store, facts.read(store), changed))
+        return GroupedTable(self.result).read(TableStore(spark, location))
+
+    def _apply(self, spark: SparkSession, location: str, batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(spark, location)
+        if batch_id == store.progress.get("batch_id"):
+            # The stream stopped after publishing this batch. Only Spark's own state has yet to take it in.
+            batch.write.format("noop").mode("append").save()
+            return
+        GroupedTable(self.result).replace_groups(store, self._changes(store, batch))
+        store.progress["batch_id"] = batch_id
         store.publish()
 
-    def _recompute(self, store: TableStore, facts: DataFrame, changed: DataFrame) -> DataFrame:
-        if not store.has(self.result):
-            return self.derive(facts)
-        groups = changed.select(*self.result.key).distinct()
+    def _changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
+        return batch
+
+
+@dataclass(frozen=True)
+class DerivedTable(LiveTable):
+    """A result that is recomputed, for the groups that a micro-batch touches, from facts kept as Parquet.
+
+    Attributes:
+        facts: Where the stream's rows are kept. They include the columns of the result's key.
+        derive: Computes the result rows of some groups from all facts of those groups.
+        condense: Drops the rows of a micro-batch that cannot matter.
+    """
+
+    facts: Table
+    derive: Callable[[DataFrame], DataFrame]
+    condense: Callable[[DataFrame], DataFrame] | None = None
+
+    def _changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
+        arrived = store.append(self.facts, self.condense(batch) if self.condense else batch)
+        if not store.version:
+            return self.derive(arrived).withColumn(PRESENT, F.lit(True))
+
+        facts = store.read(self.facts)
+        for name in self.result.key:
+            # Where a group is a day or a snapshot, these bounds skip the files of most earlier batches.
+            lowest, highest = (arrived.select(bound(name)).scalar() for bound in (F.min, F.max))
+            facts = facts.where(F.col(name).between(lowest, highest))
+        groups = arrived.select(*self.result.key).distinct()
         rows = self.derive(skew_join(facts, groups, self.result.key, "left_semi"))
         # A group may have lost its last row, so each is also written as absent.
         absent = groups.withColumn(PRESENT, F.lit(False))

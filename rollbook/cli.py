@@ -177,6 +177,7 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--context-level", type=int, help="count only roles given at this level; courses are 50")
     group.add_argument("--grade-copies", type=int, help="how often each grade is stored; default: 2")
     group.add_argument("--on-error", choices=("skip", "stop"), help="what a bad grade does; default: skip")
+    group.add_argument("--snapshots-per-pass", type=int, help="how many snapshots are published together; default: 7")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -64,6 +64,24 @@ def _anchor(term: str) -> Column:
     return F.right(longest["text"], length)
 
 
+def _pieces(names: DataFrame) -> DataFrame:
+    """Every ``_piece`` of each ``_folded`` name that could be an anchor, and its ``_start``."""
+
+    def piece(size: int) -> Column:
+        exists = F.length("_ahead") >= size if size else F.col("_start") == 1
+        return F.when(exists, F.left("_ahead", F.lit(size)))
+
+    # Each name turns into about a hundred rows, so even a small file is worth spreading out.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        names.repartition(tasks, "id")
+        .withColumn("_folded", F.coalesce(fold("name"), F.lit("")))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_folded"), F.lit(1)))))
+        .withColumn("_ahead", F.substring("_folded", F.col("_start"), max(ANCHOR_LENGTHS)))
+        .withColumn("_piece", F.explode(F.array(*map(piece, ANCHOR_LENGTHS))))
+    )
+
+
 def match_terms(terms: DataFrame, names: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every ``term`` with the ``id`` and ``name`` of every row that it matches and agrees with in ``within``.
 
@@ -73,19 +91,8 @@ def match_terms(terms: DataFrame, names: DataFrame, within: Sequence[str] = ())
     """
     pattern = F.when(F.col("term").rlike(SPECIAL_CHARACTERS), contains_pattern("term"))
     prepared = terms.withColumns({"_anchor": _anchor("term"), "_pattern": pattern})
-
-    # Each name turns into about a hundred pieces, so even a small file is worth spreading out.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last_start = F.when(F.col("_size") == 0, 1).otherwise(F.length("_folded") - F.col("_size") + 1)
-    pieces = (
-        names.repartition(tasks, "id")
-        .withColumn("_folded", F.coalesce(fold("name"), F.lit("")))
-        .withColumn("_size", F.explode(F.lit(list(ANCHOR_LENGTHS))))
-        .withColumn("_start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .withColumn("_anchor", F.substring("_folded", F.col("_start"), F.col("_size")))
-    )
+    candidates = skew_join(_pieces(names), prepared.withColumn("_piece", F.col("_anchor")), [*within, "_piece"])
     # A name may contain an anchor several times; only the first counts.
     is_first = F.position("_anchor", "_folded") == F.col("_start")
     fits = F.when(F.isnull("_pattern"), F.contains("_folded", "term")).otherwise(F.rlike("_folded", "_pattern"))
-    matched = skew_join(pieces, prepared, [*within, "_anchor"]).where(is_first & fits)
-    return matched.select(*terms.columns, "id", "name")
+    return candidates.where(is_first & fits).select(*terms.columns, "id", "name")

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans.load.run import LOAD_SUMMARY, begin_load, load_snapshots
+from rollbook.plans.load.run import LOAD_SUMMARY, Load, load_snapshots
 from rollbook.plans.load.stages import ALL_STAGES, DAILY_LOAD, LOAD_GRADES
 from rollbook.schemas import LOADED_TABLES, WAREHOUSE_TABLES
 from rollbook.sources.parquet import local_table
+from rollbook.sources.scratch import workspace
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 
@@ -75,9 +76,10 @@ def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = Source(spark, data_dir)
     trial = Warehouse.for_update(spark, data_dir, location=None)
-    load_snapshots(source.only(source.snapshots()[:-1]), trial, DAILY_LOAD)
-    with begin_load(source, trial, DAILY_LOAD) as unfinished:
-        unfinished.run([stage for stage in DAILY_LOAD if stage is not LOAD_GRADES])
+    snapshots = source.snapshots()
+    load_snapshots(source.only(snapshots[:-1]), trial, DAILY_LOAD)
+    with workspace(spark) as work:
+        Load(source, snapshots[-1:], trial, work).run([stage for stage in DAILY_LOAD if stage is not LOAD_GRADES])
 
     seen = [_as_readers_see_it(Warehouse(spark, trial.location), "stopped")]
     for moment in ("resumed", "replayed"):

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -59,16 +58,19 @@ class LoadOptions:
             activities and categories whose number happens to equal a course id.
         grade_copies: How often each grade is stored per snapshot. 1 gives a clean history.
         on_error: Whether to ``skip`` a bad grade, or to ``stop`` its snapshot's grades there.
+        snapshots_per_pass: How many snapshots of a backlog are loaded and published together. More
+            is faster; fewer loses less work to a failure. The result is the same.
     """
 
     zone: str = "UTC"
     context_level: int | None = None
     grade_copies: int = 2
     on_error: Literal["skip", "stop"] = "skip"
+    snapshots_per_pass: int = 7
 
     def __post_init__(self) -> None:
-        if self.grade_copies < 1:
-            raise ValueError("grade_copies must be at least 1.")
+        if min(self.grade_copies, self.snapshots_per_pass) < 1:
+            raise ValueError("grade_copies and snapshots_per_pass must be at least 1.")
         if self.on_error not in ("skip", "stop"):
             raise ValueError("on_error must be 'skip' or 'stop'.")
 
@@ -107,32 +109,34 @@ class Stage:
 
 
 class Load:
-    """A run of some stages over all snapshots that they have not applied yet.
+    """A run of some stages over some snapshots.
 
-    Each stage takes the whole backlog in one pass. Readers see nothing until ``publish``, which
-    also records the newest snapshot applied. A run that stops earlier is simply started again, and
-    a snapshot that is offered again is ignored.
+    Each stage takes all of the snapshots in one pass, except those that it has applied before.
+    Readers see nothing until ``publish``, which also records the newest snapshot applied. So a run
+    that stops earlier is simply started again, and a snapshot that is offered again is ignored.
 
     Attributes:
-        snapshots: The snapshots that at least one of the stages has yet to apply, oldest first.
         before: The warehouse as it was when the run began.
-        checked: The rows that each stage extracted, with their verdicts.
+        checked: The rows that each stage extracted, with their verdicts, for as long as ``work`` is open.
     """
 
     def __init__(
-        self, source: Source, warehouse: Warehouse, stages: Sequence[Stage], options: LoadOptions, work: Workspace
+        self,
+        source: Source,
+        snapshots: Sequence[datetime],
+        warehouse: Warehouse,
+        work: Workspace,
+        options: LoadOptions = DEFAULT_OPTIONS,
     ) -> None:
         self.source = source
+        self.snapshots = snapshots
         self.warehouse = warehouse
         self.before = warehouse.frozen()
-        self.options = options
         self.work = work
+        self.options = options
         self.checked: dict[Stage, DataFrame] = {}
         self._outcomes: dict[Stage, dict[datetime, Outcome]] = {}
 
-        pending = source.since(applied_by_all(warehouse, stages))
-        self.snapshots = pending.snapshots(dict.fromkeys(table for stage in stages for table in stage.reads))
-
     def run(self, stages: Sequence[Stage]) -> None:
         """Run stages, which are given in order.
 
@@ -222,19 +226,22 @@ def record_applied(warehouse: Warehouse, stage: Stage, snapshot: datetime) -> No
     warehouse.progress[f"{stage.name}.applied_until"] = snapshot.isoformat()
 
 
-@contextmanager
-def begin_load(
-    source: Source, warehouse: Warehouse, stages: Sequence[Stage], options: LoadOptions = DEFAULT_OPTIONS
-) -> Iterator[Load]:
-    """Prepare a run. Its checked rows can be read until the block ends."""
-    with workspace(source.spark) as work:
-        yield Load(source, warehouse, stages, options, work)
+def pending_snapshots(source: Source, warehouse: Warehouse, stages: Sequence[Stage]) -> list[datetime]:
+    """The snapshots that at least one of the stages has yet to apply, oldest first."""
+    tables = dict.fromkeys(table for stage in stages for table in stage.reads)
+    return source.since(applied_by_all(warehouse, stages)).snapshots(tables)
 
 
 def load_snapshots(
     source: Source, warehouse: Warehouse, stages: Sequence[Stage], options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Run stages over the pending snapshots, publish the result and return the summary."""
-    with begin_load(source, warehouse, stages, options) as load:
-        load.run(stages)
-        return load.publish()
+    """Run stages over all pending snapshots, publish the result and return the summary."""
+    pending = pending_snapshots(source, warehouse, stages)
+    summaries = []
+    # There is always one pass, so that a new warehouse is published even if nothing is pending.
+    for start in range(0, max(len(pending), 1), options.snapshots_per_pass):
+        with workspace(source.spark) as work:
+            load = Load(source, pending[start : start + options.snapshots_per_pass], warehouse, work, options)
+            load.run(stages)
+            summaries.append(load.publish())
+    return reduce(DataFrame.union, summaries)

@@ -17,9 +17,10 @@ from rollbook.operators.numbering import assign_ids
 from rollbook.plans.load import stages
 from rollbook.plans.load.checks import source_grades
 from rollbook.plans.load.histories import last_id
-from rollbook.plans.load.run import DEFAULT_OPTIONS, LoadOptions, Stage, begin_load, load_snapshots
+from rollbook.plans.load.run import DEFAULT_OPTIONS, Load, LoadOptions, Stage, load_snapshots, pending_snapshots
 from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR
 from rollbook.sources.parquet import write_result
+from rollbook.sources.scratch import workspace
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 
@@ -99,9 +100,11 @@ def sync_grades_until_error(
     grade, ``failed`` for it and ``dropped`` after it.
     """
     warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
-    strict = replace(options, on_error="stop")
+    source = Source(spark, data_dir)
+    pending = pending_snapshots(source, warehouse, [stages.LOAD_GRADES])
     outcome = F.when(F.isnull("reason"), "loaded").when(F.col("reason") == AFTER_ERROR, "dropped").otherwise("failed")
-    with begin_load(Source(spark, data_dir), warehouse, [stages.LOAD_GRADES], strict) as load:
+    with workspace(spark) as work:
+        load = Load(source, pending, warehouse, work, replace(options, on_error="stop"))
         load.run([stages.LOAD_GRADES])
         nothing_pending = warehouse.read(stages.LOAD_GRADES.refused).limit(0)
         outcomes = load.checked.get(stages.LOAD_GRADES, nothing_pending).select(

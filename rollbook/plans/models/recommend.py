@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.latest import enrolment_state
@@ -12,78 +14,88 @@ from rollbook.schemas import PAIR
 from rollbook.sources.scratch import Workspace, materialize, workspace
 from rollbook.sources.warehouse import Warehouse
 
+# The cohort of all students, and how much it counts beside a cohort of like students.
+EVERYONE = "everyone"
+WEIGHT_OF_EVERYONE = 0.4
+
 
 def recommend_courses(spark: SparkSession, warehouse_dir: str, count: int = 5, sweeps: int = 2) -> DataFrame:
     """Recommend to every current student ``count`` visible courses in which they never had a role.
 
-    Students are grouped into cohorts that take the same courses. A course's score is the share of
-    the student's cohort that takes it, or the share of all students if that is greater.
+    Each student belongs to a few cohorts that take the same courses, and to the cohort of everyone.
+    A cohort ranks courses by the share of its members that take them, and a student's best courses
+    are those with the highest total of shares at the head of their cohorts' rankings.
 
-    No student is scored against the catalogue. Each cohort has one ranking, and so have all students
-    together. A student who has had ``n`` courses reads the first ``n + count`` places of both, among
-    which their best ``count`` must be. The work therefore grows in step with the enrolments.
+    No student is scored against the catalogue, and no two students or courses are compared. For a
+    student who has had ``n`` courses the head is ``n + count`` places long, which always leaves
+    enough. The work therefore grows in step with the enrolments.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    visible = warehouse.courses.where(F.col("visible") == 1).select(F.col("id").alias("course_id"))
     with workspace(spark) as work:
         had = work.keep(enrolment_state(warehouse.recent_enrolments).select(*PAIR, "is_student"))
         seats = had.where("is_student").select(*PAIR)
-        students = seats.select("user_id").distinct().count()
-        cohorts = work.keep(_find_cohorts(work, seats, students, sweeps))
-
-        visible = warehouse.courses.where(F.col("visible") == 1).select(F.col("id").alias("course_id"))
-        shares = _shares(seats, cohorts, visible, students)
+        members = _find_cohorts(work, seats, sweeps)
+        shares = work.keep(_shares(seats, members, visible))
         rankings = assign_ids(shares, ["cohort", F.desc("share"), "course_id"], keep=work.keep)
 
-        offers = _offers(cohorts.join(had.groupBy("user_id").count(), "user_id"), rankings, count)
-        candidates = offers.join(had, list(PAIR), "left_anti").groupBy(*PAIR).agg(F.max("share").alias("share"))
-        place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("share"), "course_id"))
+        offers = _heads(members.join(had.groupBy("user_id").count(), "user_id"), rankings, count)
+        candidates = offers.groupBy(*PAIR).agg(_total("share").alias("score")).join(had, list(PAIR), "left_anti")
+        place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "course_id"))
         best = candidates.select("user_id", place.alias("place"), "course_id").where(F.col("place") <= count)
         return materialize(best)
 
 
-def _find_cohorts(work: Workspace, seats: DataFrame, students: int, sweeps: int) -> DataFrame:
-    """Give each student a ``cohort`` by label propagation (Raghavan, Albert and Kumara, 2007).
-
-    Each course starts as a cohort of its own. Students join the cohort with the most weight among
-    their courses, then courses the one with the most of their students, and so on. A course weighs
-    little if it has hardly any students, or nearly all of them.
-    """
-    size = F.count("*")
-    weights = seats.groupBy("course_id").agg((F.log1p(size) * F.log(students / size)).alias("weight"))
-    seats = work.keep(skew_join(seats, weights, "course_id"))
-
-    def elect(votes: DataFrame, voter: str) -> DataFrame:
-        # Decimal sums do not depend on the order of adding, so ties are decided alike in every run.
-        tally = votes.groupBy(voter, "cohort").agg(F.sum(F.col("weight").cast("decimal(8,4)")).alias("votes"))
-        return tally.groupBy(voter).agg(F.min_by("cohort", F.struct(-F.col("votes"), "cohort")).alias("cohort"))
+def _total(column: str) -> Column:
+    """A sum that does not depend on the order of adding, so that ties are decided alike in every run."""
+    return F.sum(F.col(column).cast("decimal(12,9)"))
 
-    of_students = elect(seats.withColumn("cohort", F.col("course_id")), "user_id")
-    for _ in range(sweeps - 1):
-        of_courses = elect(skew_join(seats, of_students, "user_id"), "course_id")
-        of_students = elect(skew_join(seats, of_courses, "course_id"), "user_id")
-    return of_students
 
+def _find_cohorts(work: Workspace, seats: DataFrame, sweeps: int) -> DataFrame:
+    """Each student with every ``cohort`` of theirs, by label propagation (Raghavan, Albert and Kumara, 2007).
 
-def _shares(seats: DataFrame, cohorts: DataFrame, visible: DataFrame, students: int) -> DataFrame:
-    """The ``share`` of each cohort that takes each visible course. The null cohort is all students."""
-    takers = skew_join(seats, cohorts, "user_id").groupBy("cohort", "course_id").agg(F.count("*").alias("takers"))
-    takers = skew_join(skew_join(takers, visible, "course_id"), cohorts.groupBy("cohort").count(), "cohort")
-    # One imaginary member who takes nothing keeps tiny cohorts from being too sure.
-    in_cohort = takers.select("cohort", "course_id", (F.col("takers") / (F.col("count") + 1)).alias("share"))
-    overall = visible.join(seats.groupBy("course_id").count(), "course_id", "left").select(
-        "course_id", F.coalesce(F.try_divide("count", F.lit(students)), F.lit(0.0)).alias("share")
+    Each course starts with a label of its own. Students take the label with the most weight among
+    their courses, then courses the label that most of their students have, and so on. Every sweep
+    gives coarser cohorts than the one before. All this is done in two views at once: one favours
+    small courses, and the other those that are well attended without being universal.
+    """
+    students = work.keep(seats.select("user_id").distinct())
+    size = F.count("*")
+    rarity = students.count() / size
+    weights = seats.groupBy("course_id").agg(
+        F.log1p(rarity).alias("small"), (F.log1p(size) * F.log(rarity)).alias("attended")
     )
-    return in_cohort.unionByName(overall, allowMissingColumns=True)
+    weighed = work.keep(skew_join(seats, weights, "course_id")).unpivot(list(PAIR), None, "view", "weight")
+
+    def elect(votes: DataFrame, voter: str, tally: Column) -> DataFrame:
+        tallied = votes.groupBy("view", voter, "label").agg(tally.alias("votes"))
+        return tallied.groupBy("view", voter).agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label"))
+
+    cohorts = [students.withColumn("cohort", F.lit(EVERYONE))]
+    votes = weighed.withColumn("label", F.col("course_id"))
+    for sweep in range(sweeps):
+        of_students = work.keep(elect(votes, "user_id", _total("weight")))
+        cohorts.append(of_students.select("user_id", F.concat_ws("/", "view", F.lit(sweep), "label").alias("cohort")))
+        of_courses = elect(skew_join(weighed, of_students, ["view", "user_id"]), "course_id", F.count("*"))
+        votes = skew_join(weighed, of_courses, ["view", "course_id"])
+    return reduce(DataFrame.union, cohorts)
+
+
+def _shares(seats: DataFrame, members: DataFrame, visible: DataFrame) -> DataFrame:
+    """The weighted ``share`` of each cohort that takes each visible course. ``EVERYONE`` has all of them."""
+    taken = skew_join(skew_join(seats, visible, "course_id"), members, "user_id")
+    on_offer = taken.unionByName(visible.withColumn("cohort", F.lit(EVERYONE)), allowMissingColumns=True)
+    takers = on_offer.groupBy("cohort", "course_id").agg(F.count("user_id").alias("takers"))
+    weight = F.when(F.col("cohort") == EVERYONE, WEIGHT_OF_EVERYONE).otherwise(1.0)
+    # One imaginary member who takes nothing keeps tiny cohorts from being too sure.
+    share = weight * F.col("takers") / (F.col("count") + 1)
+    sized = skew_join(takers, members.groupBy("cohort").count(), "cohort")
+    return sized.select("cohort", "course_id", share.alias("share"))
 
 
-def _offers(students: DataFrame, rankings: DataFrame, wanted: int) -> DataFrame:
-    """The head of each student's two rankings. ``students`` has their cohort and their ``count`` of courses."""
-    # Inside an array, the null cohort can be joined on like any other.
-    spans = rankings.groupBy(F.array("cohort").alias("ranking")).agg(
-        F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    )
-    both_rankings = F.array(F.array("cohort"), F.array(F.lit(None).cast("bigint")))
-    reading = skew_join(students.withColumn("ranking", F.explode(both_rankings)), spans, "ranking")
+def _heads(members: DataFrame, rankings: DataFrame, wanted: int) -> DataFrame:
+    """The head of the ranking for each of a student's cohorts. ``members`` has their ``count`` of courses."""
+    spans = rankings.groupBy("cohort").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     last_id = F.least("last_id", F.col("first_id") + F.col("count") + wanted - 1)
-    places = reading.select("user_id", F.explode(F.sequence("first_id", last_id)).alias("id"))
-    return skew_join(places, rankings, "id").select(*PAIR, "share")
+    places = skew_join(members, spans, "cohort").withColumn("id", F.explode(F.sequence("first_id", last_id)))
+    return skew_join(places.select("user_id", "id"), rankings, "id").select(*PAIR, "share")

@@ -16,6 +16,7 @@ from rollbook.operators.dimensions import course_names, roster, user_names, with
 from rollbook.operators.search import limit_rows, match_terms
 from rollbook.operators.skew import skew_join
 from rollbook.schemas import REPORT_REQUESTS
+from rollbook.session import together
 from rollbook.sources.json import write_json
 from rollbook.sources.parquet import read_table, result_folder, write_result
 from rollbook.sources.scratch import workspace
@@ -49,25 +50,30 @@ def route_requests(requests: DataFrame) -> DataFrame:
 
 def find_requested(routed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The ``entity``, ``term``, ``id`` and ``name`` of every match of every valid request's term."""
-    names = user_names(warehouse.users).withColumn("entity", F.lit("user")).union(
-        course_names(warehouse.courses).withColumn("entity", F.lit("course"))
-    )
+    users = user_names(warehouse.users).withColumn("entity", F.lit("user"))
+    courses = course_names(warehouse.courses).withColumn("entity", F.lit("course"))
     terms = routed.where(F.col("status") == "ok").select("entity", "term").distinct()
-    return match_terms(terms, names, within=["entity"])
+    return match_terms(terms, users.union(courses), within=["entity"])
 
 
-def _suggestions(routed: DataFrame, found: DataFrame) -> DataFrame:
+def _suggestions(routed: DataFrame, warehouse: Warehouse) -> DataFrame:
     typed = routed.where(F.col("action") == AUTOCOMPLETE)
-    lowest = limit_rows(found, per=["entity", "term"])
+    lowest = limit_rows(find_requested(typed, warehouse), per=["entity", "term"])
     return skew_join(typed, lowest, ["entity", "term"]).select("request_id", "id", "name")
 
 
-def _answer_rows(routed: DataFrame, found: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The rows of all answers. Columns that belong to other reports than a row's own are null."""
+def _subjects(routed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The users or courses that each request for a full report is about."""
+    reports = routed.where(F.col("action") != AUTOCOMPLETE)
+    matched = skew_join(find_requested(reports, warehouse), reports, ["entity", "term"])
+    return matched.select("request_id", "action", "id", "name")
+
+
+def _report_rows(subjects: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
+    """The answers to the requests for full reports, in one DataFrame per kind of row."""
 
     def asked_for(key: str, *actions: str) -> DataFrame:
-        requests = routed.where(F.col("action").isin(*actions))
-        return skew_join(found, requests, ["entity", "term"]).withColumnRenamed("id", key)
+        return subjects.where(F.col("action").isin(*actions)).withColumnRenamed("id", key)
 
     catalogue = asked_for("id", "all_courses").select("request_id", "id", F.col("name").alias("fullname"))
 
@@ -85,18 +91,13 @@ def _answer_rows(routed: DataFrame, found: DataFrame, warehouse: Warehouse) -> D
         "lastname",
         F.when(F.col("action") == "users_by_course", F.col("shortname")).alias("shortname"),
     )
+    return [catalogue, of_users, of_courses, students]
 
-    answers = (_suggestions(routed, found), catalogue, of_users, of_courses, students)
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
 
-
-def answer_autocomplete_requests(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def answer_autocomplete_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every autocomplete request its ten matches with the lowest ids."""
     routed = route_requests(read_table(spark, data_dir, REPORT_REQUESTS))
-    typed = routed.where(F.col("action") == AUTOCOMPLETE)
-    return _suggestions(typed, find_requested(typed, Warehouse(spark, warehouse_dir or data_dir)))
+    return _suggestions(routed, Warehouse(spark, warehouse_dir or data_dir))
 
 
 def answer_report_requests(
@@ -111,8 +112,13 @@ def answer_report_requests(
     routed = route_requests(read_table(spark, data_dir, REPORT_REQUESTS))
     folder = result_folder(spark, out_dir, "answers")
     with workspace(spark) as work:
-        found = work.keep(find_requested(routed, warehouse))
-        write_json(_answer_rows(routed, found, warehouse), folder, partition_by="request_id", keep_nulls=False)
+        suggestions, subjects = together(
+            spark, lambda: work.keep(_suggestions(routed, warehouse)), lambda: work.keep(_subjects(routed, warehouse))
+        )
+        # The columns of other reports are null in a row, and so are left out of its JSON.
+        pool = partial(DataFrame.unionByName, allowMissingColumns=True)
+        answers = reduce(pool, _report_rows(subjects, warehouse), suggestions)
+        write_json(answers, folder, partition_by="request_id", keep_nulls=False)
 
     written = spark.read.schema("grade string, request_id bigint").json(folder)
     totals = written.groupBy("request_id").agg(

@@ -22,7 +22,7 @@ from rollbook.operators.dimensions import (
     with_student_name,
 )
 from rollbook.operators.search import join_matches, limit_rows, match_course_name, match_user_name
-from rollbook.sources.json import json_records, write_json
+from rollbook.sources.json import read_json_records, write_json
 from rollbook.sources.parquet import result_folder
 from rollbook.sources.warehouse import Warehouse
 
@@ -108,4 +108,4 @@ def export_report_json(
     """Write the grades of the matching courses as JSON, and return the records as read back."""
     folder = result_folder(spark, out_dir, "grade_records")
     write_json(all_grades_by_course(spark, warehouse_dir, term), folder)
-    return json_records(spark, folder, "course_name string, grade string")
+    return read_json_records(spark, folder, "course_name string, grade string")

@@ -25,7 +25,7 @@ def write_json(
     writer.json(folder, encoding="UTF-8", ignoreNullFields=not keep_nulls)
 
 
-def json_records(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+def read_json_records(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """Read written objects: the members that ``ddl`` declares, and each object's text as ``record``."""
     lines = spark.read.text(folder)
     members = F.from_json("value", ddl, {"mode": "FAILFAST"})

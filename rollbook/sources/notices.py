@@ -12,7 +12,9 @@ from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollbook.functions.times import from_micros
 from rollbook.sources import filesystem
 
 NOTICES = "snapshot_notices"
@@ -27,18 +29,14 @@ def announce_snapshot(spark: SparkSession, data_dir: str, snapshot: datetime, fo
         filesystem.create_text(spark, f"{data_dir}/{NOTICES}/{name}", json.dumps(notice))
 
 
-def last_announced(spark: SparkSession, data_dir: str) -> datetime | None:
-    """The newest snapshot that has a notice."""
-    names = [name for name in filesystem.list_names(spark, f"{data_dir}/{NOTICES}") if name.endswith(".json")]
-    if not names:
-        return None
-    notice = json.loads(filesystem.read_text(spark, f"{data_dir}/{NOTICES}/{names[-1]}"))
-    return datetime.fromisoformat(notice["snapshot_at"])
+def announced_snapshots(spark: SparkSession, data_dir: str) -> list[datetime]:
+    """The snapshots that have a notice, oldest first."""
+    if not any(name.endswith(".json") for name in filesystem.list_names(spark, f"{data_dir}/{NOTICES}")):
+        return []
+    notices = spark.read.json(f"{data_dir}/{NOTICES}/*.json", NOTICE_SCHEMA, mode="FAILFAST")
+    return sorted(from_micros(micros) for (micros,) in notices.select(F.unix_micros("snapshot_at")).collect())
 
 
-def stream_notices(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices of a data folder, as a stream. There need not be any yet."""
-    reader = spark.readStream.schema(NOTICE_SCHEMA).option("mode", "FAILFAST")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(f"{data_dir}/{NOTICES}/*.json")
+    return spark.readStream.json(f"{data_dir}/{NOTICES}/*.json", NOTICE_SCHEMA, mode="FAILFAST")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import from_micros, load_timestamp, utc_wall_time
 from rollbook.schemas import SOURCE_TABLES, Table
+from rollbook.sources.notices import announced_snapshots
 from rollbook.sources.parquet import file_name, read_table, write_result
 
 # The partition column of tables that are stored in one folder per snapshot.
@@ -30,10 +31,10 @@ def write_by_snapshot(rows: DataFrame, out_dir: str | None, name: str) -> DataFr
 
 
 def add_snapshot(rows: DataFrame, data_dir: str, table: Table, snapshot: datetime) -> None:
-    """Stamp rows as one snapshot, and add its folder to a source table."""
+    """Stamp rows as one snapshot, and add its folder to a source table, which must not have it yet."""
     stamp = load_timestamp(snapshot)
-    stamped = rows.withColumns({"snapshot_at": stamp, SNAPSHOT_FOLDER: snapshot_folder(stamp)})
-    stamped.write.mode("append").partitionBy(SNAPSHOT_FOLDER).parquet(f"{data_dir}/{file_name(table)}")
+    (name,) = rows.sparkSession.range(1).select(snapshot_folder(stamp)).first()
+    rows.withColumn("snapshot_at", stamp).write.parquet(f"{data_dir}/{file_name(table)}/{SNAPSHOT_FOLDER}={name}")
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,11 @@ class Source:
         return rows.select(*table.columns)
 
     def snapshots(self, tables: Iterable[Table] = SOURCE_TABLES) -> list[datetime]:
-        """The snapshots found in any of the tables, oldest first: one value per export."""
+        """The snapshots found in any of the tables, oldest first: one value per export.
+
+        If the folder's exporter writes notices, a snapshot without one is unfinished and is left out.
+        """
         stamps = reduce(DataFrame.union, (self.read(table).select("snapshot_at") for table in tables))
-        found = stamps.distinct().select(F.unix_micros("snapshot_at")).collect()
-        return sorted(from_micros(micros) for (micros,) in found)
+        found = {from_micros(micros) for (micros,) in stamps.distinct().select(F.unix_micros("snapshot_at")).collect()}
+        announced = announced_snapshots(self.spark, self.data_dir)
+        return sorted(found.intersection(announced) if announced else found)

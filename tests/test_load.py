@@ -126,7 +126,7 @@ def test_a_strict_load_stops_each_snapshot_at_its_first_bad_grade(spark, data_di
     assert rows_of(reasons) == [("after_error", 6), ("missing", 2)]
 
 
-@pytest.mark.parametrize("wrong", [{"grade_copies": 0}, {"on_error": "ignore"}])
+@pytest.mark.parametrize("wrong", [{"grade_copies": 0}, {"on_error": "ignore"}, {"snapshots_per_pass": 0}])
 def test_wrong_options_are_refused(wrong):
     with pytest.raises(ValueError, match="must be"):
         LoadOptions(**wrong)
@@ -153,8 +153,8 @@ def test_a_backlog_loads_like_one_snapshot_at_a_time(spark, odd_dir, monkeypatch
     monkeypatch.setattr(histories, "APPENDS_BEFORE_CONDENSING", 2)
     at_once, in_turn = (Warehouse.for_update(spark, odd_dir, None) for _ in range(2))
     load_snapshots(Source(spark, odd_dir), at_once, DAILY_LOAD)
-    for snapshot in SNAPSHOTS:
-        load_snapshots(Source(spark, odd_dir).only([snapshot]), in_turn, DAILY_LOAD)
+    load_snapshots(Source(spark, odd_dir), in_turn, DAILY_LOAD, LoadOptions(snapshots_per_pass=1))
+    assert (at_once.version, in_turn.version) == (1, len(SNAPSHOTS))
 
     for table in LOADED_TABLES:
         assert_same(in_turn.read(table), at_once.read(table))

@@ -15,13 +15,14 @@ from rollbook.schemas import GRADE_HISTORY, SRC_GRADES, Table
 from rollbook.session import together
 from rollbook.sources.filesystem import list_names
 from rollbook.sources.json import write_json
+from rollbook.sources.notices import announce_snapshot
 from rollbook.sources.parquet import file_name, read_table, write_result
 from rollbook.sources.scratch import shared_folder, workspace
 from rollbook.sources.snapshots import Source, write_by_snapshot
 from rollbook.sources.store import ConcurrentWriteError, TableStore
 from rollbook.sources.warehouse import Warehouse
 from tests.odd_tables import SNAPSHOTS
-from tests.support import assert_same, plan_of, rows_of
+from tests.support import assert_same, plan_of, rows_of, write_tables
 
 LEFT, RIGHT = Table("left", {"id": "bigint"}), Table("right", {"id": "bigint"})
 
@@ -101,6 +102,13 @@ def test_snapshot_folders_are_pruned(spark, odd_dir, tmp_path):
     assert "PartitionFilters: []" not in plan_of(second)
 
 
+def test_an_unannounced_snapshot_does_not_count_once_there_are_notices(spark, tmp_path):
+    source = Source(spark, write_tables(tmp_path, src_grades=[(1, 1, None, snapshot) for snapshot in SNAPSHOTS]))
+    assert source.snapshots() == SNAPSHOTS
+    announce_snapshot(spark, source.data_dir, SNAPSHOTS[1], None)
+    assert source.snapshots() == SNAPSHOTS[1:2]
+
+
 def test_json_has_decimals_as_text_and_keeps_nulls(spark, tmp_path):
     row = {"name": F.lit('"é"\\\n🌱'), "grade": F.lit(Decimal("7.50")), "note": F.lit(None).cast("string")}
     write_json(spark.range(1).withColumns(row), str(tmp_path / "out"))

@@ -128,6 +128,15 @@ JOBS: tuple[Job, ...] = (
 # The functions' defaults for these parameters are only examples.
 ALWAYS_ASKED = ("term", "as_of")
 
+PARAMETER_HELP = {
+    "data_dir": "the folder with the source tables, or with the warehouse to start from",
+    "warehouse_dir": "the warehouse; without it, a job that changes the warehouse makes a trial run",
+    "out_dir": "where the job puts the folders that it writes; default: under spark.checkpoint.dir",
+    "term": "the name to search for",
+    "as_of": "a moment such as '2025-03-09 03:00:00', in UTC unless it has an offset",
+    **dict.fromkeys(("database", "source", "target"), "a JSON file with the connection settings"),
+}
+
 
 def database_from_file(path: str) -> Database:
     """Read connection settings from a JSON file, which keeps passwords off the command line."""
@@ -167,7 +176,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
                 type=parse,
                 required=required,
                 default=argparse.SUPPRESS,
-                help=None if required or not parameter.default else f"default: {parameter.default}",
+                help=PARAMETER_HELP.get(name, None if required else f"default: {parameter.default}"),
             )
 
 

@@ -57,6 +57,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
+def start_of_day(day: Column) -> Column:
+    """The instant at which a UTC date begins. Unlike one on ``utc_date``, a filter on this reaches the scan."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+
+
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """The days of 24 hours from one instant to another, rounded down."""
     micros = F.unix_micros(end) - F.unix_micros(start)

@@ -108,15 +108,14 @@ def join_as_of(
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Each key's longest runs of consecutive integers in ``number``, as ``first_no`` and ``last_no``."""
-    present = rows.select(*keys, number).distinct()
-    run = F.col(number) - F.row_number().over(Window.partitionBy(*keys).orderBy(number))
-    return (
-        present.withColumn("_run", run)
-        .groupBy(*keys, "_run")
-        .agg(F.min(number).alias("first_no"), F.max(number).alias("last_no"))
-        .drop("_run")
-    )
+    """Each key's longest runs of consecutive integers in ``number``, as ``first_no`` and ``last_no``.
+
+    A key's distinct numbers are gathered in one row, so they must be few, as days are.
+    """
+    present = rows.groupBy(*keys).agg(F.sort_array(F.collect_set(number)).alias("_numbers"))
+    firsts = F.array_except("_numbers", F.transform("_numbers", lambda value: value + 1))
+    lasts = F.array_except("_numbers", F.transform("_numbers", lambda value: value - 1))
+    return present.select(*keys, F.inline(F.arrays_zip(firsts, lasts)).alias("first_no", "last_no"))
 
 
 def assign_sessions(rows: DataFrame, key: str, seconds: str, gap: int) -> DataFrame:

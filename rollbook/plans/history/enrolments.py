@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import load_timestamp, utc_date
+from rollbook.functions.times import load_timestamp, start_of_day, utc_date
 from rollbook.operators.calendar import LoadDays
 from rollbook.operators.dimensions import with_course_name, with_student_name
 from rollbook.operators.latest import current_students, latest_per_key
@@ -61,8 +61,14 @@ def enrolment_spells(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def role_changes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the days on which a user's roles in a course differ from those of their last day on record."""
     history = Warehouse(spark, warehouse_dir).enrolment_history
+    # One entry per day and role, however many rows repeat it. Most users only ever have one role.
+    held = history.groupBy(*PAIR).agg(
+        F.collect_set(F.struct(utc_date("updated_at").alias("change_day"), "role_id")).alias("held"),
+        (F.min("role_id") != F.max("role_id")).alias("several_roles"),
+    )
+    held = held.where("several_roles").select(*PAIR, F.inline("held"))
     roles = F.array_join(F.sort_array(F.collect_set("role_id")).cast("array<string>"), ",")
-    daily = history.groupBy(*PAIR, utc_date("updated_at").alias("change_day")).agg(roles.alias("new_roles"))
+    daily = held.groupBy(*PAIR, "change_day").agg(roles.alias("new_roles"))
     by_day = Window.partitionBy(*PAIR).orderBy("change_day")
     compared = daily.select(
         *PAIR,
@@ -84,7 +90,7 @@ def prune_enrolment_history(
     warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
     history = warehouse.enrolment_history
     last_day = history.select(utc_date(F.max("updated_at"))).first()[0]
-    is_recent = F.datediff(F.lit(last_day), utc_date("updated_at")) < keep_days
+    is_recent = F.col("updated_at") >= start_of_day(F.date_sub(F.lit(last_day), keep_days - 1))
     old_but_latest = latest_per_key(history, PAIR, "updated_at").where(~is_recent)
     warehouse.replace(ENROLMENT_HISTORY, history.where(is_recent).union(old_but_latest))
     warehouse.publish()

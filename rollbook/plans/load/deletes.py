@@ -64,7 +64,8 @@ def delete_enrolments_cascade(spark: SparkSession, data_dir: str, warehouse_dir:
             ENROLMENT_HISTORY: without(warehouse.enrolment_history, theirs, "user_id"),
             GRADE_HISTORY: delete_cascade(warehouse.grade_history, theirs),
         }
-        warehouse.replace_together(remaining)
+        if not theirs.isEmpty():
+            warehouse.replace_together(remaining)
     warehouse.publish()
 
     enrolments, grades = (
@@ -92,11 +93,14 @@ def erase_deleted_users(
     receipt = count_rows_of(receipt, warehouse.grade_history, "user_id", "grade_rows")
     receipt = write_result(receipt, out_dir, "erased_users")
 
+    # The source keeps its deleted users, so most runs find nothing new. Those rewrite no history.
+    enrolment_rows, grade_rows = receipt.select(F.sum("enrolment_rows"), F.sum("grade_rows")).first()
+    rows_to_remove = {ENROLMENT_HISTORY: enrolment_rows, GRADE_HISTORY: grade_rows}
     warehouse.replace_together(
         {
             table: without(warehouse.read(table), receipt.withColumnRenamed("user_id", column), column)
             for table, column in USER_COLUMN.items()
-            if warehouse.has(table)
+            if rows_to_remove.get(table, warehouse.has(table))
         }
     )
     warehouse.publish()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import epoch_to_datetime, utc_date, utc_instant
+from rollbook.functions.times import epoch_to_datetime, start_of_day, utc_date, utc_instant
 from rollbook.functions.values import grade_to_double, is_percentage
 from rollbook.operators.dimensions import filter_students
 from rollbook.operators.latest import current_grades
@@ -48,16 +49,21 @@ def predict_dropout(
     return scores
 
 
+def _stored_on(history: DataFrame, day: date | None) -> DataFrame:
+    stamp = F.col("updated_at")
+    return history.where((stamp >= start_of_day(F.lit(day))) & (stamp < start_of_day(F.date_add(F.lit(day), 1))))
+
+
 def _examples(warehouse: Warehouse) -> DataFrame:
-    history, day = warehouse.enrolment_history, utc_date("updated_at")
-    first_day, last_day = map(F.lit, history.select(F.min(day), F.max(day)).first())
+    history = warehouse.enrolment_history
+    first_day, last_day = history.select(utc_date(F.min("updated_at")), utc_date(F.max("updated_at"))).first()
     students = (
-        filter_students(history.where(day == first_day))
+        filter_students(_stored_on(history, first_day))
         .groupBy(*PAIR)
         .agg(F.max("updated_at").alias("updated_at"), F.max("last_access").alias("last_access"))
     )
-    grades = current_grades(warehouse.grade_history.where(day == first_day)).where(is_percentage("grade"))
-    stayed = history.where(day == last_day).select(*PAIR, F.lit(True).alias("stayed")).distinct()
+    grades = current_grades(_stored_on(warehouse.grade_history, first_day)).where(is_percentage("grade"))
+    stayed = _stored_on(history, last_day).select(*PAIR, F.lit(True).alias("stayed")).distinct()
 
     # The platform writes epoch 0 for a visit that never happened.
     visit = F.when(F.col("last_access") > epoch_to_datetime(F.lit(0)), utc_instant("last_access"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from decimal import Decimal
 
 import pytest
@@ -43,6 +43,7 @@ def test_epochs_become_wall_times(value_of, seconds, zone, text):
 def test_instants_are_read_in_utc(value_of, instant):
     stamp = times.load_timestamp(instant)
     assert value_of(times.utc_date(stamp)) == date(instant.year, instant.month, instant.day)
+    assert value_of(times.start_of_day(times.utc_date(stamp))) == datetime.combine(instant, time(), UTC)
     assert value_of(times.utc_wall_time(stamp)) == instant.replace(tzinfo=None)
     assert value_of(times.utc_instant(times.utc_wall_time(stamp))) == instant
     assert times.from_micros(value_of(F.unix_micros(stamp))) == instant

@@ -208,6 +208,9 @@ def test_erasing_removes_a_user_from_every_table(spark, data_dir, own_copy):
     assert left == {1, 2, 5}
     assert warehouse.grade_history.count() == 8
 
+    erase_deleted_users(spark, data_dir, own_copy)
+    assert Warehouse(spark, own_copy).folders["grade_history"] == warehouse.folders["grade_history"]
+
 
 def test_the_cascade_takes_other_users_grades_too(spark, data_dir, own_copy):
     delete_enrolments_cascade(spark, data_dir, own_copy)

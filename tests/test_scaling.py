@@ -69,8 +69,9 @@ def test_suggestions_are_cut_down_before_they_are_shuffled(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(bulk.answer_autocomplete_requests(spark, small_dir)))
 
 
-def test_an_as_of_join_without_crowded_keys_is_one_shuffle(spark, small_dir):
-    assert plan_of(grades_with_enrolment_as_of(spark, small_dir)).count("Exchange") == 1
+@pytest.mark.parametrize("job", [grades_with_enrolment_as_of, enrolment_spells, role_changes])
+def test_following_keys_through_time_takes_one_shuffle(spark, small_dir, job):
+    assert plan_of(job(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
 
 @pytest.mark.parametrize(

@@ -35,6 +35,7 @@ Job = Callable[..., DataFrame]
 JOBS: tuple[Job, ...] = (
     lifecycle.create_warehouse,
     lifecycle.sync_summary,
+    lifecycle.course_contents,
     lifecycle.refused_rows,
     lifecycle.unused_folders,
     lifecycle.sync_restart,

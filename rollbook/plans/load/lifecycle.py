@@ -48,6 +48,19 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, descriptions)
 
 
+def course_contents(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Show every course with the number of its history rows, its distinct users and the sum of its grades."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    enrolments = warehouse.enrolment_history.groupBy("course_id").agg(
+        F.count("*").alias("enrolment_rows"), F.count_distinct("user_id").alias("enrolled_users")
+    )
+    grades = warehouse.grade_history.groupBy("course_id").agg(
+        F.count("*").alias("grade_rows"), F.sum(F.col("grade").cast("decimal(10,2)")).alias("grade_sum")
+    )
+    courses = warehouse.courses.select(F.col("id").alias("course_id"), "fullname", "timecreated")
+    return courses.join(enrolments, "course_id", "left").join(grades, "course_id", "left").fillna(0)
+
+
 def sync_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Show what every stage of every published load did with each snapshot."""
     return Warehouse(spark, warehouse_dir).read(LOAD_SUMMARY)

@@ -20,6 +20,18 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, located = locate(spark, path)
+    return filesystem.exists(located)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    filesystem, located = locate(spark, path)
+    filesystem.mkdirs(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, located = locate(spark, folder)

@@ -21,6 +21,16 @@ NOTICES = "snapshot_notices"
 NOTICE_SCHEMA = "snapshot_at timestamp, follows timestamp"
 
 
+def require_notices(spark: SparkSession, data_dir: str) -> None:
+    """Let only announced snapshots count in a data folder from now on."""
+    filesystem.make_folder(spark, f"{data_dir}/{NOTICES}")
+
+
+def requires_notices(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the exporter of a data folder writes notices."""
+    return filesystem.exists(spark, f"{data_dir}/{NOTICES}")
+
+
 def announce_snapshot(spark: SparkSession, data_dir: str, snapshot: datetime, follows: datetime | None) -> None:
     """Declare that all rows of a snapshot have arrived. Doing so again changes nothing."""
     notice = {"snapshot_at": snapshot.isoformat(), "follows": follows.isoformat() if follows else None}

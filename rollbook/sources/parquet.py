@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.schemas import WAREHOUSE_TABLES, Table
-from rollbook.sources.filesystem import list_names
+from rollbook.sources.filesystem import exists
 from rollbook.sources.scratch import materialize, new_folder
 
 
@@ -28,8 +28,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table of a data folder as a stream of its files."""
-    if file_name(table) not in list_names(spark, data_dir):
-        raise FileNotFoundError(f"{data_dir}/{file_name(table)}")
+    path = f"{data_dir}/{file_name(table)}"
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import from_micros, load_timestamp, utc_wall_time
 from rollbook.schemas import SOURCE_TABLES, Table
-from rollbook.sources.notices import announced_snapshots
+from rollbook.sources.notices import announced_snapshots, requires_notices
 from rollbook.sources.parquet import file_name, read_table, write_result
 
 # The partition column of tables that are stored in one folder per snapshot.
@@ -90,5 +90,6 @@ class Source:
         """
         stamps = reduce(DataFrame.union, (self.read(table).select("snapshot_at") for table in tables))
         found = {from_micros(micros) for (micros,) in stamps.distinct().select(F.unix_micros("snapshot_at")).collect()}
-        announced = announced_snapshots(self.spark, self.data_dir)
-        return sorted(found.intersection(announced) if announced else found)
+        if requires_notices(self.spark, self.data_dir):
+            found.intersection_update(announced_snapshots(self.spark, self.data_dir))
+        return sorted(found)

@@ -32,7 +32,8 @@ class TableStore:
 
     Attributes:
         version: The number of the version that was opened or last published; 0 if there is none.
-        folders: The Parquet folders of each table, oldest first.
+        folders: The Parquet folders of each table, oldest first. Those written here are relative
+            to the location, so that it can be moved; those taken over from elsewhere are not.
         progress: Bookkeeping that is published with the rows, such as the last snapshot applied.
     """
 
@@ -54,6 +55,10 @@ class TableStore:
         frozen.folders, frozen.progress = dict(self.folders), dict(self.progress)
         return frozen
 
+    def path_of(self, folder: str) -> str:
+        """The full path of one of the ``folders``."""
+        return f"{self.location}/{folder}" if folder.startswith("tables/") else folder
+
     def has(self, table: Table) -> bool:
         """Whether the table has been written, even if without rows."""
         return table.name in self.folders
@@ -92,23 +97,22 @@ class TableStore:
         reads or writes them.
         """
         used = {folder for folders in self.folders.values() for folder in folders}
-        root = f"{self.location}/tables"
         written = (
-            f"{root}/{table}/{name}"
-            for table in filesystem.list_names(self.spark, root)
-            for name in filesystem.list_names(self.spark, f"{root}/{table}")
+            f"tables/{table}/{name}"
+            for table in filesystem.list_names(self.spark, f"{self.location}/tables")
+            for name in filesystem.list_names(self.spark, f"{self.location}/tables/{table}")
         )
-        return [folder for folder in written if folder not in used]
+        return [self.path_of(folder) for folder in written if folder not in used]
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], table.ddl)
-        return self.spark.read.schema(table.ddl).option("recursiveFileLookup", True).parquet(*folders)
+        return self.spark.read.schema(table.ddl).parquet(*map(self.path_of, folders), recursiveFileLookup=True)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self.location}/tables/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
+        folder = f"tables/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
         typed = [F.col(name).cast(sql_type) for name, sql_type in table.columns.items()]
-        rows.select(*typed).write.parquet(folder)
+        rows.select(*typed).write.parquet(self.path_of(folder))
         return folder
 
     def _version_file(self, version: int) -> str:

@@ -15,7 +15,7 @@ from rollbook.schemas import (
     USERS,
     Table,
 )
-from rollbook.sources.filesystem import list_names
+from rollbook.sources.filesystem import exists
 from rollbook.sources.parquet import file_name, local_table
 from rollbook.sources.scratch import new_folder
 from rollbook.sources.store import TableStore
@@ -43,14 +43,15 @@ class Warehouse(TableStore):
     def for_update(cls, spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
         """Open a warehouse to change it.
 
-        A new location starts from the warehouse in ``data_dir``, whose files it reads in place.
-        Without a location the changes go to a new one in the shared folder, which makes the job a
-        trial run.
+        A new location starts from the warehouse in ``data_dir``, whose files it goes on reading in
+        place. Without a location the changes go to a new one in the shared folder, which makes the
+        job a trial run.
         """
         warehouse = cls(spark, location or new_folder(spark, "warehouse"))
-        if not warehouse.version and file_name(USERS) not in list_names(spark, warehouse.location):
+        if not warehouse.version and not exists(spark, f"{warehouse.location}/{file_name(USERS)}"):
             base = cls(spark, data_dir)
-            warehouse.folders, warehouse.progress = base.folders, base.progress
+            warehouse.folders = {name: list(map(base.path_of, folders)) for name, folders in base.folders.items()}
+            warehouse.progress = base.progress
         return warehouse
 
     @classmethod

@@ -12,25 +12,58 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.latest import closing_grades, enrolment_state
+from rollbook.functions.times import utc_date
+from rollbook.operators.latest import STORED_ORDER, closing_grades, enrolment_state, last_per_key
+from rollbook.operators.skew import skew_join
 from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, Table
 from rollbook.sources.parquet import stream_table
-from rollbook.streaming.live_table import PRESENT, DerivedTable, LiveTable
+from rollbook.sources.store import TableStore
+from rollbook.streaming.live_table import PRESENT, LiveTable
 
 # A fall of this many points raises an alert.
 ALERT_DROP = 10
 
+CLOSING_GRADES = replace(GRADE_HISTORY, name="closing_grades")
+LAST_GRADES = replace(GRADE_HISTORY, name="last_grades")
+# Written out so that Spark knows how few they are, and filters the closing grades without shuffling them.
+LATE_PAIRS = Table("late_pairs", dict.fromkeys(PAIR, "bigint"))
 
-def _grade_drops(grades: DataFrame) -> DataFrame:
+
+class GradeDrops(LiveTable):
+    """Alerts on falling grades.
+
+    A new day is compared with the user's last grade in the course, which is kept at hand. Only the
+    few users and courses with a row for that day or an earlier one have all their days compared again.
+    """
+
+    def changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
+        """Keep a micro-batch's closing grades, and decide again on every day that they can affect."""
+        earlier = store.read(CLOSING_GRADES)
+        arrived = store.append(CLOSING_GRADES, closing_grades(batch))
+        if not store.version:
+            return _compare_days(arrived.withColumn("day", utc_date("updated_at"))).where(PRESENT)
+
+        last = store.read(LAST_GRADES) if store.has(LAST_GRADES) else last_per_key(earlier, PAIR, STORED_ORDER)
+        store.replace(LAST_GRADES, last_per_key(last.union(arrived), PAIR, STORED_ORDER))
+        first_days = arrived.groupBy(*PAIR).agg(utc_date(F.min("updated_at")).alias("first_day"))
+        late = last.join(first_days, list(PAIR)).where(F.col("first_day") <= utc_date("updated_at"))
+        store.replace(LATE_PAIRS, late)
+        their_past = skew_join(earlier, store.read(LATE_PAIRS), PAIR, "left_semi")
+        return _compare_days(closing_grades(arrived.union(last).unionByName(their_past)))
+
+
+def _compare_days(closing: DataFrame) -> DataFrame:
+    """Every day that has one before it, ``PRESENT`` if the grade fell enough."""
     by_day = Window.partitionBy(*PAIR).orderBy("day")
-    compared = closing_grades(grades).select(
+    compared = closing.select(
         *PAIR,
         F.col("day").alias("alert_day"),
         F.lag("day").over(by_day).alias("previous_day"),
         F.lag("grade").over(by_day).alias("old_grade"),
         F.col("grade").alias("new_grade"),
     )
-    return compared.where(F.col("old_grade") - F.col("new_grade") >= ALERT_DROP)
+    fell = F.col("old_grade") - F.col("new_grade") >= ALERT_DROP
+    return compared.where(F.isnotnull("previous_day")).withColumn(PRESENT, fell)
 
 
 CURRENT_ROSTER = LiveTable(
@@ -40,7 +73,7 @@ CURRENT_ROSTER = LiveTable(
         key=PAIR,
     )
 )
-GRADE_DROPS = DerivedTable(
+GRADE_DROPS = GradeDrops(
     result=Table(
         "grade_drops",
         {
@@ -51,11 +84,8 @@ GRADE_DROPS = DerivedTable(
             "old_grade": "decimal(5,2)",
             "new_grade": "decimal(5,2)",
         },
-        key=PAIR,
-    ),
-    facts=replace(GRADE_HISTORY, name="closing_grades"),
-    derive=_grade_drops,
-    condense=closing_grades,
+        key=(*PAIR, "alert_day"),
+    )
 )
 
 

@@ -7,7 +7,7 @@ of rows that it affects, and readers take every group from the newest write that
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -92,11 +92,12 @@ class LiveTable:
             # The stream stopped after publishing this batch. Only Spark's own state has yet to take it in.
             batch.write.format("noop").mode("append").save()
             return
-        GroupedTable(self.result).replace_groups(store, self._changes(store, batch))
+        GroupedTable(self.result).replace_groups(store, self.changes(store, batch))
         store.progress["batch_id"] = batch_id
         store.publish()
 
-    def _changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
+    def changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
+        """The rows, with ``PRESENT``, that replace groups of the result because of a micro-batch."""
         return batch
 
 
@@ -107,25 +108,29 @@ class DerivedTable(LiveTable):
     Attributes:
         facts: Where the stream's rows are kept. They include the columns of the result's key.
         derive: Computes the result rows of some groups from all facts of those groups.
-        condense: Drops the rows of a micro-batch that cannot matter.
     """
 
     facts: Table
     derive: Callable[[DataFrame], DataFrame]
-    condense: Callable[[DataFrame], DataFrame] | None = None
 
-    def _changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
-        arrived = store.append(self.facts, self.condense(batch) if self.condense else batch)
+    def changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
+        """Keep a micro-batch's facts, and recompute their groups."""
+        arrived = store.append(self.facts, batch)
         if not store.version:
             return self.derive(arrived).withColumn(PRESENT, F.lit(True))
 
-        facts = store.read(self.facts)
-        for name in self.result.key:
-            # Where a group is a day or a snapshot, these bounds skip the files of most earlier batches.
-            lowest, highest = (arrived.select(bound(name)).scalar() for bound in (F.min, F.max))
-            facts = facts.where(F.col(name).between(lowest, highest))
         groups = arrived.select(*self.result.key).distinct()
+        facts = _within_bounds(store.read(self.facts), arrived, self.result.key)
         rows = self.derive(skew_join(facts, groups, self.result.key, "left_semi"))
         # A group may have lost its last row, so each is also written as absent.
         absent = groups.withColumn(PRESENT, F.lit(False))
         return rows.withColumn(PRESENT, F.lit(True)).unionByName(absent, allowMissingColumns=True)
+
+
+def _within_bounds(rows: DataFrame, arrived: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows within the range that has arrived in each column. For days and snapshots this skips most files."""
+    spans = (F.array(F.min(name), F.max(name)).alias(name) for name in columns)
+    (bounds,) = arrived.select(*spans).toArrow().to_pylist()
+    for name, (lowest, highest) in bounds.items():
+        rows = rows.where(F.col(name).between(lowest, highest))
+    return rows

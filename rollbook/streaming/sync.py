@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.times import from_micros
+from rollbook.plans.load.lifecycle import sync_summary
 from rollbook.plans.load.run import DEFAULT_OPTIONS, LoadOptions, applied_by_all, load_snapshots
 from rollbook.plans.load.stages import DAILY_LOAD
 from rollbook.sources.notices import stream_notices
-from rollbook.sources.scratch import new_folder
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.live_table import start_stream
@@ -70,25 +70,15 @@ def sync_announced(
     options: LoadOptions = DEFAULT_OPTIONS,
     every: str | None = None,
 ) -> DataFrame:
-    """Load the snapshots that have been announced by now, and return what each course then holds.
+    """Load the snapshots that have been announced by now, and return the warehouse's summary of its loads.
 
     ``notices`` defaults to the stream of those in ``data_dir``. With an interval ``every``, such as
     ``"24 hours"``, the job keeps running and loads new snapshots at that interval.
     """
     if notices is None:
         notices = stream_notices(spark, data_dir)
-    warehouse_dir = warehouse_dir or new_folder(spark, "warehouse")
-    start_sync(notices, data_dir, warehouse_dir, options, every).awaitTermination()
-    return course_contents(Warehouse.for_update(spark, data_dir, warehouse_dir))
-
-
-def course_contents(warehouse: Warehouse) -> DataFrame:
-    """Every course with the number of its history rows, its distinct users and the sum of its grades."""
-    enrolments = warehouse.enrolment_history.groupBy("course_id").agg(
-        F.count("*").alias("enrolment_rows"), F.count_distinct("user_id").alias("enrolled_users")
-    )
-    grades = warehouse.grade_history.groupBy("course_id").agg(
-        F.count("*").alias("grade_rows"), F.sum(F.col("grade").cast("decimal(10,2)")).alias("grade_sum")
-    )
-    courses = warehouse.courses.select(F.col("id").alias("course_id"), "fullname", "timecreated")
-    return courses.join(enrolments, "course_id", "left").join(grades, "course_id", "left").fillna(0)
+    warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
+    if not warehouse.version:
+        warehouse.publish()
+    start_sync(notices, data_dir, warehouse.location, options, every).awaitTermination()
+    return sync_summary(spark, warehouse.location)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from rollbook.schemas import GRADE_HISTORY, SRC_GRADES, Table
 from rollbook.session import together
 from rollbook.sources.filesystem import list_names
 from rollbook.sources.json import write_json
-from rollbook.sources.notices import announce_snapshot
+from rollbook.sources.notices import announce_snapshot, require_notices
 from rollbook.sources.parquet import file_name, read_table, write_result
 from rollbook.sources.scratch import shared_folder, workspace
 from rollbook.sources.snapshots import Source, write_by_snapshot
@@ -47,7 +48,16 @@ def test_a_reader_keeps_its_version(spark, tmp_path):
     writer.replace(LEFT, writer.read(LEFT).where("id > 1"))
     writer.publish()
     assert (reader.read(LEFT).count(), writer.read(LEFT).count()) == (3, 1)
-    assert writer.unused_folders() == reader.folders["left"]
+    assert writer.unused_folders() == [reader.path_of(folder) for folder in reader.folders["left"]]
+
+
+def test_tables_can_be_reached_by_another_path(spark, tmp_path):
+    writer = TableStore(spark, str(tmp_path / "first"))
+    writer.replace(LEFT, spark.range(3))
+    writer.publish()
+    copied = TableStore(spark, str(shutil.copytree(tmp_path / "first", tmp_path / "second")))
+    assert all("/second/" in path for path in copied.read(LEFT).inputFiles())
+    assert copied.unused_folders() == []
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -102,9 +112,11 @@ def test_snapshot_folders_are_pruned(spark, odd_dir, tmp_path):
     assert "PartitionFilters: []" not in plan_of(second)
 
 
-def test_an_unannounced_snapshot_does_not_count_once_there_are_notices(spark, tmp_path):
+def test_an_unannounced_snapshot_does_not_count_where_notices_are_required(spark, tmp_path):
     source = Source(spark, write_tables(tmp_path, src_grades=[(1, 1, None, snapshot) for snapshot in SNAPSHOTS]))
     assert source.snapshots() == SNAPSHOTS
+    require_notices(spark, source.data_dir)
+    assert source.snapshots() == []
     announce_snapshot(spark, source.data_dir, SNAPSHOTS[1], None)
     assert source.snapshots() == SNAPSHOTS[1:2]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,16 +18,17 @@ from rollbook.schemas import (
     SRC_GRADES,
     SRC_LAST_ACCESS,
 )
-from rollbook.sources.notices import announce_snapshot
+from rollbook.sources.notices import announce_snapshot, stream_notices
 from rollbook.sources.store import TableStore
 from rollbook.sources.warehouse import Warehouse
 from rollbook.sql import duckdb_sql
 from rollbook.streaming import live_table
 from rollbook.streaming.activity import stream_course_totals, stream_daily_course_activity, stream_study_sessions
 from rollbook.streaming.histories import stream_current_roster, stream_grade_drops
-from rollbook.streaming.sync import ready_snapshots, sync_announced
+from rollbook.streaming.sync import ready_snapshots, start_sync, sync_announced
 from tests.odd_tables import SNAPSHOTS, odd_tables
 from tests.support import add_file, assert_same, march, rows_of, run_sql, write_tables
+from tests.two_days import export
 
 STREAMS = (
     stream_current_roster,
@@ -64,6 +66,16 @@ def test_shuffled_arrivals_and_crashes_change_nothing(spark, tmp_path, monkeypat
     assert_same(result, run_sql(data_dir, duckdb_sql(stream.__name__)))
 
 
+def test_grades_that_arrive_day_by_day_with_a_few_late(spark, tmp_path):
+    by_time = sorted(odd_tables(seed=3)["grade_history"], key=lambda row: row[4])
+    late, punctual = by_time[::40], [row for place, row in enumerate(by_time) if place % 40]
+    data_dir = write_tables(tmp_path / "data")
+    for rows in [*(list(rows) for _, rows in groupby(punctual, key=lambda row: row[4].date())), late]:
+        add_file(data_dir, GRADE_HISTORY, rows)
+        alerts = stream_grade_drops(spark, data_dir, str(tmp_path / "out"))
+        assert_same(alerts, run_sql(data_dir, duckdb_sql("stream_grade_drops")))
+
+
 @pytest.fixture
 def after_arrival(spark, tmp_path):
     """Add a file to a table, let a stream catch up and give its result."""
@@ -97,6 +109,13 @@ def test_a_late_visit_joins_two_sessions(after_arrival):
     assert after_arrival(stream_study_sessions, SRC_LAST_ACCESS, between) == [(1, march(1), march(1, 3600), 3, 2)]
 
 
+def test_a_snapshot_that_only_repeats_visits_changes_nothing(after_arrival):
+    visited = int(march(1).timestamp())
+    for snapshot in (march(2), march(3)):
+        activity = after_arrival(stream_daily_course_activity, SRC_LAST_ACCESS, [(1, 10, visited, snapshot)])
+        assert activity == [(10, march(1).date(), 1, 1)]
+
+
 def test_grades_wait_for_their_item(after_arrival):
     grades = [(7, 1, Decimal(50), march(1)), (7, 1, Decimal(50), march(1)), (7, 2, None, march(1))]
     assert after_arrival(stream_course_totals, SRC_GRADES, grades) == []
@@ -120,7 +139,7 @@ def test_only_an_unbroken_chain_of_snapshots_is_ready():
 def test_the_recurring_load_ends_like_the_batch_load(spark, odd_dir, tmp_path, monkeypatch):
     data_dir, streamed = write_tables(tmp_path / "data", **odd_tables(seed=1)), str(tmp_path / "streamed")
     first, second, third, fourth = SNAPSHOTS
-    assert sync_announced(spark, data_dir, streamed).count() == Warehouse(spark, data_dir).courses.count()
+    assert sync_announced(spark, data_dir, streamed).isEmpty()
 
     announce_snapshot(spark, data_dir, first, None)
     announce_snapshot(spark, data_dir, third, second)
@@ -129,11 +148,22 @@ def test_the_recurring_load_ends_like_the_batch_load(spark, odd_dir, tmp_path, m
 
     for snapshot, follows in ((fourth, third), (second, first), (first, None)):
         announce_snapshot(spark, data_dir, snapshot, follows)
-    contents = sync_announced(spark, data_dir, streamed)
+    sync_announced(spark, data_dir, streamed)
 
     sync_all(spark, odd_dir, str(tmp_path / "batch"))
     batch = Warehouse(spark, str(tmp_path / "batch"))
     for table in LOADED_TABLES:
         assert_same(Warehouse(spark, streamed).read(table), batch.read(table))
-    grade_rows = dict(rows_of(batch.grade_history.groupBy("course_id").count()))
-    assert rows_of(contents.select("course_id", "grade_rows")) == sorted(grade_rows.items())
+
+
+def test_a_running_load_picks_up_new_snapshots(spark, tmp_path):
+    data_dir, warehouse_dir = write_tables(tmp_path / "data"), str(tmp_path / "warehouse")
+    query = start_sync(stream_notices(spark, data_dir), data_dir, warehouse_dir, every="1 second")
+    try:
+        for day, follows in ((1, None), (2, march(1))):
+            write_tables(data_dir, **export(day))
+            announce_snapshot(spark, data_dir, march(day), follows)
+            query.processAllAvailable()
+            assert Warehouse(spark, warehouse_dir).grade_history.count() == 6 * day
+    finally:
+        query.stop()

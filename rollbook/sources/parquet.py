@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +25,25 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{file_name(table)}")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read a table of a data folder as a stream of its files."""
-    path = f"{data_dir}/{file_name(table)}"
-    if not exists(spark, path):
-        raise FileNotFoundError(path)
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+    return stream_files(spark, [f"{data_dir}/{file_name(table)}"], table, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, paths: Sequence[str], table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read files and folders on one file system as a stream. A stream that resumes may be given more of them."""
+    for path in paths:
+        if not exists(spark, path):
+            raise FileNotFoundError(path)
+    # By default Spark would pass over files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern. As a pattern, the name fits a single file too.
-    return reader.parquet(f"{data_dir}/{{{file_name(table)}}}")
+    # A file stream takes only one folder or one pattern.
+    parent = commonprefix(paths).rpartition("/")[0] + "/"
+    return reader.parquet(parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rollbook.schemas import Table
 from rollbook.session import together
 from rollbook.sources import filesystem
-from rollbook.sources.parquet import local_table
+from rollbook.sources.parquet import local_table, stream_files
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -67,6 +67,13 @@ class TableStore:
         """The table's rows as they are now; later changes do not affect the result."""
         return self._read(table, self.folders.get(table.name, []))
 
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """The table's present folders as a stream. Resumed on a later version, it reads the new ones."""
+        paths = [self.path_of(folder) for folder in self.folders.get(table.name, [])]
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been written to {table.name} at {self.location} yet.")
+        return stream_files(self.spark, paths, table, files_per_batch)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may be computed from its present content."""
         self.folders[table.name] = [self._write(table, rows)]

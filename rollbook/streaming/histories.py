@@ -1,8 +1,9 @@
 """Following the warehouse's histories.
 
-Each job takes in the files that have arrived in ``data_dir`` and returns its result. Run again with
-the same ``out_dir``, it takes in only newer files. The result does not depend on the order of the
-rows, on ``files_per_batch`` or on where an earlier run stopped.
+Each job takes in the rows that have been published and returns its result. Run again with the same
+``out_dir``, it takes in only newer files. The result does not depend on the order of the rows, on
+``files_per_batch`` or on where an earlier run stopped. Deleting rows from a history does not take
+them out of a result; start again with a new ``out_dir`` for that.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from rollbook.functions.times import utc_date
 from rollbook.operators.latest import STORED_ORDER, closing_grades, enrolment_state, last_per_key
 from rollbook.operators.skew import skew_join
 from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, Table
-from rollbook.sources.parquet import stream_table
 from rollbook.sources.store import TableStore
+from rollbook.sources.warehouse import Warehouse
 from rollbook.streaming.live_table import PRESENT, LiveTable
 
 # A fall of this many points raises an alert.
@@ -90,18 +91,18 @@ GRADE_DROPS = GradeDrops(
 
 
 def stream_current_roster(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, warehouse_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every course's roster. A newer teacher row takes a student off it; a late older row does not."""
-    history = stream_table(spark, data_dir, ENROLMENT_HISTORY, files_per_batch)
+    history = Warehouse(spark, warehouse_dir).stream(ENROLMENT_HISTORY, files_per_batch)
     return CURRENT_ROSTER.catch_up(enrolment_state(history).withColumnRenamed("is_student", PRESENT), out_dir)
 
 
 def stream_grade_drops(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, warehouse_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raise an alert when a day's closing grade is ten points or more below the one before.
 
     A late row that falls between the two days can move the alert or withdraw it.
     """
-    return GRADE_DROPS.catch_up(stream_table(spark, data_dir, GRADE_HISTORY, files_per_batch), out_dir)
+    return GRADE_DROPS.catch_up(Warehouse(spark, warehouse_dir).stream(GRADE_HISTORY, files_per_batch), out_dir)

@@ -36,13 +36,14 @@ def march(day: int, seconds: float = 0) -> datetime:
     return datetime(2025, 3, day, tzinfo=UTC) + timedelta(seconds=seconds)
 
 
-def add_file(folder: Path | str, table: Table, rows: Iterable[Sequence[object]]) -> None:
+def add_file(folder: Path | str, table: Table, rows: Iterable[Sequence[object]]) -> Path:
     """Add one Parquet file to a table of a data folder."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    target = Path(folder, file_name(table))
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{uuid4().hex}.parquet")
+    path = Path(folder, file_name(table), f"{uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    return path
 
 
 def write_tables(folder: Path | str, **rows: Iterable[Sequence[object]]) -> str:

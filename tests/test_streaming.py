@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 from itertools import groupby
 
@@ -19,6 +20,7 @@ from rollbook.schemas import (
     SRC_LAST_ACCESS,
 )
 from rollbook.sources.notices import announce_snapshot, stream_notices
+from rollbook.sources.parquet import local_table
 from rollbook.sources.store import TableStore
 from rollbook.sources.warehouse import Warehouse
 from rollbook.sql import duckdb_sql
@@ -123,6 +125,26 @@ def test_grades_wait_for_their_item(after_arrival):
     assert after_arrival(stream_course_totals, SRC_GRADE_ITEMS, [item]) == [(march(1), 10, 1, 1, 50)]
 
 
+def test_a_stream_sees_only_what_a_warehouse_has_published(spark, odd_dir, tmp_path):
+    warehouse = Warehouse.for_update(spark, odd_dir, None)
+    warehouse.publish()
+    before = stream_current_roster(spark, warehouse.location, str(tmp_path)).count()
+
+    newcomer = local_table(spark, [(1, 77, 10, 5, None, march(20))], ENROLMENT_HISTORY.ddl)
+    warehouse.append(ENROLMENT_HISTORY, newcomer)
+    assert stream_current_roster(spark, warehouse.location, str(tmp_path)).count() == before
+    warehouse.publish()
+    assert stream_current_roster(spark, warehouse.location, str(tmp_path)).count() == before + 1
+
+
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    assert stream_current_roster(spark, data_dir, str(tmp_path / "out")).isEmpty()
+    late_file = add_file(data_dir, ENROLMENT_HISTORY, [(1, 1, 10, 5, None, march(1))])
+    os.utime(late_file, (0, march(1).timestamp()))
+    assert stream_current_roster(spark, data_dir, str(tmp_path / "out")).count() == 1
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_current_roster(spark, str(tmp_path))

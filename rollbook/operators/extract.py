@@ -65,7 +65,9 @@ def join_enrolments(
 
 def dedupe_enrolments(assignments: DataFrame) -> DataFrame:
     """One row per snapshot, user, course and role, in however many ways the role was given."""
-    return assignments.select(*ENROLMENT_KEY).distinct()
+    # Grouping without the role leaves the rows partitioned as ``join_last_access`` needs them.
+    roles = assignments.groupBy("snapshot_at", *PAIR).agg(F.collect_set("role_id").alias("roles"))
+    return roles.select("snapshot_at", *PAIR, F.explode("roles").alias("role_id"))
 
 
 def join_last_access(enrolments: DataFrame, last_access: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -1,27 +1,38 @@
 """Reducing a history to its present state.
 
-All of these aggregate before they shuffle, so a key with very many rows is reduced where it is read.
+All of these reduce before they shuffle, so a key with very many rows shrinks where it is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import utc_date
-from rollbook.operators.skew import skew_join
+from rollbook.operators.skew import CROWDED_ROWS, PART, salt_crowded_keys
 from rollbook.schemas import PAIR, STUDENT, TEACHER
 
 # The order in which history rows were stored.
 STORED_ORDER = ("updated_at", "id")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """The rows that bear their key's greatest stamp. Tied rows all stay."""
-    newest = rows.groupBy(*keys).agg(F.max(stamp).alias(stamp))
-    return skew_join(rows, newest, [*keys, stamp], "left_semi").select(*rows.columns)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The rows that bear their key's greatest stamp. Tied rows all stay.
+
+    Each task passes on only its own latest rows. Ties could still be too many for one task, so
+    crowded keys are salted, and of their parts those that reach the key's greatest stamp are kept.
+    """
+
+    def newest(candidates: DataFrame, *group: str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(stamp)))
+        return candidates.withColumn("_rank", rank).where(F.col("_rank") == 1)
+
+    latest = newest(salt_crowded_keys(rows, keys, crowded_rows), *keys, PART)
+    whole, salted = latest.where(F.isnull(PART)), latest.where(F.isnotnull(PART))
+    newest_parts = newest(salted.select(*keys, PART, stamp).distinct(), *keys)
+    return whole.unionByName(salted.join(newest_parts, [*keys, PART], "left_semi")).select(*rows.columns)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

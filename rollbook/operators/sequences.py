@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import CROWDED_ROWS, SLICE, skew_join, slice_crowded_keys
+from rollbook.operators.skew import CROWDED_ROWS, PART, skew_join, slice_crowded_keys
 
 
 def value_periods(
@@ -23,7 +23,7 @@ def value_periods(
     period, or null) and ``stored_rows``.
     """
     sliced = slice_crowded_keys(history, keys, ["updated_at", "id"], crowded_rows)
-    whole_slice = Window.partitionBy(*keys, SLICE)
+    whole_slice = Window.partitionBy(*keys, PART)
     in_order = whole_slice.orderBy("updated_at", "id")
     starts = sliced.withColumns(
         {
@@ -35,39 +35,39 @@ def value_periods(
     next_position = F.coalesce(F.lead("_position").over(in_order), F.col("_end") + 1)
     periods = starts.select(
         *keys,
-        SLICE,
+        PART,
         F.row_number().over(in_order).alias("period_no"),
         value,
         F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(in_order).alias("valid_to"),
         (next_position - F.col("_position")).alias("stored_rows"),
     )
-    unsliced = periods.where(F.isnull(SLICE)).drop(SLICE)
-    return unsliced.unionByName(_join_up_periods(periods.where(F.isnotnull(SLICE)), keys, value))
+    unsliced = periods.where(F.isnull(PART)).drop(PART)
+    return unsliced.unionByName(_join_up_periods(periods.where(F.isnotnull(PART)), keys, value))
 
 
 def _join_up_periods(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Number periods across slices, and fuse those that a slice boundary has cut."""
-    slices = periods.groupBy(*keys, SLICE).agg(
+    slices = periods.groupBy(*keys, PART).agg(
         F.max("period_no").alias("_periods"),
         F.min_by(value, "period_no").alias("_first"),
         F.max_by(value, "period_no").alias("_last"),
         F.min("valid_from").alias("_from"),
     )
-    in_order = Window.partitionBy(*keys).orderBy(SLICE)
-    continues = F.lag(SLICE).over(in_order).isNotNull() & F.col("_first").eqNullSafe(F.lag("_last").over(in_order))
+    in_order = Window.partitionBy(*keys).orderBy(PART)
+    continues = F.lag(PART).over(in_order).isNotNull() & F.col("_first").eqNullSafe(F.lag("_last").over(in_order))
     slices = slices.withColumn("_new", F.col("_periods") - continues.cast("int")).select(
         *keys,
-        SLICE,
+        PART,
         (F.sum("_new").over(in_order) - F.col("_periods")).cast("int").alias("_shift"),
         F.lead("_from").over(in_order).alias("_next_from"),
     )
     return (
-        periods.join(slices, [*keys, SLICE])
+        periods.join(slices, [*keys, PART])
         .groupBy(*keys, (F.col("period_no") + F.col("_shift")).alias("period_no"), value)
         .agg(
             F.min("valid_from").alias("valid_from"),
-            F.max_by(F.coalesce("valid_to", "_next_from"), SLICE).alias("valid_to"),
+            F.max_by(F.coalesce("valid_to", "_next_from"), PART).alias("valid_to"),
             F.sum("stored_rows").alias("stored_rows"),
         )
     )
@@ -91,18 +91,18 @@ def join_as_of(
     timeline = slice_crowded_keys(timeline, keys, order_by, crowded_rows)
 
     last_record = F.max_by(name, F.when(~F.col("_asks"), F.struct("updated_at", "id")))
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
-        timeline.where(F.isnotnull(SLICE))
-        .groupBy(*keys, SLICE)
+        timeline.where(F.isnotnull(PART))
+        .groupBy(*keys, PART)
         .agg(last_record.alias("_last"))
-        .select(*keys, SLICE, F.last("_last", ignorenulls=True).over(earlier_slices).alias("_earlier"))
+        .select(*keys, PART, F.last("_last", ignorenulls=True).over(earlier_slices).alias("_earlier"))
     )
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, PART).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         timeline.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
         .where("_asks")
-        .join(handed_on, [*keys, SLICE], "left")
+        .join(handed_on, [*keys, PART], "left")
         .select(*rows.columns, F.coalesce(name, "_earlier").alias(name))
     )
 

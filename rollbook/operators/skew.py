@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.sources.scratch import materialize
 
-SLICE = "_slice"
+# The column that tells the parts of a crowded key apart, and into how many parts salting splits one.
+PART = "_part"
+SALTS = 4096
 
 # Keys are counted in this many hash buckets. A bucket is crowded if it holds more than
 # CROWDED_ROWS rows and more than CROWDED_FACTOR times its fair share.
@@ -34,26 +36,39 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return joined.withColumns(same_values)
 
 
-def slice_crowded_keys(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
-    """Add the column ``SLICE``, which cuts the rows of crowded keys into ranges of ``order_by``.
+def _find_crowded(rows: DataFrame, keys: Sequence[str], crowded_rows: int) -> Column | None:
+    """A condition that holds for all rows of crowded keys, or None if there are no such keys.
 
-    A window over the keys and the slice then fits in a task, and the caller joins up the slices,
-    whose numbers follow the order. The slice is null for ordinary keys. If all keys are ordinary
-    it is a constant, and the optimizer drops the steps that join slices up.
-
-    Finding the crowded keys reads only the key columns and shuffles only bucket counts.
+    This reads only the key columns, and shuffles and collects only the counts of the buckets.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = max(crowded_rows, CROWDED_FACTOR * sum(sizes.values()) / BUCKETS)
     crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else None
+
+
+def salt_crowded_keys(rows: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Add the column ``PART``, which deals the rows of crowded keys out by their hash.
 
-    whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
-    if not crowded:
+    A window over the keys and the part then fits in a task, and the caller combines the parts. The
+    part is null for ordinary keys. If all keys are ordinary it is a constant, and the optimizer
+    drops the steps that combine parts.
+    """
+    crowded = _find_crowded(rows, keys, crowded_rows)
+    salt = F.lit(None) if crowded is None else F.when(crowded, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    return rows.withColumn(PART, salt.cast("int"))
+
+
+def slice_crowded_keys(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Like ``salt_crowded_keys``, but the parts are consecutive slices of ``order_by``, numbered in that order."""
+    crowded = _find_crowded(rows, keys, crowded_rows)
+    whole = rows.withColumn(PART, F.lit(None).cast("int"))
+    if crowded is None:
         return whole
-    ranges = rows.where(bucket.isin(crowded)).repartitionByRange(*keys, *order_by)
+    ranges = rows.where(crowded).repartitionByRange(*keys, *order_by)
     # Spark draws the bounds of the ranges anew for every use, so they are fixed by writing them.
-    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-    return whole.where(~bucket.isin(crowded)).unionByName(sliced)
+    sliced = materialize(ranges.withColumn(PART, F.spark_partition_id()))
+    return whole.where(~crowded).unionByName(sliced)

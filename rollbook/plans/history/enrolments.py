@@ -12,6 +12,7 @@ from rollbook.operators.calendar import LoadDays
 from rollbook.operators.dimensions import with_course_name, with_student_name
 from rollbook.operators.latest import current_students, latest_per_key
 from rollbook.operators.sequences import consecutive_runs
+from rollbook.operators.skew import skew_join
 from rollbook.plans.load.histories import condense
 from rollbook.schemas import ENROLMENT_HISTORY, PAIR
 from rollbook.sources.warehouse import Warehouse
@@ -91,7 +92,9 @@ def prune_enrolment_history(
     history = warehouse.enrolment_history
     last_day = history.select(utc_date(F.max("updated_at"))).first()[0]
     is_recent = F.col("updated_at") >= start_of_day(F.date_sub(F.lit(last_day), keep_days - 1))
-    old_but_latest = latest_per_key(history, PAIR, "updated_at").where(~is_recent)
-    warehouse.replace(ENROLMENT_HISTORY, history.where(is_recent).union(old_but_latest))
+    recent = history.where(is_recent)
+    latest_of_old = latest_per_key(warehouse.recent_enrolments.where(~is_recent), PAIR, "updated_at")
+    still_latest = skew_join(latest_of_old, recent.select(*PAIR).distinct(), PAIR, "left_anti")
+    warehouse.replace(ENROLMENT_HISTORY, recent.unionByName(still_latest))
     warehouse.publish()
     return warehouse.enrolment_history

@@ -96,7 +96,8 @@ def _merge_enrolments(load: Load, accepted: DataFrame) -> None:
 
 
 def _check_grades(load: Load, source: Source) -> DataFrame:
-    checked = checks.checked_grades(source, load.before.recent_enrolments, load.accepted(LOAD_ENROLMENTS))
+    enrolled = load.before.recent_enrolments.select(*PAIR).union(load.before.read(MERGED_ENROLMENTS).select(*PAIR))
+    checked = checks.checked_grades(source, enrolled, load.accepted(LOAD_ENROLMENTS))
     if load.options.on_error == "stop":
         return load_until_error(load.work.keep(checked), GRADE_ORDER)
     return checked

@@ -27,15 +27,18 @@ from rollbook.sources.parquet import result_folder
 from rollbook.sources.warehouse import Warehouse
 
 
-def _in_matching_courses(history: DataFrame, courses: DataFrame, term: str) -> DataFrame:
+def _in_matching_courses(rows: DataFrame, courses: DataFrame, term: str) -> DataFrame:
     if not term:
-        return with_course_name(history, courses)
+        return with_course_name(rows, courses)
     found = course_names(match_course_name(courses, term), "course_name", "course_id")
-    return join_matches(history, found, "course_id")
+    return join_matches(rows, found, "course_id")
 
 
 def roster_of_courses(warehouse: Warehouse, term: str) -> DataFrame:
     """The roster rows of the courses that match."""
+    if not term:
+        # Joining all courses removes next to nothing, so it waits until the history has been reduced.
+        return with_course_name(roster(warehouse.recent_enrolments, warehouse.users), warehouse.courses)
     return roster(_in_matching_courses(warehouse.recent_enrolments, warehouse.courses, term), warehouse.users)
 
 

@@ -143,6 +143,14 @@ def test_merging_keeps_one_row_per_role(spark, data_dir, own_copy):
     ]
 
 
+def test_a_warehouse_can_do_without_histories(spark, data_dir, tmp_path):
+    for job in (sync.sync_users, sync.sync_courses, sync.merge_enrolments):
+        job(spark, data_dir, str(tmp_path))
+    grades = sync.upsert_current_grades(spark, data_dir, str(tmp_path))
+    assert rows_of(grades) == [(1, 10, 90, march(2)), (1, 20, 70, march(2)), (4, 10, 60, march(2))]
+    assert Warehouse(spark, str(tmp_path)).enrolment_history.isEmpty()
+
+
 def test_snapshots_that_were_applied_are_ignored(spark, data_dir, own_copy):
     assert sync.sync_all(spark, data_dir, own_copy).isEmpty()
     assert sync.sync_grades(spark, data_dir, own_copy).count() == 12

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import SLICE, skew_join, slice_crowded_keys
+from rollbook.operators.skew import PART, skew_join, slice_crowded_keys
 from rollbook.plans.analytics import catalogue, grades, people, trends
 from rollbook.plans.history.enrolments import enrolment_spells, role_changes, roster_as_of
 from rollbook.plans.history.grades import grades_with_enrolment_as_of
@@ -46,7 +46,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, skewed)
 
 @pytest.mark.usefixtures("many_partitions")
 def test_only_crowded_keys_are_sliced(skewed):
-    sizes = dict(rows_of(slice_crowded_keys(skewed, ["key"], ["id"], crowded_rows=1000).groupBy(SLICE).count()))
+    sizes = dict(rows_of(slice_crowded_keys(skewed, ["key"], ["id"], crowded_rows=1000).groupBy(PART).count()))
     assert sum(sizes.values()) == 150_000
     assert sizes.pop(None) > 99_000
     assert max(sizes.values()) < 15_000
@@ -60,6 +60,12 @@ def test_a_selective_search_reaches_the_scan_and_shuffles_nothing(spark, small_d
     assert "hashpartitioning" not in plan
 
 
+def test_a_roster_reduces_the_history_before_its_only_shuffle(spark, small_dir):
+    plan = plan_of(search.all_students_by_course(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 def test_a_past_roster_filters_in_the_scan(spark, small_dir):
     assert "LessThanOrEqual(updated_at" in plan_of(roster_as_of(spark, small_dir))
 

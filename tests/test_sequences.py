@@ -1,4 +1,4 @@
-"""Periods, as-of joins, runs and sessions, against plain Python."""
+"""Latest rows, periods, as-of joins, runs and sessions, against plain Python."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from rollbook.operators.latest import latest_per_key
 from rollbook.operators.sequences import assign_sessions, consecutive_runs, join_as_of, value_periods
 from rollbook.operators.skew import CROWDED_ROWS
 from rollbook.sources.parquet import local_table
@@ -15,7 +16,7 @@ from tests.support import ordered, rows_of
 SCHEMA = "key int, updated_at int, id int, value int"
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
-whole_and_sliced = pytest.mark.parametrize("crowded_rows", [CROWDED_ROWS, 100], ids=["whole", "sliced"])
+whole_and_split = pytest.mark.parametrize("crowded_rows", [CROWDED_ROWS, 100], ids=["whole", "split"])
 
 
 def history(seed: int, size: int) -> list[tuple]:
@@ -26,7 +27,15 @@ def history(seed: int, size: int) -> list[tuple]:
     return [(key, random.randrange(20), row, value) for row, (key, value) in enumerate(zip(keys, values, strict=True))]
 
 
-@whole_and_sliced
+@whole_and_split
+def test_latest_per_key_keeps_all_ties(spark, crowded_rows):
+    rows = history(seed=1, size=900)
+    newest = {key: stamp for key, stamp, _, _ in ordered(rows)}
+    latest = latest_per_key(local_table(spark, rows, SCHEMA), ["key"], "updated_at", crowded_rows)
+    assert rows_of(latest) == ordered(row for row in rows if row[1] == newest[row[0]])
+
+
+@whole_and_split
 def test_value_periods(spark, crowded_rows):
     rows = history(seed=1, size=900)
     expected = []
@@ -37,7 +46,7 @@ def test_value_periods(spark, crowded_rows):
     assert rows_of(value_periods(local_table(spark, rows, SCHEMA), ["key"], "value", crowded_rows)) == expected
 
 
-@whole_and_sliced
+@whole_and_split
 @pytest.mark.parametrize("records", [6, 600])
 def test_join_as_of(spark, crowded_rows, records):
     rows, on_record = history(seed=2, size=900), history(seed=3, size=records)

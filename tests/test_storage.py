@@ -6,6 +6,7 @@ import json
 import shutil
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -101,6 +102,13 @@ def test_a_workspace_is_in_the_shared_folder_and_goes_afterwards(spark):
     assert not list_names(spark, work.folder)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
+        shared_folder(unconfigured)
+
+
 def test_snapshot_folders_are_pruned(spark, odd_dir, tmp_path):
     write_by_snapshot(read_table(spark, odd_dir, SRC_GRADES), str(tmp_path), file_name(SRC_GRADES))
     flat, by_folder = Source(spark, odd_dir), Source(spark, str(tmp_path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, key: str) -> DataFr
 
     ``links`` has two columns of keys. A node without links is a component of one.
     """
-    labelled = nodes.join(_component_labels(links).withColumnRenamed("node", key), key, "left")
+    labelled = nodes.join(component_labels(links).withColumnRenamed("node", key), key, "left")
     labelled = labelled.withColumn("label", F.coalesce("label", key))
     components = labelled.groupBy("label").agg(
         F.min(key).alias("component_id"), F.count("*").alias("component_size")
@@ -77,13 +79,15 @@ def connected_components(nodes: DataFrame, links: DataFrame, key: str) -> DataFr
     return skew_join(labelled, components, "label").drop("label")
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Give each linked ``node`` the ``label`` of its component, which is one of the component's nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins
     the first of itself and its neighbours in a shuffled order, and links inside such a group
     disappear. Every step removes a share of the nodes whatever the shape of the graph, so even one
     long chain takes a logarithmic number of steps, and finished components cost nothing more.
+
+    ``keep`` writes the result.
     """
     steps = []
     with workspace(links.sparkSession) as work:
@@ -101,7 +105,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
         for earlier in reversed(steps):
             joined = skew_join(earlier, labels.toDF("label", "later"), "label", "left")
             labels = joined.select("node", F.coalesce("later", "label").alias("label"))
-        return materialize(labels)
+        return keep(labels)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -49,12 +50,16 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
 
 
-def running_totals(numbers: Column) -> Column:
-    """For each element the sum up to and including it. Appending copies an array, so this works in short steps."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """For each number, all up to and including it combined, starting from 0; by default their sum.
+
+    Appending to an array copies it, so this works in short steps and then joins the steps up.
+    """
+    zero = F.lit(0).cast("bigint")
 
     def scan(values: Column, start: Column) -> Column:
         return F.aggregate(
-            values, F.array(start), lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value))
+            values, F.array(start), lambda seen, value: F.concat(seen, F.array(combine(F.element_at(seen, -1), value)))
         )
 
     def in_steps(values: Column) -> Column:
@@ -62,8 +67,9 @@ def running_totals(numbers: Column) -> Column:
         return F.transform(indices(count), lambda step: F.slice(values, step * _SCAN_STEP + 1, _SCAN_STEP))
 
     def scan_steps(steps: Column) -> Column:
+        combined = F.transform(steps, lambda step: F.aggregate(step, zero, lambda one, other: combine(one, other)))
         return let(
-            scan(F.transform(steps, total), F.lit(0).cast("bigint")),
+            scan(combined, zero),
             lambda starts: F.transform(steps, lambda step, at: F.slice(scan(step, starts[at]), 2, _SCAN_STEP)),
         )
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.bpe import encode_documents, load_vocabulary
 from rollbook.llm.expressions import whole_text
+from rollbook.llm.html_extraction import bootstrap_labels, extract_main_text, train_extractor
 from rollbook.llm.jaccard_join import near_duplicate_groups
+from rollbook.llm.licences import scan_licences
 from rollbook.llm.line_dedup import remove_repeated_chunks
+from rollbook.llm.mixing import ANY, Recipe, mix_sources
+from rollbook.llm.personal_data import BASE_KINDS, find_personal_data, learn_span_model
 from rollbook.llm.quality import judge_quality, learn_quality_rules
 from rollbook.llm.substring_dedup import remove_repeated_passages
 
@@ -17,6 +22,28 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# The training mixture: four fifths of the corpus's words, with no document used more than twice.
+MIXTURE = Recipe(
+    domains={
+        "web": [f"src{number}" for number in range(10)],
+        "news": [f"src{number}" for number in range(10, 15)],
+        "books": [f"src{number}" for number in range(15, 18)],
+        "science": ["src18", "src19"],
+    },
+    weights={
+        ("web",): 45,
+        ("news",): 20,
+        ("books",): 20,
+        ("science",): 15,
+        (ANY, "en"): 50,
+        (ANY, "de"): 17,
+        (ANY, "fr"): 17,
+        (ANY, "es"): 16,
+    },
+    share=0.8,
+    max_epochs=2,
+)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """Read one of ``TABLES`` from a data folder."""
@@ -59,3 +86,62 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "text", F.size("removed").cast("bigint").alias("n_removed_chunks"), "n_removed_lines"
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document as ``kind:start:end``, with counts and a digest of the base spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    documents = _texts(spark, data_dir)
+    base = F.filter("spans", lambda span: span.base)
+    return find_personal_data(documents, learn_span_model(documents)).select(
+        "doc_id",
+        *map(counted, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a document in ``MIXTURE``."""
+    mixed = mix_sources(read_corpus(spark, data_dir), MIXTURE)
+    return mixed.select("doc_id", "epoch", "domain", "lang", "source", "n_tokens")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on bootstrapped labels."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(bootstrap_labels(pages)))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that these decode to."""
+    encoded = encode_documents(_texts(spark, data_dir), load_vocabulary(), round_trip=True)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All licences that each document names, and the best match with its terms and place; null if there is none."""
+    ranked = F.transform("licences", lambda match: F.struct(match.dice, (match.end - match.start), match.alias("match")))
+    scanned = scan_licences(_texts(spark, data_dir)).withColumn("best", F.array_max(ranked)["match"])
+    names = F.array_join(F.sort_array(F.array_distinct("licences.licence")), ",")
+    return scanned.select(
+        "doc_id",
+        "best.licence",
+        "best.terms",
+        "best.dice",
+        F.col("best.start").alias("start_word"),
+        F.col("best.end").alias("end_word"),
+        F.size("licences").cast("bigint").alias("n_matches"),
+        names.alias("licences"),
+    )

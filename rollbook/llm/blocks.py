@@ -46,7 +46,9 @@ def add_columns(
             values = [pa.array(values, kind) for values, kind in zip(compute(block), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*(block.column(place) for place in carried), *values], names)
 
-    return rows.mapInArrow(extend, schema)
+    # ``mapInArrow`` would take a dot in a name for the path to a field.
+    plain_names = [name if name.isidentifier() else f"column {place}" for place, name in enumerate(rows.columns)]
+    return rows.toDF(*plain_names).mapInArrow(extend, schema)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,22 +11,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The text of a block; a longer document is a block of its own. This bounds a task's memory.
+# A block ends with the document that brings it to this much text. This bounds a task's memory.
 BLOCK_BYTES = 4 << 20
 
 # The base of the Rabin-Karp polynomial. It is odd, and so has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def block_sized_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand Python about one block at a time, so that neither side buffers many."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
 
 def cut_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into blocks with about ``BLOCK_BYTES`` in the given column."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES, prepend=0)) + 1
         for start, end in pairwise([0, *cuts, batch.num_rows]):
             if end > start:
                 yield batch.slice(start, end - start)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.blocks import add_columns
+from rollbook.llm.blocks import add_columns, block_sized_batches
 from rollbook.llm.frames import document_key, freeing_shuffles, spare_name
 from rollbook.llm.shingle_sets import shingle_sets
 from rollbook.operators.graphs import component_labels
@@ -70,7 +70,8 @@ def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 75) -> tu
     null or repeat. A group of near copies has links by the square of its size; use
     ``near_duplicate_groups`` where the groups are enough.
     """
-    with freeing_shuffles(documents.sparkSession), workspace(documents.sparkSession) as work:
+    spark = documents.sparkSession
+    with freeing_shuffles(spark), block_sized_batches(spark), workspace(spark) as work:
         nodes, sets = _distinct_sets(documents, document_key(documents), width, percent, work)
         members = work.keep(_in_open_tiles(_tile_members(sets), percent))
         links = _verify(_candidates(members, members, percent), sets, percent).select(
@@ -84,7 +85,8 @@ def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 75) -> tu
 
 def _label_documents(documents: DataFrame, key: Column, width: int, percent: int) -> DataFrame:
     """For every row: ``key``, ``doc_id``, ``size``, and a ``label`` that its group shares."""
-    with freeing_shuffles(documents.sparkSession), workspace(documents.sparkSession) as work:
+    spark = documents.sparkSession
+    with freeing_shuffles(spark), block_sized_batches(spark), workspace(spark) as work:
         nodes, sets = _distinct_sets(documents, key, width, percent, work)
         labelled = nodes.withColumnRenamed("node", "label")
         for merged in _merge_groups(sets, percent, work):

@@ -16,9 +16,6 @@ from rollbook.sources.parquet import result_folder
 from rollbook.sources.scratch import materialize
 from rollbook.sources.warehouse import Warehouse
 
-# A transcript with more courses than this, as a test account may have, continues in further records.
-COURSES_PER_RECORD = 10_000
-
 
 def student_transcripts(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every student's first, best and current grade per course, and the mean of the current ones.
@@ -33,25 +30,21 @@ def student_transcripts(spark: SparkSession, warehouse_dir: str, out_dir: str |
         F.max_by("grade", stored_order).alias("current_grade"),
     )
     lines = materialize(with_course_name(grades, warehouse.courses))
-    totals = lines.groupBy("user_id").agg(
-        F.count("*").alias("course_count"), mean_of(F.sum("current_grade"), F.count("*")).alias("student_mean")
-    )
+    totals = lines.groupBy("user_id").agg(mean_of(F.sum("current_grade"), F.count("*")).alias("student_mean"))
     transcripts = skew_join(lines, with_student_name(totals, warehouse.users), "user_id")
 
-    write_json(transcript_records(transcripts), result_folder(spark, out_dir, "transcripts"))
+    write_json(_transcript_records(transcripts), result_folder(spark, out_dir, "transcripts"))
     return transcripts.select(
         *PAIR, "student_name", "course_name", "first_grade", "best_grade", "current_grade", "student_mean"
     )
 
 
-def transcript_records(transcripts: DataFrame, courses_per_record: int = COURSES_PER_RECORD) -> DataFrame:
-    """Nest each student's lines. An overlong transcript is spread over records ``part`` 1 to ``parts``."""
-    parts = F.ceil(F.col("course_count") / courses_per_record)
-    part = F.pmod(F.xxhash64("course_id"), parts) + 1
+def _transcript_records(transcripts: DataFrame) -> DataFrame:
+    """Nest each student's lines, of which there is at most one per course."""
     line = F.struct("course_id", "course_name", "first_grade", "best_grade", "current_grade")
     return (
         decimals_as_text(transcripts)
-        .groupBy("user_id", "student_name", "student_mean", part.alias("part"), parts.alias("parts"))
+        .groupBy("user_id", "student_name", "student_mean")
         .agg(F.sort_array(F.collect_list(line)).alias("courses"))
     )
 
@@ -75,8 +68,8 @@ def inactive_students(spark: SparkSession, warehouse_dir: str, idle_days: int =
     idle = students.withColumn("idle_days", whole_days_between(utc_instant("last_access"), now)).where(
         F.isnull("last_access") | (F.col("idle_days") >= idle_days)
     )
-    idle = skew_join(idle, running.select(F.col("id").alias("course_id")), "course_id")
-    idle = skew_join(idle, warehouse.users.select(F.col("id").alias("user_id"), "email"), "user_id")
+    idle = idle.join(running.select(F.col("id").alias("course_id")), "course_id")
+    idle = idle.join(warehouse.users.select(F.col("id").alias("user_id"), "email"), "user_id")
     return idle.select(*PAIR, "email", "last_access", "idle_days")
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,6 @@ logger = logging.getLogger(__name__)
 EVIDENCE = ("never_visited", "log_idle_days", "ungraded", "grade")
 FEATURES = (*EVIDENCE, *(f"user_{name}" for name in EVIDENCE))
 
-# The area under the ROC curve is measured on risks rounded to this many steps.
-RISK_STEPS = 10_000
-
 
 def predict_dropout(
     spark: SparkSession, warehouse_dir: str, out_dir: str | None = None, folds: int = 3
@@ -98,22 +96,11 @@ def _fit(training: DataFrame) -> Column:
 
 def risk_quality(scores: DataFrame) -> DataFrame:
     """One row with the number of ``students``, the ``share_dropped``, the ``mean_risk`` and the ``auc``."""
-    steps = scores.groupBy(F.round(F.col("risk") * RISK_STEPS)).agg(
-        F.count_if("dropped"), F.count_if(~F.col("dropped")), F.sum("risk")
-    )
-    dropped = stayed = 0
-    total_risk = rightly_ordered = 0.0
-    for _, dropped_here, stayed_here, risk_here in sorted(steps.collect()):
-        rightly_ordered += dropped_here * (stayed + stayed_here / 2)
-        dropped, stayed, total_risk = dropped + dropped_here, stayed + stayed_here, total_risk + risk_here
-
-    students = dropped + stayed
-    quality = (
-        students,
-        dropped / students if students else None,
-        total_risk / students if students else None,
-        rightly_ordered / (dropped * stayed) if dropped and stayed else None,
-    )
+    labelled = scores.select("risk", F.col("dropped").cast("double").alias("label"))
+    students, share_dropped, mean_risk = labelled.select(F.count("*"), F.avg("label"), F.avg("risk")).first()
+    exact = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    auc = exact.evaluate(labelled) if students and 0 < share_dropped < 1 else None
+    quality = (students, share_dropped, mean_risk, auc)
     logger.info("Held-out dropout risks: %s students, share dropped %s, mean risk %s, AUC %s", *quality)
     ddl = "students bigint, share_dropped double, mean_risk double, auc double"
     return local_table(scores.sparkSession, [quality], ddl)

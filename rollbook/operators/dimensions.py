@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import full_name
-from rollbook.operators.latest import latest_per_key
-from rollbook.operators.skew import skew_join
+from rollbook.operators.latest import newest_rows
 from rollbook.schemas import PAIR, STUDENT
 
 
@@ -23,12 +22,12 @@ def course_names(courses: DataFrame, name: str = "name", key: str = "id") -> Dat
 
 def with_student_name(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of the given users, with ``student_name``."""
-    return skew_join(rows, user_names(users, "student_name", "user_id"), "user_id")
+    return rows.join(user_names(users, "student_name", "user_id"), "user_id")
 
 
 def with_course_name(rows: DataFrame, courses: DataFrame) -> DataFrame:
     """The rows of the given courses, with ``course_name``."""
-    return skew_join(rows, course_names(courses, "course_name", "course_id"), "course_id")
+    return rows.join(course_names(courses, "course_name", "course_id"), "course_id")
 
 
 def filter_students(enrolments: DataFrame) -> DataFrame:
@@ -42,9 +41,9 @@ def roster(enrolments: DataFrame, users: DataFrame) -> DataFrame:
     "Latest" is decided over all roles before the student rows are picked: someone who has become a
     teacher is no longer listed. Tied rows are each listed.
     """
-    students = filter_students(latest_per_key(enrolments, PAIR, "updated_at"))
+    students = filter_students(newest_rows(enrolments, PAIR, "updated_at"))
     names = users.select(F.col("id").alias("user_id"), "firstname", "lastname")
-    return skew_join(students, names, "user_id").select(*PAIR, "role_id", "firstname", "lastname")
+    return students.join(names, "user_id").select(*PAIR, "role_id", "firstname", "lastname")
 
 
 def with_role_name(enrolments: DataFrame, roles: DataFrame) -> DataFrame:

@@ -18,20 +18,23 @@ from rollbook.schemas import PAIR, STUDENT, TEACHER
 STORED_ORDER = ("updated_at", "id")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """The rows that bear their key's greatest stamp. Tied rows all stay.
+def newest_rows(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
+    """The rows that bear their key's greatest stamp, in one scan. Tied rows all stay.
 
-    Each task passes on only its own latest rows. Ties could still be too many for one task, so
-    crowded keys are salted, and of their parts those that reach the key's greatest stamp are kept.
+    Each task passes on only its own newest rows, so a key is large after the shuffle only if its ties are.
     """
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(stamp)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
 
-    def newest(candidates: DataFrame, *group: str) -> DataFrame:
-        rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc(stamp)))
-        return candidates.withColumn("_rank", rank).where(F.col("_rank") == 1)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Like ``newest_rows``, for keys whose ties may be too many for one task; this takes a second scan of the keys.
 
-    latest = newest(salt_crowded_keys(rows, keys, crowded_rows), *keys, PART)
+    Crowded keys are salted, and of their parts those that reach the key's greatest stamp are kept.
+    """
+    latest = newest_rows(salt_crowded_keys(rows, keys, crowded_rows), [*keys, PART], stamp)
     whole, salted = latest.where(F.isnull(PART)), latest.where(F.isnotnull(PART))
-    newest_parts = newest(salted.select(*keys, PART, stamp).distinct(), *keys)
+    newest_parts = newest_rows(salted.select(*keys, PART, stamp).distinct(), keys, stamp)
     return whole.unionByName(salted.join(newest_parts, [*keys, PART], "left_semi")).select(*rows.columns)
 
 

@@ -13,11 +13,11 @@ from rollbook.sources.scratch import materialize
 PART = "_part"
 SALTS = 4096
 
-# Keys are counted in this many hash buckets. A bucket is crowded if it holds more than
-# CROWDED_ROWS rows and more than CROWDED_FACTOR times its fair share.
-BUCKETS = 4096
+# A key is crowded if it has more than about CROWDED_ROWS rows, however large the table is. Keys are counted
+# in a sample that has SAMPLED_ROWS of such a key, and are named by one of so many hash BUCKETS.
 CROWDED_ROWS = 50_000
-CROWDED_FACTOR = 8
+SAMPLED_ROWS = 100
+BUCKETS = 4096
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +28,9 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     to a summary of themselves, and grouping by the key afterwards. Passing the keys through an
     expression that changes no value separates the join from the partitioning around it.
 
+    That also keeps later filters on the keys from reaching the scans, so join stored tables such as
+    users and courses in the plain way, which Spark can split as it is.
+
     No side is forced to be broadcast; Spark still does that when it has measured one to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -39,12 +42,14 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 def _find_crowded(rows: DataFrame, keys: Sequence[str], crowded_rows: int) -> Column | None:
     """A condition that holds for all rows of crowded keys, or None if there are no such keys.
 
-    This reads only the key columns, and shuffles and collects only the counts of the buckets.
+    This reads only the key columns, and collects at most ``BUCKETS`` numbers. The sample decides how
+    the work is divided, and never what its result is.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(crowded_rows, CROWDED_FACTOR * sum(sizes.values()) / BUCKETS)
-    crowded = [number for number, size in sizes.items() if size > limit]
+    share = min(SAMPLED_ROWS / crowded_rows, 1.0)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    buckets = sizes.where(F.col("_rows") > share * crowded_rows).select(bucket).distinct()
+    crowded = [number for (number,) in buckets.collect()]
     return bucket.isin(crowded) if crowded else None
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ SUGGESTIONS = 10
 FEW_MATCHES = 1000
 
 # The lengths of the pieces of text on which terms and names are joined, longest first.
-ANCHOR_LENGTHS = (8, 4, 2, 1, 0)
+ANCHOR_LENGTHS = (8, 4, 2, 1)
 
 
 def match_user_name(users: DataFrame, term: str | None) -> DataFrame:
@@ -39,7 +39,7 @@ def join_matches(history: DataFrame, found: DataFrame, key: str, few: int = FEW_
     """
     first = found.limit(few + 1).toArrow()
     if first.num_rows > few:
-        return skew_join(history, materialize(found), key)
+        return history.join(materialize(found), key)
     wanted = history.where(F.col(key).isin(first[key].to_pylist()))
     return wanted.join(F.broadcast(history.sparkSession.createDataFrame(first, found.schema)), key)
 
@@ -56,43 +56,52 @@ def limit_rows(rows: DataFrame, count: int = SUGGESTIONS, per: Sequence[str] = (
 
 
 def _anchor(term: str) -> Column:
-    """A piece of text, of one of the ``ANCHOR_LENGTHS``, that every name fitting the term contains."""
+    """A piece of text that every name fitting the term contains: of one of the ``ANCHOR_LENGTHS``, or else empty."""
     stretches = F.split(term, SPECIAL_CHARACTERS)
     by_length = F.transform(stretches, lambda text: F.struct(F.length(text).alias("size"), text.alias("text")))
     longest = F.array_max(by_length)
-    length = F.coalesce(*(F.when(longest["size"] >= size, size) for size in ANCHOR_LENGTHS))
-    return F.right(longest["text"], length)
+    plain = (F.when(longest["size"] >= size, F.right(longest["text"], F.lit(size))) for size in ANCHOR_LENGTHS)
+    first_escaped = F.regexp_extract(F.concat(term, F.lit("%")), r"\\(.)", 1)
+    return F.coalesce(*plain, first_escaped)
 
 
-def _pieces(names: DataFrame) -> DataFrame:
-    """Every ``_piece`` of each ``_folded`` name that could be an anchor, and its ``_start``."""
+def name_pieces(names: DataFrame, lengths: Iterable[int]) -> DataFrame:
+    """One row for each distinct ``_piece``, of one of the given lengths, of each folded name."""
 
-    def piece(size: int) -> Column:
-        exists = F.length("_ahead") >= size if size else F.col("_start") == 1
-        return F.when(exists, F.left("_ahead", F.lit(size)))
+    def pieces(size: int) -> Column:
+        return F.regexp_extract_all("_folded", F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
 
-    # Each name turns into about a hundred rows, so even a small file is worth spreading out.
+    # Each name turns into dozens of rows, so even a small file is worth spreading out.
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        names.repartition(tasks, "id")
-        .withColumn("_folded", F.coalesce(fold("name"), F.lit("")))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_folded"), F.lit(1)))))
-        .withColumn("_ahead", F.substring("_folded", F.col("_start"), max(ANCHOR_LENGTHS)))
-        .withColumn("_piece", F.explode(F.array(*map(piece, ANCHOR_LENGTHS))))
-    )
+    folded = names.repartition(tasks, "id").withColumn("_folded", fold("name"))
+    every_piece = F.concat(F.array().cast("array<string>"), *map(pieces, lengths))
+    return folded.select(*names.columns, F.explode(F.array_distinct(every_piece)).alias("_piece"))
 
 
-def match_terms(terms: DataFrame, names: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Every ``term`` with the ``id`` and ``name`` of every row that it matches and agrees with in ``within``.
+def match_terms(terms: DataFrame, names: DataFrame, within: Sequence[str] = (), lowest: int | None = None) -> DataFrame:
+    """Every ``term`` with the ``id`` and ``name`` of the rows that it matches and agrees with in ``within``.
+
+    ``lowest`` asks for only so many matches of each term, those with the lowest ids.
 
     The terms are folded and distinct. Trying each on each name would be a cross join. Instead a
     term is joined to the names that contain its anchor, and the whole term is tested on those, so
-    the result is exact. A term of wildcards alone has the empty anchor, which every name contains.
+    the result is exact. A term of wildcards alone needs no test: it only asks for a least length.
+    Nothing is collected but the lengths that are in use.
     """
+    prepared = terms.withColumn("_piece", _anchor("term"))
+    prepared = prepared.withColumn("_least", F.when(F.col("_piece") == "", F.length(F.replace("term", F.lit("%")))))
+    in_use = prepared.select(F.length("_piece"), "_least").distinct().collect()
+
     pattern = F.when(F.col("term").rlike(SPECIAL_CHARACTERS), contains_pattern("term"))
-    prepared = terms.withColumns({"_anchor": _anchor("term"), "_pattern": pattern})
-    candidates = skew_join(_pieces(names), prepared.withColumn("_piece", F.col("_anchor")), [*within, "_piece"])
-    # A name may contain an anchor several times; only the first counts.
-    is_first = F.position("_anchor", "_folded") == F.col("_start")
-    fits = F.when(F.isnull("_pattern"), F.contains("_folded", "term")).otherwise(F.rlike("_folded", "_pattern"))
-    return candidates.where(is_first & fits).select(*terms.columns, "id", "name")
+    pieces = name_pieces(names, sorted(size for size, _ in in_use if size))
+    candidates = skew_join(pieces, prepared.withColumn("_pattern", pattern), [*within, "_piece"])
+    fits = F.when(F.isnull("_pattern"), F.contains(fold("name"), "term")).otherwise(F.rlike(fold("name"), "_pattern"))
+    found = candidates.where(fits).select(*terms.columns, "id", "name")
+
+    if least_lengths := sorted(least for size, least in in_use if not size):
+        keys = [*within, "_least"]
+        sized = names.withColumn("_least", F.explode(F.lit(least_lengths)))
+        sized = sized.where(F.length("name") >= F.col("_least"))
+        offered = limit_rows(sized, lowest, per=keys) if lowest else sized
+        found = found.union(offered.join(prepared, keys).select(*found.columns))
+    return limit_rows(found, lowest, per=[*within, "term"]) if lowest else found

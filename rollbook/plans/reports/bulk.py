@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fold
 from rollbook.operators.dimensions import course_names, roster, user_names, with_course_name, with_role_name
-from rollbook.operators.search import limit_rows, match_terms
+from rollbook.operators.search import SUGGESTIONS, match_terms
 from rollbook.operators.skew import skew_join
 from rollbook.schemas import REPORT_REQUESTS
 from rollbook.session import together
@@ -25,6 +25,9 @@ from rollbook.sources.warehouse import Warehouse
 AUTOCOMPLETE = "autocomplete"
 ENTITIES = ("user", "course")
 
+# Requests that agree in these columns have the same answer.
+QUESTION = ["status", "action", "entity", "term"]
+
 # The reports that a request can name besides autocomplete, and what their term is matched with.
 SEARCHED_ENTITY = {
     "grades_by_user": "user",
@@ -48,17 +51,17 @@ def route_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def find_requested(routed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The ``entity``, ``term``, ``id`` and ``name`` of every match of every valid request's term."""
+def find_requested(routed: DataFrame, warehouse: Warehouse, lowest: int | None = None) -> DataFrame:
+    """The ``entity``, ``term``, ``id`` and ``name`` of all matches of each valid request's term, or the ``lowest``."""
     users = user_names(warehouse.users).withColumn("entity", F.lit("user"))
     courses = course_names(warehouse.courses).withColumn("entity", F.lit("course"))
     terms = routed.where(F.col("status") == "ok").select("entity", "term").distinct()
-    return match_terms(terms, users.union(courses), within=["entity"])
+    return match_terms(terms, users.union(courses), within=["entity"], lowest=lowest)
 
 
 def _suggestions(routed: DataFrame, warehouse: Warehouse) -> DataFrame:
     typed = routed.where(F.col("action") == AUTOCOMPLETE)
-    lowest = limit_rows(find_requested(typed, warehouse), per=["entity", "term"])
+    lowest = find_requested(typed, warehouse, SUGGESTIONS)
     return skew_join(typed, lowest, ["entity", "term"]).select("request_id", "id", "name")
 
 
@@ -77,15 +80,15 @@ def _report_rows(subjects: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
 
     catalogue = asked_for("id", "all_courses").select("request_id", "id", F.col("name").alias("fullname"))
 
-    of_users = skew_join(warehouse.grade_history, asked_for("user_id", "grades_by_user"), "user_id")
+    of_users = warehouse.grade_history.join(asked_for("user_id", "grades_by_user"), "user_id")
     of_users = with_course_name(of_users, warehouse.courses).select("request_id", "course_name", "grade")
-    of_courses = skew_join(warehouse.grade_history, asked_for("course_id", "all_grades_by_course"), "course_id")
+    of_courses = warehouse.grade_history.join(asked_for("course_id", "all_grades_by_course"), "course_id")
     of_courses = of_courses.select("request_id", F.col("name").alias("course_name"), "grade")
 
     listed = asked_for("course_id", "users_by_course", "all_students_by_course")
     enrolments = skew_join(warehouse.recent_enrolments, listed.select("course_id").distinct(), "course_id")
     students = with_role_name(roster(enrolments, warehouse.users), warehouse.roles)
-    students = skew_join(students, listed, "course_id").select(
+    students = students.join(listed, "course_id").select(
         "request_id",
         "firstname",
         "lastname",
@@ -112,23 +115,28 @@ def answer_report_requests(
     routed = route_requests(read_table(spark, data_dir, REPORT_REQUESTS))
     folder = result_folder(spark, out_dir, "answers")
     with workspace(spark) as work:
+        # Each question is answered and totalled once, under the first request that asks it.
+        valid = routed.where(F.col("status") == "ok")
+        firsts = work.keep(valid.groupBy(*QUESTION).agg(F.min("request_id").alias("request_id")))
         suggestions, subjects = together(
-            spark, lambda: work.keep(_suggestions(routed, warehouse)), lambda: work.keep(_subjects(routed, warehouse))
+            spark, lambda: work.keep(_suggestions(firsts, warehouse)), lambda: work.keep(_subjects(firsts, warehouse))
         )
         # The columns of other reports are null in a row, and so are left out of its JSON.
         pool = partial(DataFrame.unionByName, allowMissingColumns=True)
-        answers = reduce(pool, _report_rows(subjects, warehouse), suggestions)
-        write_json(answers, folder, partition_by="request_id", keep_nulls=False)
-
-    written = spark.read.schema("grade string, request_id bigint").json(folder)
-    totals = written.groupBy("request_id").agg(
-        F.count("*").alias("rows"), F.sum(F.col("grade").cast("decimal(10,2)")).alias("grade_sum")
-    )
-    row_count = F.when(F.col("status") == "ok", F.coalesce("rows", F.lit(0)))
-    statuses = routed.join(totals, "request_id", "left").select(
-        "request_id", "status", row_count.alias("row_count"), "grade_sum"
-    )
-    return write_result(statuses, out_dir, "statuses")
+        answers = work.keep(reduce(pool, _report_rows(subjects, warehouse), suggestions))
+        answers = answers.withColumnRenamed("request_id", "first_id")
+        asked = routed.join(firsts.withColumnRenamed("request_id", "first_id"), QUESTION, "left")
+        handed_out = answers.join(asked.select("first_id", "request_id"), "first_id").drop("first_id")
+        write_json(handed_out, folder, partition_by="request_id", keep_nulls=False)
+
+        totals = answers.groupBy("first_id").agg(
+            F.count("*").alias("rows"), F.sum(F.col("grade").cast("decimal(10,2)")).alias("grade_sum")
+        )
+        row_count = F.when(F.col("status") == "ok", F.coalesce("rows", F.lit(0)))
+        statuses = skew_join(asked, totals, "first_id", "left").select(
+            "request_id", "status", row_count.alias("row_count"), "grade_sum"
+        )
+        return write_result(statuses, out_dir, "statuses")
 
 
 def fruitless_searches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -137,6 +145,6 @@ def fruitless_searches(spark: SparkSession, data_dir: str, warehouse_dir: str |
     They point to names that are missing from the warehouse or that people spell differently.
     """
     routed = route_requests(read_table(spark, data_dir, REPORT_REQUESTS)).where(F.col("status") == "ok")
-    found = find_requested(routed, Warehouse(spark, warehouse_dir or data_dir))
+    found = find_requested(routed, Warehouse(spark, warehouse_dir or data_dir), lowest=1)
     asked = routed.groupBy("entity", "term").agg(F.count("*").alias("requests"))
-    return asked.join(found.select("entity", "term").distinct(), ["entity", "term"], "left_anti")
+    return asked.join(found, ["entity", "term"], "left_anti")

@@ -14,10 +14,13 @@ from rollbook.sources.scratch import materialize, workspace
 GROUPS_PER_TASK = 256
 
 
-def shared_members(memberships: DataFrame, group: str, member: str, at_least: int) -> DataFrame:
+def shared_members(
+    memberships: DataFrame, group: str, member: str, at_least: int, size_ratio: float = 0.0
+) -> DataFrame:
     """The pairs of groups ``a < b`` with ``at_least`` members in common, and their exact number, ``shared``.
 
-    ``memberships`` has distinct rows and is read several times.
+    ``memberships`` has distinct rows and is read several times. Pairs whose smaller group has less than
+    ``size_ratio`` of the larger one's members are left out before anything is counted.
 
     A member of very many groups would link them all pairwise, although few of those pairs have
     anyone else in common. This is avoided by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
@@ -27,7 +30,10 @@ def shared_members(memberships: DataFrame, group: str, member: str, at_least: in
     """
     memberships = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
-    weighed = materialize(skew_join(memberships, degrees, "member"))
+    weighed = skew_join(memberships, degrees, "member")
+    if size_ratio:
+        weighed = skew_join(weighed, memberships.groupBy("group").agg(F.count("*").alias("size")), "group")
+    weighed = materialize(weighed)
 
     busiest_first = Window.partitionBy("group").orderBy(F.desc("degree"), F.desc("member"))
     held_back = materialize(
@@ -37,7 +43,8 @@ def shared_members(memberships: DataFrame, group: str, member: str, at_least: in
         .agg(F.sort_array(F.collect_list(F.struct("degree", "member"))).alias("held"))
     )
     held_members = held_back.select("group", F.explode("held.member").alias("member"))
-    found = _count_common(weighed.join(held_members, ["group", "member"], "left_anti"))
+    paired = _pair_up(weighed.join(held_members, ["group", "member"], "left_anti"), size_ratio)
+    found = paired.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
     for end in ("a", "b"):
         found = skew_join(found, held_back.toDF(end, f"held_{end}"), end, "left")
@@ -56,14 +63,16 @@ def shared_members(memberships: DataFrame, group: str, member: str, at_least: in
     return totals.where(F.col("shared") >= at_least)
 
 
-def _count_common(weighed: DataFrame) -> DataFrame:
-    """Count the members that groups have in common, salting each member according to its degree."""
+def _pair_up(weighed: DataFrame, size_ratio: float) -> DataFrame:
+    """One row for each member that two groups have in common, salting each member according to its degree."""
     salts = F.ceil(F.col("degree") / GROUPS_PER_TASK)
-    lower = weighed.select("member", F.pmod(F.xxhash64("group"), salts).alias("salt"), F.col("group").alias("a"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    higher = weighed.select("member", every_salt.alias("salt"), F.col("group").alias("b"))
-    paired = lower.join(higher, ["member", "salt"]).where(F.col("a") < F.col("b"))
-    return paired.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    lower = weighed.withColumn("salt", F.pmod(F.xxhash64("group"), salts)).alias("lower")
+    higher = weighed.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).alias("higher")
+    paired = lower.join(higher, ["member", "salt"]).where(F.col("lower.group") < F.col("higher.group"))
+    if size_ratio:
+        sizes = ["lower.size", "higher.size"]
+        paired = paired.where(F.least(*sizes) / F.greatest(*sizes) >= size_ratio)
+    return paired.select(F.col("lower.group").alias("a"), F.col("higher.group").alias("b"))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, key: str) -> DataFrame:

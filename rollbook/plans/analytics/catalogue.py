@@ -24,7 +24,7 @@ def category_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     grades = current_grades(warehouse.recent_grades)
     seats = current_students(warehouse.recent_enrolments).join(grades, list(PAIR), "left")
     # Each course adds one row without a user, so that courses without students are counted too.
-    rows = skew_join(seats, courses, "course_id").unionByName(courses, allowMissingColumns=True)
+    rows = seats.join(courses, "course_id").unionByName(courses, allowMissingColumns=True)
 
     level = F.when(F.grouping_id() == 0, "detail").when(F.grouping_id() == 1, "category").otherwise("total")
     totals = rows.rollup("category", "visible").agg(
@@ -47,7 +47,9 @@ def course_communities(
 ) -> DataFrame:
     """Group courses into study programmes: chains of courses that share enough of their students."""
     seats = _seats(spark, warehouse_dir)
-    links = _overlap(seats, min_shared).where(F.col("jaccard") >= min_jaccard).select("course_a", "course_b")
+    # The similarity of two courses is at most the ratio of their sizes.
+    overlaps = _overlap(seats, min_shared, size_ratio=min_jaccard)
+    links = overlaps.where(F.col("jaccard") >= min_jaccard).select("course_a", "course_b")
     communities = connected_components(_sizes(seats), links, "course_id")
     return communities.withColumnsRenamed({"component_id": "community_id", "component_size": "community_size"})
 
@@ -60,8 +62,9 @@ def _sizes(seats: DataFrame) -> DataFrame:
     return seats.groupBy("course_id").agg(F.count("*").alias("students"))
 
 
-def _overlap(seats: DataFrame, min_shared: int) -> DataFrame:
-    pairs = shared_members(seats, "course_id", "user_id", min_shared).toDF("course_a", "course_b", "shared_students")
+def _overlap(seats: DataFrame, min_shared: int, size_ratio: float = 0.0) -> DataFrame:
+    pairs = shared_members(seats, "course_id", "user_id", min_shared, size_ratio)
+    pairs = pairs.toDF("course_a", "course_b", "shared_students")
     for end in ("a", "b"):
         pairs = skew_join(pairs, _sizes(seats).toDF(f"course_{end}", f"students_{end}"), f"course_{end}")
     either = F.col("students_a") + F.col("students_b") - F.col("shared_students")

@@ -26,6 +26,11 @@ def test_shared_members(spark, at_least):
     assert_overlaps(spark, groups, at_least)
 
 
+def test_groups_of_very_different_sizes_are_not_paired(spark):
+    seats = local_table(spark, [(size, user) for size in (3, 15, 16) for user in range(size)], "course long, user long")
+    assert rows_of(shared_members(seats, "course", "user", 3, size_ratio=0.2)) == [(3, 15, 3), (15, 16, 15)]
+
+
 def test_members_of_more_groups_than_one_task_takes(spark):
     groups = {group: {1, 2, 3, 10 + group % 7} for group in range(GROUPS_PER_TASK + 20)}
     assert_overlaps(spark, groups, at_least=3)

@@ -34,6 +34,14 @@ def epoch_to_datetime(
     return in_utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def storable_datetime(seconds: Column | str, zone: str = "UTC") -> Column:
+    """Epoch seconds as wall time in ``zone``; null if that wall time is not in the years 1000 to 9999."""
+    if zone == "UTC":
+        return epoch_to_datetime(seconds)
+    wall_time = epoch_to_datetime(seconds, zone, (STORABLE_EPOCHS[0] - 86_400, STORABLE_EPOCHS[1] + 86_400))
+    return F.when(F.year(wall_time).between(1000, 9999), wall_time)
+
+
 def format_epoch(
     seconds: Column | str, zone: str = "UTC", valid: tuple[int, int] = STORABLE_EPOCHS
 ) -> Column:

@@ -13,7 +13,7 @@ from rollbook.operators.dimensions import with_course_name, with_student_name
 from rollbook.operators.latest import current_students, latest_per_key
 from rollbook.operators.sequences import consecutive_runs
 from rollbook.operators.skew import skew_join
-from rollbook.plans.load.histories import condense
+from rollbook.plans.load.histories import condense, keep_only
 from rollbook.schemas import ENROLMENT_HISTORY, PAIR
 from rollbook.sources.warehouse import Warehouse
 
@@ -95,6 +95,6 @@ def prune_enrolment_history(
     recent = history.where(is_recent)
     latest_of_old = latest_per_key(warehouse.recent_enrolments.where(~is_recent), PAIR, "updated_at")
     still_latest = skew_join(latest_of_old, recent.select(*PAIR).distinct(), PAIR, "left_anti")
-    warehouse.replace(ENROLMENT_HISTORY, recent.unionByName(still_latest))
+    keep_only(warehouse, {ENROLMENT_HISTORY: recent.unionByName(still_latest)})
     warehouse.publish()
     return warehouse.enrolment_history

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import epoch_to_datetime
+from rollbook.functions.times import storable_datetime
 from rollbook.functions.values import narrow_grade
 from rollbook.operators.constraints import check_grade_keys, check_not_null, check_types
 from rollbook.operators.extract import filter_active_users, join_enrolments, join_grade_items
@@ -28,8 +28,8 @@ def course_conversions(zone: str = "UTC") -> dict[str, Column]:
     return {
         "category": F.col("category").try_cast(COURSES.columns["category"]),
         "visible": F.col("visible").try_cast(COURSES.columns["visible"]),
-        "startdate": epoch_to_datetime("startdate", zone),
-        "enddate": epoch_to_datetime("enddate", zone),
+        "startdate": storable_datetime("startdate", zone),
+        "enddate": storable_datetime("enddate", zone),
     }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import INT32_EPOCHS, epoch_to_datetime, format_epoch
+from rollbook.operators.latest import last_per_key
 from rollbook.operators.merge import apply_defaults
 from rollbook.schemas import COURSES, SRC_COURSES
 from rollbook.session import together
@@ -16,6 +17,13 @@ from rollbook.sources.parquet import write_result
 from rollbook.sources.snapshots import Source
 
 
+def newest_usable_courses(exports: DataFrame) -> DataFrame:
+    """Each course's row of its newest ``snapshot_at``, unless that lacks a name or its ``visible`` cannot be stored."""
+    newest = last_per_key(exports, COURSES.key, ["snapshot_at"]).drop("snapshot_at")
+    storable = F.col("visible").try_cast(COURSES.columns["visible"]).eqNullSafe(F.col("visible"))
+    return newest.dropna(subset=["fullname", "shortname"]).where(storable)
+
+
 def load_course_feeds(
     spark: SparkSession, feeds: Mapping[str, DataFrame], load_time: Column, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.deletes import count_rows_of, delete_cascade, restrict_deletes, without
 from rollbook.operators.skew import skew_join
+from rollbook.plans.load.histories import keep_only
 from rollbook.plans.load.stages import USER_COLUMN
 from rollbook.schemas import COURSES, ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, SRC_COURSES, SRC_USERS, USERS, Table
 from rollbook.sources.parquet import write_result
@@ -65,7 +66,7 @@ def delete_enrolments_cascade(spark: SparkSession, data_dir: str, warehouse_dir:
             GRADE_HISTORY: delete_cascade(warehouse.grade_history, theirs),
         }
         if not theirs.isEmpty():
-            warehouse.replace_together(remaining)
+            keep_only(warehouse, remaining)
     warehouse.publish()
 
     enrolments, grades = (
@@ -84,7 +85,8 @@ def erase_deleted_users(
     remain in the folders of older versions until those are cleared; see ``Warehouse.unused_folders``.
     """
     warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
-    flags = Source(spark, data_dir).read(SRC_USERS).groupBy(F.col("id").alias("user_id"))
+    source = Source(spark, data_dir)
+    flags = source.only(source.snapshots([SRC_USERS])).read(SRC_USERS).groupBy(F.col("id").alias("user_id"))
     erased = flags.agg(F.max_by("deleted", "snapshot_at").alias("deleted")).where(F.col("deleted") == 1)
 
     stored = warehouse.users.select(F.col("id").alias("user_id"), F.lit(True).alias("had_user_row"))
@@ -96,12 +98,11 @@ def erase_deleted_users(
     # The source keeps its deleted users, so most runs find nothing new. Those rewrite no history.
     enrolment_rows, grade_rows = receipt.select(F.sum("enrolment_rows"), F.sum("grade_rows")).first()
     rows_to_remove = {ENROLMENT_HISTORY: enrolment_rows, GRADE_HISTORY: grade_rows}
-    warehouse.replace_together(
-        {
-            table: without(warehouse.read(table), receipt.withColumnRenamed("user_id", column), column)
-            for table, column in USER_COLUMN.items()
-            if rows_to_remove.get(table, warehouse.has(table))
-        }
-    )
+    remaining = {
+        table: without(warehouse.read(table), receipt.withColumnRenamed("user_id", column), column)
+        for table, column in USER_COLUMN.items()
+        if rows_to_remove.get(table, warehouse.has(table))
+    }
+    keep_only(warehouse, remaining)
     warehouse.publish()
     return receipt

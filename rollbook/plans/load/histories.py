@@ -1,13 +1,19 @@
-"""Adding to a history, and keeping it cheap to ask about the present."""
+"""Adding to a history, rewriting it, and keeping it cheap to ask about the present."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.times import load_timestamp, utc_date
 from rollbook.operators.latest import latest_per_key
 from rollbook.operators.merge import history_rows
-from rollbook.schemas import PAIR, Table
+from rollbook.schemas import LATEST_ROWS, PAIR, Table
+from rollbook.session import together
 from rollbook.sources.scratch import workspace
 from rollbook.sources.warehouse import Warehouse
 
@@ -16,7 +22,7 @@ APPENDS_BEFORE_CONDENSING = 7
 
 
 def last_id(warehouse: Warehouse, history: Table) -> int:
-    """The highest id given out in a history, or 0. Only the first load has to read it from the rows."""
+    """The highest id given out in a history, or 0. Only the first change has to read it from the rows."""
     recorded = warehouse.progress.get(f"{history.name}.last_id")
     if recorded is not None:
         return recorded
@@ -40,11 +46,47 @@ def append_history(warehouse: Warehouse, history: Table, rows: DataFrame, copies
     with workspace(warehouse.spark) as work:
         numbered = history_rows(rows.select(*order_by), order_by, previous, copies, work.keep)
         appended = warehouse.append(history, numbered)
+    warehouse.progress.setdefault(f"{history.name}.first_loaded_id", previous + 1)
     record_last_id(warehouse, history, previous + appended.count())
     if len(warehouse.uncondensed_folders(history)) > APPENDS_BEFORE_CONDENSING:
         condense(warehouse, history)
 
 
+def loaded_until(warehouse: Warehouse, history: Table, snapshot: datetime) -> DataFrame:
+    """A history without the rows that later snapshots added. Rows that were taken over stay, whatever their stamps."""
+    first_loaded = warehouse.progress.get(f"{history.name}.first_loaded_id")
+    rows = warehouse.read(history)
+    if first_loaded is None:
+        return rows
+    return rows.where((F.col("id") < first_loaded) | (F.col("updated_at") <= load_timestamp(snapshot)))
+
+
 def condense(warehouse: Warehouse, history: Table) -> None:
     """Store a history's latest rows, reading only those stored last time and the rows appended since."""
     warehouse.keep_latest_rows(history, latest_per_key(warehouse.recent(history), PAIR, "updated_at"))
+
+
+def take_over(warehouse: Warehouse, histories: Iterable[Table] = LATEST_ROWS) -> None:
+    """Store the latest rows of the histories that have none yet, so that no later load reads them whole."""
+    lacking = [history for history in histories if not warehouse.has(LATEST_ROWS[history])]
+    together(warehouse.spark, *(partial(condense, warehouse, history) for history in lacking))
+
+
+def write_tables(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
+    """Replace tables. A history is sorted by day, course and user, and has its latest rows stored with it."""
+
+    def write(table: Table, rows: DataFrame) -> None:
+        if table in LATEST_ROWS:
+            warehouse.replace(table, rows.orderBy(utc_date("updated_at"), "course_id", "user_id", "id"))
+            condense(warehouse, table)
+        else:
+            warehouse.replace(table, rows)
+
+    together(warehouse.spark, *(partial(write, table, rows) for table, rows in contents.items()))
+
+
+def keep_only(warehouse: Warehouse, remaining: Mapping[Table, DataFrame]) -> None:
+    """Reduce tables to some of their rows. The ids of deleted history rows are never given out again."""
+    for history in remaining.keys() & LATEST_ROWS.keys():
+        record_last_id(warehouse, history, last_id(warehouse, history))
+    write_tables(warehouse, remaining)

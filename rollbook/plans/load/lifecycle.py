@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.plans.load.run import LOAD_SUMMARY, Load, load_snapshots
+from rollbook.plans.load.histories import write_tables
+from rollbook.plans.load.run import FAILED_STAGES, LOAD_SUMMARY, Load, load_snapshots
 from rollbook.plans.load.stages import ALL_STAGES, DAILY_LOAD, LOAD_GRADES
 from rollbook.schemas import LOADED_TABLES, WAREHOUSE_TABLES
 from rollbook.sources.parquet import local_table
-from rollbook.sources.scratch import workspace
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
 
 
+class _RehearsedStopError(Exception):
+    """Ends a load without warning, as a power cut would."""
+
+
 def create_warehouse(spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None) -> DataFrame:
     """Create the five tables afresh, and describe them.
 
@@ -26,7 +32,7 @@ def create_warehouse(spark: SparkSession, data_dir: str | None = None, warehouse
     if data_dir:
         existing = Warehouse(spark, data_dir)
         warehouse.progress = existing.progress
-        warehouse.replace_together({table: existing.read(table) for table in LOADED_TABLES})
+        write_tables(warehouse, {table: existing.read(table) for table in LOADED_TABLES})
     warehouse.publish()
     return describe_tables(warehouse)
 
@@ -66,6 +72,11 @@ def sync_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return Warehouse(spark, warehouse_dir).read(LOAD_SUMMARY)
 
 
+def failed_stages(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Show every attempt at a stage that failed, with its snapshot and error."""
+    return Warehouse(spark, warehouse_dir).read(FAILED_STAGES)
+
+
 def refused_rows(spark: SparkSession, warehouse_dir: str, stage: str) -> DataFrame:
     """Show the rows that a stage has skipped or rejected, with their reasons."""
     tables = {known.name: known.refused for known in ALL_STAGES}
@@ -90,9 +101,15 @@ def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Source(spark, data_dir)
     trial = Warehouse.for_update(spark, data_dir, location=None)
     snapshots = source.snapshots()
-    load_snapshots(source.only(snapshots[:-1]), trial, DAILY_LOAD)
-    with workspace(spark) as work:
-        Load(source, snapshots[-1:], trial, work).run([stage for stage in DAILY_LOAD if stage is not LOAD_GRADES])
+    trial.publish()
+
+    def check_or_stop(load: Load, offered: Source) -> DataFrame:
+        if snapshots[-1] in load.snapshots:
+            raise _RehearsedStopError
+        return LOAD_GRADES.check(load, offered)
+
+    with suppress(_RehearsedStopError):
+        load_snapshots(source, trial, [*DAILY_LOAD[:-1], replace(LOAD_GRADES, check=check_or_stop)])
 
     seen = [_as_readers_see_it(Warehouse(spark, trial.location), "stopped")]
     for moment in ("resumed", "replayed"):

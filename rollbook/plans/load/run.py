@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 from typing import Literal, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import from_micros
 from rollbook.operators.constraints import VERDICT, quarantine_rows
+from rollbook.plans.load.histories import take_over
 from rollbook.schemas import Table
 from rollbook.session import together
 from rollbook.sources.parquet import local_table
@@ -36,10 +39,14 @@ LOAD_SUMMARY = Table(
     },
     key=("snapshot_at", "stage"),
 )
+FAILED_STAGES = Table("failed_stages", {"snapshot_at": "timestamp", "stage": "string", "error": "string"})
+
+# What reading or writing a table raises when it goes wrong.
+_FAILURES = (OSError, PySparkException, Py4JJavaError)
 
 
 class Outcome(NamedTuple):
-    """What a stage did with one snapshot. ``status`` is ``ok``, ``empty`` or ``not_run``."""
+    """What a stage did with one snapshot. ``status`` is ``ok``, ``empty``, ``not_run`` or ``failed``."""
 
     status: str
     extracted: int = 0
@@ -58,19 +65,21 @@ class LoadOptions:
             activities and categories whose number happens to equal a course id.
         grade_copies: How often each grade is stored per snapshot. 1 gives a clean history.
         on_error: Whether to ``skip`` a bad grade, or to ``stop`` its snapshot's grades there.
-        snapshots_per_pass: How many snapshots of a backlog are loaded and published together. More
-            is faster; fewer loses less work to a failure. The result is the same.
+        on_failure: Whether a stage that cannot read its source makes the load ``stop``, to be run again
+            later, or whether the load is to ``continue`` and do without that stage's rows of the snapshot.
     """
 
     zone: str = "UTC"
     context_level: int | None = None
     grade_copies: int = 2
     on_error: Literal["skip", "stop"] = "skip"
-    snapshots_per_pass: int = 7
+    on_failure: Literal["stop", "continue"] = "stop"
 
     def __post_init__(self) -> None:
-        if min(self.grade_copies, self.snapshots_per_pass) < 1:
-            raise ValueError("grade_copies and snapshots_per_pass must be at least 1.")
+        if self.grade_copies < 1:
+            raise ValueError("grade_copies must be at least 1.")
+        if self.on_failure not in ("stop", "continue"):
+            raise ValueError("on_failure must be 'stop' or 'continue'.")
         if self.on_error not in ("skip", "stop"):
             raise ValueError("on_error must be 'skip' or 'stop'.")
 
@@ -85,21 +94,25 @@ class Stage:
     Attributes:
         name: Its name in the summary and in the warehouse's progress.
         reads: The source tables whose snapshots it applies.
+        writes: The warehouse table that gets its accepted rows.
         columns: The columns and types of the rows that it extracts.
         check: Extracts the rows of the given snapshots and marks those that the warehouse refuses.
         store: Writes the accepted rows to the warehouse.
         follows: The stages whose accepted rows its checks take into account, if the load has them.
-        needs_rows_of: A stage without whose rows this one leaves a snapshot out.
+        needs_rows_of: A stage without whose rows this one leaves a snapshot out, if the load has it.
+        consults: The histories whose latest rows its checks read.
         skip_reason: The reason that is counted as skipping a row rather than rejecting it.
     """
 
     name: str
     reads: tuple[Table, ...]
+    writes: Table
     columns: dict[str, str]
     check: Callable[[Load, Source], DataFrame]
     store: Callable[[Load, DataFrame], None]
     follows: tuple[Stage, ...] = ()
     needs_rows_of: Stage | None = None
+    consults: tuple[Table, ...] = ()
     skip_reason: str | None = None
 
     @property
@@ -107,6 +120,11 @@ class Stage:
         """The warehouse table that collects the stage's skipped and rejected rows."""
         return Table(f"refused_{self.name}", self.columns | VERDICT)
 
+    @property
+    def recovered(self) -> Table:
+        """The warehouse table that lists the rows which were refused at first and stored later."""
+        return Table(f"recovered_{self.name}", self.columns)
+
 
 class Load:
     """A run of some stages over some snapshots.
@@ -124,39 +142,52 @@ class Load:
         self,
         source: Source,
         snapshots: Sequence[datetime],
+        stages: Sequence[Stage],
         warehouse: Warehouse,
         work: Workspace,
         options: LoadOptions = DEFAULT_OPTIONS,
     ) -> None:
         self.source = source
         self.snapshots = snapshots
+        self.stages = stages
         self.warehouse = warehouse
         self.before = warehouse.frozen()
         self.work = work
         self.options = options
         self.checked: dict[Stage, DataFrame] = {}
         self._outcomes: dict[Stage, dict[datetime, Outcome]] = {}
+        self._failures: list[tuple[datetime, str, str]] = []
 
-    def run(self, stages: Sequence[Stage]) -> None:
-        """Run stages, which are given in order.
+    def run(self) -> None:
+        """Run the stages, which are given in order. If one stops the run, only that fact is published.
 
         A stage needs only the verdicts of those that it follows. So independent stages are checked
         at the same time, and their rows are stored while the next ones are checked.
         """
-        waiting, to_store = [stage for stage in stages if self._pending(stage)], []
+        waiting, to_store = [stage for stage in self.stages if self._pending(stage)], []
         while waiting or to_store:
             to_check = [stage for stage in waiting if not set(stage.follows) & set(waiting)]
-            together(
-                self.source.spark,
-                *(partial(self._check, stage) for stage in to_check),
-                *(partial(self._store, stage) for stage in to_store),
-            )
+            try:
+                together(
+                    self.source.spark,
+                    *(partial(self._attempt, self._check, stage) for stage in to_check),
+                    *(partial(self._attempt, self._store, stage) for stage in to_store),
+                )
+            except _FAILURES:
+                self._record_failures(self.before)
+                self.before.publish()
+                raise
             waiting, to_store = [stage for stage in waiting if stage not in to_check], to_check
 
     def accepted(self, stage: Stage) -> DataFrame | None:
         """The rows that a stage accepted in this run, if it has run."""
         return quarantine_rows(self.checked[stage])[0] if stage in self.checked else None
 
+    def is_ahead(self, stage: Stage) -> bool:
+        """Whether an earlier job has taken one of the run's stages beyond the run's snapshots."""
+        applied = applied_until(self.before, stage)
+        return stage in self.stages and applied is not None and applied > self.snapshots[-1]
+
     def publish(self) -> DataFrame:
         """Show the run to readers, and return its summary: one row per snapshot and stage."""
         rows = [
@@ -167,6 +198,7 @@ class Load:
         summary = local_table(self.source.spark, rows, LOAD_SUMMARY.ddl)
         if rows:
             summary = self.warehouse.append(LOAD_SUMMARY, summary.coalesce(1))
+        self._record_failures(self.warehouse)
         if rows or not self.warehouse.version:
             self.warehouse.publish()
         return summary
@@ -175,22 +207,46 @@ class Load:
         applied = applied_until(self.before, stage)
         return [snapshot for snapshot in self.snapshots if applied is None or snapshot > applied]
 
-    def _check(self, stage: Stage) -> None:
-        earlier = self._outcomes.get(stage.needs_rows_of, {})
-        left_out = [snapshot for snapshot, outcome in earlier.items() if outcome.status == "empty"]
-        source = self.source.only(snapshot for snapshot in self._pending(stage) if snapshot not in left_out)
-        self.checked[stage] = self.work.keep(stage.check(self, source))
+    def _attempt(self, step: Callable[[Stage], None], stage: Stage) -> None:
+        try:
+            step(stage)
+        except _FAILURES as error:
+            message = str(error).partition("\n\tat ")[0]
+            self._failures.extend([(snapshot, stage.name, message) for snapshot in self._pending(stage)])
+            # Once a stage has its verdicts, later stages count on its rows being stored.
+            if self.options.on_failure == "stop" or stage in self.checked:
+                raise
+            self._outcomes[stage] = dict.fromkeys(self._pending(stage), Outcome("failed"))
+
+    def _record_failures(self, warehouse: Warehouse) -> None:
+        if self._failures:
+            warehouse.append(FAILED_STAGES, local_table(warehouse.spark, self._failures, FAILED_STAGES.ddl).coalesce(1))
+
+    def _empty_snapshots(self, stage: Stage | None) -> set[datetime]:
+        """The snapshots in which one of the run's stages found nothing, now or in an earlier job."""
+        if stage not in self.stages:
+            return set()
+        outcomes = self._outcomes.get(stage, {})
+        empty = {snapshot for snapshot, outcome in outcomes.items() if outcome.status == "empty"}
+        if len(outcomes) < len(self.snapshots):
+            stored = self.before.read(LOAD_SUMMARY).where((F.col("stage") == stage.name) & (F.col("status") == "empty"))
+            empty.update(from_micros(micros) for (micros,) in stored.select(F.unix_micros("snapshot_at")).collect())
+        return empty
 
-        found = _count_outcomes(self.checked[stage], stage.skip_reason) | dict.fromkeys(left_out, Outcome("not_run"))
+    def _check(self, stage: Stage) -> None:
+        found = dict.fromkeys(self._empty_snapshots(stage.needs_rows_of), Outcome("not_run"))
+        if wanted := [snapshot for snapshot in self._pending(stage) if snapshot not in found]:
+            self.checked[stage] = self.work.keep(stage.check(self, self.source.only(wanted)))
+            found |= _count_outcomes(self.checked[stage], stage.skip_reason)
         self._outcomes[stage] = {snapshot: found.get(snapshot, Outcome("empty")) for snapshot in self._pending(stage)}
 
     def _store(self, stage: Stage) -> None:
         outcomes = self._outcomes[stage]
-        accepted, refused = quarantine_rows(self.checked[stage])
         writes = []
         if any(outcome.loaded for outcome in outcomes.values()):
-            writes.append(partial(stage.store, self, accepted))
+            writes.append(partial(stage.store, self, self.accepted(stage)))
         if any(outcome.skipped or outcome.rejected for outcome in outcomes.values()):
+            _, refused = quarantine_rows(self.checked[stage])
             writes.append(partial(self.warehouse.append, stage.refused, refused.hint("rebalance")))
         together(self.source.spark, *writes)
 
@@ -229,19 +285,36 @@ def record_applied(warehouse: Warehouse, stage: Stage, snapshot: datetime) -> No
 def pending_snapshots(source: Source, warehouse: Warehouse, stages: Sequence[Stage]) -> list[datetime]:
     """The snapshots that at least one of the stages has yet to apply, oldest first."""
     tables = dict.fromkeys(table for stage in stages for table in stage.reads)
-    return source.since(applied_by_all(warehouse, stages)).snapshots(tables)
+    return source.since(applied_by_all(warehouse, stages)).exports(tables)
 
 
-def load_snapshots(
+def load_in_turn(
     source: Source, warehouse: Warehouse, stages: Sequence[Stage], options: LoadOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Run stages over all pending snapshots, publish the result and return the summary."""
+) -> Iterator[DataFrame]:
+    """Run stages over one pending snapshot after another, publishing each and then giving its summary."""
     pending = pending_snapshots(source, warehouse, stages)
-    summaries = []
-    # There is always one pass, so that a new warehouse is published even if nothing is pending.
-    for start in range(0, max(len(pending), 1), options.snapshots_per_pass):
+    if pending:
+        take_over(warehouse)
+    # There is always one run, so that a new warehouse is published even if nothing is pending.
+    for snapshots in [[snapshot] for snapshot in pending] or [[]]:
         with workspace(source.spark) as work:
-            load = Load(source, pending[start : start + options.snapshots_per_pass], warehouse, work, options)
-            load.run(stages)
-            summaries.append(load.publish())
-    return reduce(DataFrame.union, summaries)
+            load = Load(source, snapshots, stages, warehouse, work, options)
+            load.run()
+        yield load.publish()
+
+
+def load_snapshots(
+    source: Source, warehouse: Warehouse, stages: Sequence[Stage], options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Load and publish every pending snapshot in turn, and return the summary of them all."""
+    return reduce(DataFrame.union, load_in_turn(source, warehouse, stages, options))
+
+
+def run_alone(source: Source, warehouse: Warehouse, stage: Stage, work: Workspace, options: LoadOptions) -> Load:
+    """Run one stage over all of its pending snapshots in one pass. The caller publishes the run."""
+    pending = pending_snapshots(source, warehouse, [stage])
+    if pending:
+        take_over(warehouse, stage.consults)
+    load = Load(source, pending, [stage], warehouse, work, options)
+    load.run()
+    return load

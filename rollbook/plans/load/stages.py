@@ -11,7 +11,7 @@ from rollbook.operators.extract import dedupe_enrolments, join_last_access
 from rollbook.operators.latest import STORED_ORDER, last_per_key
 from rollbook.operators.merge import merge_greatest, upsert, upsert_current_grade, upsert_stamped
 from rollbook.plans.load import checks
-from rollbook.plans.load.histories import append_history
+from rollbook.plans.load.histories import append_history, loaded_until
 from rollbook.plans.load.run import Load, Stage
 from rollbook.schemas import (
     COURSES,
@@ -58,6 +58,17 @@ def present_state(warehouse: Warehouse, table: Table, history: Table) -> DataFra
     return last_per_key(warehouse.read(history), table.key, STORED_ORDER).select(*table.columns)
 
 
+def append_enrolments(warehouse: Warehouse, accepted: DataFrame) -> None:
+    """Add checked enrolments to the history, stamped with their snapshots."""
+    append_history(warehouse, ENROLMENT_HISTORY, _stamped(accepted, ENROLMENT_HISTORY))
+
+
+def append_grades(warehouse: Warehouse, accepted: DataFrame, copies: int) -> None:
+    """Add checked grades to the history, rounded and stamped with their snapshots."""
+    incoming = _stamped(accepted.withColumns(checks.grade_conversions()), GRADE_HISTORY)
+    append_history(warehouse, GRADE_HISTORY, incoming, copies)
+
+
 def _check_users(load: Load, source: Source) -> DataFrame:
     return checks.checked_users(source)
 
@@ -85,7 +96,7 @@ def _check_enrolments(load: Load, source: Source) -> DataFrame:
 
 
 def _store_enrolments(load: Load, accepted: DataFrame) -> None:
-    append_history(load.warehouse, ENROLMENT_HISTORY, _stamped(accepted, ENROLMENT_HISTORY))
+    append_enrolments(load.warehouse, accepted)
 
 
 def _merge_enrolments(load: Load, accepted: DataFrame) -> None:
@@ -96,7 +107,18 @@ def _merge_enrolments(load: Load, accepted: DataFrame) -> None:
 
 
 def _check_grades(load: Load, source: Source) -> DataFrame:
+    if load.is_ahead(LOAD_ENROLMENTS):
+        return _checked_against(loaded_until(load.before, ENROLMENT_HISTORY, load.snapshots[-1]), load, source)
+    return _checked_against(load.before.recent_enrolments, load, source)
+
+
+def _check_current_grades(load: Load, source: Source) -> DataFrame:
+    """Merged enrolments count here too, so that a warehouse can do without both histories."""
     enrolled = load.before.recent_enrolments.select(*PAIR).union(load.before.read(MERGED_ENROLMENTS).select(*PAIR))
+    return _checked_against(enrolled, load, source)
+
+
+def _checked_against(enrolled: DataFrame, load: Load, source: Source) -> DataFrame:
     checked = checks.checked_grades(source, enrolled, load.accepted(LOAD_ENROLMENTS))
     if load.options.on_error == "stop":
         return load_until_error(load.work.keep(checked), GRADE_ORDER)
@@ -104,8 +126,7 @@ def _check_grades(load: Load, source: Source) -> DataFrame:
 
 
 def _store_grades(load: Load, accepted: DataFrame) -> None:
-    incoming = _stamped(accepted.withColumns(checks.grade_conversions()), GRADE_HISTORY)
-    append_history(load.warehouse, GRADE_HISTORY, incoming, load.options.grade_copies)
+    append_grades(load.warehouse, accepted, load.options.grade_copies)
 
 
 def _upsert_grades(load: Load, accepted: DataFrame) -> None:
@@ -114,11 +135,12 @@ def _upsert_grades(load: Load, accepted: DataFrame) -> None:
     load.warehouse.replace(CURRENT_GRADES, upsert_current_grade(target, incoming))
 
 
-LOAD_USERS = Stage("users", (SRC_USERS,), dict(SRC_USERS.columns), _check_users, _store_users)
-LOAD_COURSES = Stage("courses", (SRC_COURSES,), dict(SRC_COURSES.columns), _check_courses, _store_courses)
+LOAD_USERS = Stage("users", (SRC_USERS,), USERS, dict(SRC_USERS.columns), _check_users, _store_users)
+LOAD_COURSES = Stage("courses", (SRC_COURSES,), COURSES, dict(SRC_COURSES.columns), _check_courses, _store_courses)
 LOAD_ENROLMENTS = Stage(
     "enrolments",
     reads=(SRC_USERS, SRC_COURSES, SRC_CONTEXTS, SRC_ROLE_ASSIGNMENTS, SRC_LAST_ACCESS),
+    writes=ENROLMENT_HISTORY,
     columns={
         "snapshot_at": "timestamp",
         "user_id": "bigint",
@@ -135,6 +157,7 @@ LOAD_ENROLMENTS = Stage(
 LOAD_GRADES = Stage(
     "grades",
     reads=(SRC_GRADE_ITEMS, SRC_GRADES),
+    writes=GRADE_HISTORY,
     columns={
         "snapshot_at": "timestamp",
         "user_id": "bigint",
@@ -147,11 +170,16 @@ LOAD_GRADES = Stage(
     follows=(LOAD_ENROLMENTS,),
     # An export without a single enrolment is taken to be broken.
     needs_rows_of=LOAD_ENROLMENTS,
+    consults=(ENROLMENT_HISTORY,),
 )
 DAILY_LOAD = (LOAD_USERS, LOAD_COURSES, LOAD_ENROLMENTS, LOAD_GRADES)
 
-MERGE_ENROLMENTS = replace(LOAD_ENROLMENTS, name=MERGED_ENROLMENTS.name, store=_merge_enrolments)
-UPSERT_GRADES = replace(LOAD_GRADES, name=CURRENT_GRADES.name, store=_upsert_grades)
+MERGE_ENROLMENTS = replace(
+    LOAD_ENROLMENTS, name=MERGED_ENROLMENTS.name, writes=MERGED_ENROLMENTS, store=_merge_enrolments
+)
+UPSERT_GRADES = replace(
+    LOAD_GRADES, name=CURRENT_GRADES.name, writes=CURRENT_GRADES, check=_check_current_grades, store=_upsert_grades
+)
 ALL_STAGES = (*DAILY_LOAD, MERGE_ENROLMENTS, UPSERT_GRADES)
 
 # Every table to which a stage writes rows about a user, and the column that says which user.
@@ -160,4 +188,5 @@ USER_COLUMN = {
     LOAD_USERS.refused: "id",
     **dict.fromkeys((ENROLMENT_HISTORY, GRADE_HISTORY, MERGED_ENROLMENTS, CURRENT_GRADES), "user_id"),
     **{stage.refused: "user_id" for stage in (LOAD_ENROLMENTS, LOAD_GRADES, MERGE_ENROLMENTS, UPSERT_GRADES)},
+    **{stage.recovered: "user_id" for stage in (LOAD_ENROLMENTS, LOAD_GRADES)},
 }

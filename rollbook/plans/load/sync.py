@@ -1,13 +1,14 @@
 """The daily load, whole and stage by stage.
 
-Every job here applies the snapshots that its stages have not applied yet, adds the rows that it
-refuses to the warehouse's ``refused_*`` tables and its counts to ``load_summary``, and publishes
-all of that at once.
+Every job here applies the snapshots that its stages have not applied yet, and adds the rows that it
+refuses to the warehouse's ``refused_*`` tables and its counts to ``load_summary``. The whole load
+publishes each snapshot as it ends. A stage on its own takes all snapshots in one pass and publishes once.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from rollbook.operators.numbering import assign_ids
 from rollbook.plans.load import stages
 from rollbook.plans.load.checks import source_grades
 from rollbook.plans.load.histories import last_id
-from rollbook.plans.load.run import DEFAULT_OPTIONS, Load, LoadOptions, Stage, load_snapshots, pending_snapshots
-from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR
-from rollbook.sources.parquet import write_result
+from rollbook.plans.load.run import DEFAULT_OPTIONS, LoadOptions, Stage, load_in_turn, load_snapshots, run_alone
+from rollbook.schemas import COURSE_CONTEXT, ENROLMENT_HISTORY, GRADE_HISTORY, PAIR
+from rollbook.sources.parquet import local_table, write_result
 from rollbook.sources.scratch import workspace
 from rollbook.sources.snapshots import Source
 from rollbook.sources.warehouse import Warehouse
@@ -37,45 +38,90 @@ def sync_all(
     return load_snapshots(Source(spark, data_dir), warehouse, stages.DAILY_LOAD, options)
 
 
-def _run_alone(
+def sync_clean_history(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    zone: str = "America/Sao_Paulo",
+    context_level: int = COURSE_CONTEXT,
+    grade_copies: int = 1,
+) -> DataFrame:
+    """Run the whole load with course roles only, one copy of each grade and local wall times.
+
+    Stored rows are not converted. Returns the rows of the three tables that this changes, by
+    ``table_name``, with their times and with their stamp as ``stored_at``.
+    """
+    warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
+    options = LoadOptions(zone, context_level, grade_copies)
+    load_snapshots(Source(spark, data_dir), warehouse, stages.DAILY_LOAD, options)
+
+    courses = warehouse.courses.withColumnsRenamed({"id": "course_id", "timecreated": "updated_at"})
+    tables = {
+        "enrolment_history": warehouse.enrolment_history,
+        "grade_history": warehouse.grade_history,
+        "courses": courses,
+    }
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    pooled = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    values = ["role_id", "last_access", "grade", "startdate", "enddate"]
+    return pooled.select("table_name", *PAIR, *values, F.col("updated_at").alias("stored_at"))
+
+
+def sync_past_failures(source: Source, warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Run the whole load past stages that cannot read their source, and show what that did to the tables.
+
+    Returns the summary with ``rows_after``: the size of each stage's table once the snapshot was published.
+    """
+
+    def with_sizes(summary: DataFrame) -> DataFrame:
+        sizes = [(stage.name, warehouse.read(stage.writes).count()) for stage in stages.DAILY_LOAD]
+        sized = summary.join(F.broadcast(local_table(source.spark, sizes, "stage string, rows_after bigint")), "stage")
+        return sized.select(*summary.columns, "rows_after")
+
+    summaries = load_in_turn(source, warehouse, stages.DAILY_LOAD, replace(options, on_failure="continue"))
+    return reduce(DataFrame.union, map(with_sizes, summaries))
+
+
+def _after_stage(
     stage: Stage, spark: SparkSession, data_dir: str, warehouse_dir: str | None, options: LoadOptions
 ) -> Warehouse:
     warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
-    load_snapshots(Source(spark, data_dir), warehouse, [stage], options)
+    with workspace(spark) as work:
+        run_alone(Source(spark, data_dir), warehouse, stage, work, options).publish()
     return warehouse
 
 
 def sync_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the valid, undeleted users and return the table. Nobody is ever removed."""
-    return _run_alone(stages.LOAD_USERS, spark, data_dir, warehouse_dir, DEFAULT_OPTIONS).users
+    return _after_stage(stages.LOAD_USERS, spark, data_dir, warehouse_dir, DEFAULT_OPTIONS).users
 
 
 def sync_courses(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Upsert the valid courses and return the table. ``timecreated`` moves only when a value changes."""
-    return _run_alone(stages.LOAD_COURSES, spark, data_dir, warehouse_dir, options).courses
+    return _after_stage(stages.LOAD_COURSES, spark, data_dir, warehouse_dir, options).courses
 
 
 def sync_enrolments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Append every snapshot's enrolments of stored users and courses, and return the history."""
-    return _run_alone(stages.LOAD_ENROLMENTS, spark, data_dir, warehouse_dir, options).enrolment_history
+    return _after_stage(stages.LOAD_ENROLMENTS, spark, data_dir, warehouse_dir, options).enrolment_history
 
 
 def sync_grades(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Append every snapshot's valid course totals, changed or not, and return the history."""
-    return _run_alone(stages.LOAD_GRADES, spark, data_dir, warehouse_dir, options).grade_history
+    return _after_stage(stages.LOAD_GRADES, spark, data_dir, warehouse_dir, options).grade_history
 
 
 def merge_enrolments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Keep one row per user, course and role, with the later access time, instead of appending."""
-    warehouse = _run_alone(stages.MERGE_ENROLMENTS, spark, data_dir, warehouse_dir, options)
+    warehouse = _after_stage(stages.MERGE_ENROLMENTS, spark, data_dir, warehouse_dir, options)
     return stages.present_state(warehouse, stages.MERGED_ENROLMENTS, ENROLMENT_HISTORY)
 
 
@@ -83,7 +129,7 @@ def upsert_current_grades(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Keep one grade per user and course, overwritten by each snapshot, instead of appending."""
-    warehouse = _run_alone(stages.UPSERT_GRADES, spark, data_dir, warehouse_dir, options)
+    warehouse = _after_stage(stages.UPSERT_GRADES, spark, data_dir, warehouse_dir, options)
     return stages.present_state(warehouse, stages.CURRENT_GRADES, GRADE_HISTORY)
 
 
@@ -100,12 +146,10 @@ def sync_grades_until_error(
     grade, ``failed`` for it and ``dropped`` after it.
     """
     warehouse = Warehouse.for_update(spark, data_dir, warehouse_dir)
-    source = Source(spark, data_dir)
-    pending = pending_snapshots(source, warehouse, [stages.LOAD_GRADES])
+    strict = replace(options, on_error="stop")
     outcome = F.when(F.isnull("reason"), "loaded").when(F.col("reason") == AFTER_ERROR, "dropped").otherwise("failed")
     with workspace(spark) as work:
-        load = Load(source, pending, warehouse, work, replace(options, on_error="stop"))
-        load.run([stages.LOAD_GRADES])
+        load = run_alone(Source(spark, data_dir), warehouse, stages.LOAD_GRADES, work, strict)
         nothing_pending = warehouse.read(stages.LOAD_GRADES.refused).limit(0)
         outcomes = load.checked.get(stages.LOAD_GRADES, nothing_pending).select(
             "snapshot_at", *PAIR, "item_id", F.col("grade").alias("finalgrade"), outcome.alias("outcome")

@@ -30,6 +30,7 @@ class Table:
         max_bytes: Limits on text columns, in UTF-8 bytes.
         defaults: The values of columns that a feed omits. The others default to null.
         stamp: The column that takes the time of the load.
+        looked_up_by: Columns that files are not sorted by, and that get a Bloom filter instead.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Table:
     max_bytes: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     stamp: str | None = None
+    looked_up_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -163,6 +165,7 @@ ENROLMENT_HISTORY = Table(
     key=("id",),
     required=("id", "user_id", "course_id", "role_id", "updated_at"),
     stamp="updated_at",
+    looked_up_by=("user_id",),
 )
 GRADE_HISTORY = Table(
     "grade_history",
@@ -176,6 +179,7 @@ GRADE_HISTORY = Table(
     key=("id",),
     required=("id", "user_id", "course_id", "grade", "updated_at"),
     stamp="updated_at",
+    looked_up_by=("user_id",),
 )
 LOADED_TABLES = (USERS, COURSES, ENROLMENT_HISTORY, GRADE_HISTORY)
 WAREHOUSE_TABLES = (USERS, COURSES, ROLES, ENROLMENT_HISTORY, GRADE_HISTORY)

@@ -65,3 +65,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if filesystem.exists(located) or not filesystem.rename(unfinished, located):
         raise FileExistsError(path)
+
+
+def put_in_place(spark: SparkSession, folder: str, destination: str) -> None:
+    """Give a finished folder its final name, unless that is taken."""
+    filesystem, located = locate(spark, destination)
+    filesystem.mkdirs(located.getParent())
+    if not filesystem.exists(located) and not filesystem.rename(locate(spark, folder)[1], located):
+        raise OSError(f"Cannot create {destination}.")

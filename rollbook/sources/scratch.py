@@ -61,9 +61,9 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """Make a new workspace, and remove it on leaving the block."""
-    folder = new_folder(spark, "work")
+def workspace(spark: SparkSession, within: str | None = None) -> Iterator[Workspace]:
+    """Make a new workspace, by default within the shared folder, and remove it on leaving the block."""
+    folder = f"{within}/_work-{uuid4().hex}" if within else new_folder(spark, "work")
     filesystem, own_folder = locate(spark, folder)
     filesystem.mkdirs(own_folder)
     try:

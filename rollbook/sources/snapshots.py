@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import from_micros, load_timestamp, utc_wall_time
 from rollbook.schemas import SOURCE_TABLES, Table
+from rollbook.session import together
+from rollbook.sources.filesystem import list_names, put_in_place
 from rollbook.sources.notices import announced_snapshots, requires_notices
 from rollbook.sources.parquet import file_name, read_table, write_result
+from rollbook.sources.scratch import workspace
 
 # The partition column of tables that are stored in one folder per snapshot.
 SNAPSHOT_FOLDER = "snapshot"
@@ -30,11 +33,19 @@ def write_by_snapshot(rows: DataFrame, out_dir: str | None, name: str) -> DataFr
     return write_result(named, out_dir, name, partition_by=SNAPSHOT_FOLDER).drop(SNAPSHOT_FOLDER)
 
 
-def add_snapshot(rows: DataFrame, data_dir: str, table: Table, snapshot: datetime) -> None:
-    """Stamp rows as one snapshot, and add its folder to a source table, which must not have it yet."""
+def add_snapshot(spark: SparkSession, data_dir: str, contents: Mapping[Table, DataFrame], snapshot: datetime) -> None:
+    """Stamp rows as one snapshot, and add its folder to each source table once all of them are written.
+
+    A table that has the folder from an earlier attempt keeps it, so no row is doubled.
+    """
     stamp = load_timestamp(snapshot)
-    (name,) = rows.sparkSession.range(1).select(snapshot_folder(stamp)).first()
-    rows.withColumn("snapshot_at", stamp).write.parquet(f"{data_dir}/{file_name(table)}/{SNAPSHOT_FOLDER}={name}")
+    (name,) = spark.range(1).select(snapshot_folder(stamp)).first()
+    with workspace(spark, within=data_dir) as work:
+        writers = {table: rows.withColumn("snapshot_at", stamp).write for table, rows in contents.items()}
+        together(spark, *(partial(writer.parquet, f"{work.folder}/{table.name}") for table, writer in writers.items()))
+        for table in contents:
+            folder = f"{data_dir}/{file_name(table)}/{SNAPSHOT_FOLDER}={name}"
+            put_in_place(spark, f"{work.folder}/{table.name}", folder)
 
 
 @dataclass(frozen=True)
@@ -88,8 +99,27 @@ class Source:
 
         If the folder's exporter writes notices, a snapshot without one is unfinished and is left out.
         """
+        return self._announced(self._scan_stamps(tables))
+
+    def exports(self, tables: Iterable[Table]) -> list[datetime]:
+        """Like ``snapshots``, but a folder per snapshot counts by its name, even if it is empty or unreadable."""
+        found, flat = set(), []
+        for table in tables:
+            names = (name.partition("=") for name in list_names(self.spark, f"{self.data_dir}/{file_name(table)}"))
+            named = {datetime.fromisoformat(f"{value}Z") for key, _, value in names if key == SNAPSHOT_FOLDER}
+            found.update(filter(self._is_chosen, named))
+            if not named:
+                flat.append(table)
+        return self._announced(found | self._scan_stamps(flat) if flat else found)
+
+    def _is_chosen(self, snapshot: datetime) -> bool:
+        return (self.after is None or snapshot > self.after) and (self.among is None or snapshot in self.among)
+
+    def _scan_stamps(self, tables: Iterable[Table]) -> set[datetime]:
         stamps = reduce(DataFrame.union, (self.read(table).select("snapshot_at") for table in tables))
-        found = {from_micros(micros) for (micros,) in stamps.distinct().select(F.unix_micros("snapshot_at")).collect()}
+        return {from_micros(micros) for (micros,) in stamps.distinct().select(F.unix_micros("snapshot_at")).collect()}
+
+    def _announced(self, found: set[datetime]) -> list[datetime]:
         if requires_notices(self.spark, self.data_dir):
-            found.intersection_update(announced_snapshots(self.spark, self.data_dir))
+            return sorted(found.intersection(announced_snapshots(self.spark, self.data_dir)))
         return sorted(found)

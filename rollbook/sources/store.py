@@ -67,6 +67,10 @@ class TableStore:
         """The table's rows as they are now; later changes do not affect the result."""
         return self._read(table, self.folders.get(table.name, []))
 
+    def appended_since(self, earlier: TableStore, table: Table) -> DataFrame:
+        """The rows that a table has gained since an earlier state, if it has only been appended to."""
+        return self._read(table, self.folders[table.name][len(earlier.folders[table.name]) :])
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's present folders as a stream. Resumed on a later version, it reads the new ones."""
         paths = [self.path_of(folder) for folder in self.folders.get(table.name, [])]
@@ -119,7 +123,10 @@ class TableStore:
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"tables/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
         typed = [F.col(name).cast(sql_type) for name, sql_type in table.columns.items()]
-        rows.select(*typed).write.parquet(self.path_of(folder))
+        writer = rows.select(*typed).write.option("parquet.bloom.filter.adaptive.enabled", True)
+        for name in table.looked_up_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)
+        writer.parquet(self.path_of(folder))
         return folder
 
     def _version_file(self, version: int) -> str:

@@ -8,15 +8,20 @@ from decimal import Decimal
 
 import pytest
 
+from rollbook.functions.times import STORABLE_EPOCHS
 from rollbook.operators.latest import current_grades, current_students
-from rollbook.plans.load import histories, sync
+from rollbook.plans.load import checks, histories, sync
 from rollbook.plans.load.deletes import delete_enrolments_cascade, delete_restricted, erase_deleted_users
-from rollbook.plans.load.lifecycle import create_warehouse, refused_rows, sync_summary, unused_folders
+from rollbook.plans.load.lifecycle import create_warehouse, failed_stages, refused_rows, sync_summary, unused_folders
+from rollbook.plans.load.retry import retry_refused_rows
 from rollbook.plans.load.run import LoadOptions, load_snapshots
 from rollbook.plans.load.stages import DAILY_LOAD, LOAD_GRADES, USER_COLUMN
+from rollbook.plans.quality.source import quarantine_grades
 from rollbook.plans.reports import search
-from rollbook.schemas import COURSE_CONTEXT, LOADED_TABLES
-from rollbook.sources.snapshots import Source
+from rollbook.plans.reports.after_load import sync_then_roster
+from rollbook.schemas import COURSE_CONTEXT, LOADED_TABLES, PAIR, SOURCE_TABLES
+from rollbook.sources.notices import announce_snapshot
+from rollbook.sources.snapshots import Source, add_snapshot
 from rollbook.sources.warehouse import Warehouse
 from tests.odd_tables import SNAPSHOTS
 from tests.support import assert_same, march, rows_of, write_tables
@@ -119,6 +124,15 @@ def test_options_for_a_clean_history(spark, data_dir, tmp_path):
     assert rows_of(warehouse.grade_history.select("grade")) == [(60,), (60,), (Decimal("85.56"),), (90,)]
 
 
+def test_the_year_limits_apply_to_local_time(spark, tmp_path):
+    first, last = STORABLE_EPOCHS
+    courses = [(1, "Early", "E", 1, 1, first, 0, None, march(1)), (2, "Late", "L", 1, 1, 0, last + 1, None, march(1))]
+    stored = sync.sync_clean_history(spark, write_tables(tmp_path, src_courses=courses))
+    assert rows_of(stored) == [
+        ("courses", None, 2, None, None, None, datetime(1969, 12, 31, 21), datetime(9999, 12, 31, 21), march(1))
+    ]
+
+
 def test_a_strict_load_stops_each_snapshot_at_its_first_bad_grade(spark, data_dir, tmp_path):
     sync.sync_all(spark, data_dir, str(tmp_path), LoadOptions(on_error="stop"))
     assert rows_of(Warehouse(spark, str(tmp_path)).grade_history.groupBy("user_id").count()) == [(1, 8)]
@@ -126,7 +140,7 @@ def test_a_strict_load_stops_each_snapshot_at_its_first_bad_grade(spark, data_di
     assert rows_of(reasons) == [("after_error", 6), ("missing", 2)]
 
 
-@pytest.mark.parametrize("wrong", [{"grade_copies": 0}, {"on_error": "ignore"}, {"snapshots_per_pass": 0}])
+@pytest.mark.parametrize("wrong", [{"grade_copies": 0}, {"on_error": "ignore"}, {"on_failure": "retry"}])
 def test_wrong_options_are_refused(wrong):
     with pytest.raises(ValueError, match="must be"):
         LoadOptions(**wrong)
@@ -157,20 +171,104 @@ def test_snapshots_that_were_applied_are_ignored(spark, data_dir, own_copy):
     assert Warehouse(spark, own_copy).version == 1
 
 
-def test_a_backlog_loads_like_one_snapshot_at_a_time(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(histories, "APPENDS_BEFORE_CONDENSING", 2)
-    at_once, in_turn = (Warehouse.for_update(spark, odd_dir, None) for _ in range(2))
-    load_snapshots(Source(spark, odd_dir), at_once, DAILY_LOAD)
-    load_snapshots(Source(spark, odd_dir), in_turn, DAILY_LOAD, LoadOptions(snapshots_per_pass=1))
-    assert (at_once.version, in_turn.version) == (1, len(SNAPSHOTS))
+def test_a_load_ends_the_same_after_a_partial_one(spark, odd_dir, tmp_path, monkeypatch):
+    sync.sync_all(spark, odd_dir, str(tmp_path / "alone"))
+    monkeypatch.setattr(histories, "APPENDS_BEFORE_CONDENSING", 1)
+    sync_then_roster(spark, odd_dir, warehouse_dir=str(tmp_path / "in_steps"))
+    sync.sync_all(spark, odd_dir, str(tmp_path / "in_steps"))
+    alone, in_steps = (Warehouse(spark, str(tmp_path / name)) for name in ("alone", "in_steps"))
+    assert alone.version == len(SNAPSHOTS)
 
     for table in LOADED_TABLES:
-        assert_same(in_turn.read(table), at_once.read(table))
-    assert_same(sync_summary(spark, in_turn.location), sync_summary(spark, at_once.location))
-
-    assert in_turn.recent_enrolments.count() < in_turn.enrolment_history.count()
-    assert_same(current_students(in_turn.recent_enrolments), current_students(at_once.enrolment_history))
-    assert_same(current_grades(in_turn.recent_grades), current_grades(at_once.grade_history))
+        assert_same(in_steps.read(table), alone.read(table))
+    assert_same(sync_summary(spark, in_steps.location), sync_summary(spark, alone.location))
+
+    assert in_steps.recent_enrolments.count() < alone.recent_enrolments.count() < alone.enrolment_history.count()
+    assert_same(current_students(in_steps.recent_enrolments), current_students(alone.enrolment_history))
+    assert_same(current_grades(in_steps.recent_grades), current_grades(alone.grade_history))
+
+
+def with_newcomer(day, enrolled):
+    """An export in which user 7 has a grade in course 10."""
+    tables = export(day)
+    tables["src_users"].append((7, "Lia", "Melo", "", "", 0, 0, march(day)))
+    tables["src_grades"].append((1, 7, Decimal(40), march(day)))
+    if enrolled:
+        tables["src_role_assignments"].append((7, 100, 5, march(day)))
+    return tables
+
+
+def test_an_enrolment_of_a_later_snapshot_lets_a_grade_in_only_on_retry(spark, own_copy, tmp_path):
+    def stamps():
+        return rows_of(Warehouse(spark, own_copy).grade_history.where("user_id = 7").select("updated_at"))
+
+    for day in (3, 4):
+        data_dir = write_tables(tmp_path / "data", **with_newcomer(day, enrolled=day == 4))
+    sync_then_roster(spark, data_dir, warehouse_dir=own_copy)
+    sync.sync_all(spark, data_dir, own_copy)
+    assert stamps() == [(march(4),)] * 2
+
+    for expected in ([("grades", march(3), 7, 10, None, None, 40, "recovered")], []):
+        assert rows_of(retry_refused_rows(spark, own_copy).where("outcome != 'unknown_user'")) == expected
+        assert stamps() == [(march(3),)] * 2 + [(march(4),)] * 2
+    assert refused_rows(spark, own_copy, "grades").count() == 12
+    assert Warehouse(spark, own_copy).read(LOAD_GRADES.recovered).count() == 1
+
+
+def test_merged_enrolments_let_no_grade_into_the_history(spark, own_copy, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **with_newcomer(3, enrolled=True))
+    for job in (sync.sync_users, sync.merge_enrolments, sync.sync_grades):
+        job(spark, data_dir, own_copy)
+    refused = rows_of(refused_rows(spark, own_copy, "grades").select("snapshot_at", *PAIR, "reason"))[6:]
+    assert refused == rows_of(quarantine_grades(spark, data_dir, own_copy).select("snapshot_at", *PAIR, "reason"))
+    assert (march(3), 7, 10, "unknown_user") in refused
+
+
+def test_a_load_can_go_past_unreadable_files(spark, data_dir, tmp_path):
+    for day in (1, 2):
+        contents = {table: Source(spark, data_dir).only([march(day)]).read(table) for table in SOURCE_TABLES}
+        add_snapshot(spark, str(tmp_path), contents, march(day))
+    for path in tmp_path.glob("src_contexts.parquet/snapshot=20250302*/*.parquet"):
+        # The file is corrupted on purpose for this test.
+        path.write_bytes(b"not a Parquet file")
+    warehouse = Warehouse.afresh(spark, None)
+    assert rows_of(sync.sync_past_failures(Source(spark, str(tmp_path)), warehouse))[4:] == [
+        (march(2), "courses", "ok", 2, 2, 0, 0, 2),
+        (march(2), "enrolments", "failed", 0, 0, 0, 0, 5),
+        (march(2), "grades", "ok", 6, 3, 0, 3, 12),
+        (march(2), "users", "ok", 3, 2, 0, 1, 3),
+    ]
+    ((snapshot, stage, error),) = rows_of(failed_stages(spark, warehouse.location))
+    assert (snapshot, stage) == (march(2), "enrolments")
+    assert "src_contexts" in error
+
+
+@pytest.mark.parametrize("change", [create_warehouse, erase_deleted_users], ids=lambda job: job.__name__)
+def test_the_load_after_a_rewrite_reads_only_latest_rows(spark, tmp_path, monkeypatch, change):
+    def noting_files(source, enrolled, arriving):
+        read.extend(enrolled.inputFiles())
+        return checked_grades(source, enrolled, arriving)
+
+    history = [(1, 1, 10, 5, None, march(1)), (2, 4, 10, 5, None, march(1))]
+    grades = [(1, 4, 10, 50, march(1))]
+    data_dir = write_tables(tmp_path / "data", **export(2), enrolment_history=history, grade_history=grades)
+    warehouse_dir = str(tmp_path / "warehouse")
+    change(spark, data_dir, warehouse_dir)
+    read, checked_grades = [], checks.checked_grades
+    monkeypatch.setattr(checks, "checked_grades", noting_files)
+    monkeypatch.delattr(histories, "condense")
+    sync.sync_all(spark, data_dir, warehouse_dir)
+    assert read
+    assert all("/latest_enrolments/" in path for path in read)
+    # Id 2 is not given out again, even where its row was erased.
+    assert rows_of(Warehouse(spark, warehouse_dir).enrolment_history.select("id"))[-3:] == [(3,), (4,), (5,)]
+
+
+def test_an_unannounced_snapshot_erases_nobody(spark, own_copy, tmp_path):
+    for day in (1, 2):
+        data_dir = write_tables(tmp_path / "data", **export(day))
+    announce_snapshot(spark, data_dir, march(1), None)
+    assert rows_of(erase_deleted_users(spark, data_dir, own_copy)) == [(3, False, 0, 0)]
 
 
 def test_a_failed_load_shows_nothing_and_can_be_repeated(spark, own_copy, tmp_path):
@@ -182,6 +280,7 @@ def test_a_failed_load_shows_nothing_and_can_be_repeated(spark, own_copy, tmp_pa
     with pytest.raises(OSError, match="disk full"):
         load_snapshots(Source(spark, third_day), Warehouse(spark, own_copy), failing)
     assert Warehouse(spark, own_copy).enrolment_history.count() == 8
+    assert rows_of(failed_stages(spark, own_copy)) == [(march(3), "grades", "disk full")]
     assert any("enrolment_history" in folder for (folder,) in rows_of(unused_folders(spark, own_copy)))
 
     sync.sync_all(spark, third_day, own_copy)

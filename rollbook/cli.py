@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from rollbook.plans.analytics import catalogue, grades, people, trends
 from rollbook.plans.history import changes, enrolments, runs
 from rollbook.plans.history import grades as grade_history
-from rollbook.plans.load import courses, databases, deletes, lifecycle, sync
+from rollbook.plans.load import courses, databases, deletes, lifecycle, retry, sync
 from rollbook.plans.load.run import LoadOptions
 from rollbook.plans.models import difficulty, dropout, forecast, recommend, segments
 from rollbook.plans.quality import accounts, audit, reconcile, source
@@ -36,10 +36,12 @@ JOBS: tuple[Job, ...] = (
     lifecycle.create_warehouse,
     lifecycle.sync_summary,
     lifecycle.course_contents,
+    lifecycle.failed_stages,
     lifecycle.refused_rows,
     lifecycle.unused_folders,
     lifecycle.sync_restart,
     sync.sync_all,
+    sync.sync_clean_history,
     sync.sync_users,
     sync.sync_courses,
     sync.sync_enrolments,
@@ -48,6 +50,7 @@ JOBS: tuple[Job, ...] = (
     sync.merge_enrolments,
     sync.upsert_current_grades,
     sync.assign_history_ids,
+    retry.retry_refused_rows,
     courses.course_dates_in_zone,
     deletes.delete_restricted,
     deletes.delete_enrolments_cascade,
@@ -74,6 +77,7 @@ JOBS: tuple[Job, ...] = (
     after_load.first_load_then_grades,
     source.profile_snapshots,
     source.quarantine_users_and_courses,
+    source.primary_key_conflicts,
     source.skipped_enrolments,
     source.quarantine_grades,
     source.misattributed_enrolments,
@@ -105,6 +109,7 @@ JOBS: tuple[Job, ...] = (
     grades.top_students_per_course,
     grades.approx_grade_percentiles,
     trends.daily_course_enrolment,
+    trends.cohort_retention,
     trends.daily_grade_trend,
     trends.approx_active_students,
     catalogue.category_rollup,
@@ -187,7 +192,7 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--context-level", type=int, help="count only roles given at this level; courses are 50")
     group.add_argument("--grade-copies", type=int, help="how often each grade is stored; default: 2")
     group.add_argument("--on-error", choices=("skip", "stop"), help="what a bad grade does; default: skip")
-    group.add_argument("--snapshots-per-pass", type=int, help="how many snapshots are published together; default: 7")
+    group.add_argument("--on-failure", choices=("stop", "continue"), help="what a failed stage does; default: stop")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import STORABLE_EPOCHS
@@ -25,6 +25,7 @@ UNKNOWN_USER = "unknown_user"
 UNKNOWN_COURSE = "unknown_course"
 UNKNOWN_ROLE = "unknown_role"
 AFTER_ERROR = "after_error"
+DUPLICATE_KEY = "duplicate_key"
 
 
 def _mark(rows: DataFrame, reason: str, broken: Mapping[str, Column]) -> DataFrame:
@@ -57,6 +58,20 @@ def check_types(rows: DataFrame, table: Table, conversions: Mapping[str, Column]
     return _mark(_mark(rows, TOO_LONG, too_long), OUT_OF_RANGE, lost)
 
 
+def check_primary_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Mark rows that differ from the winner of their key, the row of its newest snapshot.
+
+    Adds ``winner_at`` and ``differing_columns``, joined by commas. ``rows`` has at most one row per
+    key and snapshot, so a key's window holds no more rows than there are snapshots.
+    """
+    compared = [name for name in table.columns if name in rows.columns and name not in table.key]
+    newest = F.max(F.struct("snapshot_at", *compared)).over(Window.partitionBy(*table.key))
+    differs = {name: ~F.col(name).eqNullSafe(F.col("_winner")[name]) for name in compared}
+    named = F.concat_ws(",", *(F.when(condition, name) for name, condition in differs.items()))
+    marked = _mark(rows.withColumn("_winner", newest), DUPLICATE_KEY, differs)
+    return marked.withColumns({"winner_at": F.col("_winner.snapshot_at"), "differing_columns": named}).drop("_winner")
+
+
 def known_keys(stored: DataFrame, column: str, arriving: DataFrame | None = None) -> DataFrame:
     """Each value of ``column`` as ``id``, with ``known_since``: the first snapshot that may point to it.
 

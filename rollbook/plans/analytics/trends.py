@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import utc_date
@@ -11,7 +11,6 @@ from rollbook.operators.calendar import LoadDays
 from rollbook.operators.dimensions import filter_students
 from rollbook.operators.latest import closing_grades
 from rollbook.operators.sequences import consecutive_runs
-from rollbook.operators.skew import skew_join
 from rollbook.schemas import PAIR
 from rollbook.sources.warehouse import Warehouse
 
@@ -38,6 +37,39 @@ def daily_course_enrolment(spark: SparkSession, warehouse_dir: str) -> DataFrame
     )
 
 
+def cohort_retention(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Follow each load day's new students through the later loads, by course category.
+
+    Of a cohort's ``seats``, ``retained`` are present on a load day, and ``unbroken`` have been on all
+    so far. Seats with the same spell are counted together, and only then spread over the days.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.enrolment_history
+    days = LoadDays.of(history)
+    spells = consecutive_runs(days.number(filter_students(history), utc_date("updated_at")), PAIR, "day_no")
+    spells = spells.withColumn("cohort_no", F.min("first_no").over(Window.partitionBy(*PAIR)))
+    pattern = ["cohort_no", "first_no", "last_no"]
+    categories = warehouse.courses.select(F.col("id").alias("course_id"), "category")
+    by_course = spells.groupBy("course_id", *pattern).count()
+    patterns = by_course.join(categories, "course_id").groupBy("category", *pattern).agg(F.sum("count").alias("count"))
+
+    def seats(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    is_first = F.col("first_no") == F.col("cohort_no")
+    is_present = F.col("day_no").between(F.col("first_no"), F.col("last_no"))
+    return (
+        patterns.withColumn("day_no", F.explode(F.sequence("cohort_no", F.lit(len(days)))))
+        .groupBy("category", days.date("cohort_no").alias("cohort_day"), days.date("day_no").alias("load_day"))
+        .agg(
+            seats(is_first).alias("seats"),
+            seats(is_present).alias("retained"),
+            seats(is_first & is_present).alias("unbroken"),
+        )
+        .withColumn("retention", F.col("retained") / F.col("seats"))
+    )
+
+
 def daily_grade_trend(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Track each course's mean grade on every load day. A grade that a load missed is ``carried`` over.
 
@@ -75,7 +107,7 @@ def approx_active_students(spark: SparkSession, warehouse_dir: str) -> DataFrame
     visits = filter_students(warehouse.enrolment_history).where(F.isnotnull("last_access"))
     categories = warehouse.courses.select(F.col("id").alias("course_id"), "category")
     sketches = (
-        skew_join(visits, categories, "course_id")
+        visits.join(categories, "course_id")
         .groupBy("category", F.col("last_access").cast("date").alias("access_day"))
         .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
     )

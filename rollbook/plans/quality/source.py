@@ -7,11 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.constraints import check_enrolment_keys, known_keys, quarantine_rows
+from rollbook.operators.constraints import check_enrolment_keys, check_primary_key, known_keys, quarantine_rows
 from rollbook.operators.extract import ENROLMENT_KEY, dedupe_enrolments, project_rename
 from rollbook.plans.load import checks
 from rollbook.schemas import (
     COURSE_CONTEXT,
+    COURSES,
     PAIR,
     SOURCE_TABLES,
     SRC_CONTEXTS,
@@ -21,6 +22,7 @@ from rollbook.schemas import (
     SRC_LAST_ACCESS,
     SRC_ROLE_ASSIGNMENTS,
     SRC_USERS,
+    USERS,
     Table,
 )
 from rollbook.session import together
@@ -98,6 +100,31 @@ def quarantine_users_and_courses(spark: SparkSession, data_dir: str, out_dir: st
     return users.union(courses)
 
 
+def primary_key_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the valid users and courses that lose to a different row of the same id in a newer snapshot.
+
+    That is what a load overwrites when several exports come together. The winners and the losers are
+    written whole, in the folders ``verdict=winner`` and ``verdict=conflict``.
+    """
+
+    def conflicts(entity: str, checked: DataFrame, table: Table) -> DataFrame:
+        valid, _ = quarantine_rows(checked)
+        verdict = F.when(F.isnotnull("reason"), "conflict").when(F.col("snapshot_at") == F.col("winner_at"), "winner")
+        judged = check_primary_key(valid, table).withColumn("verdict", verdict).dropna(subset="verdict")
+        written = write_result(judged, out_dir, f"keyed_{entity}s", partition_by="verdict")
+        return written.where(F.col("verdict") == "conflict").select(
+            F.lit(entity).alias("entity"), "id", "snapshot_at", "winner_at", "differing_columns"
+        )
+
+    source = Source(spark, data_dir)
+    users, courses = together(
+        spark,
+        partial(conflicts, "user", checks.checked_users(source), USERS),
+        partial(conflicts, "course", checks.checked_courses(source), COURSES),
+    )
+    return users.union(courses)
+
+
 def skipped_enrolments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,12 +6,10 @@ import json
 from collections import Counter
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
-from rollbook.plans.analytics.people import student_transcripts, transcript_records
+from rollbook.plans.analytics.people import student_transcripts
 from rollbook.plans.history.grades import dedupe_grade_history
 from rollbook.plans.history.runs import recover_load_runs
-from rollbook.plans.quality.source import quarantine_users_and_courses
+from rollbook.plans.quality.source import primary_key_conflicts, quarantine_users_and_courses
 from rollbook.plans.reports import search
 from rollbook.plans.reports.bulk import answer_report_requests
 from rollbook.schemas import SRC_USERS
@@ -54,12 +52,26 @@ def test_transcripts_have_one_record_per_student(spark, odd_dir, tmp_path):
     assert sorted(nested) == [(user, course, str(grade)) for user, course, grade in lines]
 
 
-def test_an_overlong_transcript_is_spread_without_loss(spark, odd_dir):
-    lines = student_transcripts(spark, odd_dir).withColumn("course_count", F.lit(6))
-    records = transcript_records(lines, courses_per_record=2)
-    assert records.count() > lines.select("user_id").distinct().count()
-    nested = records.select("user_id", F.explode("courses.course_id").alias("course_id"))
-    assert_same(nested, lines.select("user_id", "course_id"))
+def test_a_very_long_transcript_is_one_record(spark, tmp_path):
+    courses = range(10_001)
+    warehouse_dir = write_tables(
+        tmp_path / "data",
+        users=[(1, "Test", "Account", "", "")],
+        courses=[(course, "Name", "N", None, 1, None, None, None, march(1)) for course in courses],
+        grade_history=[(course, 1, course, 50, march(1)) for course in courses],
+    )
+    student_transcripts(spark, warehouse_dir, str(tmp_path))
+    (record,) = records_in(tmp_path / "transcripts")
+    assert list(record) == ["user_id", "student_name", "student_mean", "courses"]
+    assert [line["course_id"] for line in record["courses"]] == list(courses)
+
+
+def test_key_conflicts_are_written_apart_from_the_winners(spark, odd_dir, tmp_path):
+    listed = primary_key_conflicts(spark, odd_dir, str(tmp_path)).where("entity = 'user'")
+    winners, losers = (spark.read.parquet(f"{tmp_path}/keyed_users/verdict={name}") for name in ("winner", "conflict"))
+    assert winners.count() == winners.select("id").distinct().count() > 0
+    assert rows_of(losers.groupBy("reason").count()) == [("duplicate_key", listed.count())]
+    assert set(SRC_USERS.columns) < set(losers.columns)
 
 
 def test_quarantine_writes_whole_rows_apart(spark, odd_dir, tmp_path):

@@ -81,11 +81,26 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return ordered(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def _kind(column_type: pa.DataType) -> str:
+    if pa.types.is_integer(column_type) or pa.types.is_decimal(column_type):
+        return f"number with {getattr(column_type, 'scale', 0)} decimals"
+    if pa.types.is_timestamp(column_type):
+        return "instant" if column_type.tz else "wall time"
+    return str(column_type)
+
+
 def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """The same columns and the same rows, repeats included; doubles may differ in their last digits."""
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
-    found, wanted = rows_of(result), rows_of(expected)
+    """The same columns, types and rows, repeats included; doubles may differ in their last digits.
+
+    DuckDB widens numbers in its own way, so against its tables their widths are not compared.
+    """
+    if isinstance(expected, DataFrame):
+        assert result.dtypes == expected.dtypes, f"{result.dtypes} != {expected.dtypes}"
+        expected = expected.toArrow()
+    table = result.toArrow()
+    columns, wanted_columns = ([(field.name, _kind(field.type)) for field in one.schema] for one in (table, expected))
+    assert columns == wanted_columns, f"{columns} != {wanted_columns}"
+    found, wanted = rows_of(table), rows_of(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, wanted_row in zip(found, wanted, strict=True):
         close = tuple(pytest.approx(value, abs=1e-9) if isinstance(value, float) else value for value in wanted_row)
@@ -97,6 +112,13 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result without joins or shuffles, and tell how many rows its scan could not skip."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

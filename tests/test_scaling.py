@@ -7,13 +7,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators.dimensions import with_course_name
+from rollbook.operators.search import name_pieces
 from rollbook.operators.skew import PART, skew_join, slice_crowded_keys
 from rollbook.plans.analytics import catalogue, grades, people, trends
 from rollbook.plans.history.enrolments import enrolment_spells, role_changes, roster_as_of
 from rollbook.plans.history.grades import grades_with_enrolment_as_of
+from rollbook.plans.load.histories import write_tables
 from rollbook.plans.quality import accounts, audit, source
 from rollbook.plans.reports import bulk, search
-from tests.support import plan_of, rows_of, settings
+from rollbook.schemas import GRADE_HISTORY
+from rollbook.sources.parquet import local_table
+from rollbook.sources.warehouse import Warehouse
+from tests.support import march, plan_of, rows_of, rows_scanned, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SCALED_DOWN = {
@@ -44,6 +50,36 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, skewed)
         assert "skew=true" in final_plan(skew_join(skewed, summary, "key"))
 
 
+def test_a_hot_course_is_split_in_the_join_to_its_name(spark, skewed):
+    courses = spark.range(5000).withColumn("fullname", F.lit("Name"))
+    with settings(spark, SCALED_DOWN):
+        named = with_course_name(skewed.withColumnRenamed("key", "course_id"), courses).agg(F.max("value"))
+        named.collect()
+        assert "skew=true" in plan_of(named)
+
+
+def test_a_key_is_crowded_by_its_own_size_however_large_the_table(spark):
+    rows = spark.range(1_000_000).withColumn("key", F.greatest("id", F.lit(1500)))
+    assert slice_crowded_keys(rows, ["key"], ["id"], crowded_rows=500).where("key = 1500").dropna().count() == 1501
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_looking_up_one_user_or_course_skips_most_of_a_history(spark):
+    values = {"user_id": F.xxhash64("id"), "course_id": F.col("id") % 100, "grade": F.lit(1)}
+    history = spark.range(80_000).withColumns(values | {"updated_at": F.lit(march(1))})
+    warehouse = Warehouse.afresh(spark, None)
+    write_tables(warehouse, {GRADE_HISTORY: history})
+    for column in ("user_id", "course_id"):
+        assert 0 < rows_scanned(warehouse.grade_history.where(F.col(column).isin(history.first()[column]))) < 20_000
+
+
+def test_a_name_gives_only_distinct_pieces_of_the_lengths_in_use(spark):
+    names = local_table(spark, [(1, "Ána Ana🌱")], "id long, name string")
+    assert rows_of(name_pieces(names, [2, 8])) == [
+        (1, "Ána Ana🌱", piece) for piece in (" a", "a ", "an", "ana ana🌱", "a🌱", "na")
+    ]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_only_crowded_keys_are_sliced(skewed):
     sizes = dict(rows_of(slice_crowded_keys(skewed, ["key"], ["id"], crowded_rows=1000).groupBy(PART).count()))
@@ -61,13 +97,21 @@ def test_a_selective_search_reaches_the_scan_and_shuffles_nothing(spark, small_d
 
 
 def test_a_roster_reduces_the_history_before_its_only_shuffle(spark, small_dir):
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
     plan = plan_of(search.all_students_by_course(spark, small_dir))
+    assert jobs_so_far() == before
+    assert len(re.findall(r"FileScan parquet \[[^\]]*role_id", plan)) == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_a_past_roster_filters_in_the_scan(spark, small_dir):
     assert "LessThanOrEqual(updated_at" in plan_of(roster_as_of(spark, small_dir))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(roster_as_of(spark, small_dir).where("course_id = 7"))
+    assert "EqualTo(course_id,7)" in plan
+    assert "EqualTo(id,7)" in plan
 
 
 def test_suggestions_are_cut_down_before_they_are_shuffled(spark, small_dir):

@@ -36,9 +36,13 @@ def document_key(documents: DataFrame) -> Column:
 
 
 def attach(documents: DataFrame, key: Column, facts: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name`` from ``facts``, which has a key and a value; null where there is no fact."""
+    """Add the column ``name`` from ``facts``, which has a key and a value; null where there is no fact.
+
+    Facts grow with the corpus, so they are never broadcast. They are far smaller than the texts, so
+    each task looks up those of its partition in memory and the texts need no sorting.
+    """
     fact_key, fact = spare_name(documents, "fact_key"), spare_name(documents, "fact")
-    joined = documents.join(facts.toDF(fact_key, fact), key == F.col(fact_key), "left")
+    joined = documents.join(facts.toDF(fact_key, fact).hint("shuffle_hash"), key == F.col(fact_key), "left")
     return joined.withColumn(name, F.col(fact)).drop(fact_key, fact)
 
 

@@ -111,7 +111,7 @@ def _fetch_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     def described(lines: Column) -> Column:
         return F.transform("chunks", lambda chunk: F.struct(chunk.alias("chunk"), _content(lines, chunk).alias("content")))
 
-    fetched = texts.join(suspects, "key").select("key", "doc_id", F.inline(let(_lines(), described)))
+    fetched = texts.join(suspects.hint("shuffle_hash"), "key").select("key", "doc_id", F.inline(let(_lines(), described)))
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "chunk")
     return fetched.select(F.col("content").cast("binary"), place.alias("place"))
 

@@ -22,6 +22,9 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Spark's default of 4,096 rows is hundreds of megabytes where texts are long.
+ROWS_PER_BATCH = 256
+
 # The training mixture: four fifths of the corpus's words, with no document used more than twice.
 MIXTURE = Recipe(
     domains={
@@ -46,7 +49,8 @@ MIXTURE = Recipe(
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read one of ``TABLES`` from a data folder."""
+    """Read one of ``TABLES`` from a data folder. From now on the session decodes ``ROWS_PER_BATCH`` rows at a time."""
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", ROWS_PER_BATCH)
     return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -4,34 +4,40 @@ A row for each hash would shuffle many times the corpus. Instead:
 
 1. Each block of documents counts its own hashes, and sends every bucket one row with the distinct
    ones packed together. A hash that a third of the corpus holds is sent once per block.
-2. Spark groups the rows by bucket. Each bucket adds up the counts and answers every block with
+2. Spark groups the rows by bucket. Each bucket adds up the counts and answers every sender with
    its hashes that occur more than once. There are more buckets for more text, so their size is fixed.
-3. Spark groups the answers by block, where they meet the notes that the block left for itself.
+3. Spark groups the answers by sender, where they meet the notes that it left for itself.
+
+With very many buckets a row would hold only a hash or two, and a common hash would bring one bucket
+a row from every block. So counts are added up in levels, like a tree: a bucket of one level is a
+sender of the next, and the answers go back the same way. Two levels are enough for 100 TB.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.blocks import changes, cut_blocks, offsets_of, spread
 
-# There is one bucket for so much text, and several for each shuffle partition so that these fill evenly.
+# There is one bucket for so much text, and no sender writes to more than so many of them.
 BUCKET_BYTES = 8 << 20
-BUCKETS_PER_PARTITION = 2
+FAN_OUT = 5000
 
-_SENT = "bucket bigint, block bigint, places binary, hashes binary, counts binary, notes binary"
-_ANSWERED = "block bigint, places binary, hashes binary, totals binary, witnesses binary, notes binary"
+_SENT = "bucket int, sender bigint, places binary, hashes binary, counts binary, witnesses binary, notes binary"
+_ANSWERED = "sender bigint, places binary, hashes binary, totals binary, witnesses binary, notes binary"
 
 # An odd factor, which scatters the numbers of the blocks over 64 bits.
 _SCATTER = np.uint64(0xD6E8FEB86659FD93)
@@ -39,14 +45,15 @@ _SCATTER = np.uint64(0xD6E8FEB86659FD93)
 
 @dataclass(frozen=True)
 class Listing:
-    """The distinct hashes of a block.
+    """The distinct hashes of a block or of a bucket.
 
     Attributes:
         hashes: What is counted.
         routes: For each hash a 64-bit number that picks its bucket. Hashes match only within a bucket.
-        places: For each hash a 32-bit number by which the block knows it.
-        counts: How often the block has each hash.
-        notes: Whatever the block needs to make sense of the answers.
+        places: For each hash a 32-bit number by which the sender knows it.
+        counts: How often the sender has each hash.
+        notes: Whatever the sender needs to make sense of the answers.
+        witnesses: As in ``Repeats``, as far as a bucket knows them.
     """
 
     hashes: np.ndarray
@@ -54,11 +61,12 @@ class Listing:
     places: np.ndarray
     counts: np.ndarray
     notes: Any
+    witnesses: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
 class Repeats:
-    """The hashes of a block that the corpus has more than once. Without details, only ``places`` is filled.
+    """The hashes of a listing that the corpus has more than once. Without details, only ``places`` is given.
 
     Attributes:
         totals: How often the corpus has each hash.
@@ -66,9 +74,9 @@ class Repeats:
     """
 
     places: np.ndarray
-    hashes: np.ndarray
-    totals: np.ndarray
-    witnesses: np.ndarray
+    hashes: np.ndarray | None = None
+    totals: np.ndarray | None = None
+    witnesses: np.ndarray | None = None
 
 
 def find_repeats(
@@ -82,76 +90,126 @@ def find_repeats(
 
     ``documents`` has ``text`` and a ``key`` that only equal rows share, and is read twice.
     """
-    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(text_bytes // BUCKET_BYTES, BUCKETS_PER_PARTITION * partitions)
+    buckets = partitions * math.ceil(text_bytes / BUCKET_BYTES / partitions)
+    levels = next(number for number in count(1) if FAN_OUT**number >= buckets)
+    fan_out = math.ceil(buckets ** (1 / levels))
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(cut_blocks(batches, "text"), TaskContext.get().partitionId() << 32):
-            yield _deal_out(list_hashes(block), number, buckets)
+            yield _deal_out(list_hashes(block), number, 0, levels, fan_out)
+
+    def pass_on(level: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda rows: pa.table(_deal_out(_add_up(rows, details), rows["bucket"][0].as_py(), level, levels, fan_out))
+
+    def answer(rows: pa.Table) -> pa.Table:
+        listing = _add_up(rows, details)
+        known = (listing.hashes, listing.counts, listing.witnesses) if details else ()
+        places = np.flatnonzero(listing.counts > 1)
+        return _reply(listing.notes, Repeats(places, *(values[places] for values in known)))
+
+    def pass_back(answers: pa.Table) -> pa.Table:
+        return _reply(*_gather(answers, details))
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        return _answer(bucket, details)
+    def conclude(answers: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(finish(*_gather(answers, details)), schema)
 
-    def gather(answers: pa.Table) -> pa.Table:
-        repeats = Repeats(
-            _unpack_places(answers["places"]),
-            _unpack(answers["hashes"], np.uint64)[0],
-            _unpack_small(answers["totals"])[0],
-            _unpack(answers["witnesses"], np.uint64)[0],
-        )
-        notes = pickle.loads(answers["notes"].drop_null()[0].as_py())
-        return pa.Table.from_pydict(finish(notes, repeats), schema)
+    def by_bucket(sent: DataFrame) -> GroupedData:
+        """Buckets are few and equally large, so they are dealt out in turn; hashing would pile them up."""
+        return sent.repartitionById(partitions, "bucket").groupBy("bucket")
 
     # In a fixed order, a task that runs again after its executor was lost makes the same blocks.
-    sent = documents.sortWithinPartitions("key").mapInArrow(send, _SENT)
-    return sent.groupBy("bucket").applyInArrow(answer, _ANSWERED).groupBy("block").applyInArrow(gather, ddl)
+    rows = documents.sortWithinPartitions("key").mapInArrow(send, _SENT)
+    for level in range(1, levels):
+        rows = by_bucket(rows).applyInArrow(pass_on(level), _SENT)
+    rows = by_bucket(rows).applyInArrow(answer, _ANSWERED)
+    for _ in range(1, levels):
+        rows = rows.groupBy("sender").applyInArrow(pass_back, _ANSWERED)
+    return rows.groupBy("sender").applyInArrow(conclude, ddl)
 
 
-def _deal_out(listing: Listing, block: int, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that gets hashes from the block, and a last row that only carries the notes."""
-    targets = ((listing.routes >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(targets << 32 | listing.places)
-    targets = targets[order]
-    starts = np.flatnonzero(changes(targets))
+def _deal_out(listing: Listing, sender: int, level: int, levels: int, fan_out: int) -> pa.RecordBatch:
+    """One row for each bucket that gets hashes from a sender, and a last row that only carries the notes.
+
+    A bucket's number has one digit for each level. Each level drops the first digit and appends one
+    of the hash's route, so in the end the number depends on the route alone.
+    """
+    origin = sender if level else hash((sender, fan_out))
+    first_bucket = origin * fan_out % fan_out**levels
+    digits = (listing.routes >> np.uint64(16)).astype(np.int64) // fan_out**level % fan_out
+    order = np.argsort(digits << 32 | listing.places)
+    digits = digits[order]
+    starts = np.flatnonzero(changes(digits))
     offsets = np.append(starts, [len(order), len(order)])
+    nothing = pa.nulls(len(starts) + 1, pa.binary())
     return pa.record_batch(
         {
-            "bucket": np.append(targets[starts], hash((block, buckets)) % buckets),
-            "block": np.full(len(starts) + 1, block),
+            "bucket": (first_bucket + np.append(digits[starts], origin % fan_out)).astype(np.int32),
+            "sender": np.full(len(starts) + 1, sender),
             "places": _pack_places(listing.places[order], offsets),
             "hashes": _pack(listing.hashes[order], offsets),
             "counts": _pack_small(listing.counts[order], offsets),
+            "witnesses": nothing if listing.witnesses is None else _pack(listing.witnesses[order], offsets),
             "notes": pa.array([None] * len(starts) + [pickle.dumps(listing.notes)], pa.binary()),
         }
     )
 
 
-def _answer(bucket: pa.Table, details: bool) -> pa.Table:
-    """Cut each row of a bucket down to the hashes that repeat."""
+def _add_up(bucket: pa.Table, details: bool) -> Listing:
+    """Merge the rows of a bucket into one listing, whose notes tell what became of each hash that was sent."""
     hashes, offsets = _unpack(bucket["hashes"], np.uint64)
-    places = _unpack_places(bucket["places"])
     order = np.argsort(hashes)
     new = changes(hashes[order])
     starts = np.flatnonzero(new)
-    groups = np.empty(len(order), np.int64)
-    groups[order] = np.cumsum(new) - 1
-
-    totals = np.add.reduceat(_unpack_small(bucket["counts"])[0][order], starts, dtype=np.int64)[groups]
-    repeated = totals > 1
-    kept = offsets_of(repeated)[offsets]
-    columns = {"block": bucket["block"], "places": _pack_places(places[repeated], kept)}
-    if details:
-        blocks = np.repeat(bucket["block"].to_numpy().astype(np.uint64) * _SCATTER, np.diff(offsets))
-        witnesses = np.minimum.reduceat((blocks + places)[order], starts)[groups[repeated]]
-        columns["hashes"] = _pack(hashes[repeated], kept)
-        columns["totals"] = _pack_small(np.minimum(totals[repeated], np.iinfo(np.uint32).max), kept)
-        columns["witnesses"] = _pack(witnesses, kept)
+    merged_places = np.empty(len(order), np.uint32)
+    merged_places[order] = np.cumsum(new) - 1
+    counts = np.add.reduceat(_unpack_small(bucket["counts"])[0][order], starts, dtype=np.int64)
+    return Listing(
+        hashes=(distinct := hashes[order[starts]]),
+        routes=distinct,
+        places=np.arange(len(starts), dtype=np.uint32),
+        counts=np.minimum(counts, np.iinfo(np.uint32).max),
+        notes=(bucket.select(["sender", "places", "notes"]), offsets, merged_places),
+        witnesses=np.minimum.reduceat(_witnesses(bucket, offsets)[order], starts) if details else None,
+    )
+
+
+def _witnesses(bucket: pa.Table, offsets: np.ndarray) -> np.ndarray:
+    """The witnesses that other buckets have sent, or else the blocks and places themselves."""
+    if not bucket["witnesses"].null_count:
+        return _unpack(bucket["witnesses"], np.uint64)[0]
+    blocks = bucket["sender"].to_numpy().astype(np.uint64) * _SCATTER
+    return np.repeat(blocks, np.diff(offsets)) + _unpack_places(bucket["places"])
+
+
+def _reply(notes: tuple, repeats: Repeats) -> pa.Table:
+    """Cut each row that a bucket was sent down to the hashes that repeat."""
+    sent, offsets, merged_places = notes
+    numbers = np.full(len(merged_places), -1, np.int32)
+    numbers[repeats.places] = np.arange(len(repeats.places))
+    numbers = numbers[merged_places]
+    repeated = numbers >= 0
+    numbers, kept = numbers[repeated], offsets_of(repeated)[offsets]
+    columns = {"sender": sent["sender"], "places": _pack_places(_unpack_places(sent["places"])[repeated], kept)}
+    if repeats.hashes is None:
+        columns |= dict.fromkeys(("hashes", "totals", "witnesses"), pa.nulls(sent.num_rows, pa.binary()))
     else:
-        columns |= dict.fromkeys(("hashes", "totals", "witnesses"), pa.repeat(b"", bucket.num_rows))
-    needed = (np.diff(kept) > 0) | bucket["notes"].is_valid().to_numpy()
-    return pa.table({**columns, "notes": bucket["notes"]}).filter(needed)
+        columns["hashes"] = _pack(repeats.hashes[numbers], kept)
+        columns["totals"] = _pack_small(repeats.totals[numbers], kept)
+        columns["witnesses"] = _pack(repeats.witnesses[numbers], kept)
+    needed = (np.diff(kept) > 0) | sent["notes"].is_valid().to_numpy()
+    return pa.table({**columns, "notes": sent["notes"]}).filter(needed)
+
+
+def _gather(answers: pa.Table, details: bool) -> tuple[Any, Repeats]:
+    """A sender's notes, and all that it was answered."""
+    notes, places = pickle.loads(answers["notes"].drop_null()[0].as_py()), _unpack_places(answers["places"])
+    if not details:
+        return notes, Repeats(places)
+    hashes, witnesses = (_unpack(answers[name], np.uint64)[0] for name in ("hashes", "witnesses"))
+    return notes, Repeats(places, hashes, _unpack_small(answers["totals"])[0], witnesses)
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -29,7 +29,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     counts as an occurrence, whatever its id, so repeated rows remove each other.
 
     Windows are taken to be equal if they agree in a 64-bit hash and in a bucket chosen by a second
-    hash. Buckets do not grow with the corpus, so at any size about one window in 10^13 is mistaken.
+    hash. Even in 100 TB of text, fewer than one window in a billion is mistaken for another.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

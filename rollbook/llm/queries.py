@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.blocks import BLOCK_BYTES
 from rollbook.llm.bpe import encode_documents, load_vocabulary
 from rollbook.llm.expressions import whole_text
 from rollbook.llm.html_extraction import bootstrap_labels, extract_main_text, train_extractor
@@ -22,8 +23,11 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Spark's default of 4,096 rows is hundreds of megabytes where texts are long.
-ROWS_PER_BATCH = 256
+# Spark's default batches of thousands of rows are hundreds of megabytes where texts are long.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+    "spark.sql.execution.arrow.maxBytesPerBatch": BLOCK_BYTES,
+}
 
 # The training mixture: four fifths of the corpus's words, with no document used more than twice.
 MIXTURE = Recipe(
@@ -49,8 +53,9 @@ MIXTURE = Recipe(
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read one of ``TABLES`` from a data folder. From now on the session decodes ``ROWS_PER_BATCH`` rows at a time."""
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", ROWS_PER_BATCH)
+    """Read one of ``TABLES`` from a data folder. From now on the session works in ``SMALL_BATCHES``."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
     return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 

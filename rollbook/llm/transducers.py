@@ -7,6 +7,7 @@ import json
 import re
 import struct
 import unicodedata
+import weakref
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -164,8 +165,10 @@ class TextEncoder:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._word = WordEncoder(vocabulary)
-        self._words = _Memo(lambda letters: _packed(self._word.finish(letters)))
-        self._runs = _Memo(lambda run: b"".join(self._encode_run(run.decode(errors="replace"))))
+        # Without a cycle of references, what is remembered is freed as soon as the encoder is.
+        this = weakref.proxy(self)
+        self._words = _Memo(lambda letters: _packed(this._word.finish(letters)))
+        self._runs = _Memo(lambda run: b"".join(this._encode_run(run.decode(errors="replace"))))
 
     def encode(self, text: bytes) -> Iterator[bytes]:
         """The ids of a text in UTF-8, stretch by stretch."""

@@ -138,12 +138,17 @@ def _budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each leaf's ``budget``, in whole tokens."""
     wanted = F.least(*(_weight(recipe, depth) for depth in _DEPTHS)) > 0
     supplies = leaves.where(wanted).select("path", (F.col("available") * recipe.max_epochs).alias("supply"))
-    whole = recipe.share * F.sum("available") if recipe.tokens is None else F.lit(float(recipe.tokens))
-    nodes = leaves.agg(F.array().cast("array<string>").alias("path"), whole.alias("budget"))
-    for depth in _DEPTHS:
-        children = supplies.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.sum("supply").alias("supply"))
-        children = children.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": _weight(recipe, depth)})
-        nodes = _share_out(children.join(nodes.withColumnRenamed("path", "parent"), "parent"))
+
+    def nodes_at(depth: int) -> DataFrame:
+        summed = supplies.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.sum("supply").alias("supply"))
+        return summed.withColumns({"parent": F.slice("path", 1, depth - 1), "weight": _weight(recipe, depth)})
+
+    whole = recipe.tokens
+    if whole is None:
+        whole = recipe.share * (leaves.agg(F.sum("available")).first()[0] or 0)
+    nodes = _share_out(nodes_at(1).withColumn("budget", F.lit(float(whole))))
+    for depth in _DEPTHS[1:]:
+        nodes = _share_out(nodes_at(depth).join(nodes.withColumnRenamed("path", "parent"), "parent"))
     return leaves.join(nodes, "path", "left").withColumn("budget", F.zeroifnull(F.round("budget").cast("bigint")))
 
 

@@ -7,7 +7,7 @@ rows, on ``files_per_batch`` or on where an earlier run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import INT32_EPOCHS, utc_date
@@ -16,12 +16,18 @@ from rollbook.operators.sequences import assign_sessions
 from rollbook.operators.skew import skew_join
 from rollbook.schemas import PAIR, SRC_GRADE_ITEMS, SRC_GRADES, SRC_LAST_ACCESS, Table
 from rollbook.sources.parquet import stream_table
-from rollbook.streaming.live_table import DerivedTable
+from rollbook.sources.scratch import Workspace
+from rollbook.sources.store import TableStore
+from rollbook.streaming.live_table import DerivedTable, GroupedTable, rows_about
 
 # A visit more than this many seconds after the user's last one starts a new study session.
 SESSION_GAP = 1800
 
-VISITS = Table("visits", {"user_id": "bigint", "course_id": "bigint", "seconds": "bigint", "visit_day": "date"})
+VISITS = Table(
+    "visits",
+    {"user_id": "bigint", "course_id": "bigint", "seconds": "bigint", "visit_day": "date"},
+    key=("visit_day", "user_id", "course_id", "seconds"),
+)
 
 # A row with a user is a grade, and a row with a course is an item.
 GRADES_AND_ITEMS = Table(
@@ -33,6 +39,7 @@ GRADES_AND_ITEMS = Table(
         "grade": "decimal(10,5)",
         "course_id": "bigint",
     },
+    key=("snapshot_at", "course_id", "item_id", "user_id", "grade"),
 )
 
 
@@ -69,7 +76,51 @@ def _study_sessions(visits: DataFrame) -> DataFrame:
     )
 
 
-COURSE_TOTALS = DerivedTable(
+class CourseTotals(DerivedTable):
+    """A grade or an item changes only the totals of its own course in its own snapshot."""
+
+    def affected(self, store: TableStore, arrived: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The courses of the items that new rows name, and all items and grades of those courses."""
+        facts, item = store.read(self.facts), ["snapshot_at", "item_id"]
+        items = facts.where(F.isnotnull("course_id"))
+        courses = work.keep(rows_about(items, arrived, item).select(*self.result.key).distinct())
+        return courses, rows_about(facts, work.keep(rows_about(items, courses, self.result.key)), item)
+
+
+class StudySessions(DerivedTable):
+    """A visit changes only the sessions next to it.
+
+    Time is cut into slots as long as the gap. Two sessions of a user never share a slot, and a visit
+    can join only those in its own slot and the two beside it.
+    """
+
+    def affected(self, store: TableStore, arrived: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The sessions next to new visits, and their visits together with the new ones."""
+        (earliest,) = arrived.select(F.min("seconds") - SESSION_GAP).first()
+        # A session's end only ever moves on, so this cannot pick an old write without the newer ones.
+        is_recent = F.col("ended_at") >= F.timestamp_seconds(F.lit(earliest).cast("bigint"))
+        sessions = GroupedTable(self.result).read(
+            store, lambda written: rows_about(written.where(is_recent), arrived, ["user_id"])
+        )
+        own = _slot(F.col("seconds"))
+        near = arrived.select("user_id", F.explode(F.sequence(own - 1, own + 1)).alias("slot")).distinct()
+        touched = work.keep(_by_slot(sessions).join(near, ["user_id", "slot"], "left_semi").drop("slot").distinct())
+
+        slots = _by_slot(touched).select("user_id", "slot").union(arrived.select("user_id", own)).distinct()
+        slots = work.keep(slots.withColumn("visit_day", utc_date(F.timestamp_seconds(F.col("slot") * SESSION_GAP))))
+        return touched, rows_about(store.read(self.facts).withColumn("slot", own), slots, slots.columns)
+
+
+def _slot(seconds: Column) -> Column:
+    return F.floor(seconds / SESSION_GAP)
+
+
+def _by_slot(sessions: DataFrame) -> DataFrame:
+    first, last = (_slot(F.unix_seconds(end)) for end in ("started_at", "ended_at"))
+    return sessions.withColumn("slot", F.explode(F.sequence(first, last)))
+
+
+COURSE_TOTALS = CourseTotals(
     result=Table(
         "course_totals",
         {
@@ -79,7 +130,7 @@ COURSE_TOTALS = DerivedTable(
             "ungraded": "bigint",
             "grade_sum": "decimal(20,5)",
         },
-        key=("snapshot_at",),
+        key=("snapshot_at", "course_id"),
     ),
     facts=GRADES_AND_ITEMS,
     derive=_course_totals,
@@ -93,7 +144,7 @@ DAILY_COURSE_ACTIVITY = DerivedTable(
     facts=VISITS,
     derive=_daily_activity,
 )
-STUDY_SESSIONS = DerivedTable(
+STUDY_SESSIONS = StudySessions(
     result=Table(
         "study_sessions",
         {
@@ -103,7 +154,7 @@ STUDY_SESSIONS = DerivedTable(
             "visits": "bigint",
             "courses": "bigint",
         },
-        key=("user_id",),
+        key=("user_id", "started_at"),
     ),
     facts=VISITS,
     derive=_study_sessions,

@@ -15,46 +15,54 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import utc_date
 from rollbook.operators.latest import STORED_ORDER, closing_grades, enrolment_state, last_per_key
-from rollbook.operators.skew import skew_join
 from rollbook.schemas import ENROLMENT_HISTORY, GRADE_HISTORY, PAIR, Table
+from rollbook.sources.scratch import Workspace
 from rollbook.sources.store import TableStore
 from rollbook.sources.warehouse import Warehouse
-from rollbook.streaming.live_table import PRESENT, LiveTable
+from rollbook.streaming.live_table import MAX_WRITES, PRESENT, LiveTable, rows_about
 
 # A fall of this many points raises an alert.
 ALERT_DROP = 10
 
 CLOSING_GRADES = replace(GRADE_HISTORY, name="closing_grades")
 LAST_GRADES = replace(GRADE_HISTORY, name="last_grades")
-# Written out so that Spark knows how few they are, and filters the closing grades without shuffling them.
-LATE_PAIRS = Table("late_pairs", dict.fromkeys(PAIR, "bigint"))
 
 
 class GradeDrops(LiveTable):
     """Alerts on falling grades.
 
-    A new day is compared with the user's last grade in the course, which is kept at hand. Only the
-    few users and courses with a row for that day or an earlier one have all their days compared again.
+    A new day is compared with the user's last grade in the course, which is kept at hand. Only for
+    the few users and courses with a row for that day or an earlier one are the other days looked up.
     """
 
-    def changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
-        """Keep a micro-batch's closing grades, and decide again on every day that they can affect."""
+    def changes(self, store: TableStore, batch: DataFrame, work: Workspace) -> DataFrame:
+        """Keep a micro-batch's closing grades, and decide again on their days and on the days after them."""
         earlier = store.read(CLOSING_GRADES)
-        arrived = store.append(CLOSING_GRADES, closing_grades(batch))
+        arrived = store.append(CLOSING_GRADES, closing_grades(batch).sortWithinPartitions(*PAIR))
+        new = arrived.withColumn("is_new", F.lit(True))
         if not store.version:
-            return _compare_days(arrived.withColumn("day", utc_date("updated_at"))).where(PRESENT)
+            return _compare_days(new.withColumn("day", utc_date("updated_at"))).where(PRESENT)
 
-        last = store.read(LAST_GRADES) if store.has(LAST_GRADES) else last_per_key(earlier, PAIR, STORED_ORDER)
-        store.replace(LAST_GRADES, last_per_key(last.union(arrived), PAIR, STORED_ORDER))
+        at_hand = store.read(LAST_GRADES) if store.has(LAST_GRADES) else earlier
+        _keep_last_grades(store, at_hand, arrived)
+        last = work.keep(last_per_key(rows_about(at_hand, arrived, PAIR), PAIR, STORED_ORDER))
         first_days = arrived.groupBy(*PAIR).agg(utc_date(F.min("updated_at")).alias("first_day"))
-        late = last.join(first_days, list(PAIR)).where(F.col("first_day") <= utc_date("updated_at"))
-        store.replace(LATE_PAIRS, late)
-        their_past = skew_join(earlier, store.read(LATE_PAIRS), PAIR, "left_semi")
-        return _compare_days(closing_grades(arrived.union(last).unionByName(their_past)))
+        late = work.keep(last.join(first_days, list(PAIR)).where(F.col("first_day") <= utc_date("updated_at")))
+        old = last.union(rows_about(earlier, late, PAIR)).withColumn("is_new", F.lit(False))
+        return _compare_days(closing_grades(new.union(old)))
+
+
+def _keep_last_grades(store: TableStore, at_hand: DataFrame, arrived: DataFrame) -> None:
+    """Add a small batch to the grades at hand. They are rewritten only for a large one, or after many small ones."""
+    writes = len(store.folders.get(LAST_GRADES.name, []))
+    if 0 < writes < MAX_WRITES and 2 * arrived.count() < at_hand.count():
+        store.append(LAST_GRADES, arrived)
+    else:
+        store.replace(LAST_GRADES, last_per_key(at_hand.union(arrived), PAIR, STORED_ORDER).sortWithinPartitions(*PAIR))
 
 
 def _compare_days(closing: DataFrame) -> DataFrame:
-    """Every day that has one before it, ``PRESENT`` if the grade fell enough."""
+    """Every two days in a row of which one ``is_new``, ``PRESENT`` if the grade fell enough."""
     by_day = Window.partitionBy(*PAIR).orderBy("day")
     compared = closing.select(
         *PAIR,
@@ -62,9 +70,10 @@ def _compare_days(closing: DataFrame) -> DataFrame:
         F.lag("day").over(by_day).alias("previous_day"),
         F.lag("grade").over(by_day).alias("old_grade"),
         F.col("grade").alias("new_grade"),
+        (F.col("is_new") | F.lag("is_new").over(by_day)).alias("affected"),
     )
     fell = F.col("old_grade") - F.col("new_grade") >= ALERT_DROP
-    return compared.where(F.isnotnull("previous_day")).withColumn(PRESENT, fell)
+    return compared.where(F.isnotnull("previous_day") & F.col("affected")).withColumn(PRESENT, fell)
 
 
 CURRENT_ROSTER = LiveTable(

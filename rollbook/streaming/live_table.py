@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollbook.operators.latest import latest_per_key
+from rollbook.operators.search import FEW_MATCHES
 from rollbook.operators.skew import skew_join
 from rollbook.schemas import Table
-from rollbook.sources.scratch import new_folder
+from rollbook.sources.scratch import Workspace, new_folder, workspace
 from rollbook.sources.store import TableStore
 
 # After this many writes a table is rewritten as one, so that reading it does not get ever slower.
@@ -48,9 +49,9 @@ class GroupedTable:
     def _writes(self) -> Table:
         return replace(self.table, columns={**self.table.columns, "_write": "bigint", PRESENT: "boolean"})
 
-    def read(self, store: TableStore) -> DataFrame:
-        """The table's rows."""
-        written = store.read(self._writes)
+    def read(self, store: TableStore, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows. ``narrow`` may pick some first, if with each it picks its group's later writes."""
+        written = narrow(store.read(self._writes))
         if len(store.folders.get(self.table.name, [])) > 1:
             written = latest_per_key(written, self.table.key, "_write")
         return written.where(PRESENT).select(*self.table.columns)
@@ -92,11 +93,12 @@ class LiveTable:
             # The stream stopped after publishing this batch. Only Spark's own state has yet to take it in.
             batch.write.format("noop").mode("append").save()
             return
-        GroupedTable(self.result).replace_groups(store, self.changes(store, batch))
+        with workspace(spark) as work:
+            GroupedTable(self.result).replace_groups(store, self.changes(store, batch, work))
         store.progress["batch_id"] = batch_id
         store.publish()
 
-    def changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
+    def changes(self, store: TableStore, batch: DataFrame, work: Workspace) -> DataFrame:
         """The rows, with ``PRESENT``, that replace groups of the result because of a micro-batch."""
         return batch
 
@@ -106,31 +108,38 @@ class DerivedTable(LiveTable):
     """A result that is recomputed, for the groups that a micro-batch touches, from facts kept as Parquet.
 
     Attributes:
-        facts: Where the stream's rows are kept. They include the columns of the result's key.
+        facts: Where the stream's rows are kept, each file sorted by its key.
         derive: Computes the result rows of some groups from all facts of those groups.
     """
 
     facts: Table
     derive: Callable[[DataFrame], DataFrame]
 
-    def changes(self, store: TableStore, batch: DataFrame) -> DataFrame:
-        """Keep a micro-batch's facts, and recompute their groups."""
-        arrived = store.append(self.facts, batch)
+    def changes(self, store: TableStore, batch: DataFrame, work: Workspace) -> DataFrame:
+        """Keep a micro-batch's facts, and recompute the groups that they affect."""
+        arrived = store.append(self.facts, batch.sortWithinPartitions(*self.facts.key))
         if not store.version:
             return self.derive(arrived).withColumn(PRESENT, F.lit(True))
 
-        groups = arrived.select(*self.result.key).distinct()
-        facts = _within_bounds(store.read(self.facts), arrived, self.result.key)
-        rows = self.derive(skew_join(facts, groups, self.result.key, "left_semi"))
+        groups, facts = self.affected(store, arrived, work)
         # A group may have lost its last row, so each is also written as absent.
         absent = groups.withColumn(PRESENT, F.lit(False))
-        return rows.withColumn(PRESENT, F.lit(True)).unionByName(absent, allowMissingColumns=True)
+        return self.derive(facts).withColumn(PRESENT, F.lit(True)).unionByName(absent, allowMissingColumns=True)
 
+    def affected(self, store: TableStore, arrived: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The groups that new facts may change, and all facts that their new rows are made from."""
+        key = self.result.key
+        return arrived.select(*key).distinct(), rows_about(store.read(self.facts), arrived, key)
 
-def _within_bounds(rows: DataFrame, arrived: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows within the range that has arrived in each column. For days and snapshots this skips most files."""
-    spans = (F.array(F.min(name), F.max(name)).alias(name) for name in columns)
-    (bounds,) = arrived.select(*spans).toArrow().to_pylist()
-    for name, (lowest, highest) in bounds.items():
-        rows = rows.where(F.col(name).between(lowest, highest))
-    return rows
+
+def rows_about(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys are among the ``wanted`` rows, which are read several times.
+
+    A key column with few wanted values, as days have, or users where few rows came late, also becomes
+    a filter on the scan. In files that are sorted by it, this skips most of the data.
+    """
+    for name in keys:
+        values = wanted.select(name).distinct().limit(FEW_MATCHES + 1).toArrow()[name]
+        if len(values) <= FEW_MATCHES:
+            stored = stored.where(F.col(name).isin(values.drop_null().to_pylist()))
+    return skew_join(stored, wanted.select(*keys).distinct(), keys, "left_semi").select(*stored.columns)

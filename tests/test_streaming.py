@@ -125,6 +125,39 @@ def test_grades_wait_for_their_item(after_arrival):
     assert after_arrival(stream_course_totals, SRC_GRADE_ITEMS, [item]) == [(march(1), 10, 1, 1, 50)]
 
 
+def last_write(spark, out_dir, table):
+    store = TableStore(spark, str(out_dir))
+    return spark.read.parquet(store.path_of(store.folders[table][-1]))
+
+
+def test_a_late_visit_rewrites_only_its_own_session(spark, tmp_path, after_arrival):
+    visits = [(user, 10, int(march(day).timestamp()), march(9)) for user in (1, 2) for day in range(1, 6)]
+    after_arrival(stream_study_sessions, SRC_LAST_ACCESS, visits)
+    sessions = after_arrival(stream_study_sessions, SRC_LAST_ACCESS, [(1, 10, visits[2][2] - 60, march(10))])
+    assert (len(sessions), sessions[2]) == (10, (1, march(3, -60), march(3), 2, 1))
+    written = last_write(spark, tmp_path / "out", "study_sessions").select("user_id", "started_at", live_table.PRESENT)
+    assert rows_of(written) == [(1, march(3, -60), True), (1, march(3), False)]
+
+
+def test_a_late_grade_rewrites_only_the_totals_of_its_course(spark, tmp_path, after_arrival):
+    items = [(7, 10, "course", march(1)), (8, 10, "course", march(1)), (9, 20, "course", march(1))]
+    add_file(tmp_path / "data", SRC_GRADE_ITEMS, items)
+    after_arrival(stream_course_totals, SRC_GRADES, [(item, 1, Decimal(50), march(1)) for item in (7, 8, 9)])
+    totals = after_arrival(stream_course_totals, SRC_GRADES, [(7, 2, None, march(1))])
+    assert totals == [(march(1), 10, 2, 1, 100), (march(1), 20, 1, 0, 50)]
+    assert rows_of(last_write(spark, tmp_path / "out", "course_totals").select("course_id").distinct()) == [(10,)]
+
+
+def test_a_late_grade_rewrites_only_the_alerts_beside_it(spark, tmp_path, after_arrival):
+    for days in ((1, 2, 4, 5), (6,)):
+        grades = [(10 * day + user, user, 10, Decimal(80), march(day)) for day in days for user in range(4)]
+        after_arrival(stream_grade_drops, GRADE_HISTORY, grades)
+    assert len(after_arrival(stream_grade_drops, GRADE_HISTORY, [(99, 1, 10, Decimal(60), march(3))])) == 1
+    written = last_write(spark, tmp_path / "out", "grade_drops").select("user_id", "alert_day")
+    assert rows_of(written) == [(1, march(3).date()), (1, march(4).date())]
+    assert last_write(spark, tmp_path / "out", "last_grades").count() == 1
+
+
 def test_a_stream_sees_only_what_a_warehouse_has_published(spark, odd_dir, tmp_path):
     warehouse = Warehouse.for_update(spark, odd_dir, None)
     warehouse.publish()
@@ -171,6 +204,9 @@ def test_the_recurring_load_ends_like_the_batch_load(spark, odd_dir, tmp_path, m
     for snapshot, follows in ((fourth, third), (second, first), (first, None)):
         announce_snapshot(spark, data_dir, snapshot, follows)
     sync_announced(spark, data_dir, streamed)
+    # Each snapshot has a version of its own, whose number begins the name of its summary's folder.
+    versions = {folder.partition("-")[0] for folder in Warehouse(spark, streamed).folders["load_summary"]}
+    assert len(versions) == len(SNAPSHOTS)
 
     sync_all(spark, odd_dir, str(tmp_path / "batch"))
     batch = Warehouse(spark, str(tmp_path / "batch"))

@@ -164,20 +164,12 @@ class Load:
         A stage needs only the verdicts of those that it follows. So independent stages are checked
         at the same time, and their rows are stored while the next ones are checked.
         """
-        waiting, to_store = [stage for stage in self.stages if self._pending(stage)], []
-        while waiting or to_store:
-            to_check = [stage for stage in waiting if not set(stage.follows) & set(waiting)]
-            try:
-                together(
-                    self.source.spark,
-                    *(partial(self._attempt, self._check, stage) for stage in to_check),
-                    *(partial(self._attempt, self._store, stage) for stage in to_store),
-                )
-            except _FAILURES:
-                self._record_failures(self.before)
-                self.before.publish()
-                raise
-            waiting, to_store = [stage for stage in waiting if stage not in to_check], to_check
+        try:
+            self._run([stage for stage in self.stages if self._pending(stage)])
+        except _FAILURES:
+            self._record_failures(self.before)
+            self.before.publish()
+            raise
 
     def accepted(self, stage: Stage) -> DataFrame | None:
         """The rows that a stage accepted in this run, if it has run."""
@@ -207,6 +199,12 @@ class Load:
         applied = applied_until(self.before, stage)
         return [snapshot for snapshot in self.snapshots if applied is None or snapshot > applied]
 
+    def _run(self, waiting: Sequence[Stage]) -> None:
+        if ready := [stage for stage in waiting if not set(stage.follows) & set(waiting)]:
+            the_rest = partial(self._run, [stage for stage in waiting if stage not in ready])
+            together(self.source.spark, *(partial(self._attempt, self._check, stage) for stage in ready))
+            together(self.source.spark, *(partial(self._attempt, self._store, stage) for stage in ready), the_rest)
+
     def _attempt(self, step: Callable[[Stage], None], stage: Stage) -> None:
         try:
             step(stage)

@@ -49,7 +49,7 @@ def describe_blocks(page: Page) -> tuple[list[int], list[bool]]:
     prose: Counter[Element] = Counter()
     for block, mark, region in zip(page.blocks, marks, regions, strict=True):
         prose[region] += 0 if mark & _BOILERPLATE else len(block.text) - block.link_chars
-    densest = max(prose, key=lambda region: (titled is None or titled.first <= region.first < titled.end, prose[region]))
+    densest = max(prose, key=lambda one: (titled is None or titled.first <= one.first < titled.end, prose[one]))
     clean = reduce(or_, (mark for mark in marks if not mark & _BOILERPLATE), 0)
     content = clean & MARKS["article"] or clean & MARKS["main"] or clean & MARKS["named_content"]
 
@@ -72,7 +72,8 @@ def describe_blocks(page: Page) -> tuple[list[int], list[bool]]:
 def _text_features(block: Block) -> int:
     text = block.text
     features = FEATURES["always"] | _OWN_TAG.get(block.element.tag, 0)
-    features |= _LENGTHS[bisect(_LENGTH_STEPS, len(text))] | _LINKS[bisect(_LINK_SHARE_STEPS, block.link_chars / len(text))]
+    features |= _LENGTHS[bisect(_LENGTH_STEPS, len(text))]
+    features |= _LINKS[bisect(_LINK_SHARE_STEPS, block.link_chars / len(text))]
     if text[-1] in ".!?\"”。":
         features |= FEATURES["sentence"]
     if len(text) < _LENGTH_STEPS[-2] and _NOTICE_WORDS.search(text.lower()):
@@ -91,7 +92,8 @@ def _regions(page: Page) -> list[Element]:
     """For each block the nearest ancestor that groups it with others, or that is an article."""
     region_of: dict[Element, Element] = {}
     for element in page.elements:
-        passes_on = element.tag in _IN_FLOW or (element.end - element.first < 2 and element.tag not in ("article", "main"))
+        is_wrapper = element.end - element.first < 2 and element.tag not in ("article", "main")
+        passes_on = element.tag in _IN_FLOW or is_wrapper
         region_of[element] = region_of[element.parent] if passes_on and element.parent else element
     return [region_of[block.element] for block in page.blocks]
 
@@ -121,7 +123,8 @@ def _titled_region(page: Page, headline: int, region: Element) -> Element:
     running_text = (
         place
         for place, block in enumerate(page.blocks)
-        if place > headline and not block.element.marks & _HEADER and len(block.text) - block.link_chars >= _LENGTH_STEPS[2]
+        if place > headline and not block.element.marks & _HEADER
+        if len(block.text) - block.link_chars >= _LENGTH_STEPS[2]
     )
     reached = next(running_text, headline)
     while region.end <= reached and region.tag != "article":

@@ -109,7 +109,9 @@ def _best_cut(name: str, values: np.ndarray, targets: np.ndarray) -> tuple[float
     return float(gains[above, best]), float(gap), Condition(name, bool(above), float((low + high) / 2))
 
 
-def _prune(conditions: list[Condition], examples: Mapping[str, np.ndarray], targets: np.ndarray, rows: np.ndarray) -> Rule:
+def _prune(
+    conditions: list[Condition], examples: Mapping[str, np.ndarray], targets: np.ndarray, rows: np.ndarray
+) -> Rule:
     """The first few conditions that do best on the given rows; of equally good ones the fewest."""
 
     def worth(rule: Rule) -> int:

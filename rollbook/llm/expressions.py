@@ -38,11 +38,11 @@ def map_runs(count: Column, opens: Callable[[Column], Column], each: Callable[[C
 
     A run starts at 0 and at every later index for which ``opens`` holds.
     """
-    starts = F.filter(indices(count), lambda index: F.when(index == 0, True).otherwise(opens(index)))
-    return let(
-        starts,
-        lambda known: F.transform(known, lambda start, run: each(start, F.coalesce(F.get(known, run + 1), count) - start)),
-    )
+
+    def over_runs(starts: Column) -> Column:
+        return F.transform(starts, lambda start, run: each(start, F.coalesce(F.get(starts, run + 1), count) - start))
+
+    return let(F.filter(indices(count), lambda index: F.when(index == 0, True).otherwise(opens(index))), over_runs)
 
 
 def total(numbers: Column) -> Column:

@@ -102,7 +102,10 @@ def find_repeats(
             yield _deal_out(list_hashes(block), number, 0, levels, fan_out)
 
     def pass_on(level: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda rows: pa.table(_deal_out(_add_up(rows, details), rows["bucket"][0].as_py(), level, levels, fan_out))
+        def merge_and_send(rows: pa.Table) -> pa.Table:
+            return pa.table(_deal_out(_add_up(rows, details), rows["bucket"][0].as_py(), level, levels, fan_out))
+
+        return merge_and_send
 
     def answer(rows: pa.Table) -> pa.Table:
         listing = _add_up(rows, details)

@@ -76,7 +76,9 @@ def bootstrap_labels(pages: DataFrame, marked_pages: int = 200, composed_pages:
             yield pa.record_batch([list(column) for column in zip(*composed, strict=True)], ["html", "main_text"])
 
     chosen = _lowest_hashes(pages.select("html").where(F.col("html").contains("<article")), marked_pages)
-    own = add_columns(chosen, "html", "main_text string", lambda block: [list(map(read_markup, block["html"].to_pylist()))])
+    own = add_columns(
+        chosen, "html", "main_text string", lambda block: [list(map(read_markup, block["html"].to_pylist()))]
+    )
     return materialize(own.union(pages.sparkSession.range(composed_pages).mapInArrow(compose, own.schema)))
 
 

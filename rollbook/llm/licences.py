@@ -41,7 +41,9 @@ def standard_templates() -> list[Template]:
     ]
 
 
-def scan_licences(documents: DataFrame, templates: Sequence[Template] | None = None, least_dice: float = 0.85) -> DataFrame:
+def scan_licences(
+    documents: DataFrame, templates: Sequence[Template] | None = None, least_dice: float = 0.85
+) -> DataFrame:
     """Add ``licences``, the passages of each text that match a template, in order; this needs no shuffle.
 
     Texts and templates are normalised to lower-case runs of letters and digits. Every passage is

@@ -38,10 +38,10 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, reach: int = 1
 
     marked = attach(documents, key, copies, "removed")
     removed = F.coalesce("removed", F.array().cast(_CHUNKS))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(_lines(), lambda lines: _without(lines, removed)))
-    return with_fields(
-        marked, F.struct(text.alias("text"), removed.alias("removed"), total(removed["length"]).alias("n_removed_lines"))
-    )
+    shortened = let(_lines(), lambda lines: _without(lines, removed))
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(shortened)
+    fields = [text.alias("text"), removed.alias("removed"), total(removed["length"]).alias("n_removed_lines")]
+    return with_fields(marked, F.struct(*fields))
 
 
 def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
@@ -78,8 +78,12 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["start"] + 1, chunk["length"]), "\n")
+def _with_content(lines: Column, chunks: Column) -> Column:
+    def described(chunk: Column) -> Column:
+        content = F.array_join(F.slice(lines, chunk["start"] + 1, chunk["length"]), "\n")
+        return F.struct(chunk.alias("chunk"), content.alias("content"))
+
+    return F.transform(chunks, described)
 
 
 def _chunk_hash(content: Column) -> Column:
@@ -88,15 +92,10 @@ def _chunk_hash(content: Column) -> Column:
 
 def _hashed_chunks(texts: DataFrame, window: int, reach: int) -> DataFrame:
     """One narrow row for each chunk that may be removed."""
-
-    def described(lines: Column) -> Column:
-        return F.transform(
-            line_chunks(lines, window, reach),
-            lambda chunk: F.struct(chunk.alias("chunk"), _content(lines, chunk).alias("content")),
-        )
-
-    chunks = texts.where(F.col("text").contains("\n")).select("key", F.inline(let(_lines(), described)))
-    return chunks.where(F.col("content").rlike(WORD)).select("key", "chunk", _chunk_hash(F.col("content")).alias("hash"))
+    described = let(_lines(), lambda lines: _with_content(lines, line_chunks(lines, window, reach)))
+    chunks = texts.where(F.col("text").contains("\n")).select("key", F.inline(described))
+    content = F.col("content")
+    return chunks.where(content.rlike(WORD)).select("key", "chunk", _chunk_hash(content).alias("hash"))
 
 
 def _with_repeated_hash(chunks: DataFrame) -> DataFrame:
@@ -107,11 +106,8 @@ def _with_repeated_hash(chunks: DataFrame) -> DataFrame:
 
 def _fetch_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """The bytes of each suspect chunk, and its ``place`` in the order of the corpus."""
-
-    def described(lines: Column) -> Column:
-        return F.transform("chunks", lambda chunk: F.struct(chunk.alias("chunk"), _content(lines, chunk).alias("content")))
-
-    fetched = texts.join(suspects.hint("shuffle_hash"), "key").select("key", "doc_id", F.inline(let(_lines(), described)))
+    described = let(_lines(), lambda lines: _with_content(lines, F.col("chunks")))
+    fetched = texts.join(suspects.hint("shuffle_hash"), "key").select("key", "doc_id", F.inline(described))
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "chunk")
     return fetched.select(F.col("content").cast("binary"), place.alias("place"))
 

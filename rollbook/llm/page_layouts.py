@@ -22,6 +22,8 @@ _PARTS = {
     "sidebar": ("aside", ["sidebar", "widget-area", "related-posts"]),
     "footer": ("footer", ["footer", "site-footer", "legal"]),
 }
+# How often each kind of passage stands in an article.
+_PASSAGES = {"paragraph": 24, "section": 4, "list": 2, "quote": 1, "table": 1, "code": 1, "figure": 1, "clutter": 4}
 _NOTICES = ["We use cookies.", "Subscribe to our newsletter!", "Read our privacy policy.", "Advertisement", ""]
 _SYLLABLES = "an ber co di el fa gu in ka lo men nu or pe ri sta tion un ve".split()
 
@@ -70,9 +72,7 @@ class _Composer:
         return self._part("article", head + body + tail + (self._comments() if with_comments else ""))
 
     def _passage(self) -> str:
-        kind = self._random.choices(
-            ["paragraph", "section", "list", "quote", "table", "code", "figure", "interruption"], [24, 4, 2, 1, 1, 1, 1, 4]
-        )[0]
+        (kind,) = self._random.choices(list(_PASSAGES), list(_PASSAGES.values()))
         count = self._random.randint(2, 4)
         if kind == "section":
             section = self._kept(self._random.choice(["h2", "h3"]), self._words(1, 8)) + self._paragraph()
@@ -82,13 +82,13 @@ class _Composer:
         if kind == "quote":
             return f"<blockquote>{self._paragraph()}</blockquote>"
         if kind == "table":
-            rows = ("<tr>" + self._kept("td", self._words(1, 3)) + self._kept("td", self._words(1, 6)) for _ in range(count))
+            rows = ("<tr>" + "".join(self._kept("td", self._words(1, most)) for most in (3, 6)) for _ in range(count))
             return f"<table>{''.join(rows)}</table>"
         if kind == "code":
             return self._kept("pre", self._words(3, 30))
         if kind == "figure":
             return f"<figure><img src=x>{self._kept('figcaption', self._prose(3, 15))}</figure>"
-        if kind == "interruption":
+        if kind == "clutter":
             others = [self._advert, self._form, self._sidebar, self._notice] if self._named else [self._menu]
             return self._random.choice(others)()
         return self._paragraph()

@@ -46,7 +46,7 @@ def learn_span_model(documents: DataFrame) -> SpanModel:
         table = np.array([[*evidence, count] for own, evidence, count in patterns if own == name], float)
         votes, facts, counts = np.split(table.reshape(-1, width + 1), [len(LABELERS), width], axis=1)
         estimated = estimate_reliabilities(votes, counts.ravel(), shape.prior)
-        reliabilities[name] = {labeler.__name__: float(value) for labeler, value in zip(LABELERS, estimated, strict=True)}
+        reliabilities[name] = dict(zip((labeler.__name__ for labeler in LABELERS), estimated.tolist(), strict=True))
         weights[name] = train_classifier(votes, facts, counts.ravel(), estimated, shape.prior).tolist()
     return SpanModel(reliabilities, weights)
 
@@ -69,6 +69,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, least_score: floa
             terms = F.zip_with(_lookup(model.weights, shape), F.array_prepend(evidence, 1), lambda w, x: w * x)
             score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda odds, term: odds + term)))
             base = shape.isin(base_shapes)
+            accepted = F.when(base, evidence[LABELERS.index(well_formed)] > 0).otherwise(score >= least_score)
             return F.struct(
                 candidate["start"].alias("start"),
                 (candidate["start"] - candidate["end"]).alias("longest_first"),
@@ -76,7 +77,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, least_score: floa
                 candidate["end"].alias("end"),
                 _lookup({name: KINDS.index(known.kind) for name, known in SHAPES.items()}, shape).alias("kind"),
                 score.alias("score"),
-                F.when(base, evidence[LABELERS.index(well_formed)] > 0).otherwise(score >= least_score).alias("accepted"),
+                accepted.alias("accepted"),
             )
 
         return let(_evidence(candidate), with_evidence)
@@ -141,13 +142,9 @@ def _outermost(spans: Column) -> Column:
 
 
 def _by_kind(spans: Column) -> Column:
-    def fields(span: Column) -> list[Column]:
-        return [span[name].alias(name) for name in ("start", "end", "score")]
+    def led_by(kind: Column, span: Column, base: Column) -> Column:
+        fields = (span[name].alias(name) for name in ("start", "end", "score"))
+        return F.struct(kind.alias("kind"), *fields, base.alias("base"))
 
-    ordered = F.sort_array(
-        F.transform(spans, lambda span: F.struct(span["kind"].alias("kind"), *fields(span), span["added"].alias("added")))
-    )
-    return F.transform(
-        ordered,
-        lambda span: F.struct(F.lit(list(KINDS))[span["kind"]].alias("kind"), *fields(span), (~span["added"]).alias("base")),
-    )
+    ordered = F.sort_array(F.transform(spans, lambda span: led_by(span["kind"], span, ~span["added"])))
+    return F.transform(ordered, lambda span: led_by(F.lit(list(KINDS))[span["kind"]], span, span["base"]))

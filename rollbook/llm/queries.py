@@ -141,7 +141,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All licences that each document names, and the best match with its terms and place; null if there is none."""
-    ranked = F.transform("licences", lambda match: F.struct(match.dice, (match.end - match.start), match.alias("match")))
+    ranked = F.transform("licences", lambda match: F.struct(match.dice, match.end - match.start, match.alias("match")))
     scanned = scan_licences(_texts(spark, data_dir)).withColumn("best", F.array_max(ranked)["match"])
     names = F.array_join(F.sort_array(F.array_distinct("licences.licence")), ",")
     return scanned.select(

@@ -134,7 +134,8 @@ SHAPES = {
     ),
     "secret": Shape(
         "secret",
-        r"""(?<![\w-])(?:(?<=[=:]\x20?["']?)\w[^\s"']{5,}(?<![.,;])|(?=[A-Za-z_-]*+[0-9])(?![0-9-]++(?!\w))[\w-]{20,}+)""",
+        r"""(?<![\w-])(?:(?<=[=:]\x20?["']?)\w[^\s"']{5,}(?<![.,;])"""
+        r"|(?=[A-Za-z_-]*+[0-9])(?![0-9-]++(?!\w))[\w-]{20,}+)",
         "[0-9=:]",
         "password|passwd|pwd|passwort|contraseña|secret|token|api.?key|access.?key|bearer",
     ),
@@ -203,13 +204,19 @@ def listed_start(candidate: Column) -> Column:
         "name": f"{_any_of(GIVEN_NAMES)} ",
         "secret": _any_of(KEY_PREFIXES),
     }
-    return F.when(_by_shape(candidate, {shape: candidate["value"].rlike(f"^{start}") for shape, start in starts.items()}), True)
+    tests = {shape: candidate["value"].rlike(f"^{start}") for shape, start in starts.items()}
+    return F.when(_by_shape(candidate, tests), True)
 
 
 def listed_end(candidate: Column) -> Column:
     """Gazetteer: for a value that ends in a known family name, kind of street or top-level domain."""
     last = F.regexp_extract(candidate["value"], r"(?<!\p{L})\p{L}++$", 0)
-    ends = {"email": TOP_LEVEL_DOMAINS, "spelled_email": TOP_LEVEL_DOMAINS, "address": STREET_TYPES, "name": FAMILY_NAMES}
+    ends = {
+        "email": TOP_LEVEL_DOMAINS,
+        "spelled_email": TOP_LEVEL_DOMAINS,
+        "address": STREET_TYPES,
+        "name": FAMILY_NAMES,
+    }
     return F.when(_by_shape(candidate, {shape: last.isin(values) for shape, values in ends.items()}), True)
 
 

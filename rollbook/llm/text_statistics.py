@@ -88,7 +88,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))))
+        added = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
+        return total(added)
 
     ordered = F.sort_array(F.transform(indices(F.size(words) - REPEAT_WINDOW + 1), window))
     return let(let(ordered, repeated), covered)

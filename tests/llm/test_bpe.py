@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from hashlib import sha256
 from random import Random
@@ -19,7 +20,8 @@ from rollbook.llm.transducers import TextDecoder, TextEncoder, WordEncoder
 from tests.llm.support import numbered, prose
 from tests.support import rows_of
 
-PIECES = ["the", "ing", "a", "'ll", "'", "s", "İ", "Σ", "é", "🌱", "12", "!", "<|endoftext|>", "<|ENDOFTEXT|>", "\xa0", "한"]
+PIECES = ["the", "ing", "a", "'ll", "'", "s", "İ", "Σ", "é", "🌱", "12", "!"]
+PIECES += ["<|endoftext|>", "<|ENDOFTEXT|>", "\xa0", "한"]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +56,7 @@ def test_the_size_of_pieces_changes_nothing(vocabulary, library, monkeypatch):
         assert_like_library(encoder, library, "".join(random.choices([*PIECES, " "], k=30)))
 
 
-@pytest.mark.parametrize("word", ["a" * 20_000, prose(1, 4000).encode("ascii", "ignore").decode().replace(" ", "")], ids=len)
+@pytest.mark.parametrize("word", ["a" * 20_000, re.sub("[^a-z]", "", prose(1, 4000))], ids=len)
 def test_an_endless_word_takes_bounded_memory(vocabulary, library, word):
     encoder, ids = WordEncoder(vocabulary), []
     for letter in word[:-1]:

@@ -37,12 +37,14 @@ def compare(spark, pairs):
     texts = local_table(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, old string, new string")
     trees = with_fields(texts, F.struct(*(merkle_tree(F.col(name)).alias(name) for name in ("old", "new"))))
     old, new = F.col("old"), F.col("new")
-    return [row[1:] for row in rows_of(trees.select("at", locate_edits(old, new).alias("e"), likeness(old, new).alias("l")))]
+    compared = trees.select("at", locate_edits(old, new).alias("edits"), likeness(old, new).alias("likeness"))
+    return [row[1:] for row in rows_of(compared)]
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     texts = ["", "\n", " ", "a. b", "a.\nb", "a.  b", "a.b", "a. b\n", "b\na.", "🌱", "\n".join(lines(1, 60))]
-    roots = [root for _, root in rows_of(fingerprint_documents(numbered(spark, [*texts, None])).select("doc_id", "fingerprint"))]
+    fingerprinted = fingerprint_documents(numbered(spark, [*texts, None]))
+    roots = [root for _, root in rows_of(fingerprinted.select("doc_id", "fingerprint"))]
     assert roots == [*map(root_of, texts), root_of("")]
     assert len(set(roots)) == len(texts)
 

@@ -66,7 +66,7 @@ def test_held_out_pages_of_the_crawl(spark, medium_dir, extractor):
 
 def test_held_out_layouts(spark, extractor):
     pages, texts = zip(*map(composed_page, range(10_000, 10_300)), strict=True)
-    assert np.mean([found == text for found, text in zip(extracted(spark, extractor, pages), texts, strict=True)]) > 0.85
+    assert np.mean(np.array(extracted(spark, extractor, pages), object) == texts) > 0.85
 
 
 def test_every_kind_of_clutter_is_left_out(spark, extractor):
@@ -76,7 +76,8 @@ def test_every_kind_of_clutter_is_left_out(spark, extractor):
         <div class="advert">{other}</div><h2>Sources</h2><ul><li>Rain &amp; snow</li></ul><p>{second}</p><p>End.</p>
         <form><label>Mail</label></form><section id="comments"><p>{other}</p></section></article></main>
         <aside><p>{other}</p></aside><footer>{other}</footer>"""
-    assert extracted(spark, extractor, [page]) == ["\n\n".join(["Rivers", first, "Sources", "Rain & snow", second, "End."])]
+    article = ["Rivers", first, "Sources", "Rain & snow", second, "End."]
+    assert extracted(spark, extractor, [page]) == ["\n\n".join(article)]
 
 
 def test_odd_and_very_long_pages(spark, extractor):

@@ -16,7 +16,8 @@ from tests.support import rows_of
 
 
 def matches_in(spark, texts, *arguments):
-    return [found for _, found in rows_of(scan_licences(numbered(spark, texts), *arguments).select("doc_id", "licences"))]
+    scanned = scan_licences(numbered(spark, texts), *arguments)
+    return [found for _, found in rows_of(scanned.select("doc_id", "licences"))]
 
 
 def dice(words, other_words):
@@ -33,9 +34,10 @@ def test_size_bounds_lose_no_match(spark):
     assert 10 < sum(map(bool, found)) < 140
     for words, matches in zip(texts, found, strict=True):
         passages = [words[start:end] for start, end in combinations(range(len(words) + 1), 2)]
-        assert bool(matches) == any(dice(passage, wording) >= 0.65 for passage in passages for wording in wordings.values())
+        assert bool(matches) == any(dice(one, wording) >= 0.65 for one in passages for wording in wordings.values())
         for match in matches:
-            assert match["dice"] == pytest.approx(dice(words[match["start"] : match["end"]], wordings[match["licence"]]))
+            passage = words[match["start"] : match["end"]]
+            assert match["dice"] == pytest.approx(dice(passage, wordings[match["licence"]]))
 
 
 def test_every_wording_is_found_at_the_end_of_a_text(spark):

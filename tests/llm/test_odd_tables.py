@@ -66,7 +66,8 @@ def test_odd_rows_further_columns_and_no_rows(spark, operators, name):
 
     documents = local_table(spark, ODD_ROWS, DOCUMENTS).coalesce(2)
     further = documents.select("*", *(F.lit("own").alias(column) for column in [*CLASHING, "a.b"]))
-    plain, widened, empty = together(spark, *(partial(apply, rows) for rows in (documents, further, documents.limit(0))))
+    tables = (documents, further, documents.limit(0))
+    plain, widened, empty = together(spark, *(partial(apply, rows) for rows in tables))
 
     assert sorted(plain["doc_id"].to_pylist(), key=lambda doc_id: doc_id or 0) == KEPT_IDS.get(name, EVERY_ID)
     assert (empty.num_rows, empty.column_names) == (0, plain.column_names)

@@ -22,7 +22,8 @@ def digits_of(value):
 
 def is_card(value):
     digits = digits_of(value)[::-1]
-    return 13 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
+    doubled = [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]
+    return 13 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
 
 
 BASE = {
@@ -48,7 +49,8 @@ def spans_in(spark, model, texts):
 
 def test_base_spans_of_random_texts(spark, span_model):
     random = Random(0)
-    pieces = ["a@b.c", "@", "x", ".", "-", " ", "\n", "🌱", "+", "1.2.3.4", "256", "4111 1111 1111 1111", "+1 (555) 010-0199"]
+    pieces = ["a@b.c", "@", "x", ".", "-", " ", "\n", "🌱", "+", "1.2.3.4", "256"]
+    pieces += ["4111 1111 1111 1111", "+1 (555) 010-0199"]
     texts = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(400)]
     texts += [None, "9" * 30 + ".1.1.1", "0" * 30 + "1.1.1.1", "1 " * 50_000, "a" * 100_000 + "@", "a@b.c " * 3000]
     found = spans_in(spark, span_model, texts)

@@ -69,5 +69,6 @@ def test_learned_rules_agree_with_held_out_labels(spark, medium_dir):
 
 def test_unusable_labels_give_no_rules(spark):
     documents = numbered(spark, [prose(1, 30), "# " * 3 + prose(2, 30), prose(3, 30), None])
-    labels = local_table(spark, [(0, 1), (1, 0), (1, 1), (2, None), (3, 0), (None, 0), (9, 0)], "doc_id long, quality int")
+    rows = [(0, 1), (1, 0), (1, 1), (2, None), (3, 0), (None, 0), (9, 0)]
+    labels = local_table(spark, rows, "doc_id long, quality int")
     assert learn_quality_rules(documents, labels) == ()

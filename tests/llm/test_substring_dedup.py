@@ -29,7 +29,8 @@ def test_random_texts_with_odd_ids(spark, monkeypatch, window, block_bytes):
     pieces = ["a ", "A\t", "b\n", "é\r\n", "c\xa0d ", "\x0b"]
     texts = ["".join(random.choices(pieces, k=random.randrange(60))) + str(number) for number in range(80)]
     rows = [*enumerate(texts), (None, texts[0]), (1, texts[1]), (2, "same id"), (90, None), (91, ""), (None, None)]
-    found = rows_of(remove_repeated_passages(corpus(spark, rows), window).select("doc_id", "n_words", "n_removed", "text"))
+    cleaned = remove_repeated_passages(corpus(spark, rows), window)
+    found = rows_of(cleaned.select("doc_id", "n_words", "n_removed", "text"))
     expected = [
         (doc_id, len(words_in(text)), len(words_in(text)) - len(kept), kept)
         for (doc_id, text), kept in zip(rows, kept_words([text for _, text in rows], window), strict=True)
@@ -40,8 +41,8 @@ def test_random_texts_with_odd_ids(spark, monkeypatch, window, block_bytes):
 def test_windows_merge_into_maximal_intervals(spark):
     passage, other, short, own = prose(1, 60), prose(2, 35), prose(3, 34), prose(4, 35)
     texts = [f"one\n{passage} {other} two", f"{other} three {passage}", f"{short} four {short}", f"{own} five {own}"]
-    cleaned = remove_repeated_passages(numbered(spark, texts)).selectExpr("doc_id", "text", "removed.start", "removed.end")
-    assert rows_of(cleaned) == [
+    cleaned = remove_repeated_passages(numbered(spark, texts))
+    assert rows_of(cleaned.select("doc_id", "text", "removed.start", "removed.end")) == [
         (0, "one\ntwo", [1], [96]),
         (1, "three ", [0, 36], [35, 96]),
         (2, texts[2], [], []),

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from rollbook.llm.chain_crf import ChainModel, marginals, train_chain_model
-from rollbook.llm.html_extraction import extract_main_text
+from rollbook.llm.html_extraction import bootstrap_labels, extract_main_text, train_extractor
 from rollbook.llm.page_blocks import Page
 from rollbook.llm.page_layouts import composed_page
 from rollbook.llm.queries import TABLES, read_corpus
@@ -86,5 +86,11 @@ def test_odd_and_very_long_pages(spark, extractor):
     assert extracted(spark, extractor, pages) == ["", "", "", "", "\n\n".join(paragraphs)]
 
 
+def test_a_crawl_without_usable_pages_still_gives_a_model(spark):
+    pages = local_table(spark, [(1, None, None), (1, None, None)], TABLES["pages"])
+    model = train_extractor(bootstrap_labels(pages, composed_pages=100))
+    assert extracted(spark, model, ["<nav>Home</nav><article><p>Some text.</p></article>"]) == ["Some text."]
+
+
 def test_a_model_without_examples_keeps_nothing():
     assert train_chain_model([]).decode([1, 3], [False, True]) == [False, False]

@@ -39,6 +39,17 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return joined.withColumns(same_values)
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, is_hot: Column) -> DataFrame:
+    """An inner join that deals the rows of keys which are known to be hot out over all partitions.
+
+    ``is_hot`` is a condition on the key. The few rows of ``other`` that meet it are repeated for each salt.
+    """
+    salts = F.when(is_hot, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    dealt = rows.withColumn(PART, F.pmod(F.hash(*rows.columns), salts))
+    repeated = other.withColumn(PART, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, PART]).drop(PART)
+
+
 def _find_crowded(rows: DataFrame, keys: Sequence[str], crowded_rows: int) -> Column | None:
     """A condition that holds for all rows of crowded keys, or None if there are no such keys.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.latest import enrolment_state
 from rollbook.operators.numbering import assign_ids
-from rollbook.operators.skew import skew_join
+from rollbook.operators.skew import salted_join, skew_join
 from rollbook.schemas import PAIR
 from rollbook.sources.scratch import Workspace, materialize, workspace
 from rollbook.sources.warehouse import Warehouse
@@ -18,6 +18,9 @@ from rollbook.sources.warehouse import Warehouse
 EVERYONE = "everyone"
 WEIGHT_OF_EVERYONE = 0.4
 
+# Nearly every student is offered the first places of everyone's ranking, so these are salted.
+HOT_PLACES = 100
+
 
 def recommend_courses(spark: SparkSession, warehouse_dir: str, count: int = 5, sweeps: int = 2) -> DataFrame:
     """Recommend to every current student ``count`` visible courses in which they never had a role.
@@ -89,7 +92,7 @@ def _shares(seats: DataFrame, members: DataFrame, visible: DataFrame) -> DataFra
     weight = F.when(F.col("cohort") == EVERYONE, WEIGHT_OF_EVERYONE).otherwise(1.0)
     # One imaginary member who takes nothing keeps tiny cohorts from being too sure.
     share = weight * F.col("takers") / (F.col("count") + 1)
-    sized = skew_join(takers, members.groupBy("cohort").count(), "cohort")
+    sized = salted_join(takers, members.groupBy("cohort").count(), "cohort", F.col("cohort") == EVERYONE)
     return sized.select("cohort", "course_id", share.alias("share"))
 
 
@@ -97,5 +100,8 @@ def _heads(members: DataFrame, rankings: DataFrame, wanted: int) -> DataFrame:
     """The head of the ranking for each of a student's cohorts. ``members`` has their ``count`` of courses."""
     spans = rankings.groupBy("cohort").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     last_id = F.least("last_id", F.col("first_id") + F.col("count") + wanted - 1)
-    places = skew_join(members, spans, "cohort").withColumn("id", F.explode(F.sequence("first_id", last_id)))
-    return skew_join(places.select("user_id", "id"), rankings, "id").select(*PAIR, "share")
+    is_everyone = F.col("cohort") == EVERYONE
+    offered = F.explode(F.sequence("first_id", last_id)).alias("id")
+    places = salted_join(members, spans, "cohort", is_everyone).select("user_id", offered)
+    top = rankings.where(is_everyone).agg(F.min("id")).first()[0] or 0
+    return salted_join(places, rankings, "id", F.col("id").between(top, top + HOT_PLACES - 1)).select(*PAIR, "share")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.dimensions import with_course_name
 from rollbook.operators.search import name_pieces
-from rollbook.operators.skew import PART, skew_join, slice_crowded_keys
+from rollbook.operators.skew import PART, salted_join, skew_join, slice_crowded_keys
 from rollbook.plans.analytics import catalogue, grades, people, trends
 from rollbook.plans.history.enrolments import enrolment_spells, role_changes, roster_as_of
 from rollbook.plans.history.grades import grades_with_enrolment_as_of
@@ -58,6 +58,15 @@ def test_a_hot_course_is_split_in_the_join_to_its_name(spark, skewed):
         assert "skew=true" in plan_of(named)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_key_that_is_known_to_be_hot_is_salted(spark, skewed):
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_join(skewed, spark.range(5000).toDF("key"), "key", F.col("key") == 0)
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 150_000
+    assert max(sizes) < 10_000
+
+
 def test_a_key_is_crowded_by_its_own_size_however_large_the_table(spark):
     rows = spark.range(1_000_000).withColumn("key", F.greatest("id", F.lit(1500)))
     assert slice_crowded_keys(rows, ["key"], ["id"], crowded_rows=500).where("key = 1500").dropna().count() == 1501

@@ -27,18 +27,20 @@ LONGEST_REMEMBERED = 48
 # Where a word ends can depend on this many later characters, as in "'ll".
 _SPLIT_LOOKAHEAD = 3
 
-_SPACE_OR_END = re.compile(rb"\s|\Z")
+# No word reaches across white space that is dropped, nor from a visible character into white space that is kept.
+_BEFORE_SPACE = re.compile(rb"(?=\s)")
+_AFTER_VISIBLE = re.compile(rb"(?<=[!-~])(?=\s)")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE vocabulary that marks the ends of words and drops white space.
+    """A byte-level BPE vocabulary. It either keeps every byte, or drops white space and marks the ends of words.
 
     Attributes:
         spellings: The token of each id, with one letter for each byte.
         merges: The ids of left part, right part and result, in order of priority.
         special: The ids of the tokens that are recognised before all else.
-        suffix: What marks the end of a word.
+        suffix: What marks the end of a word; empty if every byte is kept.
         splitter: The file's rules for normalising a text and splitting it into words.
     """
 
@@ -54,15 +56,18 @@ class Vocabulary:
         spec = json.loads(text)
         model = spec["model"]
         unsupported = ("dropout", "continuing_subword_prefix", "ignore_merges")
-        if model["type"] != "BPE" or not model["end_of_word_suffix"] or any(map(model.get, unsupported)):
-            raise ValueError("Only plain byte-level BPE with an end-of-word suffix is supported.")
+        if model["type"] != "BPE" or any(map(model.get, unsupported)):
+            raise ValueError("Only plain byte-level BPE is supported.")
+        suffix = model.get("end_of_word_suffix") or ""
+        if not suffix and not _splits_in_the_standard_way(spec):
+            raise ValueError("Without an end-of-word suffix, only the standard byte-level split is supported.")
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         ids = model["vocab"] | special
         return cls(
             spellings=sorted(ids, key=ids.get),
             merges=[(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]],
             special=special,
-            suffix=model["end_of_word_suffix"],
+            suffix=suffix,
             splitter=json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
         )
 
@@ -89,11 +94,17 @@ class Vocabulary:
         return max(reach) + 1
 
 
+def _splits_in_the_standard_way(spec: dict) -> bool:
+    standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    return not spec["normalizer"] and standard.items() <= (spec["pre_tokenizer"] or {}).items()
+
+
 class WordEncoder:
     """Turns the bytes of one word after another into tokens, holding back at most twice the lookahead."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.lookahead = vocabulary.lookahead()
+        # A step emits the tokens that end within one lookahead, so the widest token has to fit.
+        self.lookahead = max(vocabulary.lookahead(), *map(vocabulary.width, range(len(vocabulary.spellings))))
         self.pending = ""
         self._vocabulary = vocabulary
         self._ids = {spelling: token for token, spelling in enumerate(vocabulary.spellings)}
@@ -159,7 +170,9 @@ class TextEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         splitter = Tokenizer.from_str(vocabulary.splitter)
-        self._normalise = splitter.normalizer.normalize_str
+        self._boundary = _BEFORE_SPACE if vocabulary.suffix else _AFTER_VISIBLE
+        self._cut = bytes.split if vocabulary.suffix else _AFTER_VISIBLE.split
+        self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         self._special = vocabulary.special
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -174,12 +187,13 @@ class TextEncoder:
         """The ids of a text in UTF-8, stretch by stretch."""
         start = 0
         while start < len(text):
-            end = _SPACE_OR_END.search(text, start + STRETCH_BYTES).start()
-            yield b"".join(map(self._runs.__getitem__, text[start:end].split()))
+            boundary = self._boundary.search(text, start + STRETCH_BYTES)
+            end = boundary.start() if boundary else len(text)
+            yield b"".join(map(self._runs.__getitem__, self._cut(text[start:end])))
             start = end
 
     def _encode_run(self, run: str) -> Iterator[bytes]:
-        """Encode what stands between white space."""
+        """Encode a run of whole words."""
         for part in self._around_special.split(run):
             if part in self._special:
                 yield _packed([self._special[part]])
@@ -218,16 +232,18 @@ def _packed(tokens: Sequence[int]) -> bytes:
 class TextDecoder:
     """Turns ids into text as they come. Its state is the bytes of an unfinished character and a space that is due.
 
-    With ``readable``, tokens give the bytes that they stand for, and words are set apart by spaces.
+    A vocabulary that keeps every byte gives back exactly the text that was encoded. With any other
+    and ``readable``, tokens give the bytes that they stand for, and words are set apart by spaces.
     Otherwise tokens give their spellings set apart by spaces, as in the ``tokenizers`` library for a
     file without a decoder. Unknown ids are passed over, and broken UTF-8 becomes U+FFFD.
     """
 
     def __init__(self, vocabulary: Vocabulary, readable: bool) -> None:
-        if readable:
+        self._gap = gap = " " if vocabulary.suffix else ""
+        if readable or not vocabulary.suffix:
             byte_of = _letter_bytes() | {ord(" "): ord(" ")}
             spaced = [
-                spelling + " " if spelling in vocabulary.special else spelling.replace(vocabulary.suffix, " ")
+                spelling + gap if spelling in vocabulary.special else spelling.replace(vocabulary.suffix, gap)
                 for spelling in vocabulary.spellings
             ]
             pieces = [spelling.translate(byte_of).encode("latin-1") for spelling in spaced]
@@ -241,8 +257,8 @@ class TextDecoder:
         """Take more ids, and give the text that is complete."""
         pieces = self._pieces.take(ids[ids < len(self._pieces)])
         text = self._space_due + self._characters.decode(pieces.buffers()[2][: pieces.total_values_length].to_pybytes())
-        self._space_due = " " if text.endswith(" ") else ""
-        return text.removesuffix(" ")
+        self._space_due = self._gap if text.endswith(self._gap) else ""
+        return text.removesuffix(self._gap)
 
     def finish(self) -> str:
         """End the text, and give what was held back."""

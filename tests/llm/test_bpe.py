@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -12,11 +13,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rollbook.llm import queries, transducers
-from rollbook.llm.bpe import decode_documents, encode_documents
-from rollbook.llm.transducers import TextDecoder, TextEncoder, WordEncoder
+from rollbook.llm.bpe import decode_documents, encode_documents, load_vocabulary
+from rollbook.llm.transducers import TextDecoder, TextEncoder, Vocabulary, WordEncoder
 from tests.llm.support import numbered, prose
 from tests.support import rows_of
 
@@ -24,14 +25,23 @@ PIECES = ["the", "ing", "a", "'ll", "'", "s", "İ", "Σ", "é", "🌱", "12", "
 PIECES += ["<|endoftext|>", "<|ENDOFTEXT|>", "\xa0", "한"]
 
 
-@pytest.fixture(scope="module")
-def library():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+def library_tokenizer(name):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+@pytest.fixture(scope="module")
+def library():
+    return library_tokenizer("word_bpe_49k.json")
+
+
+@pytest.fixture(scope="module")
+def lossless():
+    return load_vocabulary("byte_bpe_50k.json")
+
+
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
     return TextEncoder(vocabulary)
@@ -65,6 +75,45 @@ def test_an_endless_word_takes_bounded_memory(vocabulary, library, word):
     assert ids + encoder.finish(word[-1]) == library.encode(word, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("piece_chars", [7, transducers.PIECE_CHARS])
+def test_a_vocabulary_that_keeps_white_space_is_encoded_like_the_library(lossless, monkeypatch, piece_chars):
+    monkeypatch.setattr(transducers, "PIECE_CHARS", piece_chars)
+    monkeypatch.setattr(transducers, "STRETCH_BYTES", 2 * piece_chars)
+    random, encoder, library = Random(0), TextEncoder(lossless), library_tokenizer("byte_bpe_50k.json")
+    pieces = [*PIECES, " ", " " * 9, "\n", "\r\n", "\t", "\x1c", "\x85", "\u3000", "0123456789"]
+    texts = ["".join(random.choices(pieces, k=30)) for _ in range(2000)]
+    for text in [*texts, " " * 9000 + "x", "7" * 9000, "=-" * 4500, "ab" * 4500]:
+        assert_like_library(encoder, library, text)
+
+
+def made_up_tokenizer(random):
+    """A short random merge list over two letters, whose lookahead is small enough to be put to the test."""
+    spellings, merges = ["a", "b"], []
+    for _ in range(random.randrange(1, 12)):
+        left, right = random.choices(spellings, k=2)
+        if left + right not in spellings:
+            merges.append((left, right))
+            spellings.append(left + right)
+    tokenizer = Tokenizer(models.BPE({spelling: token for token, spelling in enumerate(spellings)}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
+
+
+def test_the_lookahead_suffices_for_any_merge_list():
+    random = Random(0)
+    for _ in range(500):
+        library = made_up_tokenizer(random)
+        vocabulary = Vocabulary.from_json(library.to_str())
+        word = "".join(random.choices(vocabulary.spellings, k=150))
+        assert WordEncoder(vocabulary).finish(word) == library.encode(word).ids
+
+
+def test_an_unknown_way_to_split_is_refused():
+    spec = json.loads(made_up_tokenizer(Random(0)).to_str())
+    with pytest.raises(ValueError, match="standard byte-level split"):
+        Vocabulary.from_json(json.dumps(spec | {"pre_tokenizer": {"type": "Whitespace"}}))
+
+
 def test_the_decoder_holds_back_an_unfinished_character(vocabulary, library):
     ids = np.array(library.encode("naïve 𓀀𓀁 end", add_special_tokens=False).ids)
     decoder = TextDecoder(vocabulary, readable=True)
@@ -79,6 +128,12 @@ def test_round_trip_of_a_table(spark, vocabulary):
     assert rows_of(decoded) == [(0, "größe und maß 🌱"), (1, ""), (2, "")]
 
 
+def test_a_vocabulary_that_keeps_every_byte_gives_the_texts_back(spark, lossless):
+    texts = [" Größe  und\r\nMaß 🌱 ", "", "\n\n", "a <|endoftext|> B\x00", "𓀀" * 6000, prose(1, 20_000)]
+    decoded = decode_documents(encode_documents(numbered(spark, [*texts, None]), lossless), lossless)
+    assert rows_of(decoded.select("doc_id", "decoded")) == list(enumerate([*texts, ""]))
+
+
 def test_the_job_digests_what_the_library_gives(spark, small_dir, library):
     def digests(text):
         ids = library.encode(text, add_special_tokens=False).ids

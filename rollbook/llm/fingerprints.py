@@ -8,11 +8,13 @@ tagged with their level, so two roots are equal exactly if the texts are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.expressions import let, map_runs, total, whole_text
-from rollbook.llm.frames import with_fields
+from rollbook.llm.frames import spare_name, with_fields
 
 _BETWEEN_SENTENCES = r" (?<=[.!?] )"
 
@@ -28,6 +30,19 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def compare_versions(documents: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Add each text's ``fingerprint``, and ``against_<name>`` for every named column with another version of the text.
+
+    That is the struct of ``compare_trees``. This needs no shuffle. Null texts and versions count as empty.
+    """
+    trees = spare_name(documents, "trees")
+    texts = F.array(*map(whole_text, ["text", *versions]))
+    built = with_fields(documents, F.struct(F.transform(texts, merkle_tree).alias(trees)))
+    own = F.col(trees)[0]
+    against = [compare_trees(own, F.col(trees)[at]).alias(f"against_{name}") for at, name in enumerate(versions, 1)]
+    return with_fields(built, F.struct(own["hash"].alias("fingerprint"), *against)).drop(trees)
+
+
 def merkle_tree(text: Column) -> Column:
     """The tree of a text that is not null.
 
@@ -62,25 +77,42 @@ def merkle_tree(text: Column) -> Column:
 def locate_edits(old: Column, new: Column) -> Column:
     """The sentences ``removed`` from the tree ``old`` and those ``added`` in ``new``, each in the order of its text.
 
-    At each level equal branches cancel, wherever they stand, and only the others are opened.
-    Text that was merely moved is therefore no edit.
+    Trees with equal roots are not opened. At each level below, equal branches cancel, wherever they
+    stand, and only the others are opened. Text that was merely moved is therefore no edit.
     """
 
-    def opened(branches: Column) -> Column:
-        return _cancel(F.flatten(branches["removed"]["children"]), F.flatten(branches["added"]["children"]))
+    def opened(differing: Column) -> Column:
+        return _cancel(F.flatten(differing["removed"]["children"]), F.flatten(differing["added"]["children"]))
+
+    def branches(tree: Column) -> Column:
+        return F.filter(tree["children"], lambda _: old["hash"] != new["hash"])
 
-    sections = _cancel(old["children"], new["children"])
+    sections = _cancel(branches(old), branches(new))
     return let(let(sections, opened), opened)
 
 
-def likeness(old: Column, new: Column) -> Column:
-    """The share of two trees' text, from 0 to 1, that ``locate_edits`` finds untouched."""
+def compare_trees(old: Column, new: Column) -> Column:
+    """How a new tree differs from an old one. Trees may have been stored in place of their texts.
+
+    This is a struct of the new ``fingerprint``, the sentences ``removed`` and ``added`` as in
+    ``locate_edits``, and the ``likeness``: the share of both texts, from 0 to 1, that is untouched.
+
+    Both must be columns of a table. With ``merkle_tree`` inside it, the expression is too deep for Spark to analyse.
+    """
 
     def size(tree: Column) -> Column:
         return total(F.flatten(F.flatten(tree["children"]["children"])["children"])["size"])
 
-    edited = let(locate_edits(old, new), lambda edits: total(edits["removed"]["size"]) + total(edits["added"]["size"]))
-    return 1 - edited / (size(old) + size(new))
+    def described(edits: Column) -> Column:
+        edited = total(edits["removed"]["size"]) + total(edits["added"]["size"])
+        return F.struct(
+            new["hash"].alias("fingerprint"),
+            edits["removed"].alias("removed"),
+            edits["added"].alias("added"),
+            (1 - edited / (size(old) + size(new))).alias("likeness"),
+        )
+
+    return let(locate_edits(old, new), described)
 
 
 def _hash(level: str, content: Column) -> Column:

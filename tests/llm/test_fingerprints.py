@@ -10,9 +10,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm.fingerprints import fingerprint_documents, likeness, locate_edits, merkle_tree
-from rollbook.llm.frames import with_fields
+from rollbook.llm.fingerprints import compare_trees, compare_versions, fingerprint_documents
 from rollbook.sources.parquet import local_table
+from rollbook.sources.scratch import materialize
 from tests.llm.support import lines, numbered
 from tests.support import rows_of
 
@@ -34,10 +34,8 @@ def root_of(text):
 
 
 def compare(spark, pairs):
-    texts = local_table(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, old string, new string")
-    trees = with_fields(texts, F.struct(*(merkle_tree(F.col(name)).alias(name) for name in ("old", "new"))))
-    old, new = F.col("old"), F.col("new")
-    compared = trees.select("at", locate_edits(old, new).alias("edits"), likeness(old, new).alias("likeness"))
+    texts = local_table(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, text string, new string")
+    compared = compare_versions(texts, ["new"]).select("at", "against_new", "against_new.likeness")
     return [row[1:] for row in rows_of(compared)]
 
 
@@ -60,6 +58,21 @@ def test_branches_locate_edits(spark):
     assert places == [[[], []], [[(17, 1)], [(17, 1)]], [[], [(0, 0)]], [[(29, 0), (29, 1), (29, 2)], []], [[], []]]
 
 
+def test_null_versions_count_as_empty(spark):
+    found = compare(spark, [(None, ""), ("", None), (None, None), (None, "New."), ("Old.", None)])
+    assert [likeness for _, likeness in found] == [1, 1, 1, 0, 0]
+    assert [against["fingerprint"] for against, _ in found] == list(map(root_of, ["", "", "", "New.", ""]))
+
+
+def test_stored_trees_locate_edits_without_their_texts(spark):
+    def stored(name, text):
+        return materialize(fingerprint_documents(numbered(spark, [text])).select("doc_id", F.col("tree").alias(name)))
+
+    trees = stored("old", "One. Two.\nThree.").join(stored("new", "One.\nThree."), "doc_id")
+    ((against,),) = trees.select(compare_trees(F.col("old"), F.col("new"))).collect()
+    assert ([(leaf["paragraph"], leaf["sentence"]) for leaf in against["removed"]], against["added"]) == ([(0, 1)], [])
+
+
 def test_likeness_is_the_share_of_common_sentences(spark):
     def size(counts):
         return sum((len(sentence) + 1) * count for sentence, count in counts.items())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.bpe import encode_documents
-from rollbook.llm.fingerprints import fingerprint_documents
+from rollbook.llm.fingerprints import compare_versions, fingerprint_documents
 from rollbook.llm.html_extraction import extract_main_text
 from rollbook.llm.jaccard_join import drop_near_duplicates
 from rollbook.llm.licences import scan_licences
@@ -39,7 +39,7 @@ CLASHING = """
     removed n_words n_tokens kept spans tree licences epoch domain Decoded
 """.split()
 
-NATIVE = ["personal_data", "quality", "fingerprints", "line_dedup"]
+NATIVE = ["personal_data", "quality", "fingerprints", "versions", "line_dedup"]
 OPERATORS = [*NATIVE, "passages", "mixing", "near_duplicates", "html", "tokens", "licences"]
 
 
@@ -53,6 +53,7 @@ def operators(span_model, extractor, vocabulary):
         "near_duplicates": drop_near_duplicates,
         "html": lambda rows: extract_main_text(rows.withColumn("html", F.col("text")), extractor),
         "fingerprints": fingerprint_documents,
+        "versions": partial(compare_versions, versions=["source"]),
         "line_dedup": remove_repeated_chunks,
         "tokens": partial(encode_documents, vocabulary=vocabulary, round_trip=True),
         "licences": scan_licences,

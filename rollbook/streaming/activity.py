@@ -143,6 +143,7 @@ DAILY_COURSE_ACTIVITY = DerivedTable(
     ),
     facts=VISITS,
     derive=_daily_activity,
+    repeats_facts=True,
 )
 STUDY_SESSIONS = StudySessions(
     result=Table(
@@ -158,11 +159,15 @@ STUDY_SESSIONS = StudySessions(
     ),
     facts=VISITS,
     derive=_study_sessions,
+    repeats_facts=True,
 )
 
 
 def new_visits(last_access: DataFrame) -> DataFrame:
-    """A stream of the complete and plausible access times, each only in the batch that first brings it.
+    """A stream of the complete and plausible access times, each only in a month's first batch that brings it.
+
+    Spark's state holds the visits that were reported in this month of the clock and the one before, and
+    so does not grow with the years. The watermark follows the clock too, so no row is too late for it.
 
     Unlike ``dropDuplicates``, an aggregation merges repeats before they are shuffled. In a stream,
     ``current_timestamp`` is the time of the batch, and is the same when a batch is repeated.
@@ -172,7 +177,9 @@ def new_visits(last_access: DataFrame) -> DataFrame:
     return (
         reported.where(F.col("seconds").between(1, INT32_EPOCHS[1]))
         .withColumn("batch_at", F.current_timestamp())
-        .groupBy(*PAIR, "seconds")
+        .withColumn("month", F.date_trunc("month", "batch_at"))
+        .withWatermark("month", "32 days")
+        .groupBy("month", *PAIR, "seconds")
         .agg(is_new.alias("is_new"))
         .where("is_new")
         .select(*PAIR, "seconds", utc_date(F.timestamp_seconds("seconds")).alias("visit_day"))

@@ -1,8 +1,8 @@
 """A stored result that a stream keeps up to date.
 
-The streams set no watermark, because rows come days or months late and all must count. A late row
-can therefore change or withdraw earlier result rows. Each micro-batch writes anew only the groups
-of rows that it affects, and readers take every group from the newest write that has it.
+The streams set no watermark on a row's own time, because rows come days or months late and all must
+count. A late row can therefore change or withdraw earlier result rows. Each micro-batch writes anew only
+the groups of rows that it affects, and readers take every group from the newest write that has it.
 """
 
 from __future__ import annotations
@@ -94,12 +94,15 @@ class LiveTable:
             batch.write.format("noop").mode("append").save()
             return
         with workspace(spark) as work:
-            GroupedTable(self.result).replace_groups(store, self.changes(store, batch, work))
+            changes = self.changes(store, batch, work)
+            if changes is None:
+                return
+            GroupedTable(self.result).replace_groups(store, changes)
         store.progress["batch_id"] = batch_id
         store.publish()
 
-    def changes(self, store: TableStore, batch: DataFrame, work: Workspace) -> DataFrame:
-        """The rows, with ``PRESENT``, that replace groups of the result because of a micro-batch."""
+    def changes(self, store: TableStore, batch: DataFrame, work: Workspace) -> DataFrame | None:
+        """The rows, with ``PRESENT``, that replace groups of the result because of a micro-batch, if any do."""
         return batch
 
 
@@ -110,13 +113,21 @@ class DerivedTable(LiveTable):
     Attributes:
         facts: Where the stream's rows are kept, each file sorted by its key.
         derive: Computes the result rows of some groups from all facts of those groups.
+        repeats_facts: Whether the stream may bring a fact again in a later batch, where it is then passed over.
     """
 
     facts: Table
     derive: Callable[[DataFrame], DataFrame]
+    repeats_facts: bool = False
 
-    def changes(self, store: TableStore, batch: DataFrame, work: Workspace) -> DataFrame:
+    def changes(self, store: TableStore, batch: DataFrame, work: Workspace) -> DataFrame | None:
         """Keep a micro-batch's facts, and recompute the groups that they affect."""
+        if self.repeats_facts and store.version:
+            batch = work.keep(batch)
+            if batch.isEmpty():
+                return None
+            known = rows_about(store.read(self.facts), batch, self.facts.key)
+            batch = batch.join(known, list(self.facts.key), "left_anti")
         arrived = store.append(self.facts, batch.sortWithinPartitions(*self.facts.key))
         if not store.version:
             return self.derive(arrived).withColumn(PRESENT, F.lit(True))

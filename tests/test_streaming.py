@@ -8,6 +8,7 @@ from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rollbook.plans.load.lifecycle import sync_summary
 from rollbook.plans.load.sync import sync_all
@@ -118,6 +119,19 @@ def test_a_snapshot_that_only_repeats_visits_changes_nothing(after_arrival):
         assert activity == [(10, march(1).date(), 1, 1)]
 
 
+def test_old_visits_leave_the_state_and_still_count_once(spark, tmp_path, monkeypatch, after_arrival):
+    def visits_and_state(days_later, users):
+        monkeypatch.setattr(F, "current_timestamp", lambda: now() + F.make_dt_interval(F.lit(days_later)))
+        reported = [(user, 10, int(march(1).timestamp()), march(2)) for user in users]
+        ((_, _, visits, _),) = after_arrival(stream_daily_course_activity, SRC_LAST_ACCESS, reported)
+        return visits, spark.read.format("statestore").load(str(tmp_path / "out" / "_checkpoint")).count()
+
+    now = F.current_timestamp
+    assert visits_and_state(0, [1, 2, 3]) == (3, 3)
+    assert visits_and_state(100, [1, 4]) == (4, 2)
+    assert visits_and_state(200, [2]) == (4, 1)
+
+
 def test_grades_wait_for_their_item(after_arrival):
     grades = [(7, 1, Decimal(50), march(1)), (7, 1, Decimal(50), march(1)), (7, 2, None, march(1))]
     assert after_arrival(stream_course_totals, SRC_GRADES, grades) == []

@@ -24,15 +24,18 @@ _MAX_STEPS = 500
 _TOLERANCE = 1e-7
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float) -> np.ndarray:
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
-    ``prior`` is the chance that an example is positive before any vote.
+    Only agreement and disagreement tell this, so lone votes are left out and both classes count as
+    equally likely. Otherwise the votes for a rare class would be explained as errors, and the more
+    surely the larger the corpus.
     """
+    counts = counts * (np.count_nonzero(votes, axis=1) > 1)
     reliabilities = np.full(votes.shape[1], ASSUMED_RELIABILITY)
     cast = counts @ (votes != 0) + ASSUMED_VOTES
     for _ in range(_MAX_STEPS):
-        positive = posteriors(votes, reliabilities, prior)
+        positive = posteriors(votes, reliabilities, prior=0.5)
         right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
         before = reliabilities
         reliabilities = np.clip((right + ASSUMED_RELIABILITY * ASSUMED_VOTES) / cast, *RELIABILITY_RANGE)
@@ -42,7 +45,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float)
 
 
 def posteriors(votes: np.ndarray, reliabilities: np.ndarray, prior: float) -> np.ndarray:
-    """The chance that each example is positive, if the labelers err independently."""
+    """The chance that each example is positive, if it is ``prior`` before any vote and labelers err independently."""
     return _sigmoid(_logit(prior) + votes @ _logit(reliabilities))
 
 

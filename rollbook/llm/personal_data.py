@@ -45,7 +45,7 @@ def learn_span_model(documents: DataFrame) -> SpanModel:
     for name, shape in SHAPES.items():
         table = np.array([[*evidence, count] for own, evidence, count in patterns if own == name], float)
         votes, facts, counts = np.split(table.reshape(-1, width + 1), [len(LABELERS), width], axis=1)
-        estimated = estimate_reliabilities(votes, counts.ravel(), shape.prior)
+        estimated = estimate_reliabilities(votes, counts.ravel())
         reliabilities[name] = dict(zip((labeler.__name__ for labeler in LABELERS), estimated.tolist(), strict=True))
         weights[name] = train_classifier(votes, facts, counts.ravel(), estimated, shape.prior).tolist()
     return SpanModel(reliabilities, weights)

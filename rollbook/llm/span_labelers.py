@@ -75,6 +75,7 @@ class Shape:
 _MAIL_CUES = "e-?mail|mailto|contact|write to|reach|courriel|correo"
 _PHONE_CUES = "phone|telephone|tel|tél|telefon|teléfono|mobile|cell|fax|call|contact|reach"
 _IP_CUES = "ip|ipv4|ipv6|address|host|client|login"
+_OTHER_THINGS = "build|checksum|commit|hash|invoice|isbn|md5|order|pages?|release|serial|sha[0-9]*|sku|version"
 
 SHAPES = {
     "email": Shape(
@@ -169,8 +170,12 @@ def _passes_mod_97(iban: Column) -> Column:
 
 
 def well_formed(candidate: Column) -> Column:
-    """Regex: whether the value has the strict form and checksum of its kind."""
+    """Regex: whether the value has the strict form and checksum of its kind.
+
+    Order and serial numbers are grouped like personal ones, so after such a word mere grouping gets no vote.
+    """
     value = candidate["value"]
+    grouping_tells = ~_follows(candidate, _OTHER_THINGS)
     tests = {
         "email": F.lit(True),
         "ip": F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))),
@@ -179,12 +184,12 @@ def well_formed(candidate: Column) -> Column:
         "spelled_email": F.when(value.rlike(r"[\[({]"), True),
         "ipv6": value.contains("::") | (F.regexp_count(value, F.lit(":")) == 7),
         "local_phone": F.when(~F.length(_digits(value)).between(7, 12), False).when(
-            value.rlike(r"^(?:\(\d+\)|\d{3}([.-])\d{3}\1\d{4}$|0\d(?:[\x20.]\d\d){4}$)"), True
+            value.rlike(r"^(?:\(\d+\)|\d{3}([.-])\d{3}\1\d{4}$|0\d(?:[\x20.]\d\d){4}$)") & grouping_tells, True
         ),
         "address": F.when(value.rlike(rf"^\S+(?: \S+){{1,2}} {_any_of(STREET_TYPES)}$"), True),
         "birth_date": F.when(~value.rlike(r"(?:19|20)\d\d"), False),
         "iban": _passes_mod_97(value),
-        "national_id": ~value.rlike(r"^(?:000|666|9)|-00-|0000$"),
+        "national_id": F.when(value.rlike(r"^(?:000|666|9)|-00-|0000$"), False).when(grouping_tells, True),
         "secret": F.when(value.rlike(r"^\p{L}+$|://"), False),
     }
     return _by_shape(candidate, tests)
@@ -244,9 +249,8 @@ def announced(candidate: Column) -> Column:
 
 def explained_away(candidate: Column) -> Column:
     """Context: against a value after a word for something else, and against dates and codes that nothing announces."""
-    other_things = "build|checksum|commit|hash|invoice|isbn|md5|order|pages?|release|serial|sha[0-9]*|sku|version"
     ordinary = candidate["shape"].isin("birth_date", "secret") & announced(candidate).isNull()
-    return F.when(_follows(candidate, other_things) | (ordinary & listed_start(candidate).isNull()), False)
+    return F.when(_follows(candidate, _OTHER_THINGS) | (ordinary & listed_start(candidate).isNull()), False)
 
 
 # Each gives true to vote for a candidate, false to vote against it, or null.

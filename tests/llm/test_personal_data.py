@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 
 from rollbook.llm import queries
-from rollbook.llm.label_model import estimate_reliabilities, train_classifier
+from rollbook.llm.label_model import estimate_reliabilities, posteriors, train_classifier
 from rollbook.llm.personal_data import find_personal_data, learn_span_model
-from tests.llm.support import numbered
+from tests.llm.support import numbered, prose
 from tests.support import rows_of
 
 
@@ -73,17 +73,66 @@ def test_votes_add_spans_and_leave_lookalikes_alone(spark, span_model):
         assert [(span["kind"], text[span["start"] : span["end"]]) for span in spans] == cases[text]
 
 
+def planted(seed):
+    """A text with one piece of personal data or one lookalike, and the span that should be found in it."""
+    random = Random(seed)
+
+    def filled(*forms):
+        return re.sub("#", lambda _: random.choice("123457"), random.choice(forms))
+
+    given = random.choice(["Anna", "Pedro", "Claire", "Thomas", "Odalys", "Tevita"])
+    family = random.choice(["Weber", "Santos", "Moreau", "Patel", "Okonjo", "Brandvold"])
+    date, code = filled("19##-0#-1#", "1#/0#/19##"), f"{random.getrandbits(128):032x}"
+    kind, cues, value = random.choice(
+        [
+            ("name", ["Dear", "signed", "Dr", "we met"], f"{given} {family}"),
+            ("phone", ["call", "phone:", "fax", "try"], filled("(###) ###-####", "###-###-####", "0## #######")),
+            ("email", ["write to", "ask"], f"{given.lower()} [at] example [dot] org"),
+            ("address", ["ship to", "lives at", "near"], filled(f"## {family} Street", "### Old Mill Road")),
+            ("birth_date", ["born on", "DOB:"], date),
+            ("national_id", ["SSN", "filed under"], filled("###-##-####")),
+            ("secret", ["token =", "password:"], code),
+            (None, ["opened on", "due"], date),
+            (None, ["commit", "checksum", "see"], code),
+            (None, ["order", "invoice no", "serial"], filled("###-###-####", "###-##-####")),
+            (None, ["past", "inside"], random.choice(["Central Station", "Green Valley", f"{family} Museum"])),
+        ]
+    )
+    before = f"{prose(seed, 8)} {random.choice(cues)} "
+    return f"{before}{value} {prose(-seed, 8)}.", {(seed, kind, len(before), len(before + value))} if kind else set()
+
+
+def test_added_spans_of_held_out_texts(spark):
+    model = learn_span_model(numbered(spark, [planted(seed)[0] for seed in range(1000, 2000)]))
+    texts, spans = zip(*map(planted, range(500)), strict=True)
+    wanted = set().union(*spans)
+    found = {
+        (seed, span["kind"], span["start"], span["end"])
+        for seed, reported in enumerate(spans_in(spark, model, texts))
+        for span in reported
+    }
+    assert len(found & wanted) >= 0.95 * len(found)
+    assert len(found & wanted) >= 0.9 * len(wanted)
+
+
 def test_reliabilities_and_traits_are_learned_without_labels():
     random = np.random.default_rng(0)
     truth, reliabilities = random.choice([-1, 1], (20_000, 1)), np.array([0.9, 0.8, 0.7, 0.6])
     votes = truth * np.where(random.random((20_000, 4)) < reliabilities, 1, -1) * (random.random((20_000, 4)) < 0.7)
-    estimated = estimate_reliabilities(votes, np.ones(len(votes)), prior=0.5)
+    estimated = estimate_reliabilities(votes, np.ones(len(votes)))
     assert estimated == pytest.approx(reliabilities, abs=0.03)
     telling, idle = truth > 0, random.random(truth.shape) < 0.5
     *_, of_telling, of_idle = train_classifier(votes, np.hstack([telling, idle]), np.ones(len(votes)), estimated, 0.5)
     assert of_telling > 5 * abs(of_idle)
 
 
+@pytest.mark.parametrize("scale", [1, 10**3, 10**9])
+def test_agreeing_votes_for_a_rare_class_are_trusted_in_a_corpus_of_any_size(scale):
+    votes = np.array([[0, 0, 0], [0, 0, -1], [1, 0, 0], [0, 1, 0], [1, 1, 0]])
+    estimated = estimate_reliabilities(votes, scale * np.array([5000, 3000, 200, 200, 300]))
+    assert (posteriors(votes, estimated, prior=0.03) > 0.8).tolist() == [False, False, False, False, True]
+
+
 def test_a_model_of_no_documents_finds_base_spans(spark):
     ((span,),) = spans_in(spark, learn_span_model(numbered(spark, [])), ["é a@b.c"])
     assert (span["kind"], span["start"], span["end"]) == ("email", 2, 7)

@@ -13,6 +13,7 @@ JOBS = (
     queries.quality_rules,
     queries.personal_data,
     queries.licence_scan,
+    queries.merkle_trees,
     queries.line_dedup,
     queries.substring_dedup,
     queries.jaccard_join,

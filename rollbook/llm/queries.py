@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.blocks import BLOCK_BYTES
 from rollbook.llm.bpe import encode_documents, load_vocabulary
 from rollbook.llm.expressions import whole_text
+from rollbook.llm.fingerprints import fingerprint_documents
 from rollbook.llm.html_extraction import bootstrap_labels, extract_main_text, train_extractor
 from rollbook.llm.jaccard_join import near_duplicate_groups
 from rollbook.llm.licences import scan_licences
@@ -128,6 +129,11 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages, train_extractor(bootstrap_labels(pages)))
 
 
+def merkle_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and Merkle tree, by which a later version can be compared without the text."""
+    return fingerprint_documents(_texts(spark, data_dir)).drop("text")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that these decode to."""
     encoded = encode_documents(_texts(spark, data_dir), load_vocabulary(), round_trip=True)

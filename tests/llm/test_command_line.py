@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import pytest
+
 from rollbook.llm.__main__ import main
-from rollbook.llm.queries import licence_scan
+from rollbook.llm.queries import licence_scan, read_corpus
 from tests.support import assert_same
 
 
-def test_a_job_writes_its_result(spark, small_dir, tmp_path, monkeypatch):
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
     monkeypatch.setattr("rollbook.llm.__main__.build_session", lambda master: spark)
+
+
+def test_stored_fingerprints_tell_texts_apart(spark, small_dir, tmp_path):
+    main(["merkle_trees", small_dir, str(tmp_path / "result")])
+    stored = spark.read.parquet(str(tmp_path / "result")).join(read_corpus(spark, small_dir), "doc_id")
+    counts = {stored.select(names).distinct().count() for names in (["text"], ["tree.hash"], ["text", "fingerprint"])}
+    assert counts == {read_corpus(spark, small_dir).select("text").distinct().count()}
+
+
+def test_a_job_writes_its_result(spark, small_dir, tmp_path):
     main(["licence_scan", small_dir, str(tmp_path / "result")])
     assert_same(spark.read.parquet(str(tmp_path / "result")), licence_scan(spark, small_dir))

@@ -67,6 +67,13 @@ def test_a_shared_passage_is_found_at_any_offset(spark):
         assert set(texts[doc_id].split("\n")) - set(passage) <= set(text.split("\n"))
 
 
+def test_of_a_text_that_a_third_of_the_corpus_repeats_one_copy_stays(spark, many_partitions):
+    text = F.when(F.col("id") % 3 == 1, "\n".join(lines(0, 9))).otherwise(F.format_string("%d\nend", "id"))
+    cleaned = remove_repeated_chunks(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    counted = cleaned.groupBy("n_removed_lines").agg(F.count("*"), F.min("doc_id"))
+    assert rows_of(counted) == [(0, 20_001, 0), (9, 9_999, 4)]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a\nb"), (2, "a\nb"), (2, "a\nb"), (3, "a\nb"), (4, "a\nB"), (5, "c"), (6, "c"), (7, None), (8, "")]
     assert rows_of(remove_repeated_chunks(corpus(spark, rows)).select("doc_id", "text", "n_removed_lines")) == [

@@ -29,10 +29,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
+def is_unique(rows: DataFrame, column: str) -> bool:
+    """Whether a column has neither nulls nor repeated values."""
+    return rows.agg(F.count("*") == F.count_distinct(column)).first()[0]
+
+
 def document_key(documents: DataFrame) -> Column:
     """A number that finds a document's text again: its id, or a hash of id and text if ids are null or repeat."""
-    rows, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    return F.col("doc_id").cast("bigint") if rows == ids else F.xxhash64("doc_id", "text")
+    return F.col("doc_id").cast("bigint") if is_unique(documents, "doc_id") else F.xxhash64("doc_id", "text")
 
 
 def attach(documents: DataFrame, key: Column, facts: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.blocks import add_columns, block_sized_batches
-from rollbook.llm.frames import document_key, freeing_shuffles, spare_name
+from rollbook.llm.frames import document_key, freeing_shuffles, is_unique, spare_name
 from rollbook.llm.shingle_sets import shingle_sets
 from rollbook.operators.graphs import component_labels
 from rollbook.operators.skew import skew_join
@@ -51,15 +51,18 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 7
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Keep one row of each group of ``near_duplicate_groups``: that with the smallest id, null ids last."""
-    key = document_key(documents)
+    """Keep one row of each group of ``near_duplicate_groups``: that with the smallest id, null ids last.
+
+    Among rows equal in id and text, the other columns decide.
+    """
+    key, name = document_key(documents), spare_name(documents, "key")
     labelled = _label_documents(documents, key, width, percent)
     first = F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
-    name, place = spare_name(documents, "key"), spare_name(documents, "place")
-    kept = documents.withColumn(name, key).join(labelled.groupBy("label").agg(first.alias(name)), name, "left_semi")
-    others = [F.col(f"`{column.replace('`', '``')}`") for column in documents.columns if column != "text"]
-    same_row = Window.partitionBy(name).orderBy(F.struct(*others).cast("string"))
-    return kept.withColumn(place, F.row_number().over(same_row)).where(F.col(place) == 1).drop(name, place)
+    firsts = labelled.groupBy("label").agg(first.alias(name))
+    keyed = documents.withColumn(name, key)
+    if not is_unique(labelled, "key"):
+        keyed = _one_row_per(keyed, name)
+    return keyed.join(firsts.hint("shuffle_hash"), name, "left_semi").drop(name)
 
 
 def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
@@ -83,6 +86,14 @@ def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 75) -> tu
         return materialize(links), materialize(nodes.select("doc_id", F.col("node").alias("set_id")))
 
 
+def _one_row_per(documents: DataFrame, key: str) -> DataFrame:
+    """Each task drops its own repeats before the shuffle, so a row that fills a third of the table is no burden."""
+    place = spare_name(documents, "place")
+    others = [F.col(f"`{column.replace('`', '``')}`") for column in documents.columns if column != "text"]
+    same_row = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
+    return documents.withColumn(place, F.row_number().over(same_row)).where(F.col(place) == 1).drop(place)
+
+
 def _label_documents(documents: DataFrame, key: Column, width: int, percent: int) -> DataFrame:
     """For every row: ``key``, ``doc_id``, ``size``, and a ``label`` that its group shares."""
     spark = documents.sparkSession
@@ -104,6 +115,8 @@ def _distinct_sets(
     rows = sets.select("key", "doc_id", "size", F.coalesce(F.hex("digest"), F.hex("key")).alias("digest"))
     firsts = rows.groupBy("digest").agg(F.min("key").alias("node"))
     linkable = sets.where(F.col("shingles").isNotNull()).drop("doc_id", "digest").withColumnRenamed("key", "node")
+    if not is_unique(sets, "key"):
+        linkable = linkable.dropDuplicates(["node"])
     return skew_join(rows, firsts, "digest").drop("digest"), work.keep(linkable.join(firsts, "node", "left_semi"))
 
 

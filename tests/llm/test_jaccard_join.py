@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm import blocks, jaccard_join, queries
 from rollbook.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rollbook.llm.shingle_sets import signature
 from tests.llm.support import corpus, numbered, prose, stated_result, words_in
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, plan_of, rows_of
 
 
 def shingles(text, width):
@@ -78,6 +80,21 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     assert rows_of(near_duplicate_groups(copies).select("component_id", "component_size").distinct()) == [(0, 20_000)]
 
 
+def test_repeated_rows_have_their_links_listed_once(spark):
+    rows = [(1, prose(1, 40))] * 3 + [(2, f"{prose(1, 40)} end")] * 4
+    links, membership = similar_pairs(corpus(spark, rows))
+    assert rows_of(links.select("overlap")) == [(36,)]
+    assert rows_of(membership.groupBy("doc_id").agg(F.count("*"), F.count_distinct("set_id"))) == [(1, 3, 1), (2, 4, 1)]
+
+
+def test_rows_that_fill_a_third_of_the_table_each_are_thinned_before_the_shuffle(spark):
+    doc_id = F.when(F.col("id") % 3 < 2, F.col("id") % 3).otherwise(F.col("id"))
+    text = F.when(doc_id < 2, F.concat_ws(" ", F.lit(prose(1, 40)), doc_id)).otherwise(doc_id.cast("string"))
+    kept = drop_near_duplicates(spark.range(30_000).select(doc_id.alias("doc_id"), text.alias("text")))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(2, 30_000, 3)]
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(kept))
+
+
 def test_signatures_never_differ_by_more_than_their_sets():
     hashes = np.random.default_rng(0).integers(0, 1 << 64, 300, np.uint64)
     for apart in (0, 1, 10, 100):

@@ -31,7 +31,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, reach: int = 1
     text count as one document and get the same result.
     """
     key = document_key(documents)
-    texts = documents.select(key.alias("key"), "doc_id", "text")
+    texts = documents.select(key.alias("key"), "doc_id", "text").where(F.col("text").contains("\n"))
     with freeing_shuffles(documents.sparkSession), workspace(documents.sparkSession) as work:
         suspects = _with_repeated_hash(work.keep(_hashed_chunks(texts, window, reach)))
         copies = materialize(_later_copies(work.keep(_fetch_content(texts, suspects))))
@@ -93,7 +93,7 @@ def _chunk_hash(content: Column) -> Column:
 def _hashed_chunks(texts: DataFrame, window: int, reach: int) -> DataFrame:
     """One narrow row for each chunk that may be removed."""
     described = let(_lines(), lambda lines: _with_content(lines, line_chunks(lines, window, reach)))
-    chunks = texts.where(F.col("text").contains("\n")).select("key", F.inline(described))
+    chunks = texts.select("key", F.inline(described))
     content = F.col("content")
     return chunks.where(content.rlike(WORD)).select("key", "chunk", _chunk_hash(content).alias("hash"))
 
@@ -107,7 +107,7 @@ def _with_repeated_hash(chunks: DataFrame) -> DataFrame:
 def _fetch_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """The bytes of each suspect chunk, and its ``place`` in the order of the corpus."""
     described = let(_lines(), lambda lines: _with_content(lines, F.col("chunks")))
-    fetched = texts.join(suspects.hint("shuffle_hash"), "key").select("key", "doc_id", F.inline(described))
+    fetched = skew_join(texts, suspects.hint("shuffle_hash"), "key").select("key", "doc_id", F.inline(described))
     place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "chunk")
     return fetched.select(F.col("content").cast("binary"), place.alias("place"))
 

@@ -74,6 +74,14 @@ def test_of_a_text_that_a_third_of_the_corpus_repeats_one_copy_stays(spark, many
     assert rows_of(counted) == [(0, 20_001, 0), (9, 9_999, 4)]
 
 
+def test_a_row_that_fills_a_third_of_the_table_counts_as_one_document(spark, many_partitions):
+    doc_id = F.when(F.col("id") % 3 == 1, 1).otherwise(F.col("id"))
+    text = F.when(doc_id.isin(1, 2), "\n".join(lines(0, 9))).otherwise(F.format_string("%d\nend", "id"))
+    cleaned = remove_repeated_chunks(spark.range(30_000).select(doc_id.alias("doc_id"), text.alias("text")))
+    counted = cleaned.groupBy("n_removed_lines").agg(F.count("*"), F.min("doc_id"))
+    assert rows_of(counted) == [(0, 29_999, 0), (9, 1, 2)]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a\nb"), (2, "a\nb"), (2, "a\nb"), (3, "a\nb"), (4, "a\nB"), (5, "c"), (6, "c"), (7, None), (8, "")]
     assert rows_of(remove_repeated_chunks(corpus(spark, rows)).select("doc_id", "text", "n_removed_lines")) == [
